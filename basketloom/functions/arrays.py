@@ -57,14 +57,6 @@ def positions_in(values: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     return np.asarray(positions.fill_null(-1)).astype(np.intp)
 
 
-def top_positions(keys: np.ndarray, tie_breakers: np.ndarray, n: int) -> np.ndarray:
-    """The positions of the ``n`` highest ``keys``, best first; lower ``tie_breakers`` win ties."""
-    if len(keys) <= n:
-        return np.lexsort((tie_breakers, -keys))
-    close = np.flatnonzero(keys >= np.partition(keys, -n)[-n])
-    return close[np.lexsort((tie_breakers[close], -keys[close]))[:n]]
-
-
 def _split_runs(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     bounds = _run_bounds(lengths).tolist()
     return [values[start:end] for start, end in zip(bounds, bounds[1:])]

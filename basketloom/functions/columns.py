@@ -9,7 +9,7 @@ TIE_SCALE = 1e9
 
 def comparable(value: Column | str) -> Column:
     """A sort key for ``value`` under which numbers that agree to nine decimals are equal."""
-    return F.rint(_column(value) * TIE_SCALE)
+    return F.rint((F.col(value) if isinstance(value, str) else value) * TIE_SCALE)
 
 
 def best_first(score: str, *tie_breakers: str) -> list[Column]:
@@ -35,16 +35,16 @@ def draw(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two arrays of equal length, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
+def dot(left: str, right: str, span: slice | None = None) -> Column:
+    """The dot product of two array columns, or of the same ``span`` of each, in double precision."""
+    start, stop = (span.start, span.stop) if span else (0, F.array_size(left))
+    return F.aggregate(
+        F.sequence(F.lit(start), F.lit(stop) - 1),
+        F.lit(0.0),
+        lambda total, i: total + F.col(left)[i].cast("double") * F.col(right)[i],
+    )
 
 
 def utf16_length(text: Column | str) -> Column:
     """The length of a string in UTF-16 code units, which is how Java databases measure it."""
     return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

@@ -54,11 +54,9 @@ def pair_count_changes(earlier: DataFrame, added: DataFrame, chunk: int = BASKET
     return sums.withColumn("n", F.when(on_diagonal, F.col("n")).otherwise(F.shiftright("n", 1)))
 
 
-def with_similarity(counts: DataFrame) -> DataFrame:
-    """The pairs of different products in stored ``counts``, with their ``similarity`` added."""
-    supports = materialize(
-        counts.where(F.col("pid1") == F.col("pid2")).select("pid1", F.col("n").cast("double"))
-    )
+def with_similarity(counts: DataFrame, supports: DataFrame) -> DataFrame:
+    """The pairs of different products in ``counts``, with their ``similarity`` added."""
+    supports = supports.select("pid", F.col("support").cast("double"))
     cosine = F.col("n") / F.sqrt(F.col("support1") * F.col("support2"))
     return (
         counts.where(F.col("pid1") != F.col("pid2"))
@@ -70,7 +68,12 @@ def with_similarity(counts: DataFrame) -> DataFrame:
 
 def pair_similarities(totals: DataFrame) -> DataFrame:
     """``pid1, pid2, similarity`` for all pairs of different products with a common buyer."""
-    return with_similarity(materialize(pair_counts(totals))).drop("n")
+    counts, supports = concurrently(
+        totals.sparkSession,
+        lambda: pair_counts(totals),
+        lambda: materialize(product_supports(totals)),
+    )
+    return with_similarity(counts, supports).drop("n")
 
 
 def estimate_similarities(

@@ -134,43 +134,25 @@ def explicit_loss_by_iteration(
     with Sweeps(EXPLICIT.cells(orders), [rank], EXPLICIT) as sweeps:
         steps = list(sweeps.iterate(random_users(orders, [rank], seed), range(1, iterations + 1)))
 
-    def history(tables: list[DataFrame], side: str) -> DataFrame:
-        numbered = [t.withColumn("iteration", F.lit(n)) for n, t in enumerate(tables, start=1)]
-        stacked = reduce(DataFrame.union, numbered)
-        stacked = stacked.withColumn(f"{side}_square", dot("features", "features"))
-        return materialize(stacked.withColumnRenamed("features", side))
-
-    users = history([users for _, users, _ in steps], "user")
-    products = history([products for _, _, products in steps], "product")
-    ratings = orders.groupBy("uid", "pid", "order_count").count()
-    copies = F.col("count")
-    errors = F.sum(copies * (F.col("order_count") - dot("user", "product")) ** 2)
-    squares = F.sum(copies * (F.col("user_square") + F.col("product_square")))
-    return (
-        ratings.join(users, "uid")
-        .join(products, ["pid", "iteration"])
-        .groupBy("iteration")
-        .agg(
-            F.sum(copies).alias("n_ratings"),
-            (errors / F.sum(copies)).alias("train_mse"),
-            (errors + EXPLICIT.regularisation * squares).alias("loss"),
-        )
-    )
+    ratings = materialize(orders.groupBy("uid", "pid", "order_count").count())
+    losses = [
+        _explicit_loss(ratings, users, products).select(F.lit(iteration).alias("iteration"), "*")
+        for iteration, users, products in steps
+    ]
+    return reduce(DataFrame.union, losses)
 
 
 def random_users(
     orders: DataFrame, ranks: Sequence[int], seed: int, length: float = 1.0
 ) -> DataFrame:
     """``uid, features``: per rank, a repeatable random vector of about ``length``, end to end."""
+    noise = F.transform(F.sequence(F.lit(1), F.lit(max(ranks))), lambda i: draw(seed, "uid", i) - 0.5)
 
     def vector(rank: int) -> Column:
-        spread = length * (12 / rank) ** 0.5
-        return F.transform(
-            F.sequence(F.lit(1), F.lit(rank)),
-            lambda position: ((draw(seed, "uid", position) - 0.5) * spread).cast("float"),
-        )
+        return F.transform(F.slice("noise", 1, rank), lambda x: x * (length * (12 / rank) ** 0.5))
 
-    return orders.select("uid").distinct().withColumn("features", F.concat(*map(vector, ranks)))
+    features = F.concat(*map(vector, ranks)).cast("array<float>").alias("features")
+    return orders.select("uid").distinct().withColumn("noise", noise).select("uid", features)
 
 
 def with_factors(
@@ -181,6 +163,20 @@ def with_factors(
     return by_user.join(products.withColumnRenamed("features", "product_features"), "pid", how)
 
 
+def _explicit_loss(ratings: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    square, copies = dot("features", "features"), F.col("count")
+    scored = with_factors(
+        ratings, users.withColumn("user_square", square), products.withColumn("square", square)
+    )
+    errors = F.sum(copies * (F.col("order_count") - dot("user_features", "product_features")) ** 2)
+    penalty = EXPLICIT.regularisation * F.sum(copies * (F.col("user_square") + F.col("square")))
+    return scored.agg(
+        F.sum(copies).alias("n_ratings"),
+        (errors / F.sum(copies)).alias("train_mse"),
+        (errors + penalty).alias("loss"),
+    )
+
+
 def _iterate(
     orders: DataFrame, start: DataFrame, rank: int, iterations: int, loss: Loss
 ) -> tuple[DataFrame, DataFrame]:

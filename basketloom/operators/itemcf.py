@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.columns import comparable
 from basketloom.operators.cooccurrence import both_directions, pair_counts, pair_similarities
+from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.purchases import exclude_purchased
 from basketloom.operators.ranking import LIST_LENGTH
 from basketloom.operators.scoring import all_scores, best_scores
+from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
 
 
@@ -31,11 +33,14 @@ def recommend(
     Pass ``similarity`` to reuse a stored table, or to serve only the users in ``totals`` from the
     purchases of everyone. ``on_offer`` limits the result to its pids.
     """
-    if similarity is None:
-        similarity = similarity_table(totals)
-    links = _links(similarity)
-    on_offer = links if on_offer is None else on_offer
-    return best_scores(_preferences(totals), links, on_offer, n, excluded=totals)
+    if on_offer is None:
+        on_offer = totals if similarity is None else _links(similarity)
+    links, products = concurrently(
+        totals.sparkSession,
+        lambda: _links(similarity_table(totals) if similarity is None else similarity),
+        lambda: build_dictionary(on_offer, "pid", "item_idx"),
+    )
+    return best_scores(_preferences(totals), links, products, n, excluded=totals)
 
 
 def candidate_scores(totals: DataFrame, similarity: DataFrame) -> DataFrame:

@@ -59,7 +59,6 @@ def find_neighbours(
 
 def _closest_to_profiles(members: DataFrame, keep: int, max_scanned_group: int) -> DataFrame:
     """``representative, closest``: the ``keep`` users closest to a profile, its own included."""
-    spark = members.sparkSession
     busiest = top_n(members, ["representative"], [F.desc("n_orders"), "uid"], keep)
     n_subsets = F.aggregate("profile", F.lit(1.0), lambda count, entry: count * (entry.copies + 1))
     candidates = materialize(
@@ -67,20 +66,28 @@ def _closest_to_profiles(members: DataFrame, keep: int, max_scanned_group: int)
             {"is_target": F.col("place") == 1, "is_wide": n_subsets > MAX_SUBSETS}
         )
     )
-    sizes = materialize(candidates.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    total, largest = sizes.agg(F.sum("group_size"), F.max("group_size")).first()
-    tasks = task_count(spark, total or 0, PROFILES_PER_TASK)
-
-    if (largest or 0) <= max_scanned_group:
-        found = _by_scanning(candidates.where("is_target"), candidates, keep, tasks)
-    else:
-        sized = candidates.join(sizes, "group_id")
-        is_scanned = F.col("is_wide") | (F.col("group_size") <= max_scanned_group)
-        scanned, indexed = sized.where(is_scanned), sized.where(~is_scanned)
+    sizes = materialize(
+        candidates.groupBy("group_id").agg(
+            F.count("*").alias("n_candidates"),
+            F.count_if("is_target").alias("n_targets"),
+            F.count_if("is_wide").alias("n_wide"),
+        )
+    )
+    total, largest = sizes.agg(F.sum("n_candidates"), F.max("n_candidates")).first()
+    tasks = task_count(members.sparkSession, total or 0, PROFILES_PER_TASK)
+    candidates = candidates.join(sizes, "group_id")
+    is_small = F.col("n_candidates") <= max_scanned_group
+    small, large = candidates.where(is_small), candidates.where(~is_small)
+
+    scan = partial(_by_scanning, keep=keep, tasks=tasks)
+    found = scan(small, "n_targets", small, "n_candidates")
+    if (largest or 0) > max_scanned_group:
+        mixed, is_wide = large.where(F.col("n_wide") > 0), F.col("is_wide")
+        wide, narrow = mixed.where(is_wide), mixed.where(~is_wide)
         found = (
-            _by_subsets(indexed, keep, tasks)
-            .unionByName(_by_scanning(scanned.where("is_target"), candidates, keep, tasks))
-            .unionByName(_by_scanning(indexed.where("is_target"), scanned, keep, tasks))
+            found.unionByName(_by_subsets(large.where(~is_wide), keep, tasks))
+            .unionByName(scan(wide, "n_wide", mixed, "n_candidates"))
+            .unionByName(scan(narrow, "n_targets", wide, "n_wide"))
         )
     user = F.struct(
         (-F.col("overlap")).alias("minus_overlap"),
@@ -140,33 +147,26 @@ def _subsets() -> Column:
     return F.aggregate("profile", F.array(subset(F.lit(0), F.lit(""))), extend)
 
 
-def _by_scanning(targets: DataFrame, candidates: DataFrame, keep: int, tasks: int) -> DataFrame:
-    """Each target's ``keep`` closest within every shard of the candidates of its group."""
-    counts = (
-        targets.groupBy("group_id")
-        .agg(F.count("*").alias("targets"))
-        .join(candidates.groupBy("group_id").agg(F.count("*").alias("candidates")), "group_id")
-    )
+def _by_scanning(
+    targets: DataFrame, n_targets: str, candidates: DataFrame, n_candidates: str, keep: int, tasks: int
+) -> DataFrame:
+    """Each target's ``keep`` closest within every shard of the candidates of its group.
+
+    ``n_targets`` and ``n_candidates`` name the columns that say how many its group has at most.
+    """
     # Small blocks balance the tasks of a small input; they grow with the group up to the bound.
-    block_size = F.least(16 * F.sqrt("targets"), F.lit(TARGETS_PER_TILE))
-    layout = materialize(
-        counts.select(
-            "group_id",
-            F.ceil(F.col("targets") / block_size).alias("blocks"),
-            F.ceil(F.col("candidates") / CANDIDATES_PER_TILE).alias("shards"),
-        )
-    )
+    blocks = F.ceil(F.col(n_targets) / F.least(16 * F.sqrt(n_targets), F.lit(TARGETS_PER_TILE)))
+    shards = F.ceil(F.col(n_candidates) / CANDIDATES_PER_TILE)
     tile = F.struct("group_id", "block", "shard").alias("tile")
     left = (
-        targets.join(layout, "group_id")
-        .withColumn("block", bucket_of("representative", F.col("blocks")))
-        .withColumn("shard", each_below(F.col("shards")))
+        targets.where("is_target")
+        .withColumn("block", bucket_of("representative", blocks))
+        .withColumn("shard", each_below(shards))
         .select(tile, "representative", "profile")
     )
     right = (
-        candidates.join(layout, "group_id")
-        .withColumn("block", each_below(F.col("blocks")))
-        .withColumn("shard", bucket_of("neighbour", F.col("shards")))
+        candidates.withColumn("block", each_below(blocks))
+        .withColumn("shard", bucket_of("neighbour", shards))
         .select(tile, "neighbour", "n_orders", "profile")
     )
     return apply_to_tiles(

@@ -14,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.arrays import positions_in, split_by_owner, split_lists, top_positions
+from basketloom.functions.arrays import positions_in, split_by_owner, split_lists
 from basketloom.functions.columns import TIE_SCALE, best_first, bucket_of, each_below
-from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.ranking import top_n
 from basketloom.operators.tiles import apply_to_tiles, one_task_per_tile
 from basketloom.parallel import concurrently, task_count
@@ -35,23 +34,22 @@ def all_scores(weights: DataFrame, links: DataFrame) -> DataFrame:
 def best_scores(
     weights: DataFrame,
     links: DataFrame,
-    on_offer: DataFrame,
+    products: DataFrame,
     n: int,
     excluded: DataFrame | None = None,
     links_per_tile: int = LINKS_PER_TILE,
 ) -> DataFrame:
     """``uid, place, pid, score``: each user's best ``n`` of ``all_scores``.
 
-    Only the pids in ``on_offer`` compete, and not for the users that ``excluded`` pairs them with.
+    Only ``products``, a dictionary of ``pid, item_idx``, compete, and not for the users that
+    ``excluded`` pairs them with.
 
     As a join, this is thousands of rows per user to keep ten. Instead, users are hashed into
     blocks and products into shards. A tile gets one block's weights and those links into one shard
     that the block needs, and emits its best ``n`` per user. Nothing is broadcast or capped.
     """
     spark = weights.sparkSession
-    products, n_weights, n_links = concurrently(
-        spark, lambda: build_dictionary(on_offer, "pid", "item_idx"), weights.count, links.count
-    )
+    n_weights, n_links = concurrently(spark, weights.count, links.count)
     blocks = task_count(spark, n_weights, WEIGHTS_PER_TILE)
     block = bucket_of("uid", blocks)
     needs = weights.select(block.alias("block"), "via").distinct()
@@ -114,19 +112,17 @@ def _best_in_tile(n: int, users: pa.Table, links: pa.Table) -> pa.Table:
 
     best_items = np.full((len(uids), n), -1)
     best_sums = np.zeros((len(uids), n))
-    slots = np.empty(len(items), dtype=np.intp)
+    sums = np.zeros(len(items))
     for user in np.unique(owner[via >= 0]).tolist():
-        paths = list(zip(vias[user].tolist(), weights[user].tolist()))
-        ends = np.concatenate([reach[link] for link, _ in paths])
-        terms = np.concatenate([weight * strength[link] for link, weight in paths])
-        # One of the paths to a product collects its sum, so the work is linear in the paths.
-        positions = np.arange(len(ends))
-        slots[ends] = positions
-        sums = np.bincount(slots[ends], terms, len(ends))
-        slots[bars[user]] = -1
-        allowed = np.flatnonzero(slots[ends] == positions)
-        kept = allowed[top_positions(np.rint(sums[allowed] * TIE_SCALE), ends[allowed], n)]
-        best_items[user, : len(kept)], best_sums[user, : len(kept)] = ends[kept], sums[kept]
+        paths = [reach[link] for link in vias[user].tolist()]
+        for ends, link, weight in zip(paths, vias[user].tolist(), weights[user].tolist()):
+            np.add.at(sums, ends, weight * strength[link])
+        sums[bars[user]] = -np.inf
+        reached = np.concatenate([*paths, bars[user]])
+        kept = _best_of(sums, reached, paths[0], n)
+        best_items[user, : len(kept)], best_sums[user, : len(kept)] = kept, sums[kept]
+        # Clearing only what was touched keeps the work independent of the size of the catalogue.
+        sums[reached] = 0.0
 
     rows, places = np.nonzero(best_items >= 0)
     return pa.table(
@@ -137,3 +133,14 @@ def _best_in_tile(n: int, users: pa.Table, links: pa.Table) -> pa.Table:
             "score": best_sums[rows, places],
         }
     )
+
+
+def _best_of(sums: np.ndarray, reached: np.ndarray, sample: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` positions of ``reached``, which has repeats, with the highest finite ``sums``.
+
+    The n-th best of any ``sample`` without repeats is a floor that spares sorting nearly all.
+    """
+    floor = np.partition(sums[sample], -n)[-n] if len(sample) >= n else -np.inf
+    floor = np.nextafter(floor - 2 / TIE_SCALE, -np.inf)
+    contenders = np.unique(reached[sums.take(reached) > floor])
+    return contenders[np.argsort(-np.rint(sums[contenders] * TIE_SCALE), kind="stable")[:n]]

@@ -1,11 +1,15 @@
 """Tag recommendations: every order row of a neighbour is one vote for its product."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.neighbours import NEIGHBOURS, find_neighbours
 from basketloom.operators.ranking import LIST_LENGTH
 from basketloom.operators.scoring import best_scores
+from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
 
 
@@ -24,7 +28,12 @@ def most_voted(
     """
     voters = neighbours.select("uid", F.col("neighbour").alias("via"), F.lit(1).alias("weight"))
     votes = totals.select("uid", "pid", "n_rows").toDF("via", "pid", "strength")
-    return best_scores(materialize(voters), votes, totals, n, totals if unbought_only else None)
+    voters, products = concurrently(
+        totals.sparkSession,
+        partial(materialize, voters),
+        partial(build_dictionary, totals, "pid", "item_idx"),
+    )
+    return best_scores(voters, votes, products, n, excluded=totals if unbought_only else None)
 
 
 def recommend_by_profile(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators import itemcf, voting
+from basketloom.operators import factors, itemcf, voting
 from basketloom.operators.evaluation import baseline_errors, first_time_purchases, list_accuracy
 from basketloom.operators.profiling import catalogue_coverage
+from basketloom.operators.ranking import LIST_LENGTH
+from basketloom.operators.retrieval import best_matches
 from basketloom.parallel import concurrently
-from basketloom.plans.factors import als_recommend_unseen
 from basketloom.plans.inputs import known_users, load_members_and_totals, load_totals
 from basketloom.scratch import materialize
 from basketloom.sources.tables import (
@@ -28,13 +29,10 @@ def baseline_mse(spark: SparkSession, source: Source) -> DataFrame:
 def itemcf_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how well the item-to-item lists foresee the feed's first-time purchases."""
     totals = load_totals(spark, source)
-    targets, similarity = concurrently(
-        spark,
-        lambda: materialize(first_time_purchases(read_events(spark, source), totals)),
-        lambda: itemcf.similarity_table(totals),
+    similarity, (targets, their_totals) = concurrently(
+        spark, lambda: itemcf.similarity_table(totals), lambda: _targets(spark, source, totals)
     )
-    evaluated = materialize(totals.join(targets, "uid", "left_semi"))
-    return list_accuracy(itemcf.recommend(evaluated, similarity), targets)
+    return list_accuracy(itemcf.recommend(their_totals, similarity, on_offer=totals), targets)
 
 
 def tag_evaluation(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,9 +43,14 @@ def tag_evaluation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def als_evaluation(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how well the factor model's lists foresee the feed's first-time purchases."""
-    targets = first_time_purchases(read_events(spark, source), load_totals(spark, source))
-    return list_accuracy(als_recommend_unseen(spark, source), targets)
+    """Measure how well the factor model's unbought products foresee first-time purchases."""
+    model, (targets, their_totals) = concurrently(
+        spark,
+        lambda: factors.fit(read_orders(spark, source)),
+        lambda: _targets(spark, source, load_totals(spark, source)),
+    )
+    users = materialize(model.users.join(targets, "uid", "left_semi"))
+    return list_accuracy(best_matches(users, model.products, LIST_LENGTH, their_totals), targets)
 
 
 def recommendation_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,3 +80,9 @@ def unserved_users(spark: SparkSession, source: Source) -> DataFrame:
         .union(by_tags.union(without_votes).withColumn("job", F.lit("tag")))
         .select("uid", "job", "reason")
     )
+
+
+def _targets(spark: SparkSession, source: Source, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed's first-time purchases, and the totals of their users: nobody else needs a list."""
+    targets = materialize(first_time_purchases(read_events(spark, source), totals))
+    return targets, materialize(totals.join(targets, "uid", "left_semi"))

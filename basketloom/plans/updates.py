@@ -85,7 +85,9 @@ def update_itemcf_results(
 
 
 def _similarities(snapshot: Snapshot) -> DataFrame:
-    return with_similarity(PAIR_COUNTS.read(snapshot))
+    counts = PAIR_COUNTS.read(snapshot)
+    diagonal = counts.where(F.col("pid1") == F.col("pid2")).select("pid1", "n")
+    return with_similarity(counts, materialize(diagonal.toDF("pid", "support")))
 
 
 def _lists(snapshot: Snapshot) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators import cooccurrence, itemcf
 from basketloom.operators.components import connected_components
+from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.purchases import exclude_purchased, purchase_totals
 from basketloom.operators.ranking import top_n_per_user
 from basketloom.operators.scoring import all_scores, best_scores
@@ -76,7 +77,8 @@ def test_tiled_scoring_equals_the_join(spark, links_per_tile):
     links = local_table(spark, sparse("v", "p", [0.1, 0.2]), "via string, pid string, strength double")
     excluded = local_table(spark, sparse("u", "p", [0]), "uid string, pid string, unused int")
     expected = top_n_per_user(exclude_purchased(all_scores(weights, links), excluded), 5)
-    actual = best_scores(weights, links, links, 5, excluded, links_per_tile)
+    products = build_dictionary(links, "pid", "item_idx")
+    actual = best_scores(weights, links, products, 5, excluded, links_per_tile)
     assert_same_rows(rows_of(actual), rows_of(expected.select(actual.columns)))
 
 
