@@ -64,10 +64,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def _parser() -> argparse.ArgumentParser:
+    jobs = "".join(f"\n  {name}\n      {_summary(job)}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         prog="basketloom",
         description="Run a recommendation job.",
-        epilog="jobs:\n" + "\n".join(f"  {name}\n      {_summary(job)}" for name, job in JOBS.items()),
+        epilog=f"jobs:{jobs}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     repeated = {"action": "append", "default": []}
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     database = parser.add_argument_group("database", f"The password is ${PASSWORD_VARIABLE}.")
-    database.add_argument("--publish-to", metavar="URL", help="also copy the result to this JDBC URL")
+    database.add_argument("--publish-to", metavar="URL", help="copy the result to this JDBC URL")
     database.add_argument("--db-driver", help="JDBC class name, if the URL does not imply it")
     database.add_argument("--db-user")
     database.add_argument("--db-connections", type=int, default=Database.connections)

@@ -36,8 +36,8 @@ def unpack_rows(packed: ArrowColumn, width: int) -> np.ndarray:
     rows = packed.cast(pa.binary(4 * width))
     if isinstance(rows, pa.ChunkedArray):
         rows = rows.combine_chunks()
-    floats = np.frombuffer(rows.buffers()[1], np.float32, len(rows) * width, 4 * width * rows.offset)
-    return floats.reshape(-1, width)
+    floats = np.frombuffer(rows.buffers()[1], np.float32, (rows.offset + len(rows)) * width)
+    return floats.reshape(-1, width)[rows.offset :]
 
 
 def split_lists(values: np.ndarray, lists: ArrowColumn) -> list[np.ndarray]:

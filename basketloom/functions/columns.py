@@ -36,7 +36,7 @@ def draw(seed: int, *keys: Column | str) -> Column:
 
 
 def dot(left: str, right: str, span: slice | None = None) -> Column:
-    """The dot product of two array columns, or of the same ``span`` of each, in double precision."""
+    """The dot product of two array columns, or of the same ``span`` of each, as a double."""
     start, stop = (span.start, span.stop) if span else (0, F.array_size(left))
     return F.aggregate(
         F.sequence(F.lit(start), F.lit(stop) - 1),

@@ -18,7 +18,7 @@ def rank_spans(ranks: Sequence[int]) -> list[slice]:
 
 
 def gram_root(vectors: np.ndarray, spans: list[slice]) -> np.ndarray:
-    """A few rows R with R' R = Y' Y in every span, to stand in for the many rows Y of ``vectors``."""
+    """A few rows R with R' R = Y' Y in every span, to stand in for the many ``vectors`` Y."""
     root = np.zeros((max(span.stop - span.start for span in spans), vectors.shape[1]))
     for span in spans:
         part = vectors[:, span].astype(np.float64)

@@ -17,7 +17,7 @@ BLEND_REGULARISATION = 1e-4
 def pool(lists: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``uid, pid`` on any list, with ``<name>_place`` and ``<name>_score`` or nulls."""
     named = [
-        rows.select("uid", "pid", "place", "score").toDF("uid", "pid", f"{name}_place", f"{name}_score")
+        rows.select("uid", "pid", *(F.col(c).alias(f"{name}_{c}") for c in ("place", "score")))
         for name, rows in lists.items()
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
@@ -62,7 +62,8 @@ def learn_weights(labelled: DataFrame, names: Sequence[str]) -> dict[str, float]
     if examples.select("label").distinct().count() < 2:
         return {"intercept": 0.0} | {name: float(name.endswith("_place")) for name in signals}
     model = LogisticRegression(regParam=BLEND_REGULARISATION).fit(examples)
-    return {"intercept": model.intercept} | dict(zip(signals, model.coefficients.toArray().tolist()))
+    coefficients = model.coefficients.toArray().tolist()
+    return {"intercept": model.intercept} | dict(zip(signals, coefficients))
 
 
 def purchase_chance(weights: Mapping[str, float], names: Sequence[str]) -> Column:

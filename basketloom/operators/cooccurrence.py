@@ -24,7 +24,7 @@ SAMPLED_BUYERS = 2_048
 def product_supports(totals: DataFrame) -> DataFrame:
     """``pid, support, buyers, n_rows, quantity``; the support needs no pairs."""
     return totals.groupBy("pid").agg(
-        F.sum(F.col("n_rows") * F.col("n_rows")).alias("support"),
+        _support(),
         F.count("*").alias("buyers"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("quantity").alias("quantity"),
@@ -38,7 +38,7 @@ def pair_counts(totals: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
     return _sum_by_pair(pairs, F.col("a.n_rows") * F.col("b.n_rows"), "n")
 
 
-def pair_count_changes(earlier: DataFrame, added: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
+def pair_count_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """``pid1, pid2, n``: what ``pair_counts`` gains when totals ``added`` join totals ``earlier``.
 
     Only pairs that involve an added purchase are formed, so ``earlier`` need only hold the users
@@ -48,7 +48,7 @@ def pair_count_changes(earlier: DataFrame, added: DataFrame, chunk: int = BASKET
     added = added.select("uid", "pid", "n_rows")
     doubled = earlier.select("uid", "pid", (2 * F.col("n_rows")).alias("n_rows"))
     partners = doubled.union(added).groupBy("uid", "pid").agg(F.sum("n_rows").alias("n_rows"))
-    pairs = _pair_within_baskets(added, materialize(partners), chunk)
+    pairs = _pair_within_baskets(added, materialize(partners), BASKET_CHUNK)
     sums = _sum_by_pair(pairs, F.col("a.n_rows") * F.col("b.n_rows"), "n")
     on_diagonal = F.col("pid1") == F.col("pid2")
     return sums.withColumn("n", F.when(on_diagonal, F.col("n")).otherwise(F.shiftright("n", 1)))
@@ -69,9 +69,7 @@ def with_similarity(counts: DataFrame, supports: DataFrame) -> DataFrame:
 def pair_similarities(totals: DataFrame) -> DataFrame:
     """``pid1, pid2, similarity`` for all pairs of different products with a common buyer."""
     counts, supports = concurrently(
-        totals.sparkSession,
-        lambda: pair_counts(totals),
-        lambda: materialize(product_supports(totals)),
+        totals.sparkSession, lambda: pair_counts(totals), lambda: _stored_supports(totals)
     )
     return with_similarity(counts, supports).drop("n")
 
@@ -86,7 +84,7 @@ def estimate_similarities(
     a user's purchases share one draw. The standard error is at most sqrt(2 / buyers), products
     with a support up to ``buyers`` are exact, and the pair work stops growing with the users.
     """
-    supports = materialize(product_supports(totals).select("pid", "support"))
+    supports = _stored_supports(totals)
     weight = F.col("n_rows") / F.sqrt("support")
     chance = F.least(buyers * weight * weight, F.lit(1.0))
     sample = materialize(
@@ -116,6 +114,14 @@ def most_similar(similarities: DataFrame, n: int) -> DataFrame:
     return top_n(both_directions(similarities), ["pid1"], best_first("similarity", "pid2"), n)
 
 
+def _support() -> Column:
+    return F.sum(F.col("n_rows") * F.col("n_rows")).alias("support")
+
+
+def _stored_supports(totals: DataFrame) -> DataFrame:
+    return materialize(totals.groupBy("pid").agg(_support()))
+
+
 def _pair_within_baskets(left: DataFrame, right: DataFrame, chunk: int) -> DataFrame:
     """Join ``left`` (as ``a``) to ``right`` (as ``b``), which has the larger baskets, by user.
 

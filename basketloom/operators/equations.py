@@ -17,6 +17,7 @@ from basketloom.functions.columns import bucket_of
 from basketloom.functions.ridge import rank_spans
 from basketloom.scratch import materialize
 
+CELL_VALUES = ("weight", "target", "counted")
 MAX_PIECES = 512
 CELLS_PER_PIECE = 2_000_000
 
@@ -34,6 +35,10 @@ class Loss:
     regularisation: float = 0.01
     confidence: float = 1.0
 
+    def __post_init__(self) -> None:
+        if self.regularisation <= 0:
+            raise ValueError("regularisation must be positive, or short histories have no solution")
+
     def cells(self, orders: DataFrame) -> DataFrame:
         """``uid, pid, weight, target, counted``: what all rows of a pair add to the equations."""
         quantity = F.col("order_count").cast("double")
@@ -73,7 +78,7 @@ def normal_equations(cells: DataFrame, ranks: Sequence[int]) -> DataFrame:
         terms = sum(_terms_of(batch, spans) for batch in batches)
         yield pa.record_batch({"id": [key[0].as_py()], "terms": to_vectors(terms[None])})
 
-    pieces = cells.select("id", "piece", "weight", "target", "counted", "features")
+    pieces = cells.select("id", "piece", *CELL_VALUES, "features")
     schema = "id string, terms array<double>"
     return add_equations(pieces.groupBy("id", "piece").applyInArrow(sum_piece, schema))
 
@@ -82,7 +87,7 @@ def add_equations(equations: DataFrame) -> DataFrame:
     """Sum the few rows of each ``id`` into one."""
     parts = equations.groupBy("id").agg(F.collect_list("terms").alias("parts"))
     zeros = F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]))
-    total = F.aggregate("parts", zeros, lambda sums, part: F.zip_with(sums, part, lambda a, b: a + b))
+    total = F.aggregate("parts", zeros, lambda xs, ys: F.zip_with(xs, ys, lambda x, y: x + y))
     return parts.select("id", total.alias("terms"))
 
 
@@ -93,7 +98,7 @@ def gram_matrices(factors: DataFrame, ranks: Sequence[int], loss: Loss) -> list[
     """
     rows = []
     if loss.implicit:
-        ones = {name: F.lit(1.0) for name in ("weight", "target", "counted")}
+        ones = {name: F.lit(1.0) for name in CELL_VALUES}
         piece = F.spark_partition_id() % MAX_PIECES
         cells = factors.withColumns({"id": F.lit(""), "piece": piece, **ones})
         rows = normal_equations(cells, ranks).collect()
@@ -110,10 +115,10 @@ def solve_equations(equations: DataFrame, grams: list[np.ndarray], loss: Loss) -
     def solve(column: pa.Array) -> pa.Array:
         terms = to_matrix(column)
         ridges = loss.ridges(terms[:, 0])[:, None, None]
-        solutions = [
-            np.linalg.solve(system[:, :-1] + gram + ridges * np.eye(len(gram)), system[:, -1, :, None])
-            for system, gram in zip(_systems_in(terms, ranks), grams)
-        ]
+        solutions = []
+        for system, gram in zip(_systems_in(terms, ranks), grams):
+            matrices = system[:, :-1] + gram + ridges * np.eye(len(gram))
+            solutions.append(np.linalg.solve(matrices, system[:, -1, :, None]))
         return to_vectors(np.concatenate(solutions, axis=1)[:, :, 0].astype(np.float32))
 
     return equations.select("id", solve("terms").alias("features"))
@@ -124,7 +129,8 @@ def _terms_of(cells: pa.RecordBatch, spans: list[slice]) -> np.ndarray:
     weights, targets = np.asarray(cells["weight"]), np.asarray(cells["target"])
     terms = [[np.sum(cells["counted"].to_numpy())]]
     for span in spans:
-        terms.append((np.vstack([vectors[:, span].T * weights, targets]) @ vectors[:, span]).ravel())
+        part = vectors[:, span]
+        terms.append((np.vstack([part.T * weights, targets]) @ part).ravel())
     return np.concatenate(terms)
 
 

@@ -36,7 +36,7 @@ class FactorModel:
     loss: Loss
 
     def predict(self, pairs: DataFrame, keep_untrained: bool = False) -> DataFrame:
-        """``pairs`` with a ``prediction``. One with an untrained id is dropped, or else gets null."""
+        """``pairs`` with a ``prediction``; one with an untrained id is dropped or gets null."""
         both = with_factors(pairs, self.users, self.products, "left" if keep_untrained else "inner")
         prediction = dot("user_features", "product_features").alias("prediction")
         return both.select(*pairs.columns, prediction)
@@ -48,14 +48,15 @@ class FactorModel:
             lambda: pending.replace(f"{name}_users", self.users),
             lambda: pending.replace(f"{name}_products", self.products),
         )
-        pending.notes[name] = {"rank": self.rank, "iterations": self.iterations, **asdict(self.loss)}
+        settings = {"rank": self.rank, "iterations": self.iterations, "loss": asdict(self.loss)}
+        pending.notes[name] = settings
 
     @classmethod
     def load(cls, snapshot: Snapshot, name: str = "model") -> "FactorModel":
         """The model that ``save`` stored under ``name``."""
         users, products = snapshot.read(f"{name}_users"), snapshot.read(f"{name}_products")
-        settings = dict(snapshot.notes[name])
-        return cls(users, products, settings.pop("rank"), settings.pop("iterations"), Loss(**settings))
+        saved = snapshot.notes[name]
+        return cls(users, products, saved["rank"], saved["iterations"], Loss(**saved["loss"]))
 
 
 def fit(
@@ -77,8 +78,7 @@ def fit(
     informative = orders.where(F.col("order_count") > 0) if loss.implicit else orders
     skewed = n_ratings > ratings_per_block and _most_ratings_per_id(orders) > ratings_per_block
     if skewed or informative.isEmpty():
-        users, products = _iterate(orders, random_users(orders, [rank], seed), rank, iterations, loss)
-        return FactorModel(users, products, rank, iterations, loss)
+        return _iterate(orders, random_users(orders, [rank], seed), rank, iterations, loss)
 
     ids = IdDictionaries.of(informative)
     blocks = task_count(orders.sparkSession, n_ratings, ratings_per_block)
@@ -116,8 +116,8 @@ def continue_training(
     fresh = random_users(orders, [model.rank], seed, NEW_USER_LENGTH).toDF("uid", "fresh")
     start = fresh.join(model.users, "uid", "left")
     start = start.select("uid", F.coalesce("features", "fresh").alias("features"))
-    users, products = _iterate(orders, start, model.rank, iterations, model.loss)
-    return replace(model, users=users, products=products, iterations=model.iterations + iterations)
+    trained = _iterate(orders, start, model.rank, iterations, model.loss)
+    return replace(trained, iterations=model.iterations + iterations)
 
 
 def fold_in(model: FactorModel, orders: DataFrame) -> FactorModel:
@@ -146,7 +146,8 @@ def random_users(
     orders: DataFrame, ranks: Sequence[int], seed: int, length: float = 1.0
 ) -> DataFrame:
     """``uid, features``: per rank, a repeatable random vector of about ``length``, end to end."""
-    noise = F.transform(F.sequence(F.lit(1), F.lit(max(ranks))), lambda i: draw(seed, "uid", i) - 0.5)
+    positions = F.sequence(F.lit(1), F.lit(max(ranks)))
+    noise = F.transform(positions, lambda position: draw(seed, "uid", position) - 0.5)
 
     def vector(rank: int) -> Column:
         return F.transform(F.slice("noise", 1, rank), lambda x: x * (length * (12 / rank) ** 0.5))
@@ -179,10 +180,10 @@ def _explicit_loss(ratings: DataFrame, users: DataFrame, products: DataFrame) ->
 
 def _iterate(
     orders: DataFrame, start: DataFrame, rank: int, iterations: int, loss: Loss
-) -> tuple[DataFrame, DataFrame]:
+) -> FactorModel:
     with Sweeps(loss.cells(orders), [rank], loss) as sweeps:
         [(_, users, products)] = sweeps.iterate(start, [iterations])
-    return users, products
+    return FactorModel(users, products, rank, iterations, loss)
 
 
 def _most_ratings_per_id(orders: DataFrame) -> int:

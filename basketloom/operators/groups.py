@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.operators.centres import as_points, group_centres, nearest_centre, tag_holders
+from basketloom.operators.centres import (
+    as_points,
+    group_centres,
+    group_sizes,
+    nearest_centre,
+    tag_holders,
+)
 from basketloom.operators.ranking import LIST_LENGTH, top_n
 from basketloom.operators.tags import tag_sets, user_profiles
 from basketloom.scratch import materialize
@@ -33,7 +39,8 @@ def costs(user_tags: DataFrame, groups: DataFrame) -> DataFrame:
 def summary(user_tags: DataFrame, groups: DataFrame, orders: DataFrame) -> DataFrame:
     """``group_id, users, tagged, buyers, profiles, mean_overlap``."""
     buyers = orders.select("uid").distinct().withColumn("is_buyer", F.lit(True))
-    users = materialize(groups.join(user_profiles(user_tags), "uid", "left").join(buyers, "uid", "left"))
+    profiles = user_profiles(user_tags)
+    users = materialize(groups.join(profiles, "uid", "left").join(buyers, "uid", "left"))
     sizes = users.groupBy("group_id").agg(
         F.count("*").alias("users"),
         F.count("profile").alias("tagged"),
@@ -48,10 +55,10 @@ def summary(user_tags: DataFrame, groups: DataFrame, orders: DataFrame) -> DataF
 def top_tags(user_tags: DataFrame, groups: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """``group_id, place, tag, holders, lift``; lift compares with the members of all groups."""
     holders = materialize(tag_holders(_members(user_tags, groups)))
-    sizes = holders.where(F.col("tag").isNull()).select("group_id", F.col("holders").alias("members"))
+    sizes = group_sizes(holders)
     everyone = sizes.agg(F.sum("members")).first()[0] or 1
     overall = holders.groupBy("tag").agg((F.sum("holders") / everyone).alias("overall_share"))
-    top = top_n(holders.where(F.col("tag").isNotNull()), ["group_id"], [F.desc("holders"), "tag"], n)
+    top = top_n(holders.dropna(subset=["tag"]), ["group_id"], [F.desc("holders"), "tag"], n)
     lift = F.col("holders") / F.col("members") / F.col("overall_share")
     described = top.join(sizes, "group_id").join(overall, "tag")
     return described.select("group_id", "place", "tag", "holders", lift.alias("lift"))
@@ -74,7 +81,8 @@ def top_products_by_tag(user_tags: DataFrame, totals: DataFrame, n: int = LIST_L
     buyers = held.join(totals, "uid").groupBy("tag", "pid").agg(F.count("*").alias("buyers"))
     top = top_n(buyers, ["tag"], [F.desc("buyers"), "pid"], n)
     share = (F.col("buyers") / F.col("count")).alias("share")
-    return top.join(held.groupBy("tag").count(), "tag").select("tag", "place", "pid", "buyers", share)
+    sized = top.join(held.groupBy("tag").count(), "tag")
+    return sized.select("tag", "place", "pid", "buyers", share)
 
 
 def _members(user_tags: DataFrame, groups: DataFrame) -> DataFrame:
@@ -86,7 +94,8 @@ def _summed_overlap(users: DataFrame) -> DataFrame:
 
     Two holders of a tag share exactly c copies if both have at least c but not both have more.
     """
-    holders = users.select("group_id", F.inline("profile")).groupBy("group_id", "tag", "copies").count()
+    held = users.select("group_id", F.inline("profile"))
+    holders = held.groupBy("group_id", "tag", "copies").count()
     at_least = F.sum("count").over(Window.partitionBy("group_id", "tag").orderBy(F.desc("copies")))
     pairs = _pairs_among(at_least) - _pairs_among(at_least - F.col("count"))
     shared = holders.select("group_id", (pairs * F.col("copies")).alias("shared"))

@@ -20,7 +20,7 @@ def summed_table(name: str, *key: str) -> MergedTable:
 
 
 def latest_table(name: str, *key: str) -> MergedTable:
-    """A table in which the greatest row of a ``key`` wins, compared column by column, nulls first."""
+    """A table in which the greatest row of a ``key`` wins, column by column; null is least."""
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*rows.drop(*key).columns)).alias("latest")

@@ -79,7 +79,8 @@ def _closest_to_profiles(members: DataFrame, keep: int, max_scanned_group: int)
     is_small = F.col("n_candidates") <= max_scanned_group
     small, large = candidates.where(is_small), candidates.where(~is_small)
 
-    scan = partial(_by_scanning, keep=keep, tasks=tasks)
+    # Tiles differ in size and are placed by hash, so it takes more tasks to even out the cores.
+    scan = partial(_by_scanning, keep=keep, tasks=4 * tasks)
     found = scan(small, "n_targets", small, "n_candidates")
     if (largest or 0) > max_scanned_group:
         mixed, is_wide = large.where(F.col("n_wide") > 0), F.col("is_wide")
@@ -131,7 +132,7 @@ def _by_subsets(candidates: DataFrame, keep: int, tasks: int) -> DataFrame:
 
 
 def _subsets() -> Column:
-    """Every sub-multiset of ``profile``, the empty one too: its ``size`` and a unique ``subset``."""
+    """Every sub-multiset of ``profile``, even the empty: its ``size`` and its ``subset`` key."""
 
     def subset(size: Column, text: Column) -> Column:
         return F.struct(size.alias("size"), text.alias("subset"))
@@ -148,7 +149,12 @@ def _subsets() -> Column:
 
 
 def _by_scanning(
-    targets: DataFrame, n_targets: str, candidates: DataFrame, n_candidates: str, keep: int, tasks: int
+    targets: DataFrame,
+    n_targets: str,
+    candidates: DataFrame,
+    n_candidates: str,
+    keep: int,
+    tasks: int,
 ) -> DataFrame:
     """Each target's ``keep`` closest within every shard of the candidates of its group.
 

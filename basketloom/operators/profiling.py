@@ -77,7 +77,8 @@ def audience_sizes(orders: DataFrame, products: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("uid"), SKETCH_BITS).alias("sketch")
     union = F.hll_union_agg("sketch").alias("sketch")
     by_product = materialize(orders.groupBy("pid").agg(sketch))
-    by_category = materialize(by_product.join(products, "pid", "left").groupBy(_category()).agg(union))
+    categorised = by_product.join(products, "pid", "left")
+    by_category = materialize(categorised.groupBy(_category()).agg(union))
 
     def level(sketches: DataFrame, name: str, label: Column) -> DataFrame:
         buyers = F.hll_sketch_estimate("sketch").alias("buyers")

@@ -24,7 +24,7 @@ def top_n(frame: DataFrame, by: Keys, order: Keys, n: int) -> DataFrame:
 
 
 def top_n_per_user(scores: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``n`` best rows by ``score``, with their ``place``; ties go to the smaller pid."""
+    """Each user's ``n`` best rows by ``score``, then smaller pid, with their ``place``."""
     return top_n(scores, ["uid"], best_first("score", "pid"), n)
 
 

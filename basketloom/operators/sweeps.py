@@ -19,6 +19,7 @@ from basketloom.functions import arrays
 from basketloom.functions.columns import bucket_of
 from basketloom.functions.ridge import gram_root, pad_cells, rank_spans, solve_ridges
 from basketloom.operators.equations import (
+    CELL_VALUES,
     Loss,
     gram_matrices,
     in_pieces,
@@ -32,8 +33,10 @@ from basketloom.scratch import Spool, materialize
 FACTORS_PER_TILE = 50_000_000
 CELLS_PER_TILE = 2_000_000
 MAX_TILES_SHARING_GRAMS = 64
+ITERATIONS_PER_PLAN = 3
 
 _OTHER = {"uid": "pid", "pid": "uid"}
+# A vector on its way to the tiles that need it.
 _ROUTED = "id string, vector binary, tiles array<int>"
 
 
@@ -58,6 +61,8 @@ class Sweeps:
             for key in _OTHER:
                 placed = self._set_hot_ids_aside(in_pieces(placed, key, limit), key)
         self._tiled = {key: _tiled_by(placed, key, tiles).persist() for key in _OTHER}
+        # Hot ids read the fixed side twice, and many tiles cannot all exchange their Gram parts.
+        # Either way each sweep is stored before the next, and the Gram matrix is summed by itself.
         self._stepwise = bool(self._hot) or tiles > MAX_TILES_SHARING_GRAMS
         self._solver = _TileSolver(tuple(ranks), loss, tiles, loss.implicit and not self._stepwise)
 
@@ -79,13 +84,17 @@ class Sweeps:
         spool = Spool()
         current = self._route(users, "uid")
         for iteration in range(1, max(stops, default=0) + 1):
-            keep = materialize if iteration in stops else spool.advance
-            products = self._sweep("pid", current)
-            if self._stepwise or iteration in stops:
-                products = keep(products)
-            current = keep(self._sweep("uid", products))
             if iteration in stops:
+                products = materialize(self._sweep("pid", current))
+                current = materialize(self._sweep("uid", products))
                 yield iteration, self._plain(current, "uid"), self._plain(products, "pid")
+            elif self._stepwise:
+                current = spool.advance(self._sweep("pid", current))
+                current = spool.advance(self._sweep("uid", current))
+            else:
+                current = self._sweep("uid", self._sweep("pid", current))
+                if iteration % ITERATIONS_PER_PLAN == 0:
+                    current = spool.advance(current)
 
     def _set_hot_ids_aside(self, cells: DataFrame, key: str) -> DataFrame:
         is_hot = F.col("piece").isNotNull()
@@ -141,6 +150,7 @@ class _TileSolver:
     shares_grams: bool
 
     def solve(self, grams: list[np.ndarray] | None, cells: pa.Table, fixed: pa.Table) -> pa.Table:
+        """The routed vector of each id of ``cells``, given its partners' ``fixed`` vectors."""
         spans = rank_spans(self.ranks)
         vectors = arrays.unpack_rows(fixed["vector"], sum(self.ranks))
         if grams is None:
@@ -155,7 +165,10 @@ class _TileSolver:
         weights, targets = np.asarray(cells["weight"]), np.asarray(cells["target"])
         batches = list(pad_cells(owners, partners, weights, targets))
         ridges = self.loss.ridges(np.bincount(owners, np.asarray(cells["counted"])))
-        solved = [solve_ridges(vectors[:, s], gram, ridges, batches) for s, gram in zip(spans, grams)]
+        solved = [
+            solve_ridges(vectors[:, span], gram, ridges, batches)
+            for span, gram in zip(spans, grams)
+        ]
 
         onward = np.asarray(cells["partner_tile"].fill_null(-1))
         sender, tile = np.divmod(np.unique((owners * self.tiles + onward)[onward >= 0]), self.tiles)
@@ -163,6 +176,7 @@ class _TileSolver:
         return pa.Table.from_batches(self._routed(ids, np.hstack(solved), tiles))
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of ``id, features, tiles`` in the routed form that ``solve`` takes and gives."""
         for batch in batches:
             vectors = arrays.to_matrix(batch["features"])
             yield from self._routed(batch["id"], vectors, batch["tiles"].cast(pa.list_(pa.int32())))
@@ -187,4 +201,4 @@ def _tiled_by(placed: DataFrame, key: str, tiles: int) -> DataFrame:
 
 
 def _seen_from(key: str) -> list:
-    return [F.col(key).alias("id"), F.col(_OTHER[key]).alias("partner"), "weight", "target", "counted"]
+    return [F.col(key).alias("id"), F.col(_OTHER[key]).alias("partner"), *CELL_VALUES]

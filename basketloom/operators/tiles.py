@@ -9,7 +9,7 @@ TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def one_task_per_tile(rows: DataFrame, tiles: int) -> DataFrame:
-    """Partition by the int column ``tile``; hashing would leave some tasks several and some none."""
+    """Partition by the int column ``tile``; a hash would give some tasks several, some none."""
     return rows.repartitionById(tiles, "tile")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.columns import draw
 from basketloom.operators import blending, factors, itemcf, voting
+from basketloom.operators.centres import TaggedUsers
 from basketloom.operators.evaluation import first_time_purchases, list_accuracy
 from basketloom.operators.kmeans import TagClusterer
 from basketloom.operators.purchases import SEED, bestsellers, exclude_purchased
@@ -12,7 +13,6 @@ from basketloom.operators.ranking import LIST_LENGTH, top_n_per_user
 from basketloom.operators.retrieval import products_for_users
 from basketloom.operators.tags import group_members
 from basketloom.parallel import concurrently
-from basketloom.plans.clusters import TaggedUsers
 from basketloom.plans.inputs import known_users, load_members_and_totals, load_totals
 from basketloom.scratch import local_table, materialize
 from basketloom.sources.store import open_store
@@ -20,9 +20,11 @@ from basketloom.sources.tables import Source, read_events, read_orders, read_use
 
 HELD_OUT_SHARE = 0.2
 
+_WEIGHTS = "signal string, weight double"
+
 
 def blend_recommendations(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the item-to-item and tag lists by their places, since their scores are not comparable."""
+    """Merge the item-to-item and tag lists by places, since their scores are not comparable."""
     lists, totals = _itemcf_and_tag_lists(spark, source)
     blended = blending.rank_by_points(exclude_purchased(blending.pool(lists), totals), list(lists))
     return blended.select("uid", "place", "pid", "points", "itemcf_place", "tag_place")
@@ -89,7 +91,7 @@ def learn_blend_weights(
     )
     with open_store(spark, target, "learned_blend").transaction() as pending:
         ranked = pending.replace("recommendations", ranked)
-        pending.replace("weights", local_table(spark, weights.items(), "signal string, weight double"))
+        pending.replace("weights", local_table(spark, weights.items(), _WEIGHTS))
         pending.replace("held_out_accuracy", list_accuracy(ranked, targets.where(is_held_out), n))
     return ranked
 

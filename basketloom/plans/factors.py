@@ -130,4 +130,5 @@ def _save(store: TableStore, model: FactorModel) -> FactorModel:
 
 
 def _model_store(spark: SparkSession, target: str | None, loss: Loss) -> TableStore:
-    return open_store(spark, target, "als_implicit_model" if loss.implicit else "als_explicit_model")
+    name = "als_implicit_model" if loss.implicit else "als_explicit_model"
+    return open_store(spark, target, name)

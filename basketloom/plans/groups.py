@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketloom.operators import groups
+from basketloom.operators.centres import TaggedUsers
 from basketloom.operators.purchases import purchase_totals
 from basketloom.operators.ranking import LIST_LENGTH
 from basketloom.parallel import concurrently
-from basketloom.plans.clusters import TaggedUsers
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import SEGMENTS, Source, read_orders, read_table, read_user_tags
 

@@ -25,7 +25,7 @@ def dataset_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def input_quality_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per column of the order and tag tables, the values that are null, blank or too long."""
+    """Count the null, blank and out-of-range values in each column of the order and tag tables."""
     reports = []
     for table in (ORDERS, USER_TAGS):
         rows = read_table(spark, source, table)

@@ -13,7 +13,8 @@ def _quality(table: str, column: str, blank: str, out_of_range: str) -> str:
 
 
 def _text_quality(table: str, column: str) -> str:
-    return _quality(table, column, f"replace({column}, ' ', '') = ''", f"{utf16_length(column)} > 200")
+    blank, too_long = f"replace({column}, ' ', '') = ''", f"{utf16_length(column)} > 200"
+    return _quality(table, column, blank, too_long)
 
 
 DATASET_COUNTS = f"""

@@ -41,7 +41,8 @@ def similar_products(spark: SparkSession, source: Source, *, n: int = LIST_LENGT
 def product_families(spark: SparkSession, source: Source, *, threshold: float = 0.3) -> DataFrame:
     """Group the products that a chain of strong similarities connects, under their smallest pid."""
     totals = load_totals(spark, source)
-    links = pair_similarities(totals).where(comparable("similarity") >= comparable(F.lit(threshold)))
+    is_strong = comparable("similarity") >= comparable(F.lit(threshold))
+    links = pair_similarities(totals).where(is_strong)
     products = materialize(
         totals.select("pid")
         .distinct()

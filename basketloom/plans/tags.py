@@ -46,8 +46,9 @@ def approx_tag_neighbours(spark: SparkSession, source: Source, *, k: int = NEIGH
     """
     user_tags = read_user_tags(spark, source)
     everyone = user_tags.select("uid").distinct().withColumn("group_id", F.lit(0))
-    members = tags.group_members(user_tags, everyone).withColumn("n_orders", F.lit(0).cast("bigint"))
-    return find_neighbours(materialize(members), k, max_scanned_group=0).drop("n_orders")
+    members = tags.group_members(user_tags, everyone)
+    members = materialize(members.withColumn("n_orders", F.lit(0).cast("bigint")))
+    return find_neighbours(members, k, max_scanned_group=0).drop("n_orders")
 
 
 def tag_top_products(spark: SparkSession, source: Source, *, n: int = LIST_LENGTH) -> DataFrame:

@@ -40,7 +40,7 @@ def merge_order_feed(spark: SparkSession, source: Source, target: str | None = N
 
 
 def merge_tag_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Apply the log of given and removed tags to the stored tags; a pair's latest change decides."""
+    """Apply the log of given and removed tags to the stored tags; the latest change decides."""
     store = open_store(spark, target, "tags")
     with store.transaction() as pending:
         if not pending.has(TAG_PAIRS.name):
@@ -58,7 +58,8 @@ def update_item_similarity(
     with store.transaction() as pending:
         if not pending.has(PAIR_COUNTS.name):
             increments.start_pair_counts(pending, read_orders(spark, source))
-        increments.add_to_pair_counts(pending, claim_new_events(pending, read_events(spark, source)))
+        events = claim_new_events(pending, read_events(spark, source))
+        increments.add_to_pair_counts(pending, events)
     return both_directions(_similarities(store).select("pid1", "pid2", "old_n", "n", "similarity"))
 
 
@@ -79,7 +80,8 @@ def update_itemcf_results(
         events = claim_new_events(pending, read_events(spark, source))
         if not pending.has("changes") or not events.isEmpty():
             increments.add_to_pair_counts(pending, events)
-            old, new = pending.read(RECOMMENDATIONS), pending.replace(RECOMMENDATIONS, _lists(pending))
+            old = pending.read(RECOMMENDATIONS)
+            new = pending.replace(RECOMMENDATIONS, _lists(pending))
             pending.replace("changes", _compare(old, new))
     return store.read("changes")
 

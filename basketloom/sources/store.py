@@ -7,7 +7,7 @@ lists the folders that make up each table::
     <root>/<table>/write=<id>/part-*.parquet
     <root>/_commits/0000000007.json
 
-Nothing is ever deleted. A store has one writing job at a time and any number of readers.
+A store has one writing job at a time and any number of readers. It never deletes anything.
 """
 
 import json
@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 from basketloom.files import create_text, locate, read_text
 from basketloom.scratch import new_folder
 
-MAX_INCREMENTS = 16
+FOLDERS_PER_MERGE = 16
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 class Snapshot:
@@ -48,7 +50,9 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. Later commits do not change what the returned frame holds."""
-        folders = self.folders(name)
+        return self._read(name, self.folders(name))
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*folders).select(schema.names)
@@ -59,19 +63,37 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``frame`` the whole table, and return it as stored."""
-        self._write(name, frame, partition_by, kept=[])
+        self._write(name, frame, partition_by, kept=[], appends=0)
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add the rows of ``frame`` to the table, creating it if need be."""
-        self._write(name, frame, partition_by, self.tables.get(name, {}).get("writes", []))
+    def append(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        merge: Merge = lambda rows: rows,
+    ) -> None:
+        """Add the rows of ``frame`` to the table, creating it if need be.
+
+        Every 16 appended folders are rewritten as one, through ``merge``, and so are every 16 of
+        those. So a stream leaves few folders, and never rewrites the table that it started from.
+        """
+        table = self.tables.get(name, {"writes": [], "appends": 0})
+        appends = carry = table["appends"] + 1
+        self._write(name, frame, partition_by, table["writes"], appends)
+        while carry % FOLDERS_PER_MERGE == 0:
+            merged = merge(self._read(name, self.folders(name)[-FOLDERS_PER_MERGE:]))
+            kept = self.tables[name]["writes"][:-FOLDERS_PER_MERGE]
+            self._write(name, merged, partition_by, kept, appends)
+            carry //= FOLDERS_PER_MERGE
 
     def _write(
-        self, name: str, frame: DataFrame, partition_by: Sequence[str], kept: list[str]
+        self, name: str, frame: DataFrame, partition_by: Sequence[str], kept: list, appends: int
     ) -> None:
         write = f"write=w{uuid.uuid4().hex}"
         frame.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{write}")
-        self.tables[name] = {"schema": frame.schema.jsonValue(), "writes": [*kept, write]}
+        schema = frame.schema.jsonValue()
+        self.tables[name] = {"schema": schema, "writes": [*kept, write], "appends": appends}
 
 
 class TableStore(Snapshot):
@@ -104,6 +126,13 @@ class TableStore(Snapshot):
         """Commit notes alone."""
         self._commit({}, notes)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs, which may be expired while nothing reads or writes."""
+        used = {write for table in self.tables.values() for write in table["writes"]}
+        file_system, pattern = locate(self.spark, f"{self.root}/*/write=*")
+        found = [status.getPath() for status in file_system.globStatus(pattern)]
+        return [folder.toString() for folder in found if folder.getName() not in used]
+
     def _commit(self, tables: dict, notes: dict) -> None:
         with self._lock:
             version, tables, notes = self.version + 1, self.tables | tables, self.notes | notes
@@ -116,12 +145,12 @@ class TableStore(Snapshot):
 class MergedTable:
     """A table that takes upserts as increments, so that a small change is a small write.
 
-    ``merge`` combines rows into one per key and must accept its own output. It runs on every
-    read, and on the stored rows once there are ``MAX_INCREMENTS`` of them.
+    ``merge`` combines rows into one per key and must accept its own output. It runs whenever
+    several increments are read together.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Merge
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that match it on its (key) columns."""
@@ -132,9 +161,7 @@ class MergedTable:
 
     def upsert(self, pending: Transaction, increment: DataFrame) -> None:
         """Merge in ``increment``, which has at most one row per key."""
-        pending.append(self.name, increment)
-        if len(pending.folders(self.name)) > MAX_INCREMENTS:
-            pending.replace(self.name, self.read(pending))
+        pending.append(self.name, increment, merge=self.merge)
 
 
 def open_store(spark: SparkSession, target: str | None, job: str) -> TableStore:

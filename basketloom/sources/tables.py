@@ -7,12 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.files import is_file
+from basketloom.files import exists, is_file
 from basketloom.scratch import materialize
 from basketloom.sources.database import Database, scan_table
+from basketloom.sources.store import open_store
 
 Source = str | Database
 
+# The stored table in which a loading job leaves an input table for the other jobs.
+LOADED = "rows"
+
 # Stored types that can stand in for a declared type without losing anything.
 _STAND_INS = {
     "int": {"tinyint", "smallint"},
@@ -60,11 +64,14 @@ REQUESTS = InputTable(
 def read_table(spark: SparkSession, source: Source, table: InputTable) -> DataFrame:
     """All rows of ``table`` with its declared schema; raises ``SchemaError`` if they do not fit.
 
+    A folder holds the table as ``<name>.parquet``, or else as a loading job has stored it there.
     A database table is copied to scratch space, so that it is scanned once however it is used.
     """
     if isinstance(source, Database):
         return materialize(scan_database(spark, source, table))
     path = _path(source, table)
+    if not exists(spark, path) and (loaded := open_store(spark, source, table.name)).has(LOADED):
+        return loaded.read(LOADED)
     check_schema(spark.read.parquet(path), table)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -94,7 +101,7 @@ def read_stream(
 
 
 def check_schema(frame: DataFrame, table: InputTable) -> None:
-    """Refuse ``frame`` unless it has every column of ``table``, in any case, with a fitting type."""
+    """Refuse ``frame`` unless it has the columns of ``table``, in any case, with fitting types."""
     found = {name.lower(): kind for name, kind in frame.dtypes}
     problems = []
     for name, kind in table.types.items():

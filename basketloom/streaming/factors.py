@@ -48,7 +48,8 @@ def stream_als_update(
     if not store.has(CELLS.name):
         with store.transaction() as pending:
             _start(pending, read_orders(spark, source), rank, iterations)
-    run_stream(usable_orders(distinct_events(spark, source, pace)), store, partial(_update, n), pace)
+    events = usable_orders(distinct_events(spark, source, pace))
+    run_stream(events, store, partial(_update, n), pace)
     return LISTS.read(store).select("uid", F.inline("products"))
 
 
@@ -70,9 +71,23 @@ def _start(pending: Transaction, orders: DataFrame, rank: int, iterations: int)
 
 
 def _update(n: int, pending: Transaction, events: DataFrame) -> None:
-    spark, rank = pending.spark, pending.notes["rank"]
     added = materialize(IMPLICIT.cells(events))
-    buyers = added.select("uid")
+    cells, users = _solve_buyers(pending, added)
+    _solve_products(pending, added.select("pid").distinct())
+    # A user who has only returned things has a zero vector, which prefers nothing.
+    with_taste = users.where(F.exists("features", lambda factor: factor != 0))
+    best = best_matches(with_taste, _vectors(pending, PRODUCTS), n, excluded=cells)
+    entries = F.sort_array(F.collect_list(F.struct("place", "pid", "score"))).alias("products")
+    lists = users.select("uid").join(best.groupBy("uid").agg(entries), "uid", "left")
+    _revise(pending, LISTS, lists)
+
+
+def _solve_buyers(pending: Transaction, added: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the whole histories and new vectors of the users of ``added``, and store them.
+
+    What their old vectors gave to the products' equations is taken back, and the new is added.
+    """
+    spark, rank, buyers = pending.spark, pending.notes["rank"], added.select("uid")
     old_cells, old_users, products = concurrently(
         spark,
         lambda: materialize(CELLS.read(pending, only=buyers)),
@@ -83,33 +98,32 @@ def _update(n: int, pending: Transaction, events: DataFrame) -> None:
     with Sweeps(cells.join(products, "pid", "left_semi"), [rank], IMPLICIT) as sweeps:
         users = materialize(sweeps.solve_users(products))
 
-    withdrawn = {name: -F.col(name) for name in ("weight", "target", "counted")}
-    corrections = old_cells.withColumns(withdrawn).join(old_users, "uid")
+    withdrawn = old_cells.withColumns({name: -F.col(name) for name in equations.CELL_VALUES})
+    corrections = withdrawn.join(old_users, "uid").unionByName(cells.join(users, "uid"))
     gained, lost, *_ = concurrently(
         spark,
         lambda: _gram(users, rank),
         lambda: _gram(old_users, rank),
-        lambda: _add_to_equations(pending, corrections.unionByName(cells.join(users, "uid"))),
+        lambda: _add_to_equations(pending, corrections),
         lambda: _revise(pending, USERS, users),
         lambda: CELLS.upsert(pending, added),
     )
-    user_gram = np.array(pending.notes["user_gram"]) + gained - lost
-    pending.notes["user_gram"] = user_gram.tolist()
+    pending.notes["user_gram"] = (np.array(pending.notes["user_gram"]) + gained - lost).tolist()
+    return cells, users
 
-    bought = PRODUCT_EQUATIONS.read(pending, only=added.select(F.col("pid").alias("id")).distinct())
-    solved = equations.solve_equations(bought, [user_gram], IMPLICIT)
-    _revise(pending, PRODUCTS, solved.withColumnRenamed("id", "pid"))
 
-    lists = best_matches(users, _vectors(pending, PRODUCTS), n, excluded=cells)
-    entries = F.sort_array(F.collect_list(F.struct("place", "pid", "score"))).alias("products")
-    packed = users.select("uid").join(lists.groupBy("uid").agg(entries), "uid", "left")
-    _revise(pending, LISTS, packed)
+def _solve_products(pending: Transaction, pids: DataFrame) -> None:
+    own_equations = PRODUCT_EQUATIONS.read(pending, only=pids.toDF("id"))
+    grams = [np.array(pending.notes["user_gram"])]
+    solved = equations.solve_equations(own_equations, grams, IMPLICIT)
+    _revise(pending, PRODUCTS, solved.withColumnRenamed("id", "pid"))
 
 
 def _add_to_equations(pending: Transaction, cells: DataFrame) -> None:
     """Add ``cells``, which carry their user's ``features``, to their products' equations."""
     by_product = equations.in_pieces(cells, "pid").withColumnRenamed("pid", "id")
-    PRODUCT_EQUATIONS.upsert(pending, equations.normal_equations(by_product, [pending.notes["rank"]]))
+    terms = equations.normal_equations(by_product, [pending.notes["rank"]])
+    PRODUCT_EQUATIONS.upsert(pending, terms)
 
 
 def _revise(pending: Transaction, table: MergedTable, rows: DataFrame) -> None:

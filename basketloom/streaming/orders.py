@@ -50,17 +50,17 @@ def stream_daily_bestsellers(
             unchanged = pending.read("bestsellers").join(contenders, key, "left_anti")
             contenders = contenders.unionByName(unchanged.drop("place"))
         top = top_n(contenders, ["order_day"], [F.desc("n_orders"), "pid"], n)
-        pending.replace("bestsellers", top.select("order_day", "place", "pid", "n_orders", "quantity"))
+        pending.replace("bestsellers", top)
 
     store = open_store(spark, target, "daily_bestsellers")
     run_stream(sales, store, rerank, pace, mode="update")
-    return store.read("bestsellers")
+    return store.read("bestsellers").select("order_day", "place", "pid", "n_orders", "quantity")
 
 
 def stream_cooccurrence(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep the co-occurrence counts of the feed's purchases current, however far apart they come."""
+    """Keep the feed's co-occurrence counts current, however far apart a user's events arrive."""
     store = open_store(spark, target, "feed_pair_counts")
     run_stream(usable_orders(distinct_events(spark, source, pace)), store, add_to_pair_counts, pace)
     return both_directions(PAIR_COUNTS.read(store).drop("old_n"))

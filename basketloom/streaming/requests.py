@@ -36,7 +36,7 @@ def stream_serve_requests(
 def stream_request_conversions(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Match each product view with its first purchase within an hour, and say if it was recommended.
+    """Match each product view with its first purchase within an hour, and flag the recommended.
 
     Late rows count on both sides, which rules out the watermark of a stream-stream join. Both
     streams are stored instead, and each batch is matched against the stored rows near it in time.
@@ -56,8 +56,9 @@ def _answer(pending: Transaction, requests: DataFrame) -> None:
     fallback = F.lit(pending.notes["bestsellers"]).cast("array<string>")
     pids = F.filter(F.coalesce("pids", fallback), lambda pid: ~pid.eqNullSafe(F.col("pid")))
     source = F.when(F.col("pids").isNull(), "bestsellers").otherwise("itemcf")
-    answers = requests.join(pending.read("lists"), "uid", "left")
-    pending.append("answers", answers.select("request_id", source.alias("source"), pids.alias("pids")))
+    with_lists = requests.join(pending.read("lists"), "uid", "left")
+    answers = with_lists.select("request_id", source.alias("source"), pids.alias("pids"))
+    pending.append("answers", answers)
 
 
 def _match(pending: Transaction, activity: DataFrame) -> None:

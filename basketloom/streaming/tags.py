@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators import increments
-from basketloom.operators.centres import assign_points, centres_from, nearest_centre, tag_holders
+from basketloom.operators.centres import (
+    TaggedUsers,
+    assign_points,
+    centres_from,
+    nearest_centre,
+    tag_holders,
+)
 from basketloom.operators.groups import centres_of_groups
 from basketloom.operators.increments import latest_table
 from basketloom.operators.kmeans import MAX_ITERATIONS, K, TagClusterer
 from basketloom.parallel import concurrently
-from basketloom.plans.clusters import TaggedUsers
 from basketloom.scratch import materialize
 from basketloom.sources.store import Transaction, open_store
 from basketloom.sources.tables import (
@@ -72,7 +77,9 @@ def _reassign(pending: Transaction, changes: DataFrame) -> None:
     MEMBERS.upsert(pending, _changed_members(pending, changes, pending.read("centres")))
 
 
-def _start_clusters(pending: Transaction, user_tags: DataFrame, k: int, max_iterations: int) -> None:
+def _start_clusters(
+    pending: Transaction, user_tags: DataFrame, k: int, max_iterations: int
+) -> None:
     users = TaggedUsers.of(increments.start_tag_pairs(pending, user_tags))
     centres = TagClusterer(users.points).fit(k, max_iterations).centres
     points = materialize(assign_points(users.points, centres))
@@ -84,8 +91,8 @@ def _start_clusters(pending: Transaction, user_tags: DataFrame, k: int, max_iter
 def _move_centres(pending: Transaction, changes: DataFrame) -> None:
     holders = pending.read("holders")
     joining = materialize(_changed_members(pending, changes, centres_from(holders)))
-    leaving = MEMBERS.read(pending, only=joining.select("uid"))
-    moves = joining.withColumn("users", F.lit(1)).unionByName(leaving.withColumn("users", F.lit(-1)))
+    leaving = MEMBERS.read(pending, only=joining.select("uid")).withColumn("users", F.lit(-1))
+    moves = joining.withColumn("users", F.lit(1)).unionByName(leaving)
     moved = (
         holders.unionByName(tag_holders(moves.where(F.col("group_id").isNotNull())))
         .groupBy("group_id", "tag")

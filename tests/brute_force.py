@@ -59,10 +59,10 @@ def silhouette(vectors: np.ndarray, groups: np.ndarray) -> float:
     scores = []
     for distances, group in zip(squared_distances(vectors, vectors), groups):
         own = distances[groups == group]
-        b = min((distances[groups == other].mean() for other in set(groups) - {group}), default=None)
-        if len(own) == 1 or b is None:
+        others = [distances[groups == other].mean() for other in set(groups) - {group}]
+        if len(own) == 1 or not others:
             scores.append(0.0)
         else:
-            a = own.sum() / (len(own) - 1)
+            a, b = own.sum() / (len(own) - 1), min(others)
             scores.append((b - a) / max(a, b))
     return float(np.mean(scores))

@@ -6,11 +6,13 @@ from datetime import datetime, timedelta
 LONG_ID = "x" * 201
 # 101 characters, but 202 UTF-16 code units.
 WIDE_ID = "\U0001f6d2" * 101
-# Among them: composed and decomposed accents, and two that UTF-16 would sort the other way round.
-ODD_IDS = ["", " ", "9", "10", "010", "a", "A", "a ", "é", "é", "～", "\U0001f600"]
+# The same letter, composed and decomposed.
+ACCENTS = ["\u00e9", "e\u0301"]
+# The last two sort one way by code point and the other way in UTF-16.
+ODD_IDS = ["", " ", "9", "10", "010", "a", "A", "a ", *ACCENTS, "\uff5e", "\U0001f600"]
 USERS = [*ODD_IDS, LONG_ID, WIDE_ID, *(f"u{n}" for n in range(60))]
 PRODUCTS = [*ODD_IDS, LONG_ID, "y" * 200, *(f"p{n}" for n in range(20))]
-TAGS = ["", "UID", "a", "A", "a-b", "b-c", "c", "1:a", 'say "x",\ny', "t" * 2000, "é", "é"]
+TAGS = ["", "UID", "a", "A", "a-b", "b-c", "c", "1:a", 'say "x",\ny', "t" * 2000, *ACCENTS]
 # The night on which clocks in New York skip an hour.
 START = datetime(2024, 3, 9, 22)
 
@@ -125,8 +127,8 @@ def _requests(rng):
 def _order_lines():
     # Corrupted on purpose, in every way that the parser has to tell apart.
     quantities = ["1", "", "-0", "007", "2147483647", "2147483648", "-2147483648", "-2147483649"]
-    quantities += ["0" * 30 + "5", "+1", " 1", "1 ", "1.0", "1e2", "-", "٣", "1\r", "1\r\r"]
-    quantities += ["1 ", "1\x85", '"1"', "\r"]
+    quantities += ["0" * 30 + "5", "+1", " 1", "1 ", "1.0", "1e2", "-", "\u0663", "1\r", "1\r\r"]
+    quantities += ["1\u2028", "1\x85", '"1"', "\r"]
     lines = [f"u\tp\t{quantity}" for quantity in quantities]
     lines += ["UID\tPID\tORDER_COUNT", "UID\tPID\tORDER_COUNT\r", "uid\tpid\torder_count"]
     lines += ["", "\r", "\t\t", "u\t\t1", "\tp\tx", "u,p,1", "u\tp", "u\tp\t1\t", ' u\t"p"\t1']

@@ -97,7 +97,7 @@ def assert_same_rows(actual, expected, label="") -> None:
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if both_floats else a == b
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        assert all(same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted} {label}"
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted} {label}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)} {label}"
 
 

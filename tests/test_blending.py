@@ -19,7 +19,8 @@ def test_reranking_orders_every_unbought_candidate(spark, odd_shop):
     by_items = pairs(odd_shop, itemcf_sql.RECOMMENDATIONS)
     by_tags = pairs(odd_shop, tag_lists_sql.SEGMENT_RECOMMENDATIONS)
     result = rows_of(rerank_with_als(spark, odd_shop))
-    expected = [(*pair, pair in by_items, pair in by_tags) for pair in (by_items | by_tags) - bought]
+    unbought = (by_items | by_tags) - bought
+    expected = [(*pair, pair in by_items, pair in by_tags) for pair in unbought]
     assert_same_rows([row[:4] for row in result], expected)
 
     buyers, lists = {uid for uid, _ in bought}, defaultdict(list)
@@ -35,7 +36,8 @@ def test_the_list_that_foresees_purchases_gains_weight(spark):
     rows += [(None, None, 1 + n % 3, 1.0, n == 0) for n in range(60)]
     pooled = local_table(spark, rows, POOLED)
     weights = blending.learn_weights(pooled, ["good", "bad"])
-    chances = rows_of(pooled.select("good_place", blending.purchase_chance(weights, ["good", "bad"])))
+    learned = blending.purchase_chance(weights, ["good", "bad"])
+    chances = rows_of(pooled.select("good_place", learned))
     assert all(0.4 < chance < 0.6 if place else chance < 0.1 for place, chance in chances)
 
 

@@ -13,7 +13,7 @@ def parse(job, *options, source="in", target="out"):
 
 def test_a_job_with_tables_of_its_own_gets_the_target(spark, odd_shop, target):
     cli.run(spark, parse("load_orders", source=odd_shop, target=target))
-    stored = open_store(spark, target, "orders").read("usable")
+    stored = open_store(spark, target, "tb_order").read("rows")
     assert_matches_sql(stored, odd_shop, ingest_sql.USABLE_ORDERS)
 
 
@@ -30,7 +30,8 @@ def test_options_become_settings(monkeypatch):
     settings = parse("als_recommend", *options, "--db-table", "TB_RM_BASE_ON_ALS=OFFERS").settings
     database = settings.pop("publish_to")
     assert settings == {"implicit": False, "ranks": [4, 8]}
-    assert (database.password, database.table_name("TB_RM_BASE_ON_ALS")) == ("not-a-secret", "OFFERS")
+    assert database.password == "not-a-secret"
+    assert database.table_name("TB_RM_BASE_ON_ALS") == "OFFERS"
     streaming = parse("stream_order_ingest", "--interval", "1 minute").settings
     assert streaming == {"pace": Pace(interval="1 minute")}
 

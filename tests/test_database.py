@@ -19,7 +19,8 @@ from tests.support import assert_matches_sql, assert_same_rows, orders_frame, ro
 
 def filled_database(spark, shop, table="TB_ORDER"):
     database = embedded_database(spark)
-    replace_table(read_table(spark, shop, ORDERS).toDF("UID", "PID", "ORDER_COUNT"), database, table)
+    orders = read_table(spark, shop, ORDERS).toDF("UID", "PID", "ORDER_COUNT")
+    replace_table(orders, database, table)
     return replace(database, tables={"TB_ORDER": table})
 
 

@@ -40,7 +40,8 @@ def test_percentiles_have_about_the_right_rank(spark, medium_shop):
     estimates = by_pair(approx_activity_quantiles(spark, medium_shop))
     assert estimates.keys() == {(measure, pct) for measure in measures for pct in (50, 90, 99)}
     for (measure, pct), estimate in estimates.items():
-        values = np.sort(run_sql(medium_shop, f"WITH {ORDERS}, {TAGS} SELECT {measures[measure]}")[0])
+        sql = f"WITH {ORDERS}, {TAGS} SELECT {measures[measure]}"
+        values = np.sort(run_sql(medium_shop, sql)[0])
         ranks = np.flatnonzero(values == estimate) + 1
         assert np.abs(ranks - len(values) * pct / 100).min() <= len(values) / 1000 + 1
 

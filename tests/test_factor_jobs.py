@@ -88,7 +88,7 @@ def test_only_newcomers_are_folded_in(spark, medium_shop, saved, events):
         np.testing.assert_allclose([score for _, score in entries], best, atol=1e-5)
 
 
-def test_a_warm_start_stays_close_and_leaves_the_old_model(spark, medium_shop, saved, orders, events):
+def test_a_warm_start_stays_close_and_keeps_the_old_one(spark, medium_shop, saved, orders, events):
     target, old_users, _ = saved
     result = factors.als_warm_start(spark, medium_shop, target)
     users, products = by_kind(result)
@@ -144,7 +144,8 @@ def test_audiences_are_rich_in_buyers(spark, medium_shop, saved, bought):
 
 
 def test_similar_products_tend_to_share_buyers(spark, medium_shop):
-    sharing = {row[:2] for row in rows_of(run_sql(medium_shop, similarity_sql.PRODUCT_SIMILARITIES))}
+    similarities = run_sql(medium_shop, similarity_sql.PRODUCT_SIMILARITIES)
+    sharing = {row[:2] for row in rows_of(similarities)}
     nearest = lists_of(factors.als_similar_products(spark, medium_shop))
     listed = [(pid, other) in sharing for pid, entries in nearest.items() for other, _ in entries]
     assert np.mean(listed) > 2 * len(sharing) / (len(nearest) * (len(nearest) - 1))

@@ -5,16 +5,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketloom.plans.ingest import import_order_files, load_orders, load_user_tags
+from basketloom.plans.tags import tag_top_products
+from basketloom.plans.tags_sql import TOP_PRODUCTS_BY_TAG
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import SchemaError
-from tests.support import add_file, assert_same_rows, rows_of, write_shop
+from tests.support import add_file, assert_matches_sql, assert_same_rows, rows_of, write_shop
 
 
 def test_rows_without_an_id_are_quarantined_with_the_reason(spark, tmp_path, target):
     rows = [("u", "p", None), (None, "p", 1), ("u", None, 2), (None, None, None)]
     assert rows_of(load_orders(spark, write_shop(tmp_path, orders=rows), target)) == [("u", "p", 0)]
     reasons = ["null uid", "null pid", "null uid and pid"]
-    quarantine = open_store(spark, target, "orders").read("quarantine")
+    quarantine = open_store(spark, target, "tb_order").read("quarantine")
     assert_same_rows(rows_of(quarantine), [(*row, why) for row, why in zip(rows[1:], reasons)])
 
 
@@ -22,7 +24,7 @@ def test_rows_without_an_id_are_quarantined_with_the_reason(spark, tmp_path, tar
     "job, table, columns, problem",
     [
         (load_orders, "tb_order", {"uid": ["u"], "pid": ["p"]}, "order_count is missing"),
-        (load_orders, "tb_order", {"uid": ["u"], "pid": [1], "order_count": [0.5]}, "pid is bigint"),
+        (load_orders, "tb_order", {"uid": ["u"], "pid": [1], "order_count": [1]}, "pid is bigint"),
         (load_user_tags, "tb_user_tag", {"uid": ["u"], "tag": [1]}, "tag is bigint"),
     ],
 )
@@ -38,6 +40,12 @@ def test_upper_case_names_narrow_integers_and_extra_columns_are_accepted(spark,
     assert rows_of(load_orders(spark, str(tmp_path))) == [("u", "p", 3)]
 
 
+def test_loaded_tables_are_a_source_for_other_jobs(spark, odd_shop, target):
+    load_orders(spark, odd_shop, target)
+    load_user_tags(spark, odd_shop, target)
+    assert_matches_sql(tag_top_products(spark, target), odd_shop, TOP_PRODUCTS_BY_TAG)
+
+
 def test_a_second_import_adds_only_new_lines(spark, tmp_path, target):
     # The last line is broken on purpose.
     lines = ["UID\tPID\tORDER_COUNT", "u\tp\t1", "u\tp\t1", "u;p;1"]

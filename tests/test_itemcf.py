@@ -69,13 +69,14 @@ def test_cutting_baskets_into_chunks_changes_no_count(spark, odd_shop):
 def test_tiled_scoring_equals_the_join(spark, links_per_tile):
     rng = random.Random(1)
 
-    def sparse(left, right, values):
-        pairs = [(f"{left}{a}", f"{right}{b}") for a in range(40) for b in range(40)]
-        return [(*pair, rng.choice(values)) for pair in rng.sample(pairs, 400)]
-
-    weights = local_table(spark, sparse("u", "v", [-1, 0, 1, 2]), "uid string, via string, weight int")
-    links = local_table(spark, sparse("v", "p", [0.1, 0.2]), "via string, pid string, strength double")
-    excluded = local_table(spark, sparse("u", "p", [0]), "uid string, pid string, unused int")
+    def sparse(left, right, values, schema):
+        cells = [(f"{left}{a}", f"{right}{b}") for a in range(40) for b in range(40)]
+        pairs = rng.sample(cells, 400)
+        return local_table(spark, [(*pair, rng.choice(values)) for pair in pairs], schema)
+
+    weights = sparse("u", "v", [-1, 0, 1, 2], "uid string, via string, weight int")
+    links = sparse("v", "p", [0.1, 0.2], "via string, pid string, strength double")
+    excluded = sparse("u", "p", [0], "uid string, pid string, unused int")
     expected = top_n_per_user(exclude_purchased(all_scores(weights, links), excluded), 5)
     products = build_dictionary(links, "pid", "item_idx")
     actual = best_scores(weights, links, products, 5, excluded, links_per_tile)
