@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +53,11 @@ def learn_weights(labelled: DataFrame, names: Sequence[str]) -> dict[str, float]
     Without both bought and unbought rows there is nothing to learn, and all places weigh alike.
     """
     signals = _signals(names)
-    examples = materialize(
-        labelled.select(
-            array_to_vector(F.array(*signals.values())).alias("features"),
-            F.col("bought").cast("double").alias("label"),
-        )
-    )
+    label = F.col("bought").cast("double")
+    examples = materialize(labelled.withColumns(signals).select(*signals, label.alias("label")))
     if examples.select("label").distinct().count() < 2:
         return {"intercept": 0.0} | {name: float(name.endswith("_place")) for name in signals}
+    examples = VectorAssembler(inputCols=list(signals), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=BLEND_REGULARISATION).fit(examples)
     coefficients = model.coefficients.toArray().tolist()
     return {"intercept": model.intercept} | dict(zip(signals, coefficients))

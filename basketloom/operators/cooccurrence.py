@@ -33,8 +33,8 @@ def product_supports(totals: DataFrame) -> DataFrame:
 
 def pair_counts(totals: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
     """``pid1, pid2, n``: the co-occurrence of products with a common buyer, diagonal included."""
-    baskets = totals.select("uid", "pid", "n_rows")
-    pairs = _pair_within_baskets(baskets, baskets, chunk).where(F.col("a.pid") <= F.col("b.pid"))
+    pairs = _pair_within_baskets(totals.select("uid", "pid", "n_rows"), chunk)
+    pairs = pairs.where(F.col("a.pid") <= F.col("b.pid"))
     return _sum_by_pair(pairs, F.col("a.n_rows") * F.col("b.n_rows"), "n")
 
 
@@ -45,11 +45,11 @@ def pair_count_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
     of ``added``. With m earlier and d added rows, (m + d)(m + d)' - mm' is the symmetric part of
     d(2m + d)'.
     """
-    added = added.select("uid", "pid", "n_rows")
-    doubled = earlier.select("uid", "pid", (2 * F.col("n_rows")).alias("n_rows"))
-    partners = doubled.union(added).groupBy("uid", "pid").agg(F.sum("n_rows").alias("n_rows"))
-    pairs = _pair_within_baskets(added, materialize(partners), BASKET_CHUNK)
-    sums = _sum_by_pair(pairs, F.col("a.n_rows") * F.col("b.n_rows"), "n")
+    old = earlier.select("uid", "pid", F.col("n_rows").alias("m"), F.lit(0).alias("d"))
+    new = added.select("uid", "pid", F.lit(0).alias("m"), F.col("n_rows").alias("d"))
+    both = old.union(new).groupBy("uid", "pid").agg(F.sum("m").alias("m"), F.sum("d").alias("d"))
+    pairs = _pair_within_baskets(materialize(both)).where(F.col("a.d") > 0)
+    sums = _sum_by_pair(pairs, F.col("a.d") * (2 * F.col("b.m") + F.col("b.d")), "n")
     on_diagonal = F.col("pid1") == F.col("pid2")
     return sums.withColumn("n", F.when(on_diagonal, F.col("n")).otherwise(F.shiftright("n", 1)))
 
@@ -92,7 +92,7 @@ def estimate_similarities(
         .where(draw(seed, "uid") < chance)
         .select("uid", "pid", weight.alias("weight"), chance.alias("chance"))
     )
-    pairs = _pair_within_baskets(sample, sample, BASKET_CHUNK)
+    pairs = _pair_within_baskets(sample)
     term = F.col("a.weight") * F.col("b.weight") / F.least("a.chance", "b.chance")
     sums = _sum_by_pair(pairs.where(F.col("a.pid") < F.col("b.pid")), term, "similarity")
     return sums.withColumn("similarity", F.least("similarity", F.lit(1.0)))
@@ -122,31 +122,35 @@ def _stored_supports(totals: DataFrame) -> DataFrame:
     return materialize(totals.groupBy("pid").agg(_support()))
 
 
-def _pair_within_baskets(left: DataFrame, right: DataFrame, chunk: int) -> DataFrame:
-    """Join ``left`` (as ``a``) to ``right`` (as ``b``), which has the larger baskets, by user.
+def _pair_within_baskets(purchases: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
+    """The ordered pairs of one user's ``purchases``, as structs ``a`` and ``b``, to be summed.
 
-    A basket of more than ``chunk`` products is cut into chunks, and each combination of two chunks
-    is a join key of its own, so a reseller's pairs are spread over many tasks.
+    A basket of more than ``chunk`` products is cut into chunks, and any two chunks form a group of
+    their own. So no group outgrows two chunks, and a reseller's pairs are spread over many tasks.
     """
-    spark = right.sparkSession
-    sizes = right.groupBy("uid").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
-    large, purchases = concurrently(
-        spark, lambda: materialize(sizes.where(F.col("chunks") > 1)), right.count
+    spark = purchases.sparkSession
+    sizes = purchases.groupBy("uid").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
+    large, n_purchases = concurrently(
+        spark, lambda: materialize(sizes.where(F.col("chunks") > 1)), purchases.count
+    )
+    chunks, group = F.coalesce("chunks", F.lit(1)), ["uid", "low", "high"]
+    entry = F.struct("chunk", *purchases.drop("uid").columns)
+    return (
+        purchases.join(large, "uid", "left")
+        .withColumn("chunk", bucket_of("pid", chunks))
+        .withColumn("other", each_below(chunks))
+        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+        .repartition(task_count(spark, n_purchases, PURCHASES_PER_TASK), *group)
+        .groupBy(group)
+        .agg(F.collect_list(entry).alias("entries"))
+        .withColumn("a", F.explode("entries"))
+        .withColumn("b", F.explode("entries"))
+        .where((F.col("low") == F.col("high")) | (F.col("a.chunk") != F.col("b.chunk")))
+        .select("a", "b")
     )
-    tasks = task_count(spark, purchases, PURCHASES_PER_TASK)
-    chunks = F.coalesce("chunks", F.lit(1))
-    keys = ["uid", "left_chunk", "right_chunk"]
-
-    def chunked(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = side.join(large, "uid", "left").withColumn(own, bucket_of("pid", chunks))
-        return sized.withColumn(other, each_below(chunks)).drop("chunks").repartition(tasks, *keys)
-
-    a = chunked(left, "left_chunk", "right_chunk").alias("a")
-    b = chunked(right, "right_chunk", "left_chunk").alias("b")
-    return a.join(b.hint("merge"), keys)
 
 
 def _sum_by_pair(pairs: DataFrame, term: Column, name: str) -> DataFrame:
-    """Sum ``term`` per unordered pair. Tasks sum as they join, so only sums are shuffled."""
+    """Sum ``term`` per unordered pair. Tasks sum as they go, so only sums are shuffled."""
     first, second = F.least("a.pid", "b.pid"), F.greatest("a.pid", "b.pid")
     return pairs.groupBy(first.alias("pid1"), second.alias("pid2")).agg(F.sum(term).alias(name))

@@ -99,10 +99,13 @@ def buyers_without_candidates(totals: DataFrame) -> DataFrame:
 def _contributions(pairs: DataFrame, totals: DataFrame, similarity: DataFrame) -> DataFrame:
     """``uid, pid, because_pid, contribution``: the terms that make up the scores of ``pairs``."""
     contribution = F.col("weight") * F.col("strength")
+    # The hash leads the join key only because Spark sorts much faster on a distinct first column.
+    link = F.xxhash64("via", "pid")
     return (
         pairs.select("uid", "pid")
         .join(_preferences(totals), "uid")
-        .join(_links(similarity), ["via", "pid"])
+        .withColumn("link", link)
+        .join(_links(similarity).withColumn("link", link), ["link", "via", "pid"])
         .select("uid", "pid", F.col("via").alias("because_pid"), contribution.alias("contribution"))
     )
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.arrays import positions_in, split_by_owner, split_lists
-from basketloom.functions.columns import TIE_SCALE, best_first, bucket_of, each_below
+from basketloom.functions.columns import best_first, bucket_of, each_below
+from basketloom.functions.sparse import SparseRows
 from basketloom.operators.ranking import top_n
 from basketloom.operators.tiles import apply_to_tiles, one_task_per_tile
 from basketloom.parallel import concurrently, task_count
@@ -102,8 +103,11 @@ def _best_in_tile(n: int, users: pa.Table, links: pa.Table) -> pa.Table:
     # Products are numbered in pid order, so their positions here break ties as pids would.
     linked = pc.list_flatten(links["item_idx"])
     items = pc.unique(linked).sort()
-    reach = split_lists(positions_in(linked, items), links["item_idx"])
-    strength = split_lists(np.asarray(pc.list_flatten(links["strength"])), links["strength"])
+    matrix = SparseRows(
+        split_lists(positions_in(linked, items), links["item_idx"]),
+        split_lists(np.asarray(pc.list_flatten(links["strength"])), links["strength"]),
+        len(items),
+    )
 
     via, bar = positions_in(users["via"], links["via"]), positions_in(users["item_idx"], items)
     vias = split_by_owner(via[via >= 0], owner[via >= 0], len(uids))
@@ -112,17 +116,9 @@ def _best_in_tile(n: int, users: pa.Table, links: pa.Table) -> pa.Table:
 
     best_items = np.full((len(uids), n), -1)
     best_sums = np.zeros((len(uids), n))
-    sums = np.zeros(len(items))
     for user in np.unique(owner[via >= 0]).tolist():
-        paths = [reach[link] for link in vias[user].tolist()]
-        for ends, link, weight in zip(paths, vias[user].tolist(), weights[user].tolist()):
-            np.add.at(sums, ends, weight * strength[link])
-        sums[bars[user]] = -np.inf
-        reached = np.concatenate([*paths, bars[user]])
-        kept = _best_of(sums, reached, paths[0], n)
-        best_items[user, : len(kept)], best_sums[user, : len(kept)] = kept, sums[kept]
-        # Clearing only what was touched keeps the work independent of the size of the catalogue.
-        sums[reached] = 0.0
+        best, sums = matrix.top_sums(vias[user].tolist(), weights[user].tolist(), bars[user], n)
+        best_items[user, : len(best)], best_sums[user, : len(best)] = best, sums
 
     rows, places = np.nonzero(best_items >= 0)
     return pa.table(
@@ -133,14 +129,3 @@ def _best_in_tile(n: int, users: pa.Table, links: pa.Table) -> pa.Table:
             "score": best_sums[rows, places],
         }
     )
-
-
-def _best_of(sums: np.ndarray, reached: np.ndarray, sample: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` positions of ``reached``, which has repeats, with the highest finite ``sums``.
-
-    The n-th best of any ``sample`` without repeats is a floor that spares sorting nearly all.
-    """
-    floor = np.partition(sums[sample], -n)[-n] if len(sample) >= n else -np.inf
-    floor = np.nextafter(floor - 2 / TIE_SCALE, -np.inf)
-    contenders = np.unique(reached[sums.take(reached) > floor])
-    return contenders[np.argsort(-np.rint(sums[contenders] * TIE_SCALE), kind="stable")[:n]]

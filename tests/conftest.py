@@ -1,12 +1,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from basketloom.session import build_session
 from tests.odd_shop import odd_tables
 from tests.support import write_shop
 
+# Spark may keep the machine busy, so how long an example takes says nothing.
+hypothesis.settings.register_profile("unhurried", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("unhurried")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
