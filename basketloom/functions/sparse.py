@@ -5,7 +5,7 @@ import numpy as np
 from basketloom.functions.columns import TIE_SCALE
 
 # A row with at least this share of the columns is faster to add with its zeros filled in.
-DENSE_SHARE = 1 / 8
+DENSE_SHARE = 1 / 4
 
 
 class SparseRows:

@@ -40,6 +40,7 @@ JOBS = {
         tag_lists.tag_recommend,
         tag_lists.tag_recommend_given_groups,
         tag_lists.tag_recommend_personal,
+        tag_lists.tag_explanations,
         tag_lists.lookup_by_user,
         refresh.refresh_all_recommendations,
         ingest.load_orders,
@@ -65,6 +66,7 @@ JOBS = {
         factors.als_explicit_factors,
         factors.als_convergence,
         factors.als_predict_requests,
+        factors.als_feed_mse,
         factors.als_recommend_unseen,
         factors.als_product_audience,
         factors.als_similar_products,

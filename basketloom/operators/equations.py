@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.arrays import to_matrix, to_vectors
 from basketloom.functions.columns import bucket_of
-from basketloom.functions.ridge import rank_spans
+from basketloom.functions.ridge import gram_root, rank_spans
 from basketloom.scratch import materialize
 
 CELL_VALUES = ("weight", "target", "counted")
@@ -94,17 +94,25 @@ def add_equations(equations: DataFrame) -> DataFrame:
 def gram_matrices(factors: DataFrame, ranks: Sequence[int], loss: Loss) -> list[np.ndarray]:
     """Per rank, what all of ``factors`` add to every equation of the other side.
 
-    That is Y' Y for implicit feedback, where unbought pairs count too, and else zero.
+    That is Y' Y for implicit feedback, where unbought pairs count too, and else zero. At most
+    ``MAX_PIECES`` tasks each return one small matrix.
     """
-    rows = []
+    spans = rank_spans(ranks)
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = np.zeros((0, sum(ranks)))
+        for batch in batches:
+            root = gram_root(np.vstack([root, to_matrix(batch["features"])]), spans)
+        yield pa.record_batch({"root": [root.tobytes()]})
+
+    grams = [np.zeros((rank, rank)) for rank in ranks]
     if loss.implicit:
-        ones = {name: F.lit(1.0) for name in CELL_VALUES}
-        piece = F.spark_partition_id() % MAX_PIECES
-        cells = factors.withColumns({"id": F.lit(""), "piece": piece, **ones})
-        rows = normal_equations(cells, ranks).collect()
-    if not rows:
-        return [np.zeros((rank, rank)) for rank in ranks]
-    return [system[0, :-1] for system in _systems_in(np.array([rows[0].terms]), ranks)]
+        vectors = factors.select("features").coalesce(MAX_PIECES)
+        for (packed,) in vectors.mapInArrow(sum_partition, "root binary").collect():
+            root = np.frombuffer(packed).reshape(-1, sum(ranks))
+            for gram, span in zip(grams, spans):
+                gram += root[:, span].T @ root[:, span]
+    return grams
 
 
 def solve_equations(equations: DataFrame, grams: list[np.ndarray], loss: Loss) -> DataFrame:

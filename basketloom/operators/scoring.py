@@ -29,7 +29,9 @@ LINKS_PER_TILE = 16_000_000
 def all_scores(weights: DataFrame, links: DataFrame) -> DataFrame:
     """``uid, pid, score`` for every product that a user has a path to."""
     score = F.sum(F.col("weight") * F.col("strength")).cast("double")
-    return weights.join(links, "via").groupBy("uid", "pid").agg(score.alias("score"))
+    # As long as the links are small enough to broadcast, this spares shuffling the paths.
+    paths = weights.repartition("uid").join(links, "via")
+    return paths.groupBy("uid", "pid").agg(score.alias("score"))
 
 
 def best_scores(

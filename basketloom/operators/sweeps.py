@@ -173,7 +173,7 @@ class _TileSolver:
         onward = np.asarray(cells["partner_tile"].fill_null(-1))
         sender, tile = np.divmod(np.unique((owners * self.tiles + onward)[onward >= 0]), self.tiles)
         tiles = arrays.to_lists(tile.astype(np.int32), np.bincount(sender, minlength=len(ids)))
-        return pa.Table.from_batches(self._routed(ids, np.hstack(solved), tiles))
+        return pa.Table.from_batches(self._routed(ids, np.hstack(solved, dtype=np.float32), tiles))
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of ``id, features, tiles`` in the routed form that ``solve`` takes and gives."""

@@ -44,8 +44,39 @@ def recommend_by_profile(
     A list may hold its user's own purchases, since they can be a neighbour of the representative.
     """
     lists = most_voted(find_neighbours(members, k, representatives_only=True), totals, n)
-    shared = members.join(lists.withColumnRenamed("uid", "representative"), "representative")
-    return shared.select("uid", "place", "pid", "score")
+    return share_across_profiles(lists, members)
+
+
+def explain_by_profile(
+    members: DataFrame, totals: DataFrame, k: int = NEIGHBOURS, n: int = LIST_LENGTH
+) -> DataFrame:
+    """``uid, pid, score, voters, because_tags`` for the rows of ``recommend_by_profile``.
+
+    ``voters`` counts the neighbours who bought the product, and ``because_tags`` are the tags that
+    the user shares with the closest of them.
+    """
+    neighbours = materialize(find_neighbours(members, k, representatives_only=True))
+    tags = members.select("uid", "profile.tag")
+    reasons = (
+        most_voted(neighbours, totals, n)
+        .drop("place")
+        .join(neighbours, "uid")
+        .join(totals.withColumnRenamed("uid", "neighbour"), ["neighbour", "pid"], "left_semi")
+        .groupBy("uid", "pid", "score")
+        .agg(F.count("*").alias("voters"), F.min_by("neighbour", "place").alias("neighbour"))
+        .join(tags.toDF("neighbour", "their_tags"), "neighbour")
+        .join(tags.toDF("uid", "own_tags"), "uid")
+        .withColumn("because_tags", F.array_intersect("own_tags", "their_tags"))
+        .select("uid", "pid", "score", "voters", "because_tags")
+    )
+    return share_across_profiles(materialize(reasons), members)
+
+
+def share_across_profiles(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Copy the stored ``rows`` of each representative to every ``uid`` of its profile."""
+    followers = members.select("uid", "representative")
+    shared = followers.join(rows.withColumnRenamed("uid", "representative"), "representative")
+    return shared.select(rows.columns)
 
 
 def recommend_personally(

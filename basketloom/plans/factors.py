@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from basketloom.operators import factors, retrieval
 from basketloom.operators.dictionaries import stack_kinds
 from basketloom.operators.equations import Loss
+from basketloom.operators.evaluation import squared_error
 from basketloom.operators.factors import EXPLICIT, IMPLICIT, ITERATIONS, RANK, FactorModel
 from basketloom.operators.ranking import LIST_LENGTH
+from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
 from basketloom.sources.store import TableStore, open_store
 from basketloom.sources.tables import Source, read_events, read_orders, read_product_views
@@ -53,6 +55,20 @@ def als_predict_requests(
     return saved_model(spark, source, target).predict(read_product_views(spark, source))
 
 
+def als_feed_mse(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Score both saved models on the feed's quantities, to compare with ``baseline_mse``."""
+    events = read_events(spark, source)
+
+    def error_of(name: str, loss: Loss) -> DataFrame:
+        predicted = saved_model(spark, source, target, loss).predict(events)
+        return predicted.agg(F.lit(name).alias("predictor"), *squared_error(F.col("prediction")))
+
+    explicit, implicit = concurrently(
+        spark, lambda: error_of("explicit", EXPLICIT), lambda: error_of("implicit", IMPLICIT)
+    )
+    return explicit.union(implicit)
+
+
 def als_recommend_unseen(spark: SparkSession, source: Source, *, n: int = LIST_LENGTH) -> DataFrame:
     """Fit on all purchases and give every buyer the best products not yet bought."""
     orders = read_orders(spark, source)
@@ -108,12 +124,14 @@ def als_warm_start(
     return both.select("kind", "raw_id", "old_features", "features")
 
 
-def saved_model(spark: SparkSession, source: Source, target: str | None) -> FactorModel:
-    """The model that ``als_implicit_factors`` saved in ``target``, fitted now if there is none."""
-    store = _model_store(spark, target, IMPLICIT)
+def saved_model(
+    spark: SparkSession, source: Source, target: str | None, loss: Loss = IMPLICIT
+) -> FactorModel:
+    """The model saved in ``target``, fitted now at the default settings if there is none."""
+    store = _model_store(spark, target, loss)
     if store.version:
         return FactorModel.load(store)
-    return _save(store, factors.fit(read_orders(spark, source)))
+    return _save(store, factors.fit(read_orders(spark, source), loss=loss))
 
 
 def _fit_and_save(

@@ -21,6 +21,18 @@ SELECT * FROM vote ANTI JOIN purchase USING (uid, pid)
 QUALIFY row_number() OVER (PARTITION BY uid ORDER BY score DESC, pid) <= 10
 """
 
+EXPLANATIONS = f"""
+WITH {ORDERS}, {TAGS}, {TAG_LISTS}
+SELECT l.uid, l.pid, score, count(*) AS voters,
+       arg_min(list_sort(list_intersect(m.tags, voter.tags)), c.place) AS because_tags
+FROM tag_list l
+JOIN member m USING (uid)
+JOIN closest c ON c.uid = m.representative
+JOIN member voter ON voter.uid = neighbour
+SEMI JOIN purchase p ON p.uid = neighbour AND p.pid = l.pid
+GROUP BY l.uid, l.pid, score
+"""
+
 VISITOR_LISTS = f"""
 WITH {ORDERS}, {TAGS}, {TAG_LISTS}
 SELECT uid, coalesce(list(pid ORDER BY place) FILTER (pid IS NOT NULL), []) AS pids,

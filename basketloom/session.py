@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs dozens of queries, and the default cache forgets their code before it is reused.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Bestsellers and shared accounts are hot join keys, worth an extra shuffle to split.
@@ -15,8 +21,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str = "basketloom", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and spark-submit options win over ``SQL_DEFAULTS``."""
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    """Start a session. ``settings`` override any default, and spark-submit the SQL ones."""
+    settings = STARTUP_DEFAULTS | (settings or {})
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

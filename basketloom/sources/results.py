@@ -66,7 +66,7 @@ def publish_tables(store: TableStore, database: Database, names: Mapping[str, st
     """
     for name, database_table in names.items():
         rows = store.read(name)
-        ids = [column.upper() for column in ID_COLUMNS if column in rows.columns]
+        ids = [column for column in ID_COLUMNS if column in rows.columns]
         if ids:
             fits = F.array_max(F.array(*map(utf16_length, ids))) <= MAX_ID_LENGTH
             store.replace(f"{name}_unpublished", rows.where(~fits))
@@ -76,6 +76,6 @@ def publish_tables(store: TableStore, database: Database, names: Mapping[str, st
             rows.toDF(*(column.upper() for column in rows.columns)),
             database,
             database_table,
-            column_types=dict.fromkeys(ids, f"VARCHAR({MAX_ID_LENGTH})"),
-            indexes=ids,
+            column_types={column.upper(): f"VARCHAR({MAX_ID_LENGTH})" for column in ids},
+            indexes=[column.upper() for column in ids],
         )

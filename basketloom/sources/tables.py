@@ -81,6 +81,7 @@ def scan_database(spark: SparkSession, database: Database, table: InputTable) ->
     strings = [name.upper() for name, kind in table.types.items() if kind == "string"]
     rows = scan_table(spark, database, table.name.upper(), spread_by=strings)
     check_schema(rows, table)
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
     return rows.select([F.col(name).cast(kind).alias(name) for name, kind in table.types.items()])
 
 

@@ -3,6 +3,7 @@
 import math
 import time
 from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -44,13 +45,14 @@ def write_shop(folder, **rows) -> str:
 
 
 def add_file(folder, name, rows) -> None:
-    """Add one more Parquet file to an input table."""
+    """Add one more Parquet file to an input table, such that a running stream sees it whole."""
     table = INPUT_TABLES[name]
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in table.types.items()})
     path = Path(folder) / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path / f"{time.time_ns()}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), path / ".draft")
+    (path / ".draft").rename(path / f"{time.time_ns()}.parquet")
 
 
 def orders_frame(spark, rows):
@@ -107,6 +109,18 @@ def assert_matches_sql(frame, shop, sql) -> None:
     assert_same_rows(rows_of(frame), rows_of(expected), f"on {shop}")
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Apply ``settings``, none of which the test session sets itself, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def stop_at_call(monkeypatch, owner, name, call=1) -> list:
     """Make the given call of ``owner.name`` raise ``Stop``; return the list of all calls made."""
     original, calls = getattr(owner, name), []

@@ -77,6 +77,15 @@ def test_requests_are_scored_with_the_saved_model(spark, medium_shop, saved):
     assert dict(rows_of(scored.select("request_id", "prediction"))) == pytest.approx(expected)
 
 
+def test_the_feed_error_skips_untrained_ids(spark, medium_shop, saved, events):
+    target, users, products = saved
+    trained = [event for event in events if event[0] in users and event[1] in products]
+    mse = np.mean([(count - users[uid] @ products[pid]) ** 2 for uid, pid, count in trained])
+    explicit, implicit = sorted(rows_of(factors.als_feed_mse(spark, medium_shop, target)))
+    assert implicit == ("implicit", len(trained), pytest.approx(mse))
+    assert explicit[:2] == ("explicit", len(trained))
+
+
 def test_only_newcomers_are_folded_in(spark, medium_shop, saved, events):
     target, users, products = saved
     usable = [event for event in events if event[0] not in users and event[1] in products]

@@ -1,7 +1,9 @@
 """Updates and streams reach the same tables however their input is cut, repeated or interrupted."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -117,6 +119,26 @@ def test_landing_survives_a_stop_before_a_commit(spark, shop, target, monkeypatc
     assert_matches_sql(quarantine, shop.path, unusable)
 
 
+def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, shop, target):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while open_store(spark, target, "landed_orders").notes.get("batch", -1) < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(orders.stream_order_ingest, spark, shop.path, target, pace=pace)
+        try:
+            wait_for_batch(0)
+            shop.deliver_the_rest()
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), shop.path, orders_sql.LANDED_ORDERS)
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / "tb_order_feed.parquet").mkdir()
     assert orders.stream_daily_bestsellers(spark, str(tmp_path)).collect() == []

@@ -11,14 +11,13 @@ from basketloom.operators.ranking import number_rows, number_rows_within
 from basketloom.plans.ratings import extend_id_dictionaries, split_ratings
 from basketloom.scratch import local_table
 from basketloom.sources.tables import read_orders
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 @pytest.fixture
 def many_ranges(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def test_numbers_continue_across_ranges(spark, many_ranges):
