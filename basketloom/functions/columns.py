@@ -35,11 +35,10 @@ def draw(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
-def dot(left: str, right: str, span: slice | None = None) -> Column:
-    """The dot product of two array columns, or of the same ``span`` of each, as a double."""
-    start, stop = (span.start, span.stop) if span else (0, F.array_size(left))
+def dot(left: str, right: str) -> Column:
+    """The dot product of two array columns of equal length, in double precision."""
     return F.aggregate(
-        F.sequence(F.lit(start), F.lit(stop) - 1),
+        F.sequence(F.lit(0), F.array_size(left) - 1),
         F.lit(0.0),
         lambda total, i: total + F.col(left)[i].cast("double") * F.col(right)[i],
     )

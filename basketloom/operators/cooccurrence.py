@@ -10,14 +10,13 @@ Both are symmetric, so tables hold each pair once, with ``pid1 <= pid2``, until
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.columns import best_first, bucket_of, draw, each_below
+from basketloom.functions.columns import best_first, draw, each_below
+from basketloom.operators.baskets import BASKET_CHUNK, Baskets
 from basketloom.operators.purchases import SEED
 from basketloom.operators.ranking import top_n
-from basketloom.parallel import concurrently, task_count
+from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
 
-BASKET_CHUNK = 512
-PURCHASES_PER_TASK = 1_000_000
 SAMPLED_BUYERS = 2_048
 
 
@@ -33,9 +32,7 @@ def product_supports(totals: DataFrame) -> DataFrame:
 
 def pair_counts(totals: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
     """``pid1, pid2, n``: the co-occurrence of products with a common buyer, diagonal included."""
-    pairs = _pair_within_baskets(totals.select("uid", "pid", "n_rows"), chunk)
-    pairs = pairs.where(F.col("a.pid") <= F.col("b.pid"))
-    return _sum_by_pair(pairs, F.col("a.n_rows") * F.col("b.n_rows"), "n")
+    return _count_pairs(_baskets(totals, chunk))
 
 
 def pair_count_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
@@ -48,8 +45,8 @@ def pair_count_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
     old = earlier.select("uid", "pid", F.col("n_rows").alias("m"), F.lit(0).alias("d"))
     new = added.select("uid", "pid", F.lit(0).alias("m"), F.col("n_rows").alias("d"))
     both = old.union(new).groupBy("uid", "pid").agg(F.sum("m").alias("m"), F.sum("d").alias("d"))
-    pairs = _pair_within_baskets(materialize(both)).where(F.col("a.d") > 0)
-    sums = _sum_by_pair(pairs, F.col("a.d") * (2 * F.col("b.m") + F.col("b.d")), "n")
+    term = F.col("a.d") * (2 * F.col("b.m") + F.col("b.d"))
+    sums = Baskets.of(materialize(both)).sum_over_pairs(term, "n", where=F.col("a.d") > 0)
     on_diagonal = F.col("pid1") == F.col("pid2")
     return sums.withColumn("n", F.when(on_diagonal, F.col("n")).otherwise(F.shiftright("n", 1)))
 
@@ -74,6 +71,24 @@ def pair_similarities(totals: DataFrame) -> DataFrame:
     return with_similarity(counts, supports).drop("n")
 
 
+def factored_similarities(totals: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``pair_similarities`` without what giant baskets add, and those baskets if there are any.
+
+    An account that has bought most of the catalogue would make every pair similar. Its part of the
+    similarity of two products is the product of their ``loading`` in its rows of ``uid, pid,
+    loading``, so a caller that only sums similarities never has to form its pairs.
+    """
+    baskets, supports = concurrently(
+        totals.sparkSession, lambda: _baskets(totals), lambda: _stored_supports(totals)
+    )
+    giants, loadings = baskets.giants(), None
+    if not giants.isEmpty():
+        theirs = totals.join(giants, "uid").join(supports, "pid")
+        loadings = materialize(theirs.select("uid", "pid", _loading().alias("loading")))
+        baskets = baskets.without(giants)
+    return with_similarity(_count_pairs(baskets), supports).drop("n"), loadings
+
+
 def estimate_similarities(
     totals: DataFrame, buyers: int = SAMPLED_BUYERS, seed: int = SEED
 ) -> DataFrame:
@@ -85,16 +100,14 @@ def estimate_similarities(
     with a support up to ``buyers`` are exact, and the pair work stops growing with the users.
     """
     supports = _stored_supports(totals)
-    weight = F.col("n_rows") / F.sqrt("support")
-    chance = F.least(buyers * weight * weight, F.lit(1.0))
+    chance = F.least(buyers * _loading() ** 2, F.lit(1.0))
     sample = materialize(
         totals.join(supports, "pid")
         .where(draw(seed, "uid") < chance)
-        .select("uid", "pid", weight.alias("weight"), chance.alias("chance"))
+        .select("uid", "pid", _loading().alias("loading"), chance.alias("chance"))
     )
-    pairs = _pair_within_baskets(sample)
-    term = F.col("a.weight") * F.col("b.weight") / F.least("a.chance", "b.chance")
-    sums = _sum_by_pair(pairs.where(F.col("a.pid") < F.col("b.pid")), term, "similarity")
+    term = F.col("a.loading") * F.col("b.loading") / F.least("a.chance", "b.chance")
+    sums = Baskets.of(sample).sum_over_pairs(term, "similarity", F.col("a.pid") < F.col("b.pid"))
     return sums.withColumn("similarity", F.least("similarity", F.lit(1.0)))
 
 
@@ -122,35 +135,14 @@ def _stored_supports(totals: DataFrame) -> DataFrame:
     return materialize(totals.groupBy("pid").agg(_support()))
 
 
-def _pair_within_baskets(purchases: DataFrame, chunk: int = BASKET_CHUNK) -> DataFrame:
-    """The ordered pairs of one user's ``purchases``, as structs ``a`` and ``b``, to be summed.
+def _loading() -> Column:
+    return F.col("n_rows") / F.sqrt("support")
 
-    A basket of more than ``chunk`` products is cut into chunks, and any two chunks form a group of
-    their own. So no group outgrows two chunks, and a reseller's pairs are spread over many tasks.
-    """
-    spark = purchases.sparkSession
-    sizes = purchases.groupBy("uid").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
-    large, n_purchases = concurrently(
-        spark, lambda: materialize(sizes.where(F.col("chunks") > 1)), purchases.count
-    )
-    chunks, group = F.coalesce("chunks", F.lit(1)), ["uid", "low", "high"]
-    entry = F.struct("chunk", *purchases.drop("uid").columns)
-    return (
-        purchases.join(large, "uid", "left")
-        .withColumn("chunk", bucket_of("pid", chunks))
-        .withColumn("other", each_below(chunks))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .repartition(task_count(spark, n_purchases, PURCHASES_PER_TASK), *group)
-        .groupBy(group)
-        .agg(F.collect_list(entry).alias("entries"))
-        .withColumn("a", F.explode("entries"))
-        .withColumn("b", F.explode("entries"))
-        .where((F.col("low") == F.col("high")) | (F.col("a.chunk") != F.col("b.chunk")))
-        .select("a", "b")
-    )
+
+def _baskets(totals: DataFrame, chunk: int = BASKET_CHUNK) -> Baskets:
+    return Baskets.of(totals.select("uid", "pid", "n_rows"), chunk)
 
 
-def _sum_by_pair(pairs: DataFrame, term: Column, name: str) -> DataFrame:
-    """Sum ``term`` per unordered pair. Tasks sum as they go, so only sums are shuffled."""
-    first, second = F.least("a.pid", "b.pid"), F.greatest("a.pid", "b.pid")
-    return pairs.groupBy(first.alias("pid1"), second.alias("pid2")).agg(F.sum(term).alias(name))
+def _count_pairs(baskets: Baskets) -> DataFrame:
+    term = F.col("a.n_rows") * F.col("b.n_rows")
+    return baskets.sum_over_pairs(term, "n", where=F.col("a.pid") <= F.col("b.pid"))

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.columns import comparable
-from basketloom.operators.cooccurrence import both_directions, pair_counts, pair_similarities
+from basketloom.operators.baskets import Baskets
+from basketloom.operators.cooccurrence import (
+    both_directions,
+    factored_similarities,
+    pair_counts,
+    pair_similarities,
+)
 from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.purchases import exclude_purchased
 from basketloom.operators.ranking import LIST_LENGTH
@@ -26,21 +32,21 @@ def recommend(
     totals: DataFrame,
     similarity: DataFrame | None = None,
     n: int = LIST_LENGTH,
+    users: DataFrame | None = None,
     on_offer: DataFrame | None = None,
 ) -> DataFrame:
     """``uid, place, pid, score``: each user's ``n`` best products not yet bought.
 
-    Pass ``similarity`` to reuse a stored table, or to serve only the users in ``totals`` from the
-    purchases of everyone. ``on_offer`` limits the result to its pids.
+    Pass ``similarity`` to reuse a stored table. ``users`` and ``on_offer`` limit the result to
+    their uids and pids, while all purchases still count as evidence.
     """
-    if on_offer is None:
-        on_offer = totals if similarity is None else _links(similarity)
-    links, products = concurrently(
+    served = totals if users is None else materialize(totals.join(users, "uid", "left_semi"))
+    (weights, links), products = concurrently(
         totals.sparkSession,
-        lambda: _links(similarity_table(totals) if similarity is None else similarity),
-        lambda: build_dictionary(on_offer, "pid", "item_idx"),
+        lambda: _paths(totals, served, similarity),
+        lambda: build_dictionary(totals if on_offer is None else on_offer, "pid", "item_idx"),
     )
-    return best_scores(_preferences(totals), links, products, n, excluded=totals)
+    return best_scores(weights, links, products, n, excluded=served)
 
 
 def candidate_scores(totals: DataFrame, similarity: DataFrame) -> DataFrame:
@@ -96,14 +102,38 @@ def buyers_without_candidates(totals: DataFrame) -> DataFrame:
     )
 
 
+def _paths(
+    totals: DataFrame, served: DataFrame, similarity: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The weights and links whose paths sum to the score of every product not yet bought.
+
+    Paths lead through a user's purchases, and through each giant basket that holds one of them.
+    """
+    if similarity is not None:
+        return _preferences(served), _links(similarity)
+    pairs, loadings = factored_similarities(totals)
+    weights, links = _preferences(served), _links(both_directions(materialize(pairs)))
+    if loadings is None:
+        return weights, links
+
+    def through(kind: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("via", F.concat(F.lit(f"{kind}:"), "via"))
+
+    giant_links = through("basket", loadings.toDF("via", "pid", "strength"))
+    weight = F.sum(F.col("quantity") * F.col("strength")).alias("weight")
+    giant_weights = materialize(served.join(giant_links, "pid").groupBy("uid", "via").agg(weight))
+    return through("pid", weights).union(giant_weights), through("pid", links).union(giant_links)
+
+
 def _contributions(pairs: DataFrame, totals: DataFrame, similarity: DataFrame) -> DataFrame:
     """``uid, pid, because_pid, contribution``: the terms that make up the scores of ``pairs``."""
-    contribution = F.col("weight") * F.col("strength")
+    contribution = F.col("quantity") * F.col("strength")
     # The hash leads the join key only because Spark sorts much faster on a distinct first column.
     link = F.xxhash64("via", "pid")
     return (
-        pairs.select("uid", "pid")
-        .join(_preferences(totals), "uid")
+        Baskets.of(totals.select("uid", "pid", "quantity"))
+        .beside(pairs)
+        .select("uid", "pid", F.col("purchase.pid").alias("via"), "purchase.quantity")
         .withColumn("link", link)
         .join(_links(similarity).withColumn("link", link), ["link", "via", "pid"])
         .select("uid", "pid", F.col("via").alias("because_pid"), contribution.alias("contribution"))

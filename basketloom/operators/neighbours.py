@@ -139,7 +139,7 @@ def _subsets() -> Column:
 
     def extend(subsets: Column, entry: Column) -> Column:
         def with_copies(copies: Column) -> Column:
-            text = F.repeat(F.concat(F.octet_length(entry.tag), F.lit(":"), entry.tag), copies)
+            text = F.concat_ws(":", copies, F.octet_length(entry.tag), entry.tag)
             return F.transform(subsets, lambda s: subset(s.size + copies, F.concat(s.subset, text)))
 
         grown = F.transform(F.sequence(F.lit(1), entry.copies.cast("int")), with_copies)

@@ -83,6 +83,8 @@ class Sweeps:
         """Alternate from ``users``, yielding iterations done, users and products at ``stops``."""
         spool = Spool()
         current = self._route(users, "uid")
+        # Chaining iterations in one plan saves overhead, but keeps all of their shuffle files.
+        is_small = self._solver.tiles <= users.sparkSession.sparkContext.defaultParallelism
         for iteration in range(1, max(stops, default=0) + 1):
             if iteration in stops:
                 products = materialize(self._sweep("pid", current))
@@ -93,7 +95,7 @@ class Sweeps:
                 current = spool.advance(self._sweep("uid", current))
             else:
                 current = self._sweep("uid", self._sweep("pid", current))
-                if iteration % ITERATIONS_PER_PLAN == 0:
+                if not is_small or iteration % ITERATIONS_PER_PLAN == 0:
                     current = spool.advance(current)
 
     def _set_hot_ids_aside(self, cells: DataFrame, key: str) -> DataFrame:

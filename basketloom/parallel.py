@@ -17,8 +17,11 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 
     Steps whose work far exceeds their input need this: left alone, Spark sizes tasks by input.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, 2 + rows // MIN_ROWS_PER_TASK)
-    return max(worthwhile, math.ceil(rows / rows_per_task))
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task)
+    if needed > cores:
+        # The tasks are about equal, so a partial last wave would take as long as a full one.
+        return cores * math.ceil(needed / cores)
+    return max(needed, min(cores, 2 + rows // MIN_ROWS_PER_TASK))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -29,28 +29,26 @@ def baseline_mse(spark: SparkSession, source: Source) -> DataFrame:
 def itemcf_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how well the item-to-item lists foresee the feed's first-time purchases."""
     totals = load_totals(spark, source)
-    similarity, (targets, their_totals) = concurrently(
-        spark, lambda: itemcf.similarity_table(totals), lambda: _targets(spark, source, totals)
-    )
-    return list_accuracy(itemcf.recommend(their_totals, similarity, on_offer=totals), targets)
+    targets = _targets(spark, source, totals)
+    return list_accuracy(itemcf.recommend(totals, users=targets), targets)
 
 
 def tag_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how well the segments' tag lists foresee the feed's first-time purchases."""
     members, totals = load_members_and_totals(spark, source)
-    targets = first_time_purchases(read_events(spark, source), totals)
+    targets = _targets(spark, source, totals)
     return list_accuracy(voting.recommend_by_profile(members, totals), targets)
 
 
 def als_evaluation(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how well the factor model's unbought products foresee first-time purchases."""
-    model, (targets, their_totals) = concurrently(
-        spark,
-        lambda: factors.fit(read_orders(spark, source)),
-        lambda: _targets(spark, source, load_totals(spark, source)),
+    model, totals = concurrently(
+        spark, lambda: factors.fit(read_orders(spark, source)), lambda: load_totals(spark, source)
     )
+    targets = _targets(spark, source, totals)
     users = materialize(model.users.join(targets, "uid", "left_semi"))
-    return list_accuracy(best_matches(users, model.products, LIST_LENGTH, their_totals), targets)
+    bought = totals.join(users, "uid", "left_semi")
+    return list_accuracy(best_matches(users, model.products, LIST_LENGTH, bought), targets)
 
 
 def recommendation_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +80,5 @@ def unserved_users(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _targets(spark: SparkSession, source: Source, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The feed's first-time purchases, and the totals of their users: nobody else needs a list."""
-    targets = materialize(first_time_purchases(read_events(spark, source), totals))
-    return targets, materialize(totals.join(targets, "uid", "left_semi"))
+def _targets(spark: SparkSession, source: Source, totals: DataFrame) -> DataFrame:
+    return materialize(first_time_purchases(read_events(spark, source), totals))

@@ -11,13 +11,14 @@ from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.purchases import exclude_purchased, purchase_totals
 from basketloom.operators.ranking import top_n_per_user
 from basketloom.operators.scoring import all_scores, best_scores
-from basketloom.plans import similarity_sql
+from basketloom.plans import itemcf_sql, similarity_sql
 from basketloom.plans.inputs import load_totals
-from basketloom.plans.itemcf import itemcf_recommend
+from basketloom.plans.itemcf import itemcf_recommend, itemcf_score_requests
 from basketloom.scratch import local_table
 from basketloom.sources.results import fetch_one
 from basketloom.sources.store import open_store
-from tests.support import assert_matches_sql, assert_same_rows, orders_frame, rows_of
+from tests.odd_shop import PRODUCTS, START, odd_tables
+from tests.support import assert_matches_sql, assert_same_rows, orders_frame, rows_of, write_shop
 
 FIVE_BUYERS = [
     *[("u1", "A", 2), ("u1", "B", 1)],
@@ -65,6 +66,31 @@ def test_cutting_baskets_into_chunks_changes_no_count(spark, odd_shop):
     assert_matches_sql(both, odd_shop, similarity_sql.COOCCURRENCE_COUNTS)
 
 
+@pytest.fixture(scope="module")
+def giant_shop(tmp_path_factory):
+    rng = random.Random(4)
+    catalogue = [*PRODUCTS[5:], *(f"rare{n}" for n in range(700))]
+    # One giant has the id of a product, which must not be mistaken for it.
+    giants = [(uid, pid, rng.randint(-1, 3)) for uid in ("p1", "depot") for pid in catalogue]
+    return write_shop(
+        tmp_path_factory.mktemp("giant_shop"),
+        orders=odd_tables()["orders"] + rng.choices(giants, k=2500),
+        requests=[(n, uid, pid, START) for n, (uid, pid, _) in enumerate(rng.sample(giants, 50))],
+    )
+
+
+def test_giant_baskets_count_in_full_without_being_paired(spark, giant_shop):
+    pairs, loadings = cooccurrence.factored_similarities(load_totals(spark, giant_shop))
+    assert {uid for uid, *_ in rows_of(loadings)} == {"p1", "depot"}
+    assert pairs.count() < 1000
+    assert_matches_sql(itemcf_recommend(spark, giant_shop), giant_shop, itemcf_sql.RECOMMENDATIONS)
+
+
+def test_requests_meet_the_whole_of_a_giant_basket(spark, giant_shop):
+    scores = itemcf_score_requests(spark, giant_shop)
+    assert_matches_sql(scores, giant_shop, itemcf_sql.REQUEST_SCORES)
+
+
 @pytest.mark.parametrize("links_per_tile", [10**6, 150])
 def test_tiled_scoring_equals_the_join(spark, links_per_tile):
     rng = random.Random(1)
