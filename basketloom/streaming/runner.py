@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.files import exists
 from basketloom.scratch import materialize, scratch_scope
 from basketloom.sources.store import TableStore, Transaction
 from basketloom.sources.tables import InputTable, Source, read_stream
@@ -39,7 +40,10 @@ def run_stream(
     The batch's number is committed with its changes, as the note ``batch``. So when Spark repeats
     a batch after a stop, it is recognised and changes nothing.
     """
-    spark = store.spark
+    spark, progress = store.spark, f"{store.root}/_stream"
+    if store.notes.get("batch", -1) >= 0 and not exists(spark, progress):
+        # Batch numbers would start over, and new batches would be taken for repeats.
+        raise FileNotFoundError(f"{progress} is missing; restore it, or start with a new target")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
@@ -52,7 +56,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/_stream").start()
+    query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:

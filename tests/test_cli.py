@@ -1,6 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from basketloom import cli
+from basketloom.jobs import JOBS
 from basketloom.plans import ingest_sql
 from basketloom.sources.store import open_store
 from basketloom.streaming.runner import Pace
@@ -23,6 +27,11 @@ def test_a_report_is_stored_as_its_result(spark, odd_shop, target):
     assert {len(entries) for entries in lists.values()} == {2}
 
 
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(JOBS)
+
+
 def test_options_become_settings(monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, "not-a-secret")

@@ -139,6 +139,12 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, sho
     assert_matches_sql(running.result(), shop.path, orders_sql.LANDED_ORDERS)
 
 
+def test_a_stream_that_has_lost_its_progress_refuses_to_start(spark, shop, target):
+    open_store(spark, target, "landed_orders").note(batch=3)
+    with pytest.raises(FileNotFoundError, match="start with a new target"):
+        orders.stream_order_ingest(spark, shop.path, target)
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / "tb_order_feed.parquet").mkdir()
     assert orders.stream_daily_bestsellers(spark, str(tmp_path)).collect() == []
