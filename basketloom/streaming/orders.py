@@ -4,6 +4,10 @@ The feed is delivered at least once, and a copy or an event may be any amount la
 would drop or double those, so the event ids seen are kept in Spark's state store for good.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +72,15 @@ def stream_cooccurrence(
 
 def distinct_events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     """The feed as a stream in which every event occurs once."""
-    return pace.read(spark, source, ORDER_FEED).dropDuplicates(["event_id"])
+    feed = pace.read(spark, source, ORDER_FEED)
+    return feed.mapInArrow(_without_local_copies, feed.schema).dropDuplicates(["event_id"])
+
+
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies early, since a stream shuffles all copies of an event to one task."""
+    for batch in batches:
+        _, first_copies = np.unique(batch["event_id"], return_index=True)
+        yield batch.take(first_copies)
 
 
 def _land(pending: Transaction, events: DataFrame) -> None:

@@ -139,6 +139,13 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, sho
     assert_matches_sql(running.result(), shop.path, orders_sql.LANDED_ORDERS)
 
 
+def test_a_storm_of_copies_lands_as_one_row(spark, tmp_path):
+    copies = [(1, "u", "p", 2, START, START)] * 25_000
+    shop = write_shop(tmp_path, order_feed=[*copies, (2, "u", "p", 2, START, START)])
+    landed = orders.stream_order_ingest(spark, shop)
+    assert sorted(event_id for event_id, *_ in rows_of(landed)) == [1, 2]
+
+
 def test_a_stream_that_has_lost_its_progress_refuses_to_start(spark, shop, target):
     open_store(spark, target, "landed_orders").note(batch=3)
     with pytest.raises(FileNotFoundError, match="start with a new target"):
