@@ -1,0 +1,95 @@
+"""NumPy helpers for many short sequences that lie one after another in a flat array."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# Odd 64-bit multipliers: the golden ratio, and the first constant of SplitMix64.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_SPLITMIX = np.uint64(0xBF58476D1CE4E5B9)
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where sequences of these ``lengths`` start, followed by where the last one ends."""
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=bounds[1:])
+    return bounds
+
+
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For each element, the number of the sequence that it belongs to."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``arange(start, start + length)`` for each pair, one after another."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.ndarray:
+    """The sum of each sequence; 0 for an empty one."""
+    running = np.zeros(len(values) + 1, dtype)
+    np.cumsum(values, out=running[1:])
+    return np.diff(running[bounds])
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which any of the equally long ``columns`` changes, and position 0."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(changed)
+
+
+def portions(weights: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices that weigh at most ``budget``, or else hold a single element."""
+    bounds, start = bounds_of(weights), 0
+    while start < len(weights):
+        end = max(int(np.searchsorted(bounds, bounds[start] + budget, "right")) - 1, start + 1)
+        yield slice(start, end)
+        start = end
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of uint64 values."""
+    mixed = values * _GOLDEN
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= _SPLITMIX
+    return mixed
+
+
+def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive units, in logarithmically many passes.
+
+    Each of the uint64 ``values`` stands for the ``covered`` units that start at its position.
+    """
+    while covered < width:
+        step = min(covered, width - covered)
+        values = mix(values[:-step]) + values[step:]
+        covered += step
+    return mix(values)
+
+
+def window_names(names: np.ndarray, width: int) -> np.ndarray:
+    """A number for every ``width`` consecutive ``names``, equal exactly where these are equal."""
+    names, covered = names.astype(np.int64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        names = np.unique(names[:-step] << 32 | names[step:], return_inverse=True)[1]
+        covered += step
+    return names
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, the position of the first with the least top half."""
+    least = hashes & ~_LOW_HALF
+    least |= np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least.astype(np.uint32)
