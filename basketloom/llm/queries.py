@@ -6,11 +6,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.llm.byte_bpe import ByteBpe
+from basketloom.llm.chat_windows import conversation_digests, format_windows
+from basketloom.llm.decontamination import contamination_report
+from basketloom.llm.discriminant import document_vectors, fit_discriminant
 from basketloom.llm.minhash import MinHash
 from basketloom.llm.near_duplicates import near_duplicate_groups
+from basketloom.llm.outliers import quality_verdicts
+from basketloom.llm.packing import pack_documents
 from basketloom.llm.repeated_phrases import remove_repeated_phrases
 from basketloom.llm.similar_lines import remove_similar_lines
 from basketloom.llm.suffix_ranks import remove_repeated_bytes
+from basketloom.llm.token_counts import fit_to_budget, prefix_table
+
+TOKEN_LIMIT = 1024
+GOOD_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -18,6 +28,47 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return quality_verdicts(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with up to a tenth of it edited."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation, read back from its windows of 1,024 tokens."""
+    return conversation_digests(format_windows(turns, budget=TOKEN_LIMIT))
+
+
+def token_budgets(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's token count, and its longest prefix that fits 1,024 tokens."""
+    fit = fit_to_budget(prefix_table(F.col("text"), ByteBpe(tokenizer)), TOKEN_LIMIT)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_table(spark, source, "documents")
+    return docs.select("doc_id", n_bytes.alias("n_bytes"), fit.alias("fit")).select(
+        "doc_id",
+        "n_bytes",
+        "fit.n_tokens",
+        (F.col("fit.n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        "fit.fit_chars",
+        "fit.fit_tokens",
+    )
+
+
 def phrase_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses to recurring passages of 35 words, and a digest of the rest."""
     return remove_repeated_phrases(read_table(spark, source, "documents"), window=35).select(
@@ -47,3 +98,22 @@ def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be good. A quarter of the ids are held out of the fit."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, source, "labels").where(~held_out)
+    vectors = document_vectors(read_table(spark, source, "documents"))
+    model = fit_discriminant(vectors, labels.select("doc_id", F.col("quality").alias("label")))
+    return model.score(vectors).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def packed_sequences(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of each document go among sequences of 512 to 8,192 tokens."""
+    return pack_documents(read_table(spark, source, "documents"), ByteBpe(tokenizer))

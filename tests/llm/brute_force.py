@@ -69,3 +69,30 @@ def near_duplicate_groups(rows, width: int, threshold: Fraction):
                 group = {doc: least if was == most else was for doc, was in group.items()}
     for doc_id, shingles in sets.items():
         yield doc_id, len(shingles), group[doc_id], group[doc_id] == doc_id
+
+
+def base_counts(text: str | None) -> tuple:
+    """``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed``."""
+    words = words_of(text)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    seen, repeated = Counter(windows_of(words, 3)), set()
+    for at, window in enumerate(windows_of(words, 3)):
+        if seen[window] > 1:
+            repeated.update(range(at, at + 3))
+    return (
+        len(words),
+        sum(map(len, words)),
+        len(re.findall(r"[#*$%&|<>]", text or "")),
+        len(lines) - len(set(lines)),
+        len(repeated),
+        len(words) < 50 or 100 * len(repeated) > 50 * len(words),
+    )
+
+
+def substring_distance(pattern: str, text: str) -> int:
+    row = [0] * (len(text) + 1)
+    for done, wanted in enumerate(pattern, 1):
+        above, row = row, [done]
+        for at, found in enumerate(text):
+            row.append(min(above[at] + (wanted != found), above[at + 1] + 1, row[at] + 1))
+    return min(row)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 
 from basketloom.scratch import local_table
@@ -59,3 +60,11 @@ def as_documents(spark, rows: list[tuple]):
 def bag(frame, *columns: str) -> Counter:
     """The rows of a frame, as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.select(*columns).collect())
+
+
+def sql_rows(folder: str, statement: str) -> Counter:
+    """The same for a DuckDB statement over the text tables in ``folder``."""
+    with duckdb.connect() as database:
+        for table in ("documents", "conversations"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return Counter(database.sql(statement).fetchall())

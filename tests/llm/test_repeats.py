@@ -3,11 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.llm import anchors
+from basketloom.llm import anchors, queries, queries_sql
 from basketloom.llm.repeated_phrases import remove_repeated_phrases
 from basketloom.llm.suffix_ranks import doubling_rounds, remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.corpora import as_documents, bag, odd_corpus, sample_corpus
+from tests.llm.corpora import as_documents, bag, odd_corpus, sample_corpus, sql_rows
 
 
 def phrase_rows(spark, rows, window):
@@ -58,3 +58,8 @@ def test_empty_tables_give_empty_results(spark):
 
 def test_offsets_grow_until_the_threshold():
     assert doubling_rounds(100, 8) == [(7, 6), (13, 12), (25, 25), (50, 50)]
+
+
+def test_the_phrase_query_equals_its_sql(spark, medium_shop):
+    expected = sql_rows(medium_shop, queries_sql.WORDS_OUTSIDE_RECURRING_PASSAGES)
+    assert bag(queries.phrase_dedup(spark, medium_shop), "*") == expected
