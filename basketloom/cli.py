@@ -34,9 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job. One that stores nothing itself has its rows stored as the table ``result``."""
     job, target = JOBS[arguments.job], arguments.target
-    source = arguments.source
-    if source.startswith("jdbc:"):
-        source = _database(source, arguments)
+    source = _source(arguments.source, arguments)
     with scratch_scope(spark):
         if "target" in inspect.signature(job).parameters:
             job(spark, source, target, **arguments.settings)
@@ -51,6 +49,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = _parser()
     arguments = parser.parse_args(argv)
     settings = dict(arguments.set)
+    if arguments.groups:
+        settings["groups"] = _source(arguments.groups, arguments)
     if arguments.publish_to:
         settings["publish_to"] = _database(arguments.publish_to, arguments)
     if (pace := Pace(arguments.files_per_batch, arguments.interval)) != DRAIN:
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--source", required=True, help="folder of Parquet tables, or JDBC URL")
     parser.add_argument("--target", required=True, help="folder for the job's tables")
+    parser.add_argument("--groups", help="folder or JDBC URL of groups to use as the segments")
     parser.add_argument(
         "--set", type=_setting, metavar="NAME=JSON", help="job setting, such as n=20", **repeated
     )
@@ -94,6 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source(location: str, arguments: argparse.Namespace) -> str | Database:
+    return _database(location, arguments) if location.startswith("jdbc:") else location
+
+
 def _database(url: str, arguments: argparse.Namespace) -> Database:
     return Database(
         url,

@@ -44,3 +44,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
+
+
+def parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files at any depth in ``folder``, relative to it."""
+    file_system, location = locate(spark, folder)
+    prefix = f"{file_system.makeQualified(location).toString()}/"
+    listing, found = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        found.append(listing.next().getPath().toString().removeprefix(prefix))
+    return [path for path in found if path.endswith(".parquet")]
+
+
+def move(spark: SparkSession, path: str, unused_path: str) -> None:
+    """Rename a file or folder, making the folders that lead to its new place."""
+    (file_system, old), (_, new) = locate(spark, path), locate(spark, unused_path)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {path} to {unused_path}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has itself named and filled."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)

@@ -44,6 +44,10 @@ def match_views(activity: DataFrame) -> DataFrame:
 
 
 def earliest_matches(matches: DataFrame) -> DataFrame:
-    """Keep each view's earliest ``purchase``, if any; ties go to the smaller event_id."""
-    view = matches.drop("purchase").columns
-    return matches.groupBy(view).agg(F.min("purchase").alias("purchase"))
+    """Keep each view's earliest ``purchase``, if any; ties go to the smaller event_id.
+
+    If the lists changed while its purchases came in, it is ``recommended`` if any of them had it.
+    """
+    return matches.groupBy("request_id").agg(
+        F.max("recommended").alias("recommended"), F.min("purchase").alias("purchase")
+    )

@@ -15,7 +15,7 @@ from basketloom.operators.purchases import SEED
 from basketloom.operators.sweeps import Sweeps
 from basketloom.parallel import concurrently, task_count
 from basketloom.scratch import materialize
-from basketloom.sources.store import Snapshot, Transaction
+from basketloom.sources.store import Draft, Tables
 
 RANK = 10
 ITERATIONS = 10
@@ -41,7 +41,7 @@ class FactorModel:
         prediction = dot("user_features", "product_features").alias("prediction")
         return both.select(*pairs.columns, prediction)
 
-    def save(self, pending: Transaction, name: str = "model") -> None:
+    def save(self, pending: Draft, name: str = "model") -> None:
         """Store the vectors under their original ids, along with the settings."""
         concurrently(
             pending.spark,
@@ -52,10 +52,10 @@ class FactorModel:
         pending.notes[name] = settings
 
     @classmethod
-    def load(cls, snapshot: Snapshot, name: str = "model") -> "FactorModel":
+    def load(cls, tables: Tables, name: str = "model") -> "FactorModel":
         """The model that ``save`` stored under ``name``."""
-        users, products = snapshot.read(f"{name}_users"), snapshot.read(f"{name}_products")
-        saved = snapshot.notes[name]
+        users, products = tables.read(f"{name}_users"), tables.read(f"{name}_products")
+        saved = tables.notes[name]
         return cls(users, products, saved["rank"], saved["iterations"], Loss(**saved["loss"]))
 
 
@@ -65,23 +65,30 @@ def fit(
     iterations: int = ITERATIONS,
     loss: Loss = IMPLICIT,
     seed: int = SEED,
-    ratings_per_block: int = RATINGS_PER_BLOCK,
 ) -> FactorModel:
     """Fit a model from a random start, with each order row as a rating of its quantity.
 
-    This is Spark ML's ALS, unless one id has more ratings than fit in a block: Spark ML would hold
-    them all in one task, while ``Sweeps`` splits them.
+    The start depends only on ``seed`` and the user ids. So apart from rounding, the factors are the
+    same for any partitioning, and whether or not a bestseller has to be split over tasks.
+    """
+    return _iterate(orders, random_users(orders, [rank], seed), rank, iterations, loss)
+
+
+def fit_with_spark_ml(
+    orders: DataFrame,
+    rank: int = RANK,
+    iterations: int = ITERATIONS,
+    loss: Loss = IMPLICIT,
+    seed: int = SEED,
+) -> FactorModel:
+    """Minimise the same loss with Spark ML's ALS.
+
+    Its start depends on the number of blocks, and it holds all ratings of an id in one task.
     """
-    n_ratings = orders.count()
     # Under implicit feedback an id without a positive rating solves to zero, and can make Spark
     # ML's equations singular, so such ids are left out of the fit and given zeros afterwards.
-    informative = orders.where(F.col("order_count") > 0) if loss.implicit else orders
-    skewed = n_ratings > ratings_per_block and _most_ratings_per_id(orders) > ratings_per_block
-    if skewed or informative.isEmpty():
-        return _iterate(orders, random_users(orders, [rank], seed), rank, iterations, loss)
-
-    ids = IdDictionaries.of(informative)
-    blocks = task_count(orders.sparkSession, n_ratings, ratings_per_block)
+    ids = IdDictionaries.of(orders.where(F.col("order_count") > 0) if loss.implicit else orders)
+    blocks = task_count(orders.sparkSession, orders.count(), RATINGS_PER_BLOCK)
     fitted = ALS(
         userCol="user_idx",
         itemCol="item_idx",
@@ -184,8 +191,3 @@ def _iterate(
     with Sweeps(loss.cells(orders), [rank], loss) as sweeps:
         [(_, users, products)] = sweeps.iterate(start, [iterations])
     return FactorModel(users, products, rank, iterations, loss)
-
-
-def _most_ratings_per_id(orders: DataFrame) -> int:
-    counts = orders.select(F.posexplode(F.array("uid", "pid"))).groupBy("pos", "col").count()
-    return counts.agg(F.max("count")).first()[0]

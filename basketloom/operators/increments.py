@@ -7,26 +7,27 @@ from basketloom.operators.cooccurrence import pair_count_changes, pair_counts
 from basketloom.operators.purchases import purchase_totals
 from basketloom.operators.tags import tag_copies, tag_sets
 from basketloom.scratch import materialize
-from basketloom.sources.store import MergedTable, Snapshot, Transaction
+from basketloom.sources.keyed import KeyedTable
+from basketloom.sources.store import Draft, Tables
 
 
-def summed_table(name: str, *key: str) -> MergedTable:
+def summed_table(name: str, *key: str) -> KeyedTable:
     """A table whose increments add to every column outside ``key``."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*(F.sum(c).alias(c) for c in rows.drop(*key).columns))
 
-    return MergedTable(name, add_up)
+    return KeyedTable(name, key[0], add_up)
 
 
-def latest_table(name: str, *key: str) -> MergedTable:
+def latest_table(name: str, *key: str) -> KeyedTable:
     """A table in which the greatest row of a ``key`` wins, column by column; null is least."""
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*rows.drop(*key).columns)).alias("latest")
         return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
 
-    return MergedTable(name, keep_latest)
+    return KeyedTable(name, key[0], keep_latest)
 
 
 # uid, pid, n_rows, quantity, and old_rows: the part of n_rows that came from the order table.
@@ -38,8 +39,11 @@ PAIR_COUNTS = summed_table("pair_counts", "pid1", "pid2")
 TAG_PAIRS = latest_table("tag_pairs", "uid", "tag")
 
 
-def claim_new_events(pending: Transaction, events: DataFrame) -> DataFrame:
-    """The ``events`` that no earlier commit has applied; this commit records them as applied."""
+def claim_new_events(pending: Draft, events: DataFrame) -> DataFrame:
+    """Those of the distinct ``events`` that were not applied before, now recorded as applied.
+
+    Ids mostly rise, so their range lets Parquet skip nearly all that is stored.
+    """
     if pending.has("applied_events"):
         first, last = events.agg(F.min("event_id"), F.max("event_id")).first()
         applied = pending.read("applied_events").where(F.col("event_id").between(first, last))
@@ -49,24 +53,26 @@ def claim_new_events(pending: Transaction, events: DataFrame) -> DataFrame:
     return events
 
 
-def start_totals(pending: Transaction, orders: DataFrame) -> DataFrame:
-    """Store the totals of the order table."""
+def start_totals(pending: Draft, orders: DataFrame) -> DataFrame:
+    """Store the totals of the order table, to which no event has been applied yet."""
+    if pending.has("applied_events"):
+        pending.replace("applied_events", pending.read("applied_events").limit(0))
     totals = purchase_totals(orders).withColumn("old_rows", F.col("n_rows"))
-    return pending.replace(TOTALS.name, totals)
+    return TOTALS.replace(pending, totals)
 
 
-def add_to_totals(pending: Transaction, events: DataFrame) -> None:
+def add_to_totals(pending: Draft, events: DataFrame) -> None:
     """Count each of ``events`` as one more order row."""
     TOTALS.upsert(pending, purchase_totals(events).withColumn("old_rows", F.lit(0).cast("bigint")))
 
 
-def start_pair_counts(pending: Transaction, orders: DataFrame) -> None:
+def start_pair_counts(pending: Draft, orders: DataFrame) -> None:
     """Store the totals and the co-occurrence counts of the order table."""
     counts = pair_counts(start_totals(pending, orders))
-    pending.replace(PAIR_COUNTS.name, counts.withColumn("old_n", F.col("n")))
+    PAIR_COUNTS.replace(pending, counts.withColumn("old_n", F.col("n")))
 
 
-def add_to_pair_counts(pending: Transaction, events: DataFrame) -> None:
+def add_to_pair_counts(pending: Draft, events: DataFrame) -> None:
     """Add ``events`` to the totals and the counts, pairing only the users who made them."""
     added = materialize(purchase_totals(events))
     if pending.has(TOTALS.name):
@@ -77,7 +83,7 @@ def add_to_pair_counts(pending: Transaction, events: DataFrame) -> None:
     add_to_totals(pending, events)
 
 
-def start_tag_pairs(pending: Transaction, user_tags: DataFrame) -> DataFrame:
+def start_tag_pairs(pending: Draft, user_tags: DataFrame) -> DataFrame:
     """Store the pairs of the tag table, as older than any change."""
     never = F.lit(None)
     pairs = tag_copies(user_tags).select(
@@ -87,21 +93,21 @@ def start_tag_pairs(pending: Transaction, user_tags: DataFrame) -> DataFrame:
         never.cast("bigint").alias("change_id"),
         "copies",
     )
-    return pending.replace(TAG_PAIRS.name, pairs)
+    return TAG_PAIRS.replace(pending, pairs)
 
 
-def apply_tag_changes(pending: Transaction, changes: DataFrame) -> None:
+def apply_tag_changes(pending: Draft, changes: DataFrame) -> None:
     """Let each pair's latest change decide. Neither their order nor repeating them matters."""
     copies = (~F.col("removed")).cast("bigint").alias("copies")
     rows = changes.select("uid", "tag", "changed_at", "change_id", copies)
     TAG_PAIRS.upsert(pending, TAG_PAIRS.merge(rows))
 
 
-def held_tags(snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
+def held_tags(tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """The stored pairs that are held now."""
-    return TAG_PAIRS.read(snapshot, only).where(F.col("copies") > 0)
+    return TAG_PAIRS.read(tables, only).where(F.col("copies") > 0)
 
 
-def current_tag_sets(snapshot: Snapshot, users: DataFrame) -> DataFrame:
+def current_tag_sets(tables: Tables, users: DataFrame) -> DataFrame:
     """``uid, tags`` as stored now, for those of ``users`` who still have a tag."""
-    return materialize(tag_sets(held_tags(snapshot, users.select("uid"))))
+    return materialize(tag_sets(held_tags(tables, users.select("uid"))))

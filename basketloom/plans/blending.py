@@ -89,11 +89,12 @@ def learn_blend_weights(
     ranked = top_n_per_user(scored, n).select(
         "uid", "place", "pid", "score", *(f"{name}_score" for name in lists)
     )
-    with open_store(spark, target, "learned_blend").transaction() as pending:
+    store = open_store(spark, target, "learned_blend")
+    with store.draft() as pending:
         ranked = pending.replace("recommendations", ranked)
         pending.replace("weights", local_table(spark, weights.items(), _WEIGHTS))
         pending.replace("held_out_accuracy", list_accuracy(ranked, targets.where(is_held_out), n))
-    return ranked
+    return store.read("recommendations")
 
 
 def _itemcf_and_tag_lists(

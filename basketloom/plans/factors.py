@@ -12,7 +12,13 @@ from basketloom.operators.ranking import LIST_LENGTH
 from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
 from basketloom.sources.store import TableStore, open_store
-from basketloom.sources.tables import Source, read_events, read_orders, read_product_views
+from basketloom.sources.tables import (
+    Source,
+    fingerprint,
+    read_events,
+    read_orders,
+    read_product_views,
+)
 
 
 def als_implicit_factors(
@@ -49,18 +55,21 @@ def als_convergence(
 
 
 def als_predict_requests(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, any_saved: bool = False
 ) -> DataFrame:
     """Score page views with the saved model; those of an unknown user or product get no row."""
-    return saved_model(spark, source, target).predict(read_product_views(spark, source))
+    model = saved_model(spark, source, target, any_saved=any_saved)
+    return model.predict(read_product_views(spark, source))
 
 
-def als_feed_mse(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def als_feed_mse(
+    spark: SparkSession, source: Source, target: str | None = None, *, any_saved: bool = False
+) -> DataFrame:
     """Score both saved models on the feed's quantities, to compare with ``baseline_mse``."""
     events = read_events(spark, source)
 
     def error_of(name: str, loss: Loss) -> DataFrame:
-        predicted = saved_model(spark, source, target, loss).predict(events)
+        predicted = saved_model(spark, source, target, loss, any_saved).predict(events)
         return predicted.agg(F.lit(name).alias("predictor"), *squared_error(F.col("prediction")))
 
     explicit, implicit = concurrently(
@@ -87,18 +96,28 @@ def als_similar_products(spark: SparkSession, source: Source, *, n: int = LIST_L
 
 
 def approx_als_top_products(
-    spark: SparkSession, source: Source, target: str | None = None, *, n: int = LIST_LENGTH
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    n: int = LIST_LENGTH,
+    any_saved: bool = False,
 ) -> DataFrame:
     """Retrieve nearly the best products per user from the saved model, via a product shortlist."""
-    model = saved_model(spark, source, target)
+    model = saved_model(spark, source, target, any_saved=any_saved)
     return retrieval.best_matches(model.users, retrieval.shortlist_products(model, n), n)
 
 
 def als_fold_in_users(
-    spark: SparkSession, source: Source, target: str | None = None, *, n: int = LIST_LENGTH
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    n: int = LIST_LENGTH,
+    any_saved: bool = False,
 ) -> DataFrame:
     """Recommend to the feed's first-time buyers from the saved model, without retraining it."""
-    model = saved_model(spark, source, target)
+    model = saved_model(spark, source, target, any_saved=any_saved)
     events = materialize(
         read_events(spark, source)
         .join(model.users, "uid", "left_anti")
@@ -109,13 +128,18 @@ def als_fold_in_users(
 
 
 def als_warm_start(
-    spark: SparkSession, source: Source, target: str | None = None, *, iterations: int = 3
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    iterations: int = 3,
+    any_saved: bool = False,
 ) -> DataFrame:
     """Train the saved model further on old and new purchases, so its vectors stay comparable.
 
     The result is saved beside the model that it started from.
     """
-    old = saved_model(spark, source, target)
+    old = saved_model(spark, source, target, any_saved=any_saved)
     purchases = read_orders(spark, source).unionByName(read_events(spark, source).drop("event_id"))
     store = open_store(spark, target, "als_continued_model")
     new = _save(store, factors.continue_training(old, purchases, iterations))
@@ -125,28 +149,47 @@ def als_warm_start(
 
 
 def saved_model(
-    spark: SparkSession, source: Source, target: str | None, loss: Loss = IMPLICIT
+    spark: SparkSession,
+    source: Source,
+    target: str | None,
+    loss: Loss = IMPLICIT,
+    any_saved: bool = False,
 ) -> FactorModel:
-    """The model saved in ``target``, fitted now at the default settings if there is none."""
+    """A saved model of the source's purchases at the default settings, fitted now if there is none.
+
+    A model that was saved for other purchases or settings is left alone, and is used only with
+    ``any_saved``.
+    """
     store = _model_store(spark, target, loss)
-    if store.version:
+    if any_saved and store.version:
+        return FactorModel.load(store)
+    orders = read_orders(spark, source)
+    wanted = [fingerprint(orders), RANK, ITERATIONS]
+    if store.version and store.notes["fitted_on"] != wanted:
+        store = _model_store(spark, target, loss, "default_model")
+    if store.notes.get("fitted_on") == wanted:
         return FactorModel.load(store)
-    return _save(store, factors.fit(read_orders(spark, source), loss=loss))
+    return _save(store, factors.fit(orders, loss=loss), fitted_on=wanted)
 
 
 def _fit_and_save(
     spark: SparkSession, source: Source, target: str | None, rank: int, iterations: int, loss: Loss
 ) -> FactorModel:
-    model = factors.fit(read_orders(spark, source), rank, iterations, loss)
-    return _save(_model_store(spark, target, loss), model)
+    orders = read_orders(spark, source)
+    model, digest = concurrently(
+        spark, lambda: factors.fit(orders, rank, iterations, loss), lambda: fingerprint(orders)
+    )
+    return _save(_model_store(spark, target, loss), model, fitted_on=[digest, rank, iterations])
 
 
-def _save(store: TableStore, model: FactorModel) -> FactorModel:
-    with store.transaction() as pending:
+def _save(store: TableStore, model: FactorModel, **notes) -> FactorModel:
+    with store.draft() as pending:
         model.save(pending)
+        pending.notes.update(notes)
     return FactorModel.load(store)
 
 
-def _model_store(spark: SparkSession, target: str | None, loss: Loss) -> TableStore:
-    name = "als_implicit_model" if loss.implicit else "als_explicit_model"
-    return open_store(spark, target, name)
+def _model_store(
+    spark: SparkSession, target: str | None, loss: Loss, name: str = "model"
+) -> TableStore:
+    return open_store(spark, target, f"als_{'implicit' if loss.implicit else 'explicit'}_{name}")

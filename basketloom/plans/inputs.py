@@ -12,6 +12,7 @@ from basketloom.sources.tables import (
     SEGMENTS,
     USER_TAGS,
     Source,
+    read_groups,
     read_orders,
     read_table,
     read_user_tags,
@@ -23,15 +24,22 @@ def load_totals(spark: SparkSession, source: Source) -> DataFrame:
     return materialize(purchase_totals(read_orders(spark, source)))
 
 
-def load_segment_members(spark: SparkSession, source: Source) -> DataFrame:
-    """The tagged users of the shop's own segments, with their profiles."""
-    return group_members(read_user_tags(spark, source), read_table(spark, source, SEGMENTS))
+def load_segment_members(
+    spark: SparkSession, source: Source, groups: Source | None = None
+) -> DataFrame:
+    """The tagged users of the shop's own segments, or of stored ``groups``, with their profiles."""
+    segments = read_groups(spark, groups) if groups else read_table(spark, source, SEGMENTS)
+    return group_members(read_user_tags(spark, source), segments)
 
 
-def load_members_and_totals(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The segment members with their numbers of order rows, and the purchase totals."""
+def load_members_and_totals(
+    spark: SparkSession, source: Source, groups: Source | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Those members with their numbers of order rows, and the purchase totals."""
     members, totals = concurrently(
-        spark, lambda: load_segment_members(spark, source), lambda: load_totals(spark, source)
+        spark,
+        lambda: load_segment_members(spark, source, groups),
+        lambda: load_totals(spark, source),
     )
     return with_order_counts(members, totals), totals
 

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from basketloom.operators.dictionaries import IdDictionaries, new_entries, stack_kinds
 from basketloom.operators.purchases import SEED, split_orders
 from basketloom.parallel import concurrently
-from basketloom.sources.store import Snapshot, Transaction, open_store
+from basketloom.sources.store import Draft, Tables, open_store
 from basketloom.sources.tables import Source, read_events, read_orders
 
 
 def id_dictionaries(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Give every user and product a 32-bit number, and store both dictionaries."""
-    with open_store(spark, target, "dictionaries").transaction() as pending:
-        ids = _store_dictionaries(pending, read_orders(spark, source))
-    return _entries(ids, "idx")
+    store = open_store(spark, target, "dictionaries")
+    with store.draft() as pending:
+        _store_dictionaries(pending, read_orders(spark, source))
+    return _entries(_load_dictionaries(store))
 
 
 def extend_id_dictionaries(
@@ -23,29 +24,30 @@ def extend_id_dictionaries(
     """Number the feed's new users and products after the stored ones, which keep their numbers."""
     store = open_store(spark, target, "dictionaries")
     if not store.has("users"):
-        with store.transaction() as pending:
+        with store.draft() as pending:
             _store_dictionaries(pending, read_orders(spark, source))
     old, events = _load_dictionaries(store), read_events(spark, source)
-    with store.transaction() as pending:
+    with store.draft() as pending:
         concurrently(
             spark,
             lambda: pending.append("users", new_entries(old.users, events)),
             lambda: pending.append("products", new_entries(old.products, events)),
         )
-    return (
-        _entries(_load_dictionaries(store), "idx")
-        .join(_entries(old, "old_idx"), ["kind", "raw_id"], "left")
-        .select("kind", "raw_id", F.col("old_idx").isNull().alias("is_new"), "old_idx", "idx")
-    )
+    # The ids of the order table have the lowest numbers, without gaps.
+    n_users, n_products = store.notes["ids_from_orders"]
+    is_new = F.col("idx") >= F.when(F.col("kind") == "user", n_users).otherwise(n_products)
+    old_idx = F.when(~is_new, F.col("idx")).alias("old_idx")
+    entries = _entries(_load_dictionaries(store))
+    return entries.select("kind", "raw_id", is_new.alias("is_new"), old_idx, "idx")
 
 
 def encode_ratings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the purchases as integer-keyed ratings, and return them with their ids restored."""
     orders = read_orders(spark, source)
-    with open_store(spark, target, "ratings").transaction() as pending:
-        ids = _store_dictionaries(pending, orders)
-        ratings = pending.replace("ratings", ids.encode(orders))
-    return ids.decode(ratings)
+    store = open_store(spark, target, "ratings")
+    with store.draft() as pending:
+        pending.replace("ratings", _store_dictionaries(pending, orders).encode(orders))
+    return _load_dictionaries(store).decode(store.read("ratings"))
 
 
 def split_ratings(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
@@ -53,19 +55,19 @@ def split_ratings(spark: SparkSession, source: Source, *, seed: int = SEED) -> D
     return split_orders(read_orders(spark, source), seed)
 
 
-def _store_dictionaries(pending: Transaction, orders: DataFrame) -> IdDictionaries:
+def _store_dictionaries(pending: Draft, orders: DataFrame) -> IdDictionaries:
     ids = IdDictionaries.of(orders)
-    concurrently(
+    pending.notes["ids_from_orders"] = concurrently(
         pending.spark,
-        lambda: pending.replace("users", ids.users),
-        lambda: pending.replace("products", ids.products),
+        lambda: pending.replace("users", ids.users).count(),
+        lambda: pending.replace("products", ids.products).count(),
     )
     return _load_dictionaries(pending)
 
 
-def _load_dictionaries(snapshot: Snapshot) -> IdDictionaries:
-    return IdDictionaries(snapshot.read("users"), snapshot.read("products"))
+def _load_dictionaries(tables: Tables) -> IdDictionaries:
+    return IdDictionaries(tables.read("users"), tables.read("products"))
 
 
-def _entries(ids: IdDictionaries, index: str) -> DataFrame:
-    return stack_kinds(ids.users, ids.products).toDF("kind", "raw_id", index)
+def _entries(ids: IdDictionaries) -> DataFrame:
+    return stack_kinds(ids.users, ids.products).toDF("kind", "raw_id", "idx")

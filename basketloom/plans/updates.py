@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from basketloom.operators import increments, itemcf
 from basketloom.operators.cooccurrence import both_directions, with_similarity
 from basketloom.operators.increments import PAIR_COUNTS, TAG_PAIRS, TOTALS, claim_new_events
+from basketloom.operators.ranking import LIST_LENGTH
+from basketloom.plans.itemcf import STORE, write_lists
 from basketloom.scratch import materialize
-from basketloom.sources.results import RECOMMENDATIONS
-from basketloom.sources.store import Snapshot, open_store
+from basketloom.sources.store import Tables, open_store
 from basketloom.sources.tables import (
     TAG_CHANGES,
     Source,
@@ -27,7 +28,7 @@ from basketloom.sources.tables import (
 def merge_order_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Upsert the feed into the stored totals per user and product."""
     store = open_store(spark, target, "totals")
-    with store.transaction() as pending:
+    with store.draft() as pending:
         if not pending.has(TOTALS.name):
             increments.start_totals(pending, read_orders(spark, source))
         increments.add_to_totals(pending, claim_new_events(pending, read_events(spark, source)))
@@ -42,7 +43,7 @@ def merge_order_feed(spark: SparkSession, source: Source, target: str | None = N
 def merge_tag_changes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply the log of given and removed tags to the stored tags; the latest change decides."""
     store = open_store(spark, target, "tags")
-    with store.transaction() as pending:
+    with store.draft() as pending:
         if not pending.has(TAG_PAIRS.name):
             increments.start_tag_pairs(pending, read_user_tags(spark, source))
         increments.apply_tag_changes(pending, usable_tags(read_table(spark, source, TAG_CHANGES)))
@@ -55,7 +56,7 @@ def update_item_similarity(
 ) -> DataFrame:
     """Add the feed to the stored co-occurrence counts, recounting only the users who bought."""
     store = open_store(spark, target, "pair_counts")
-    with store.transaction() as pending:
+    with store.draft() as pending:
         if not pending.has(PAIR_COUNTS.name):
             increments.start_pair_counts(pending, read_orders(spark, source))
         events = claim_new_events(pending, read_events(spark, source))
@@ -68,34 +69,36 @@ def update_itemcf_results(
 ) -> DataFrame:
     """Update the stored item-to-item lists from the feed, and say what was added, kept or dropped.
 
+    These are the lists that ``itemcf_recommend`` stores and the request streams serve. The report
+    compares them with the lists from the order table alone, in however many pieces the feed came.
     The counts are updated in place, but all users are scored again: one purchase changes the
     product's support, and with it a score of nearly everyone.
     """
-    store = open_store(spark, target, "itemcf_updates")
-    if not store.has(RECOMMENDATIONS):
-        with store.transaction() as pending:
+    store = open_store(spark, target, STORE)
+    n = store.notes.get("list_length", LIST_LENGTH)
+    with store.draft() as pending:
+        starting = not pending.notes.get("has_counts")
+        if starting:
             increments.start_pair_counts(pending, read_orders(spark, source))
-            pending.replace(RECOMMENDATIONS, _lists(pending))
-    with store.transaction() as pending:
+            first = itemcf.recommend(TOTALS.read(pending), _similarity_table(pending), n)
+            pending.replace("before_feed", first.drop("place"))
+            pending.notes["has_counts"] = True
         events = claim_new_events(pending, read_events(spark, source))
-        if not pending.has("changes") or not events.isEmpty():
+        if starting or not events.isEmpty():
             increments.add_to_pair_counts(pending, events)
-            old = pending.read(RECOMMENDATIONS)
-            new = pending.replace(RECOMMENDATIONS, _lists(pending))
-            pending.replace("changes", _compare(old, new))
+            new = write_lists(pending, TOTALS.read(pending), n, _similarity_table(pending))
+            pending.replace("changes", _compare(pending.read("before_feed"), new))
     return store.read("changes")
 
 
-def _similarities(snapshot: Snapshot) -> DataFrame:
-    counts = PAIR_COUNTS.read(snapshot)
+def _similarities(tables: Tables) -> DataFrame:
+    counts = PAIR_COUNTS.read(tables)
     diagonal = counts.where(F.col("pid1") == F.col("pid2")).select("pid1", "n")
     return with_similarity(counts, materialize(diagonal.toDF("pid", "support")))
 
 
-def _lists(snapshot: Snapshot) -> DataFrame:
-    similarity = materialize(_similarities(snapshot).select("pid1", "pid2", "similarity"))
-    totals = materialize(TOTALS.read(snapshot))
-    return itemcf.recommend(totals, both_directions(similarity)).drop("place")
+def _similarity_table(tables: Tables) -> DataFrame:
+    return both_directions(materialize(_similarities(tables).select("pid1", "pid2", "similarity")))
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:

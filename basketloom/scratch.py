@@ -5,7 +5,6 @@ the data, so a join broadcasts it only when it is small and can otherwise split
 Only folders that this module has itself named and filled are ever removed.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketloom.files import locate
+from basketloom.files import remove_own
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -24,14 +23,14 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark ML checkpoints to as well.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="basketloom-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        _remove(spark, folder)
+        remove_own(spark, folder)
 
 
 class Spool:
@@ -85,7 +84,7 @@ class Spool:
         folder = new_folder(spark, "step")
         written = _write(spark, frame, folder)
         if self._folder:
-            _remove(spark, self._folder)
+            remove_own(spark, self._folder)
         self._folder = folder
         return written
 
@@ -93,8 +92,3 @@ class Spool:
 def _write(spark: SparkSession, frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = locate(spark, own_folder)
-    file_system.delete(location, True)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+# Bestsellers and shared accounts are hot join keys, worth an extra shuffle to split.
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -10,13 +12,8 @@ STARTUP_DEFAULTS = {
 }
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
-    # Bestsellers and shared accounts are hot join keys, worth an extra shuffle to split.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every event id, which is too much state for the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -29,3 +26,9 @@ def build_session(name: str = "basketloom", settings: dict[str, str] | None = No
         if key not in settings and not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Do so in a session that was started elsewhere too, unless its owner has decided otherwise."""
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, "true")

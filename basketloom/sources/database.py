@@ -20,7 +20,11 @@ _HASH_PRIME = 10_007
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``tables`` renames tables: ``{"TB_ORDER": "SALES.PURCHASES"}``."""
+    """How to reach a database. ``tables`` renames tables: ``{"TB_ORDER": "SALES.PURCHASES"}``.
+
+    ``predicates`` divides a table among readers by WHERE clauses that an index can serve, such as
+    ``{"TB_ORDER": ["UID < 'm' OR UID IS NULL", "UID >= 'm'"]}``. Each row must meet exactly one.
+    """
 
     url: str = field(repr=False)
     driver: str | None = None
@@ -28,6 +32,7 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
     tables: Mapping[str, str] = field(default_factory=dict)
+    predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def properties(self) -> dict[str, str]:
@@ -54,11 +59,15 @@ def embedded_database(spark: SparkSession) -> Database:
 def scan_table(
     spark: SparkSession, database: Database, table: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Read a table through ``database.connections`` readers, divided by its string columns."""
+    """Read a table in parallel, by its ``predicates`` or else by a hash of its string columns.
+
+    The hash needs no key, but no index can serve it, so each reader scans the whole table.
+    """
+    hashed = reader_predicates(spread_by, database.connections)
     return spark.read.jdbc(
         database.url,
         database.table_name(table),
-        predicates=reader_predicates(spread_by, database.connections),
+        predicates=list(database.predicates.get(table, hashed)),
         properties={**database.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"},
     )
 
@@ -92,11 +101,13 @@ def replace_table(
 ) -> None:
     """Load ``frame`` into a staging table, index it, and swap it in for ``table``.
 
-    Readers keep the previous table until the new one is complete.
+    Readers keep the previous table until the new one is complete. It is renamed aside and dropped
+    last, so a failed swap can be undone even in a database that commits each such step at once.
     """
     spark = frame.sparkSession
     name = database.table_name(table)
     staging = f"{name}_{uuid.uuid4().hex[:8].upper()}"
+    previous = f"{staging}_OLD"
     try:
         _load_exactly(frame, database, staging, column_types or {})
         with _transaction(spark, database) as statement:
@@ -104,12 +115,17 @@ def replace_table(
                 index = f"{_unqualified(staging)}_{column}_IDX"
                 quoted = _quote(statement, column)
                 statement.execute(f"CREATE INDEX {index} ON {staging} ({quoted})")
-            _drop_if_present(statement, name)
-            statement.execute(_rename_statement(database, staging, _unqualified(name)))
+            if _is_present(statement, name):
+                statement.execute(_rename_statement(database, name, previous))
+            statement.execute(_rename_statement(database, staging, name))
     except Exception:
         with _transaction(spark, database) as statement:
+            if _is_present(statement, previous) and not _is_present(statement, name):
+                statement.execute(_rename_statement(database, previous, name))
             _drop_if_present(statement, staging)
         raise
+    with _transaction(spark, database) as statement:
+        _drop_if_present(statement, previous)
 
 
 def _digit(column: str, back: int) -> str:
@@ -153,6 +169,11 @@ def _transaction(spark: SparkSession, database: Database) -> Iterator:
 
 
 def _drop_if_present(statement, name: str) -> None:
+    if _is_present(statement, name):
+        statement.execute(f"DROP TABLE {name}")
+
+
+def _is_present(statement, name: str) -> bool:
     catalogue = statement.getConnection().getMetaData()
     stored = name.upper() if catalogue.storesUpperCaseIdentifiers() else name
     stored = stored.lower() if catalogue.storesLowerCaseIdentifiers() else stored
@@ -162,14 +183,13 @@ def _drop_if_present(statement, name: str) -> None:
     present = False
     while matches.next():
         present |= matches.getString("TABLE_NAME") == table
-    if present:
-        statement.execute(f"DROP TABLE {name}")
+    return present
 
 
 def _rename_statement(database: Database, old: str, new: str) -> str:
     if database.url.startswith(("jdbc:derby:", "jdbc:db2:")):
-        return f"RENAME TABLE {old} TO {new}"
-    return f"ALTER TABLE {old} RENAME TO {new}"
+        return f"RENAME TABLE {old} TO {_unqualified(new)}"
+    return f"ALTER TABLE {old} RENAME TO {_unqualified(new)}"
 
 
 def _quote(statement, column: str) -> str:

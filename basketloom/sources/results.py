@@ -11,7 +11,7 @@ from basketloom.functions.columns import bucket_of, utf16_length
 from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
 from basketloom.sources.database import Database, replace_table
-from basketloom.sources.store import Snapshot, TableStore, Transaction
+from basketloom.sources.store import Draft, Tables, TableStore
 
 RECOMMENDATIONS = "recommendations"
 ID_COLUMNS = ("uid", "pid")
@@ -20,7 +20,7 @@ MIN_BUCKETS = 16
 ROWS_PER_BUCKET = 10_000_000
 
 
-def write_recommendations(pending: Transaction, recommendations: DataFrame) -> DataFrame:
+def write_recommendations(pending: Draft, recommendations: DataFrame) -> DataFrame:
     """Replace the result table, in the given row order, and its copies by user and by product."""
     stored = pending.replace(RECOMMENDATIONS, recommendations.select("uid", "pid", "score"))
     buckets = max(MIN_BUCKETS, math.ceil(stored.count() / ROWS_PER_BUCKET))
@@ -29,7 +29,7 @@ def write_recommendations(pending: Transaction, recommendations: DataFrame) -> D
     return stored
 
 
-def write_lookup_layout(pending: Transaction, rows: DataFrame, key: str, buckets: int) -> None:
+def write_lookup_layout(pending: Draft, rows: DataFrame, key: str, buckets: int) -> None:
     """Store ``rows`` so that one ``key`` lies in one folder, and there in few row groups.
 
     Rebalancing lets several tasks share the folder of a product that is offered to everyone.
@@ -43,18 +43,18 @@ def write_lookup_layout(pending: Transaction, rows: DataFrame, key: str, buckets
     pending.notes[f"{key}_buckets"] = buckets
 
 
-def fetch_one(snapshot: Snapshot, key: str, value: str) -> DataFrame:
+def fetch_one(tables: Tables, key: str, value: str) -> DataFrame:
     """The stored recommendations of one ``uid`` or ``pid``, read from a single bucket."""
-    bucket = bucket_of(F.lit(value), snapshot.notes[f"{key}_buckets"])
-    rows = snapshot.read(f"by_{key}")
+    bucket = bucket_of(F.lit(value), tables.notes[f"{key}_buckets"])
+    rows = tables.read(f"by_{key}")
     return rows.where((F.col("bucket") == bucket) & (F.col(key) == value)).drop("bucket")
 
 
-def fetch_many(snapshot: Snapshot, key: str, values: DataFrame) -> DataFrame:
+def fetch_many(tables: Tables, key: str, values: DataFrame) -> DataFrame:
     """The stored recommendations of every ``key`` in ``values``, read from their buckets only."""
     wanted = materialize(values.select(key).distinct())
-    buckets = wanted.select(bucket_of(key, snapshot.notes[f"{key}_buckets"])).distinct().collect()
-    rows = snapshot.read(f"by_{key}").where(F.col("bucket").isin([row[0] for row in buckets]))
+    buckets = wanted.select(bucket_of(key, tables.notes[f"{key}_buckets"])).distinct().collect()
+    rows = tables.read(f"by_{key}").where(F.col("bucket").isin([row[0] for row in buckets]))
     return rows.drop("bucket").join(wanted, key, "left_semi")
 
 

@@ -1,187 +1,211 @@
-"""A job's stored Parquet tables, which change together or not at all.
+"""A job's results: plain Parquet tables, which are published only when they are complete.
 
-Overwriting a folder in place loses the old result if the job then fails, and cannot switch
-several tables at once. Here every write goes to a new folder, and one small JSON file per commit
-lists the folders that make up each table::
+Any Parquet reader can read ``<root>/<table>``. Overwriting such a folder in place would lose the
+old result if the job then failed, so a job writes to ``_staging`` and moves the finished folders
+into place. It lists the moves beforehand, and the next run completes them after a stop.
 
-    <root>/<table>/write=<id>/part-*.parquet
-    <root>/_commits/0000000007.json
-
-A store has one writing job at a time and any number of readers. It never deletes anything.
+What an earlier run had published moves to ``_retired``. Nothing reads that folder, and nothing here
+deletes it. One job writes at a time, on a file system that can rename folders.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from basketloom.files import create_text, locate, read_text
+from basketloom import files
 from basketloom.scratch import new_folder
 
-FOLDERS_PER_MERGE = 16
-
-Merge = Callable[[DataFrame], DataFrame]
+STATE = "_state.json"
+PLAN = "_publishing.json"
 
 
-class Snapshot:
-    """Tables, and the small JSON ``notes`` committed with them, as of one moment."""
+class Tables:
+    """The tables under ``root``, with the small JSON ``notes`` that were published with them."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict, notes: dict) -> None:
-        self.spark = spark
-        self.root = root
-        self.tables = tables
-        self.notes = notes
+    def __init__(self, spark: SparkSession, root: str, state: dict | None = None) -> None:
+        self.spark, self.root = spark, root
+        state = state or _published_state(spark, root)
+        self.version = state["version"]
+        self.schemas, self.notes = dict(state["schemas"]), dict(state["notes"])
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
-        return name in self.tables
+        return name in self.schemas
+
+    def locate(self, path: str) -> str:
+        """Where a table, or a partition of one such as ``orders/day=1``, is to be read."""
+        return f"{self.root}/{path}"
+
+    def read(self, name: str) -> DataFrame:
+        """The table's rows. The frame is good until the table is next replaced."""
+        return self.read_folders(name, [self.locate(name)])
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that hold the table, for readers outside this library too."""
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name!r}")
-        return [f"{self.root}/{name}/{write}" for write in self.tables[name]["writes"]]
+        schema = StructType.fromJson(self.schemas[name])
+        return self.spark.read.schema(schema).parquet(*folders).select(schema.names)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. Later commits do not change what the returned frame holds."""
-        return self._read(name, self.folders(name))
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*folders).select(schema.names)
+class Draft(Tables):
+    """Tables with staged changes, which nobody else sees. Its frames end with the draft."""
 
+    def __init__(self, published: Tables, folder: str) -> None:
+        super().__init__(published.spark, published.root, vars(published))
+        self._folder = folder
+        # Staged paths and where they will go, both relative to the root.
+        self.moves: list[tuple[str, str]] = []
+        self._appended: dict[str, list[str]] = {}
 
-class Transaction(Snapshot):
-    """A snapshot with changes of its own, which nobody else sees until they are committed."""
+    def locate(self, path: str) -> str:
+        for staged, final in reversed(self.moves):
+            if f"{path}/".startswith(f"{final}/"):
+                return f"{self.root}/{staged}{path.removeprefix(final)}"
+        return super().locate(path)
+
+    def read(self, name: str) -> DataFrame:
+        folders = [self.locate(name), *self._appended.get(name, [])]
+        return reduce(DataFrame.union, (self.read_folders(name, [each]) for each in folders))
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``frame`` the whole table, and return it as stored."""
-        self._write(name, frame, partition_by, kept=[], appends=0)
+        """Make ``frame`` the whole table, and return it as staged."""
+        self.moves.append((self._stage(name, frame, partition_by), name))
+        self._appended.pop(name, None)
         return self.read(name)
 
-    def append(
-        self,
-        name: str,
-        frame: DataFrame,
-        partition_by: Sequence[str] = (),
-        merge: Merge = lambda rows: rows,
-    ) -> None:
-        """Add the rows of ``frame`` to the table, creating it if need be.
-
-        Every 16 appended folders are rewritten as one, through ``merge``, and so are every 16 of
-        those. So a stream leaves few folders, and never rewrites the table that it started from.
-        """
-        table = self.tables.get(name, {"writes": [], "appends": 0})
-        appends = carry = table["appends"] + 1
-        self._write(name, frame, partition_by, table["writes"], appends)
-        while carry % FOLDERS_PER_MERGE == 0:
-            merged = merge(self._read(name, self.folders(name)[-FOLDERS_PER_MERGE:]))
-            kept = self.tables[name]["writes"][:-FOLDERS_PER_MERGE]
-            self._write(name, merged, partition_by, kept, appends)
-            carry //= FOLDERS_PER_MERGE
-
-    def _write(
-        self, name: str, frame: DataFrame, partition_by: Sequence[str], kept: list, appends: int
-    ) -> None:
-        write = f"write=w{uuid.uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{write}")
-        schema = frame.schema.jsonValue()
-        self.tables[name] = {"schema": schema, "writes": [*kept, write], "appends": appends}
-
-
-class TableStore(Snapshot):
-    """The latest commit under ``root`` when it was opened, and those made through it since."""
+    def replace_partitions(self, name: str, frame: DataFrame, column: str) -> None:
+        """Replace the partitions that ``frame`` has rows for. Until published, ``locate`` each."""
+        staged = self._stage(name, frame, [column])
+        written = files.parquet_files(self.spark, self.locate(staged))
+        parts = {path.split("/")[0] for path in written}
+        self.moves += [(f"{staged}/{part}", f"{name}/{part}") for part in parts]
+
+    def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add the rows of ``frame`` to the table, creating it if need be."""
+        if not self.has(name):
+            self.replace(name, frame, partition_by)
+            return
+        staged = self._stage(name, frame, partition_by)
+        added = files.parquet_files(self.spark, self.locate(staged))
+        self.moves += [(f"{staged}/{path}", f"{name}/{path}") for path in added]
+        self._appended.setdefault(name, []).append(self.locate(staged))
+
+    def _stage(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> str:
+        staged = f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}"
+        frame.write.partitionBy(*partition_by).parquet(f"{self.root}/{staged}")
+        self.schemas[name] = frame.schema.jsonValue()
+        return staged
+
+
+class TableStore(Tables):
+    """The tables of the job that writes them."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        file_system, pattern = locate(spark, f"{root}/_commits/*.json")
-        commits = file_system.globStatus(pattern)
-        latest = {"version": 0, "tables": {}, "notes": {}}
-        if commits:
-            latest = json.loads(read_text(spark, commits[-1].getPath().toString()))
-        super().__init__(spark, root, latest["tables"], latest["notes"])
-        self.version = latest["version"]
+        if files.exists(spark, f"{root}/{PLAN}"):
+            _carry_out(spark, root, json.loads(files.read_text(spark, f"{root}/{PLAN}")))
+        super().__init__(spark, root)
+        self._published_here: set[str] = set()
         self._lock = threading.Lock()
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's tables and notes together, or nothing if it raises."""
-        tables, notes = self.tables, self.notes
-        pending = Transaction(self.spark, self.root, dict(tables), dict(notes))
-        yield pending
-        self._commit(_changes(tables, pending.tables), _changes(notes, pending.notes))
+    def draft(self) -> Iterator[Draft]:
+        """Publish the block's tables and notes together, or nothing if it raises."""
+        folder = f"_staging/{uuid.uuid4().hex}"
+        with self._lock:
+            pending, schemas, notes = Draft(self, folder), self.schemas, self.notes
+        try:
+            yield pending
+        except Exception:
+            files.remove_own(self.spark, f"{self.root}/{folder}")
+            raise
+        changes = _changes(schemas, pending.schemas), _changes(notes, pending.notes)
+        self._publish(folder, pending.moves, *changes)
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table, and return it as stored."""
-        with self.transaction() as pending:
-            return pending.replace(name, frame, partition_by)
+        with self.draft() as pending:
+            pending.replace(name, frame, partition_by)
+        return self.read(name)
 
     def note(self, **notes: Any) -> None:
-        """Commit notes alone."""
-        self._commit({}, notes)
-
-    def unused_folders(self) -> list[str]:
-        """The folders that no table needs, which may be expired while nothing reads or writes."""
-        used = {write for table in self.tables.values() for write in table["writes"]}
-        file_system, pattern = locate(self.spark, f"{self.root}/*/write=*")
-        found = [status.getPath() for status in file_system.globStatus(pattern)]
-        return [folder.toString() for folder in found if folder.getName() not in used]
+        """Publish notes alone."""
+        with self.draft() as pending:
+            pending.notes.update(notes)
 
-    def _commit(self, tables: dict, notes: dict) -> None:
+    def _publish(self, folder: str, moves: list[tuple], schemas: dict, notes: dict) -> None:
+        spark, root = self.spark, self.root
         with self._lock:
-            version, tables, notes = self.version + 1, self.tables | tables, self.notes | notes
-            commit = json.dumps({"version": version, "tables": tables, "notes": notes})
-            create_text(self.spark, f"{self.root}/_commits/{version:010d}.json", commit)
-            self.version, self.tables, self.notes = version, tables, notes
-
-
-@dataclass(frozen=True)
-class MergedTable:
-    """A table that takes upserts as increments, so that a small change is a small write.
-
-    ``merge`` combines rows into one per key and must accept its own output. It runs whenever
-    several increments are read together.
-    """
-
-    name: str
-    merge: Merge
-
-    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those that match it on its (key) columns."""
-        rows = snapshot.read(self.name)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return self.merge(rows) if len(snapshot.folders(self.name)) > 1 else rows
-
-    def upsert(self, pending: Transaction, increment: DataFrame) -> None:
-        """Merge in ``increment``, which has at most one row per key."""
-        pending.append(self.name, increment, merge=self.merge)
+            if _published_state(spark, root)["version"] != self.version:
+                raise FileExistsError(f"{root} was changed by another writer")
+            version, schemas, notes = self.version + 1, self.schemas | schemas, self.notes | notes
+            state = {"version": version, "schemas": schemas, "notes": notes}
+            files.create_text(spark, f"{root}/{folder}/{STATE}", json.dumps(state))
+
+            # What this run published itself goes with the staging folder, so a stream stays small.
+            plan = {"folder": folder, "steps": []}
+            for step, (staged, final) in enumerate([*moves, (f"{folder}/{STATE}", STATE)]):
+                own = not self._published_here.isdisjoint([final, final.split("/")[0]])
+                aside = f"{folder}/old" if own else f"_retired/{self.version:010d}"
+                plan["steps"].append([staged, final, f"{aside}/{step}/{final}"])
+            files.create_text(spark, f"{root}/{PLAN}", json.dumps(plan))
+            _carry_out(spark, root, plan)
+            files.remove_own(spark, f"{root}/{folder}")
+            self._published_here |= {f for _, f, _ in plan["steps"] if not f.endswith(".parquet")}
+            self.version, self.schemas, self.notes = version, schemas, notes
 
 
 def open_store(spark: SparkSession, target: str | None, job: str) -> TableStore:
     """The store of ``job`` inside ``target``, or a new one in scratch space without a target."""
-    root = f"{str(target).rstrip('/')}/{job}" if target else new_folder(spark, job)
-    return TableStore(spark, root)
+    return TableStore(spark, _root(target, job) if target else new_folder(spark, job))
+
+
+def view_store(spark: SparkSession, target: str, job: str) -> Tables:
+    """The same tables for a reader, which changes nothing and may run beside the writing job."""
+    return Tables(spark, _root(target, job))
 
 
 @contextmanager
-def resumable_run(store: TableStore, settings: dict, **first_notes: Any) -> Iterator[None]:
-    """Carry on a stopped run that had the same ``settings``, or else begin with ``first_notes``.
+def resumable_run(store: TableStore, identity: dict, **first_notes: Any) -> Iterator[None]:
+    """Carry on a stopped run with the same ``identity``, or else begin with ``first_notes``.
 
-    The run counts as finished when the block ends without an error.
+    The identity has to cover the input as well as the settings. The run counts as finished when
+    the block ends without an error.
     """
-    run = json.dumps(settings, sort_keys=True)
+    run = json.dumps(identity, sort_keys=True)
     if store.notes.get("unfinished_run") != run:
         store.note(**(dict.fromkeys(store.notes) | first_notes | {"unfinished_run": run}))
     yield
     store.note(unfinished_run=None)
 
 
+def _carry_out(spark: SparkSession, root: str, plan: dict) -> None:
+    """Make the moves that are still to be made. A step is done once its staged path is gone."""
+    for step in plan["steps"]:
+        staged, final, aside = (f"{root}/{path}" for path in step)
+        if files.exists(spark, staged):
+            if files.exists(spark, final):
+                files.move(spark, final, aside)
+            files.move(spark, staged, final)
+    files.move(spark, f"{root}/{PLAN}", f"{root}/{plan['folder']}/{PLAN}")
+
+
+def _published_state(spark: SparkSession, root: str) -> dict:
+    if files.exists(spark, f"{root}/{STATE}"):
+        return json.loads(files.read_text(spark, f"{root}/{STATE}"))
+    return {"version": 0, "schemas": {}, "notes": {}}
+
+
+def _root(target: str, job: str) -> str:
+    return f"{str(target).rstrip('/')}/{job}"
+
+
 def _changes(before: dict, after: dict) -> dict:
     return {key: value for key, value in after.items() if key not in before or before[key] != value}

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from basketloom.files import exists, is_file
 from basketloom.scratch import materialize
+from basketloom.session import split_hot_join_keys
 from basketloom.sources.database import Database, scan_table
-from basketloom.sources.store import open_store
+from basketloom.sources.store import view_store
 
 Source = str | Database
 
@@ -45,6 +46,7 @@ class InputTable:
 ORDERS = InputTable("tb_order", "uid string, pid string, order_count int")
 USER_TAGS = InputTable("tb_user_tag", "uid string, tag string")
 SEGMENTS = InputTable("tb_user_segment", "uid string, group_id bigint")
+PUBLISHED_GROUPS = InputTable("tb_user_group", "uid string, group bigint")
 PRODUCTS = InputTable("tb_product", "pid string, category string, on_sale boolean")
 ORDER_LINES = InputTable("tb_order_text", "line_id bigint, file_name string, raw_line string")
 ORDER_FEED = InputTable(
@@ -67,10 +69,11 @@ def read_table(spark: SparkSession, source: Source, table: InputTable) -> DataFr
     A folder holds the table as ``<name>.parquet``, or else as a loading job has stored it there.
     A database table is copied to scratch space, so that it is scanned once however it is used.
     """
+    split_hot_join_keys(spark)
     if isinstance(source, Database):
         return materialize(scan_database(spark, source, table))
     path = _path(source, table)
-    if not exists(spark, path) and (loaded := open_store(spark, source, table.name)).has(LOADED):
+    if not exists(spark, path) and (loaded := view_store(spark, source, table.name)).has(LOADED):
         return loaded.read(LOADED)
     check_schema(spark.read.parquet(path), table)
     return spark.read.schema(table.schema).parquet(path)
@@ -89,6 +92,7 @@ def read_stream(
     spark: SparkSession, source: Source, table: InputTable, files_per_batch: int | None = None
 ) -> DataFrame:
     """``table`` as a stream of the Parquet files that it has now and gains later."""
+    split_hot_join_keys(spark)
     if isinstance(source, Database):
         raise ValueError(f"{table.name} can be streamed from a folder, but not from a database")
     path = _path(source, table)
@@ -114,6 +118,12 @@ def check_schema(frame: DataFrame, table: InputTable) -> None:
         raise SchemaError(f"{table.name}: {', '.join(problems)}")
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of all rows in any order, by which a stopped run or saved model knows its input."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{count}:{total}"
+
+
 def usable_orders(rows: DataFrame) -> DataFrame:
     """Purchases with both ids; a missing quantity is 0, and such a row is still a purchase."""
     return with_both_ids(rows).fillna(0, subset=["order_count"])
@@ -145,6 +155,14 @@ def read_user_tags(spark: SparkSession, source: Source) -> DataFrame:
     return usable_tags(read_table(spark, source, USER_TAGS))
 
 
+def read_groups(spark: SparkSession, groups: Source) -> DataFrame:
+    """``uid, group_id`` as a clustering job left them, in a Parquet folder or a database."""
+    if isinstance(groups, Database):
+        return read_table(spark, groups, PUBLISHED_GROUPS).toDF(*SEGMENTS.types)
+    check_schema(spark.read.parquet(groups), SEGMENTS)
+    return spark.read.schema(SEGMENTS.schema).parquet(groups)
+
+
 def read_events(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's usable purchases, each once: ``event_id, uid, pid, order_count``."""
     feed = usable_orders(read_table(spark, source, ORDER_FEED))

@@ -14,17 +14,18 @@ from basketloom.operators.retrieval import best_matches
 from basketloom.operators.sweeps import Sweeps
 from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
-from basketloom.sources.store import MergedTable, Transaction, open_store
+from basketloom.sources.keyed import KeyedTable
+from basketloom.sources.store import Draft, open_store
 from basketloom.sources.tables import Source, read_orders, usable_orders
-from basketloom.streaming.orders import distinct_events
-from basketloom.streaming.runner import DRAIN, Pace, revision, run_stream
+from basketloom.streaming.orders import follow_feed
+from basketloom.streaming.runner import DRAIN, Pace, revision
 
 CELLS = summed_table("cells", "uid", "pid")
 USERS = latest_table("users", "uid")
 PRODUCTS = latest_table("products", "pid")
 LISTS = latest_table("lists", "uid")
 # Each product's normal equations, summed over all of its cells whose user has a vector.
-PRODUCT_EQUATIONS = MergedTable("product_equations", equations.add_equations)
+PRODUCT_EQUATIONS = KeyedTable("product_equations", "id", equations.add_equations)
 
 
 def stream_als_update(
@@ -43,21 +44,23 @@ def stream_als_update(
     again from their whole histories, solves the products they bought, and renews those buyers'
     lists of unbought products. A product's equations are stored and corrected by the changed
     buyers alone, so a bestseller's other buyers are never read again.
+
+    A new product gets its vector from buyers who have one, and its other buyers are then solved in
+    turn. Until one such buyer comes, its purchases wait in the table ``waiting``.
     """
     store = open_store(spark, target, "moving_factors")
     if not store.has(CELLS.name):
-        with store.transaction() as pending:
+        with store.draft() as pending:
             _start(pending, read_orders(spark, source), rank, iterations)
-    events = usable_orders(distinct_events(spark, source, pace))
-    run_stream(events, store, partial(_update, n), pace)
+    follow_feed(source, store, partial(_update, n), pace)
     return LISTS.read(store).select("uid", F.inline("products"))
 
 
-def _start(pending: Transaction, orders: DataFrame, rank: int, iterations: int) -> None:
+def _start(pending: Draft, orders: DataFrame, rank: int, iterations: int) -> None:
     model, cells = concurrently(
         pending.spark,
         lambda: factors.fit(orders, rank, iterations),
-        lambda: pending.replace(CELLS.name, IMPLICIT.cells(orders)),
+        lambda: CELLS.replace(pending, IMPLICIT.cells(orders)),
     )
     pending.notes["rank"] = rank
     user_gram, *_ = concurrently(
@@ -70,10 +73,29 @@ def _start(pending: Transaction, orders: DataFrame, rank: int, iterations: int)
     pending.notes["user_gram"] = user_gram.tolist()
 
 
-def _update(n: int, pending: Transaction, events: DataFrame) -> None:
-    added = materialize(IMPLICIT.cells(events))
-    cells, users = _solve_buyers(pending, added)
-    _solve_products(pending, added.select("pid").distinct())
+def _update(n: int, pending: Draft, events: DataFrame) -> None:
+    added = materialize(IMPLICIT.cells(usable_orders(events)))
+    waiting = added.select("uid", "pid")
+    if pending.has("waiting"):
+        waiting = waiting.union(pending.read("waiting")).distinct()
+    buyers = changed = added.select("uid").distinct()
+    sold = added.select("pid")
+    while True:
+        waiting = materialize(waiting.join(PRODUCTS.read(pending), "pid", "left_anti"))
+        _solve_buyers(pending, buyers, added)
+        _solve_products(pending, sold.union(waiting.select("pid")).distinct())
+        served = waiting.join(PRODUCTS.read(pending), "pid", "left_semi")
+        buyers = materialize(served.select("uid").distinct())
+        if buyers.isEmpty():
+            break
+        changed, added, sold = changed.union(buyers), added.limit(0), sold.limit(0)
+
+    cells, users, _ = concurrently(
+        pending.spark,
+        lambda: materialize(CELLS.read(pending, only=changed)),
+        lambda: _vectors(pending, USERS, only=changed),
+        lambda: pending.replace("waiting", waiting),
+    )
     # A user who has only returned things has a zero vector, which prefers nothing.
     with_taste = users.where(F.exists("features", lambda factor: factor != 0))
     best = best_matches(with_taste, _vectors(pending, PRODUCTS), n, excluded=cells)
@@ -82,12 +104,12 @@ def _update(n: int, pending: Transaction, events: DataFrame) -> None:
     _revise(pending, LISTS, lists)
 
 
-def _solve_buyers(pending: Transaction, added: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the whole histories and new vectors of the users of ``added``, and store them.
+def _solve_buyers(pending: Draft, buyers: DataFrame, added: DataFrame) -> None:
+    """Store the ``added`` cells, and solve ``buyers`` again from their whole histories.
 
     What their old vectors gave to the products' equations is taken back, and the new is added.
     """
-    spark, rank, buyers = pending.spark, pending.notes["rank"], added.select("uid")
+    spark, rank = pending.spark, pending.notes["rank"]
     old_cells, old_users, products = concurrently(
         spark,
         lambda: materialize(CELLS.read(pending, only=buyers)),
@@ -109,29 +131,28 @@ def _solve_buyers(pending: Transaction, added: DataFrame) -> tuple[DataFrame, Da
         lambda: CELLS.upsert(pending, added),
     )
     pending.notes["user_gram"] = (np.array(pending.notes["user_gram"]) + gained - lost).tolist()
-    return cells, users
 
 
-def _solve_products(pending: Transaction, pids: DataFrame) -> None:
+def _solve_products(pending: Draft, pids: DataFrame) -> None:
     own_equations = PRODUCT_EQUATIONS.read(pending, only=pids.toDF("id"))
     grams = [np.array(pending.notes["user_gram"])]
     solved = equations.solve_equations(own_equations, grams, IMPLICIT)
     _revise(pending, PRODUCTS, solved.withColumnRenamed("id", "pid"))
 
 
-def _add_to_equations(pending: Transaction, cells: DataFrame) -> None:
+def _add_to_equations(pending: Draft, cells: DataFrame) -> None:
     """Add ``cells``, which carry their user's ``features``, to their products' equations."""
     by_product = equations.in_pieces(cells, "pid").withColumnRenamed("pid", "id")
     terms = equations.normal_equations(by_product, [pending.notes["rank"]])
     PRODUCT_EQUATIONS.upsert(pending, terms)
 
 
-def _revise(pending: Transaction, table: MergedTable, rows: DataFrame) -> None:
+def _revise(pending: Draft, table: KeyedTable, rows: DataFrame) -> None:
     key, *values = rows.columns
-    table.upsert(pending, rows.select(key, revision(pending), *values))
+    table.upsert(pending, rows.select(key, revision(pending, table), *values))
 
 
-def _vectors(pending: Transaction, table: MergedTable, only: DataFrame | None = None) -> DataFrame:
+def _vectors(pending: Draft, table: KeyedTable, only: DataFrame | None = None) -> DataFrame:
     return materialize(table.read(pending, only).drop("revision"))
 
 

@@ -1,23 +1,27 @@
 """Streams over the purchase feed.
 
 The feed is delivered at least once, and a copy or an event may be any amount late. A watermark
-would drop or double those, so the event ids seen are kept in Spark's state store for good.
+would drop or double those, so each batch is compared with a stored table of the ids applied so far.
+Spark's state store holds nothing.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.cooccurrence import both_directions
-from basketloom.operators.increments import PAIR_COUNTS, add_to_pair_counts
+from basketloom.operators.increments import (
+    PAIR_COUNTS,
+    add_to_pair_counts,
+    claim_new_events,
+    summed_table,
+)
 from basketloom.operators.ranking import LIST_LENGTH, top_n
-from basketloom.sources.store import Transaction, open_store
+from basketloom.scratch import materialize
+from basketloom.sources.store import Draft, TableStore, open_store
 from basketloom.sources.tables import ORDER_FEED, Source, incomplete_rows, usable_orders
-from basketloom.streaming.runner import DRAIN, Pace, run_stream
+from basketloom.streaming.runner import DRAIN, BatchFunction, Pace, run_stream
 
+DAILY_SALES = summed_table("daily_sales", "order_day", "pid")
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
@@ -26,7 +30,7 @@ def stream_order_ingest(
 ) -> DataFrame:
     """Land each purchase of the feed once, in a table by day; quarantine those without an id."""
     store = open_store(spark, target, "landed_orders")
-    run_stream(distinct_events(spark, source, pace), store, _land, pace)
+    follow_feed(source, store, _land, pace)
     return store.read("orders")
 
 
@@ -40,24 +44,26 @@ def stream_daily_bestsellers(
 ) -> DataFrame:
     """Keep each day's most often bought products current, correcting past days for late events."""
     key = ["order_day", "pid"]
-    sales = (
-        usable_orders(distinct_events(spark, source, pace))
-        .where(F.col("ordered_at").isNotNull())
-        .withColumn("order_day", F.to_date("ordered_at"))
-        .groupBy(key)
-        .agg(F.count("*").alias("n_orders"), F.sum("order_count").alias("quantity"))
-    )
 
-    def rerank(pending: Transaction, contenders: DataFrame) -> None:
+    def rerank(pending: Draft, events: DataFrame) -> None:
+        sales = materialize(
+            usable_orders(events)
+            .where(F.col("ordered_at").isNotNull())
+            .withColumn("order_day", F.to_date("ordered_at"))
+            .groupBy(key)
+            .agg(F.count("*").alias("n_orders"), F.sum("order_count").alias("quantity"))
+        )
+        DAILY_SALES.upsert(pending, sales)
         # Counts only grow, so a product can be on top only if it was before or has just sold.
+        contenders = DAILY_SALES.read(pending, only=sales.select(key))
         if pending.has("bestsellers"):
-            unchanged = pending.read("bestsellers").join(contenders, key, "left_anti")
+            unchanged = pending.read("bestsellers").join(sales, key, "left_anti")
             contenders = contenders.unionByName(unchanged.drop("place"))
         top = top_n(contenders, ["order_day"], [F.desc("n_orders"), "pid"], n)
         pending.replace("bestsellers", top)
 
     store = open_store(spark, target, "daily_bestsellers")
-    run_stream(sales, store, rerank, pace, mode="update")
+    follow_feed(source, store, rerank, pace)
     return store.read("bestsellers").select("order_day", "place", "pid", "n_orders", "quantity")
 
 
@@ -66,24 +72,24 @@ def stream_cooccurrence(
 ) -> DataFrame:
     """Keep the feed's co-occurrence counts current, however far apart a user's events arrive."""
     store = open_store(spark, target, "feed_pair_counts")
-    run_stream(usable_orders(distinct_events(spark, source, pace)), store, add_to_pair_counts, pace)
+    follow_feed(source, store, _count_pairs, pace)
     return both_directions(PAIR_COUNTS.read(store).drop("old_n"))
 
 
-def distinct_events(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
-    """The feed as a stream in which every event occurs once."""
-    feed = pace.read(spark, source, ORDER_FEED)
-    return feed.mapInArrow(_without_local_copies, feed.schema).dropDuplicates(["event_id"])
+def follow_feed(source: Source, store: TableStore, apply: BatchFunction, pace: Pace) -> None:
+    """Run ``apply`` on batches of the feed in which every event occurs once in all."""
+
+    def apply_new(pending: Draft, batch: DataFrame) -> None:
+        apply(pending, claim_new_events(pending, batch.distinct()))
+
+    run_stream(pace.read(store.spark, source, ORDER_FEED), store, apply_new, pace)
 
 
-def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies early, since a stream shuffles all copies of an event to one task."""
-    for batch in batches:
-        _, first_copies = np.unique(batch["event_id"], return_index=True)
-        yield batch.take(first_copies)
+def _count_pairs(pending: Draft, events: DataFrame) -> None:
+    add_to_pair_counts(pending, usable_orders(events))
 
 
-def _land(pending: Transaction, events: DataFrame) -> None:
+def _land(pending: Draft, events: DataFrame) -> None:
     is_late = F.col("logged_at") > F.col("ordered_at") + F.expr(LATE_AFTER)
     orders = usable_orders(events).select(
         "event_id",

@@ -1,18 +1,21 @@
 """Streams over the page views that ask for recommendations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators import itemcf
 from basketloom.operators.conversions import earliest_matches, match_views, within_reach
-from basketloom.operators.purchases import bestsellers
 from basketloom.operators.ranking import ordered_pids
-from basketloom.plans.inputs import load_totals
-from basketloom.sources.store import MergedTable, Transaction, open_store
+from basketloom.plans import itemcf
+from basketloom.scratch import materialize, new_folder
+from basketloom.sources.keyed import KeyedTable
+from basketloom.sources.results import RECOMMENDATIONS, fetch_many
+from basketloom.sources.store import Draft, open_store, view_store
 from basketloom.sources.tables import ORDER_FEED, REQUESTS, Source, with_both_ids
 from basketloom.streaming.runner import DRAIN, Pace, run_stream
 
-MATCHES = MergedTable("matches", earliest_matches)
+MATCHES = KeyedTable("matches", "request_id", earliest_matches)
 
 
 def stream_serve_requests(
@@ -20,16 +23,12 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer every page view with the visitor's item-to-item list, or else with the bestsellers.
 
-    The product being viewed is left out. The lists are stored before the stream first starts.
+    The product being viewed is left out. Each batch reads the lists that ``itemcf_recommend`` or
+    ``update_itemcf_results`` last stored in the target; if there are none, they are made first.
     """
+    target = _with_lists(spark, source, target)
     store = open_store(spark, target, "served_requests")
-    if not store.has("lists"):
-        totals = load_totals(spark, source)
-        with store.transaction() as pending:
-            lists = itemcf.recommend(totals).groupBy("uid").agg(ordered_pids().alias("pids"))
-            pending.replace("lists", lists)
-            pending.notes["bestsellers"] = [pid for pid, _ in bestsellers(totals)]
-    run_stream(pace.read(spark, source, REQUESTS), store, _answer, pace)
+    run_stream(pace.read(spark, source, REQUESTS), store, partial(_answer, target), pace)
     return store.read("answers")
 
 
@@ -41,29 +40,42 @@ def stream_request_conversions(
     Late rows count on both sides, which rules out the watermark of a stream-stream join. Both
     streams are stored instead, and each batch is matched against the stored rows near it in time.
     """
+    target = _with_lists(spark, source, target)
     store = open_store(spark, target, "conversions")
-    if not store.has("recommended"):
-        store.replace("recommended", itemcf.recommend(load_totals(spark, source)))
     views = pace.read(spark, source, REQUESTS).withColumnRenamed("requested_at", "at")
     purchases = pace.read(spark, source, ORDER_FEED).withColumnRenamed("ordered_at", "at")
     purchases = purchases.select("event_id", "uid", "pid", "at").where(F.col("at").isNotNull())
     activity = with_both_ids(views.unionByName(purchases, allowMissingColumns=True))
-    run_stream(activity, store, _match, pace)
+    run_stream(activity, store, partial(_match, target), pace)
     return MATCHES.read(store).select("request_id", "recommended", "purchase.event_id")
 
 
-def _answer(pending: Transaction, requests: DataFrame) -> None:
-    fallback = F.lit(pending.notes["bestsellers"]).cast("array<string>")
+def _with_lists(spark: SparkSession, source: Source, target: str | None) -> str:
+    target = target or new_folder(spark, "serving")
+    if not view_store(spark, target, itemcf.STORE).has(RECOMMENDATIONS):
+        itemcf.itemcf_recommend(spark, source, target)
+    return target
+
+
+def _answer(target: str, pending: Draft, requests: DataFrame) -> None:
+    result = view_store(pending.spark, target, itemcf.STORE)
+    signed_in, anonymous = requests.where("uid IS NOT NULL"), requests.where("uid IS NULL")
+    lists = fetch_many(result, "uid", signed_in).groupBy("uid").agg(ordered_pids().alias("pids"))
+    with_lists = signed_in.join(materialize(lists), "uid", "left")
+
+    fallback = F.lit(result.notes["bestsellers"]).cast("array<string>")
     pids = F.filter(F.coalesce("pids", fallback), lambda pid: ~pid.eqNullSafe(F.col("pid")))
     source = F.when(F.col("pids").isNull(), "bestsellers").otherwise("itemcf")
-    with_lists = requests.join(pending.read("lists"), "uid", "left")
-    answers = with_lists.select("request_id", source.alias("source"), pids.alias("pids"))
+    answers = with_lists.unionByName(anonymous, allowMissingColumns=True).select(
+        "request_id", source.alias("source"), pids.alias("pids")
+    )
     pending.append("answers", answers)
 
 
-def _match(pending: Transaction, activity: DataFrame) -> None:
+def _match(target: str, pending: Draft, activity: DataFrame) -> None:
     pending.append("activity", activity)
-    views = match_views(within_reach(pending.read("activity"), activity))
-    flagged = views.join(pending.read("recommended"), ["uid", "pid"], "left")
-    recommended = F.col("place").isNotNull().alias("recommended")
+    views = materialize(match_views(within_reach(pending.read("activity"), activity)))
+    offered = fetch_many(view_store(pending.spark, target, itemcf.STORE), "uid", views)
+    flagged = views.join(offered, ["uid", "pid"], "left")
+    recommended = F.col("score").isNotNull().alias("recommended")
     MATCHES.upsert(pending, earliest_matches(flagged.select("request_id", recommended, "purchase")))

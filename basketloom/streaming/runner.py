@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from basketloom.files import exists
 from basketloom.scratch import materialize, scratch_scope
-from basketloom.sources.store import TableStore, Transaction
+from basketloom.sources.keyed import KeyedTable
+from basketloom.sources.store import Draft, TableStore
 from basketloom.sources.tables import InputTable, Source, read_stream
 
-BatchFunction = Callable[[Transaction, DataFrame], None]
+BatchFunction = Callable[[Draft, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -32,12 +33,10 @@ class Pace:
 DRAIN = Pace()
 
 
-def run_stream(
-    stream: DataFrame, store: TableStore, apply: BatchFunction, pace: Pace, mode: str = "append"
-) -> None:
-    """Call ``apply`` with a transaction on ``store`` for each batch of ``stream``.
+def run_stream(stream: DataFrame, store: TableStore, apply: BatchFunction, pace: Pace) -> None:
+    """Call ``apply`` with a draft of ``store`` for each batch of ``stream``.
 
-    The batch's number is committed with its changes, as the note ``batch``. So when Spark repeats
+    The batch's number is published with its changes, as the note ``batch``. So when Spark repeats
     a batch after a stop, it is recognised and changes nothing.
     """
     spark, progress = store.spark, f"{store.root}/_stream"
@@ -46,16 +45,13 @@ def run_stream(
         raise FileNotFoundError(f"{progress} is missing; restore it, or start with a new target")
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with scratch_scope(spark):
-            # Even a repeated batch has to be read in full, for Spark's own state to move on.
-            rows = materialize(batch, spark)
-            if number > store.notes.get("batch", -1):
-                with store.transaction() as pending:
-                    pending.notes["batch"] = number
-                    apply(pending, rows)
+        if number > store.notes.get("batch", -1):
+            with scratch_scope(spark), store.draft() as pending:
+                pending.notes["batch"] = number
+                apply(pending, materialize(batch, spark))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
@@ -63,11 +59,13 @@ def run_stream(
         query.stop()
     if "batch" not in store.notes:
         # No file has arrived yet; an empty batch gives readers empty tables instead of none.
-        with store.transaction() as pending:
+        with store.draft() as pending:
             pending.notes["batch"] = -1
             apply(pending, spark.createDataFrame([], stream.schema))
 
 
-def revision(pending: Transaction) -> Column:
-    """The number of the batch being applied, or -1 before the first, as a ``revision`` column."""
-    return F.lit(pending.notes.get("batch", -1)).cast("bigint").alias("revision")
+def revision(pending: Draft, table: KeyedTable) -> Column:
+    """A ``revision`` column that is greater than any that ``table`` was given before."""
+    note = f"{table.name}_revision"
+    pending.notes[note] = pending.notes.get(note, 0) + 1
+    return F.lit(pending.notes[note]).cast("bigint").alias("revision")

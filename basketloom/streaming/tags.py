@@ -16,7 +16,7 @@ from basketloom.operators.increments import latest_table
 from basketloom.operators.kmeans import MAX_ITERATIONS, K, TagClusterer
 from basketloom.parallel import concurrently
 from basketloom.scratch import materialize
-from basketloom.sources.store import Transaction, open_store
+from basketloom.sources.store import Draft, open_store
 from basketloom.sources.tables import (
     SEGMENTS,
     TAG_CHANGES,
@@ -41,7 +41,7 @@ def stream_assign_groups(
     store = open_store(spark, target, "nearest_segments")
     if not store.has("centres"):
         user_tags, segments = read_user_tags(spark, source), read_table(spark, source, SEGMENTS)
-        with store.transaction() as pending:
+        with store.draft() as pending:
             concurrently(
                 spark,
                 lambda: increments.start_tag_pairs(pending, user_tags),
@@ -67,28 +67,29 @@ def stream_kmeans(
     """
     store = open_store(spark, target, "moving_clusters")
     if not store.has("holders"):
-        with store.transaction() as pending:
+        with store.draft() as pending:
             _start_clusters(pending, read_user_tags(spark, source), k, max_iterations)
     run_stream(usable_tags(pace.read(spark, source, TAG_CHANGES)), store, _move_centres, pace)
     return centres_from(store.read("holders"))
 
 
-def _reassign(pending: Transaction, changes: DataFrame) -> None:
+def _reassign(pending: Draft, changes: DataFrame) -> None:
     MEMBERS.upsert(pending, _changed_members(pending, changes, pending.read("centres")))
 
 
 def _start_clusters(
-    pending: Transaction, user_tags: DataFrame, k: int, max_iterations: int
+    pending: Draft, user_tags: DataFrame, k: int, max_iterations: int
 ) -> None:
     users = TaggedUsers.of(increments.start_tag_pairs(pending, user_tags))
     centres = TagClusterer(users.points).fit(k, max_iterations).centres
     points = materialize(assign_points(users.points, centres))
     members = users.sets.join(points.select("tags", "group_id"), "tags")
-    pending.replace(MEMBERS.name, members.select("uid", revision(pending), "tags", "group_id"))
+    members = members.select("uid", revision(pending, MEMBERS), "tags", "group_id")
+    MEMBERS.replace(pending, members)
     pending.replace("holders", tag_holders(points))
 
 
-def _move_centres(pending: Transaction, changes: DataFrame) -> None:
+def _move_centres(pending: Draft, changes: DataFrame) -> None:
     holders = pending.read("holders")
     joining = materialize(_changed_members(pending, changes, centres_from(holders)))
     leaving = MEMBERS.read(pending, only=joining.select("uid")).withColumn("users", F.lit(-1))
@@ -102,7 +103,7 @@ def _move_centres(pending: Transaction, changes: DataFrame) -> None:
     MEMBERS.upsert(pending, joining)
 
 
-def _changed_members(pending: Transaction, changes: DataFrame, centres: DataFrame) -> DataFrame:
+def _changed_members(pending: Draft, changes: DataFrame, centres: DataFrame) -> DataFrame:
     """Apply ``changes``, and return their users' new rows for ``MEMBERS``."""
     increments.apply_tag_changes(pending, changes)
     users = materialize(changes.select("uid").distinct())
@@ -110,5 +111,6 @@ def _changed_members(pending: Transaction, changes: DataFrame, centres: DataFram
     return (
         users.join(sets, "uid", "left")
         .join(nearest_centre(sets, centres), "uid", "left")
-        .select("uid", revision(pending), F.coalesce("tags", F.array()).alias("tags"), "group_id")
+        .withColumn("tags", F.coalesce("tags", F.array()))
+        .select("uid", revision(pending, MEMBERS), "tags", "group_id")
     )

@@ -1,11 +1,12 @@
 from collections import defaultdict
 
-from basketloom.operators import blending
+from basketloom.operators import blending, factors
 from basketloom.plans import evaluation_sql, ingest_sql, itemcf_sql, tag_lists_sql
 from basketloom.plans.blending import learn_blend_weights, rerank_with_als
 from basketloom.scratch import local_table
 from basketloom.sources.store import open_store
-from tests.support import assert_same_rows, lists_of, rows_of, run_sql
+from basketloom.sources.tables import read_orders
+from tests.support import assert_same_rows, lists_of, rows_of, run_sql, vectors_of
 
 POOLED = "good_place int, good_score double, bad_place int, bad_score double, bought boolean"
 
@@ -24,8 +25,11 @@ def test_reranking_orders_every_unbought_candidate(spark, odd_shop):
     assert_same_rows([row[:4] for row in result], expected)
 
     buyers, lists = {uid for uid, _ in bought}, defaultdict(list)
+    model = factors.fit(read_orders(spark, odd_shop))
+    users, products = vectors_of(model.users), vectors_of(model.products)
     for uid, pid, _, _, score, place in result:
         assert (score is None) == (uid not in buyers)
+        assert score is None or abs(score - users[uid] @ products[pid]) < 1e-4
         lists[uid].append((-(score or 0), pid, place))
     for entries in lists.values():
         assert [place for *_, place in sorted(entries)] == list(range(1, len(entries) + 1))

@@ -12,7 +12,7 @@ from basketloom.plans.evaluation import als_evaluation
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import read_events, read_product_views
 from tests.brute_force import assert_same_vectors, solve_side
-from tests.support import lists_of, rows_of, run_sql, vectors_of
+from tests.support import lists_of, rows_of, run_sql, vectors_of, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -78,12 +78,29 @@ def test_requests_are_scored_with_the_saved_model(spark, medium_shop, saved):
 
 
 def test_the_feed_error_skips_untrained_ids(spark, medium_shop, saved, events):
-    target, users, products = saved
-    trained = [event for event in events if event[0] in users and event[1] in products]
-    mse = np.mean([(count - users[uid] @ products[pid]) ** 2 for uid, pid, count in trained])
-    explicit, implicit = sorted(rows_of(factors.als_feed_mse(spark, medium_shop, target)))
-    assert implicit == ("implicit", len(trained), pytest.approx(mse))
-    assert explicit[:2] == ("explicit", len(trained))
+    target, *_ = saved
+    errors = sorted(rows_of(factors.als_feed_mse(spark, medium_shop, target)))
+    for name, found in zip(("explicit", "implicit"), errors, strict=True):
+        model = FactorModel.load(open_store(spark, target, f"als_{name}_model"))
+        users, products = vectors_of(model.users), vectors_of(model.products)
+        trained = [event for event in events if event[0] in users and event[1] in products]
+        mse = np.mean([(count - users[uid] @ products[pid]) ** 2 for uid, pid, count in trained])
+        assert found == (name, len(trained), pytest.approx(mse))
+        assert model.loss.implicit == (name == "implicit")
+
+
+def test_a_model_of_other_purchases_or_settings_is_used_only_on_request(spark, tmp_path, target):
+    first = write_shop(tmp_path / "first", orders=[("u", "A", 1), ("v", "A", 1)])
+    second = write_shop(tmp_path / "second", orders=[("w", "B", 1)])
+    factors.als_implicit_factors(spark, first, target, rank=3, iterations=1)
+
+    def described(source, **settings):
+        model = factors.saved_model(spark, source, target, **settings)
+        return model.rank, sorted(vectors_of(model.users))
+
+    assert described(first) == (10, ["u", "v"])
+    assert described(second) == (10, ["w"])
+    assert described(second, any_saved=True) == (3, ["u", "v"])
 
 
 def test_only_newcomers_are_folded_in(spark, medium_shop, saved, events):

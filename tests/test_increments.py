@@ -1,5 +1,6 @@
 """Updates and streams reach the same tables however their input is cut, repeated or interrupted."""
 
+import os
 import random
 import time
 from collections import Counter
@@ -11,7 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from basketloom.operators.factors import IMPLICIT
 from basketloom.plans import ingest_sql, updates, updates_sql
-from basketloom.sources.store import TableStore, open_store
+from basketloom.plans.itemcf import itemcf_recommend
+from basketloom.sources import keyed
+from basketloom.sources.results import fetch_one
+from basketloom.sources.store import TableStore, open_store, view_store
 from basketloom.sources.tables import read_events
 from basketloom.streaming import factors, orders, orders_sql, requests, requests_sql, tags, tags_sql
 from basketloom.streaming.runner import Pace
@@ -50,7 +54,9 @@ class GrowingShop:
 
 
 @pytest.fixture
-def shop(tmp_path):
+def shop(tmp_path, monkeypatch):
+    # Small buckets make the tables divide as large ones would.
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 150)
     return GrowingShop(tmp_path / "shop")
 
 
@@ -73,42 +79,62 @@ STREAMS = {
 def test_an_update_in_overlapping_pieces_equals_a_recount(spark, job, shop, target, monkeypatch):
     job(spark, shop.path, target)
     shop.deliver_the_rest()
-    stop_at_call(monkeypatch, TableStore, "_commit")
+    stop_at_call(monkeypatch, TableStore, "_publish")
     with pytest.raises(Stop):
         job(spark, shop.path, target)
     assert_matches_sql(job(spark, shop.path, target), shop.path, UPDATES[job])
 
 
 def test_updated_lists_equal_a_rerun_and_a_repeated_feed_changes_nothing(spark, shop, target):
+    itemcf_recommend(spark, shop.path, target)
     updates.update_itemcf_results(spark, shop.path, target)
     shop.deliver_the_rest()
-    changes = rows_of(updates.update_itemcf_results(spark, shop.path, target))
-    assert_same_rows(rows_of(updates.update_itemcf_results(spark, shop.path, target)), changes)
-    rerun = rows_of(run_sql(shop.path, updates_sql.RECOMMENDATION_CHANGES))
-    expected = [(uid, pid, score) for uid, pid, _, score, outcome in rerun if outcome != "dropped"]
-    stored = open_store(spark, target, "itemcf_updates").read("recommendations")
-    assert_same_rows(rows_of(stored), expected)
+    for _ in range(2):
+        changes = updates.update_itemcf_results(spark, shop.path, target)
+        assert_matches_sql(changes, shop.path, updates_sql.RECOMMENDATION_CHANGES)
+    expected = rows_of(changes.where("outcome != 'dropped'").select("uid", "pid", "new_score"))
+    stored = view_store(spark, target, "itemcf")
+    assert_same_rows(rows_of(stored.read("recommendations")), expected)
+    uid = changes.where("outcome = 'added'").first().uid
+    assert_same_rows(rows_of(fetch_one(stored, "uid", uid)), [r for r in expected if r[0] == uid])
+
+
+def test_a_restarted_stream_serves_the_updated_lists(spark, tmp_path, target):
+    shop = write_shop(
+        tmp_path / "shop",
+        orders=[("old", "A", 1), ("old", "B", 1)],
+        order_feed=[(1, "new", "A", 1, START, START)],
+        requests=[(1, "new", None, START)],
+    )
+    requests.stream_serve_requests(spark, shop, target)
+    updates.update_itemcf_results(spark, shop, target)
+    add_file(shop, "requests", [(2, "new", None, START), (3, None, "B", START)])
+    assert sorted(rows_of(requests.stream_serve_requests(spark, shop, target))) == [
+        (1, "bestsellers", ["A", "B"]),
+        (2, "itemcf", ["B"]),
+        (3, "bestsellers", ["A"]),
+    ]
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_survives_a_stop_right_after_a_commit(spark, job, shop, target, monkeypatch):
     job(spark, shop.path, target)
     shop.deliver_the_rest()
-    commit = TableStore._commit
+    commit = TableStore._publish
 
     def commit_and_stop(*arguments):
         commit(*arguments)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        patch.setattr(TableStore, "_commit", commit_and_stop)
+        patch.setattr(TableStore, "_publish", commit_and_stop)
         job(spark, shop.path, target)
     assert_matches_sql(job(spark, shop.path, target), shop.path, STREAMS[job])
 
 
 def test_landing_survives_a_stop_before_a_commit(spark, shop, target, monkeypatch):
     shop.deliver_the_rest()
-    stop_at_call(monkeypatch, TableStore, "_commit", call=2)
+    stop_at_call(monkeypatch, TableStore, "_publish", call=2)
     with pytest.raises(StreamingQueryException, match="Stop"):
         orders.stream_order_ingest(spark, shop.path, target, pace=Pace(files_per_batch=1))
     landed = orders.stream_order_ingest(spark, shop.path, target)
@@ -122,7 +148,7 @@ def test_landing_survives_a_stop_before_a_commit(spark, shop, target, monkeypatc
 def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, shop, target):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while open_store(spark, target, "landed_orders").notes.get("batch", -1) < number:
+        while view_store(spark, target, "landed_orders").notes.get("batch", -1) < number:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
@@ -139,11 +165,12 @@ def test_a_stream_with_an_interval_picks_up_files_until_it_is_stopped(spark, sho
     assert_matches_sql(running.result(), shop.path, orders_sql.LANDED_ORDERS)
 
 
-def test_a_storm_of_copies_lands_as_one_row(spark, tmp_path):
+def test_a_storm_of_copies_lands_as_one_row_and_leaves_no_state(spark, tmp_path, target):
     copies = [(1, "u", "p", 2, START, START)] * 25_000
     shop = write_shop(tmp_path, order_feed=[*copies, (2, "u", "p", 2, START, START)])
-    landed = orders.stream_order_ingest(spark, shop)
+    landed = orders.stream_order_ingest(spark, shop, target)
     assert sorted(event_id for event_id, *_ in rows_of(landed)) == [1, 2]
+    assert "state" not in os.listdir(f"{target}/landed_orders/_stream")
 
 
 def test_a_stream_that_has_lost_its_progress_refuses_to_start(spark, shop, target):
@@ -182,16 +209,22 @@ def test_streamed_factors_are_solutions_over_whole_histories(spark, shop, target
 
     _, old_users, old_products = stream_and_read_vectors()
     latest = [("guest", "10", 2), ("newest", "9", 1), ("newest", "brand-new", 1)]
+    latest.append(("follower", "brand-new", 1))
     add_file(shop.path, "order_feed", [(-n, *row, START, START) for n, row in enumerate(latest)])
     lists, users, products = stream_and_read_vectors()
 
     history = rows_of(run_sql(shop.path, ingest_sql.USABLE_ORDERS))
     history += rows_of(read_events(spark, shop.path).drop("event_id"))
-    theirs = [row for row in history if row[0] in ("guest", "newest") and row[1] in old_products]
-    assert_same_vectors(users, old_users | solve_side(theirs, old_products, IMPLICIT))
-    sold = {pid for _, pid, _ in latest}
-    sales = [(pid, uid, count) for uid, pid, count in history if pid in sold and uid in users]
-    assert_same_vectors(products, old_products | solve_side(sales, users, IMPLICIT))
+    # The new product is solved from the buyer who has a vector, and then both of its buyers are.
+    turns = [({"guest", "newest"}, {"10", "9", "brand-new"}), ({"newest", "follower"}, set())]
+    for buyers, sold in turns:
+        theirs = [row for row in history if row[0] in buyers and row[1] in old_products]
+        old_users |= solve_side(theirs, old_products, IMPLICIT)
+        sales = [(pid, uid, n) for uid, pid, n in history if pid in sold and uid in old_users]
+        old_products |= solve_side(sales, old_users, IMPLICIT)
+    assert_same_vectors(users, old_users)
+    assert_same_vectors(products, old_products)
+    assert len(lists["follower"]) == 10
     unbought = [v @ users["newest"] for pid, v in products.items() if pid not in ("9", "brand-new")]
     best = sorted(unbought, reverse=True)[:10]
     np.testing.assert_allclose([score for _, score in lists["newest"]], best)

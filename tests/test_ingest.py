@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from basketloom.plans.groups import group_summary
 from basketloom.plans.ingest import import_order_files, load_orders, load_user_tags
 from basketloom.plans.tags import tag_top_products
 from basketloom.plans.tags_sql import TOP_PRODUCTS_BY_TAG
@@ -20,6 +21,20 @@ def test_rows_without_an_id_are_quarantined_with_the_reason(spark, tmp_path, tar
     assert_same_rows(rows_of(quarantine), [(*row, why) for row, why in zip(rows[1:], reasons)])
 
 
+def test_rows_without_a_user_or_tag_are_quarantined(spark, tmp_path, target):
+    shop = write_shop(tmp_path, user_tags=[("u", ""), (None, "t"), ("u", None)])
+    assert rows_of(load_user_tags(spark, shop, target)) == [("u", "")]
+    quarantine = spark.read.parquet(f"{target}/tb_user_tag/quarantine")
+    assert_same_rows(rows_of(quarantine), [(None, "t", "null uid"), ("u", None, "null tag")])
+
+
+def test_each_segment_is_exported_to_its_own_folder(spark, tmp_path, target):
+    group_summary(spark, write_shop(tmp_path, segments=[("a", 1), ("b", -2), ("c", 1)]), target)
+    for group, members in {1: [("a",), ("c",)], -2: [("b",)]}.items():
+        exported = spark.read.parquet(f"{target}/segments/members/group_id={group}")
+        assert sorted(rows_of(exported)) == members
+
+
 @pytest.mark.parametrize(
     "job, table, columns, problem",
     [

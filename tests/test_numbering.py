@@ -45,7 +45,7 @@ def test_extending_the_dictionaries_again_changes_nothing(spark, odd_shop, targe
     first = rows_of(extend_id_dictionaries(spark, odd_shop, target))
     again = rows_of(extend_id_dictionaries(spark, odd_shop, target))
     assert any(is_new for _, _, is_new, *_ in first)
-    assert_same_rows(again, [(kind, raw_id, False, idx, idx) for kind, raw_id, *_, idx in first])
+    assert_same_rows(again, first)
 
 
 def test_the_split_keeps_every_row_and_meets_its_shares(spark, medium_shop):
