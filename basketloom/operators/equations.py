@@ -75,7 +75,7 @@ def normal_equations(cells: DataFrame, ranks: Sequence[int]) -> DataFrame:
     spans = rank_spans(ranks)
 
     def sum_piece(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = sum(_terms_of(batch, spans) for batch in batches)
+        terms = sum(terms_of(batch, to_matrix(batch["features"]), spans) for batch in batches)
         yield pa.record_batch({"id": [key[0].as_py()], "terms": to_vectors(terms[None])})
 
     pieces = cells.select("id", "piece", *CELL_VALUES, "features")
@@ -117,23 +117,28 @@ def gram_matrices(factors: DataFrame, ranks: Sequence[int], loss: Loss) -> list[
 
 def solve_equations(equations: DataFrame, grams: list[np.ndarray], loss: Loss) -> DataFrame:
     """``id, features``: the solution of each id's equations."""
-    ranks = [len(gram) for gram in grams]
 
     @F.arrow_udf("array<float>")
     def solve(column: pa.Array) -> pa.Array:
-        terms = to_matrix(column)
-        ridges = loss.ridges(terms[:, 0])[:, None, None]
-        solutions = []
-        for system, gram in zip(_systems_in(terms, ranks), grams):
-            matrices = system[:, :-1] + gram + ridges * np.eye(len(gram))
-            solutions.append(np.linalg.solve(matrices, system[:, -1, :, None]))
-        return to_vectors(np.concatenate(solutions, axis=1)[:, :, 0].astype(np.float32))
+        return to_vectors(solve_terms(to_matrix(column), grams, loss))
 
     return equations.select("id", solve("terms").alias("features"))
 
 
-def _terms_of(cells: pa.RecordBatch, spans: list[slice]) -> np.ndarray:
-    vectors = to_matrix(cells["features"]).astype(np.float64)
+def solve_terms(terms: np.ndarray, grams: list[np.ndarray], loss: Loss) -> np.ndarray:
+    """The vector that solves each row of ``terms``."""
+    ridges, solutions = loss.ridges(terms[:, 0])[:, None, None], []
+    for system, gram in zip(_systems_in(terms, [len(gram) for gram in grams]), grams):
+        matrices = system[:, :-1] + gram + ridges * np.eye(len(gram))
+        solutions.append(np.linalg.solve(matrices, system[:, -1, :, None]))
+    return np.concatenate(solutions, axis=1)[:, :, 0].astype(np.float32)
+
+
+def terms_of(
+    cells: pa.RecordBatch | pa.Table, vectors: np.ndarray, spans: list[slice]
+) -> np.ndarray:
+    """What some cells of one id add to its equations, given their partners' ``vectors``."""
+    vectors = vectors.astype(np.float64)
     weights, targets = np.asarray(cells["weight"]), np.asarray(cells["target"])
     terms = [[np.sum(cells["counted"].to_numpy())]]
     for span in spans:

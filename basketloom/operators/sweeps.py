@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 from basketloom.functions import arrays
 from basketloom.functions.columns import bucket_of
 from basketloom.functions.ridge import gram_root, pad_cells, rank_spans, solve_ridges
-from basketloom.operators.equations import (
-    CELL_VALUES,
-    Loss,
-    gram_matrices,
-    in_pieces,
-    normal_equations,
-    solve_equations,
-)
+from basketloom.operators.equations import CELL_VALUES, Loss, gram_matrices, solve_terms, terms_of
 from basketloom.operators.tiles import apply_to_tiles, one_task_per_tile
 from basketloom.parallel import task_count
 from basketloom.scratch import Spool, materialize
@@ -38,6 +31,8 @@ ITERATIONS_PER_PLAN = 3
 _OTHER = {"uid": "pid", "pid": "uid"}
 # A vector on its way to the tiles that need it.
 _ROUTED = "id string, vector binary, tiles array<int>"
+# What the cells of a hot id in one tile add to its equations.
+_SHARES = "id string, tile int, terms binary"
 
 
 class Sweeps:
@@ -45,7 +40,7 @@ class Sweeps:
 
     Models of several ``ranks`` are trained side by side, as consecutive parts of one ``features``
     vector, so they share every shuffle. An id with more cells than fit in a tile is not given to
-    one: its equations are summed in pieces instead.
+    one: its cells lie in the tiles of its partners, and only their summed equations are shuffled.
     """
 
     def __init__(
@@ -59,18 +54,18 @@ class Sweeps:
         placed = cells.withColumns({f"{key}_tile": bucket_of(key, tiles) for key in _OTHER})
         if n_cells > limit:
             for key in _OTHER:
-                placed = self._set_hot_ids_aside(in_pieces(placed, key, limit), key)
+                placed = self._set_hot_ids_aside(placed, key, limit, tiles)
         self._tiled = {key: _tiled_by(placed, key, tiles).persist() for key in _OTHER}
         # Hot ids read the fixed side twice, and many tiles cannot all exchange their Gram parts.
-        # Either way each sweep is stored before the next, and the Gram matrix is summed by itself.
+        # Either way each sweep is stored before the next, and those parts are added up by themselves.
         self._stepwise = bool(self._hot) or tiles > MAX_TILES_SHARING_GRAMS
-        self._solver = _TileSolver(tuple(ranks), loss, tiles, loss.implicit and not self._stepwise)
+        self._solver = _TileSolver(tuple(ranks), loss, tiles, not self._stepwise)
 
     def __enter__(self) -> "Sweeps":
         return self
 
     def __exit__(self, *error) -> None:
-        for cells in self._tiled.values():
+        for cells in (*self._tiled.values(), *self._hot.values()):
             cells.unpersist()
 
     def solve_users(self, products: DataFrame) -> DataFrame:
@@ -98,27 +93,37 @@ class Sweeps:
                 if not is_small or iteration % ITERATIONS_PER_PLAN == 0:
                     current = spool.advance(current)
 
-    def _set_hot_ids_aside(self, cells: DataFrame, key: str) -> DataFrame:
-        is_hot = F.col("piece").isNotNull()
-        hot = materialize(cells.where(is_hot).select(*_seen_from(key), "piece"))
-        if not hot.isEmpty():
-            self._hot[key] = hot
-        return cells.withColumn(f"{key}_tile", F.when(~is_hot, F.col(f"{key}_tile"))).drop("piece")
+    def _set_hot_ids_aside(self, cells: DataFrame, key: str, limit: int, tiles: int) -> DataFrame:
+        hot = materialize(cells.groupBy(key).count().where(F.col("count") > limit))
+        if hot.isEmpty():
+            return cells
+        cells, is_hot = cells.join(hot, key, "left"), F.col("count").isNotNull()
+        home = bucket_of(_OTHER[key], tiles).alias("tile")
+        aside = cells.where(is_hot).select(*_seen_from(key), home)
+        self._hot[key] = one_task_per_tile(aside, tiles).persist()
+        return cells.withColumn(f"{key}_tile", F.when(~is_hot, F.col(f"{key}_tile"))).drop("count")
 
     def _sweep(self, key: str, fixed: DataFrame) -> DataFrame:
         """Solve every ``key`` from the routed vectors of the other side."""
         solver, grams = self._solver, None
         if self._stepwise:
-            grams = gram_matrices(self._plain(fixed, "partner"), solver.ranks, solver.loss)
+            roots = self._unpacked(fixed.where(F.col("id").isNull()))
+            grams = gram_matrices(roots, solver.ranks, solver.loss)
         delivered = fixed.select("id", "vector", F.explode("tiles").alias("tile"))
         delivered = one_task_per_tile(delivered, solver.tiles)
         solved = apply_to_tiles(self._tiled[key], delivered, partial(solver.solve, grams), _ROUTED)
         if key not in self._hot:
             return solved
-        cells = self._hot[key].join(self._plain(fixed, "partner"), "partner")
-        hot = solve_equations(normal_equations(cells, solver.ranks), grams, solver.loss)
-        everywhere = F.sequence(F.lit(0), F.lit(solver.tiles - 1))
-        return solved.union(hot.withColumn("tiles", everywhere).mapInArrow(solver.pack, _ROUTED))
+        # A vector travels once more, however many hot ids it has rated.
+        home = bucket_of("id", solver.tiles).alias("tile")
+        at_home = fixed.where(F.col("id").isNotNull()).select("id", "vector", home)
+        at_home = one_task_per_tile(at_home, solver.tiles)
+        shares = apply_to_tiles(self._hot[key], at_home, partial(solver.sum_shares), _SHARES)
+
+        def solve_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from solver.solve_from_shares(grams, batches)
+
+        return solved.union(shares.groupBy("id").applyInArrow(solve_hot, _ROUTED))
 
     def _route(self, factors: DataFrame, key: str) -> DataFrame:
         """Address each vector to the tiles of the other side that hold one of its cells."""
@@ -128,22 +133,24 @@ class Sweeps:
         return addressed.mapInArrow(self._solver.pack, _ROUTED)
 
     def _plain(self, routed: DataFrame, key: str) -> DataFrame:
+        return self._unpacked(routed.where(F.col("id").isNotNull())).withColumnRenamed("id", key)
+
+    def _unpacked(self, routed: DataFrame) -> DataFrame:
         width = sum(self._solver.ranks)
 
         @F.arrow_udf("array<float>")
         def unpack(packed: pa.Array) -> pa.Array:
             return arrays.to_vectors(arrays.unpack_rows(packed, width))
 
-        vectors = routed.where(F.col("id").isNotNull())
-        return vectors.select(F.col("id").alias(key), unpack("vector").alias("features"))
+        return routed.select("id", unpack("vector").alias("features"))
 
 
 @dataclass(frozen=True)
 class _TileSolver:
     """What a task does with one tile.
 
-    Implicit feedback needs the Gram matrix of all fixed vectors. With ``shares_grams``, each tile
-    sends every other its part, as rows without an id, which spares a separate job per sweep.
+    Implicit feedback needs the Gram matrix of all fixed vectors, so each tile adds its part, as rows
+    without an id. With ``shares_grams`` they go to every tile, which spares a job per sweep.
     """
 
     ranks: tuple[int, ...]
@@ -177,6 +184,31 @@ class _TileSolver:
         tiles = arrays.to_lists(tile.astype(np.int32), np.bincount(sender, minlength=len(ids)))
         return pa.Table.from_batches(self._routed(ids, np.hstack(solved, dtype=np.float32), tiles))
 
+    def sum_shares(self, cells: pa.Table, fixed: pa.Table) -> pa.Table:
+        """This tile's share of the equations of each hot id of ``cells``."""
+        spans = rank_spans(self.ranks)
+        vectors = arrays.unpack_rows(fixed["vector"], sum(self.ranks))
+        partners, ids = arrays.positions_in(cells["partner"], fixed["id"]), pc.unique(cells["id"])
+        if partners.min() < 0:
+            raise ValueError("the given factors do not cover every rated id")
+        owners = arrays.positions_in(cells["id"], ids)
+        terms = [
+            terms_of(cells.take(own), vectors[partners[own]], spans).tobytes()
+            for own in arrays.split_by_owner(np.arange(len(cells)), owners, len(ids))
+        ]
+        return pa.table({"id": ids, "tile": cells["tile"][: len(ids)], "terms": terms})
+
+    def solve_from_shares(
+        self, grams: list[np.ndarray], batches: Iterator[pa.RecordBatch]
+    ) -> list[pa.RecordBatch]:
+        """The vector of one hot id, routed to the tiles that had a share in it."""
+        terms, tiles = 0, []
+        for batch in batches:
+            terms += sum(np.frombuffer(share.as_py()) for share in batch["terms"])
+            tiles += batch["tile"].to_pylist()
+        vector = solve_terms(terms[None], grams, self.loss)
+        return self._routed(batch["id"][:1], vector, pa.array([tiles], pa.list_(pa.int32())))
+
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of ``id, features, tiles`` in the routed form that ``solve`` takes and gives."""
         for batch in batches:
@@ -185,9 +217,10 @@ class _TileSolver:
 
     def _routed(self, ids: pa.Array, vectors: np.ndarray, tiles: pa.Array) -> list[pa.RecordBatch]:
         parts = [(ids, arrays.pack_rows(vectors), tiles)]
-        if self.shares_grams:
+        if self.loss.implicit:
             root = gram_root(vectors, rank_spans(self.ranks))
-            everywhere = np.tile(np.arange(self.tiles, dtype=np.int32), (len(root), 1))
+            reach = np.arange(self.tiles if self.shares_grams else 0, dtype=np.int32)
+            everywhere = np.tile(reach, (len(root), 1))
             no_ids = pa.nulls(len(root), ids.type)
             parts.append((no_ids, arrays.pack_rows(root), arrays.to_vectors(everywhere)))
         return [pa.record_batch(list(part), names=["id", "vector", "tiles"]) for part in parts]
