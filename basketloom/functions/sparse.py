@@ -1,53 +1,86 @@
 """The largest entries of weighted sums of sparse rows: the arithmetic of one scoring tile."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from basketloom.functions import ragged
 from basketloom.functions.columns import TIE_SCALE
 
-# A row with at least this share of the columns is faster to add with its zeros filled in.
-DENSE_SHARE = 1 / 4
+# What fills at least this share of the columns is faster to add with its zeros filled in.
+DENSE_SHARE = 1 / 8
+CELLS_AT_ONCE = 1 << 18
 
 
 class SparseRows:
-    """Rows over ``width`` columns, each given as its distinct ``columns`` and their ``values``."""
+    """Rows over ``width`` columns: their ``lengths``, and all ``columns`` and ``values`` in turn."""
 
-    def __init__(self, columns: list[np.ndarray], values: list[np.ndarray], width: int) -> None:
-        self._columns, self._values, self._sums = columns, values, np.zeros(width)
-        self._dense = {
-            row: np.bincount(own, values[row], width)
-            for row, own in enumerate(columns)
-            if len(own) >= DENSE_SHARE * width
-        }
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
+        self._starts, self._columns, self._values = ragged.bounds_of(lengths), columns, values
+        self._width, self._is_dense = width, lengths >= DENSE_SHARE * width
+        self._sparse_lengths = np.where(self._is_dense, 0, lengths)
+        self._dense_row = np.cumsum(self._is_dense) - 1
+        entries = np.repeat(self._is_dense, lengths)
+        cells = ragged.owners_of(lengths[self._is_dense]), columns[entries]
+        self._dense = np.zeros((self._is_dense.sum(), width))
+        self._present = np.zeros(self._dense.shape, np.float32)
+        self._dense[cells], self._present[cells] = values[entries], 1
 
     def top_sums(
-        self, rows: list[int], weights: list[float], barred: np.ndarray, n: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``n`` columns that ``rows`` have and that are not ``barred``, and their sums.
+        self, owners: np.ndarray, rows: np.ndarray, weights: np.ndarray, barred: np.ndarray, n: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of owner, place, column and sum: each owner's best ``n`` columns, from place 1.
 
-        The work is in proportion to the entries of ``rows``, however many columns there are.
+        The ascending ``owners`` sum their ``rows`` by ``weights``. Only columns that those rows have
+        compete, and not where the ascending ``barred`` holds ``owner * width + column``.
         """
-        sums, is_dense = self._sums, not self._dense.keys().isdisjoint(rows)
-        for row, weight in zip(rows, weights):
-            if row in self._dense:
-                sums += weight * self._dense[row]
+        width, firsts = self._width, ragged.run_starts(owners)
+        bounds = np.append(firsts, len(owners))
+        work = ragged.sums(self._sparse_lengths[rows], bounds)
+        work += width * (ragged.sums(self._is_dense[rows], bounds) > 0)
+        for some in ragged.portions(work, CELLS_AT_ONCE):
+            part = slice(bounds[some.start], bounds[some.stop])
+            first, after = owners[part][0], owners[part][-1] + 1
+            bars = barred[slice(*np.searchsorted(barred, [first * width, after * width]))]
+            terms = owners[part] - first, rows[part], weights[part], bars - first * width
+            if self._is_dense[rows[part]].any() or work[some].mean() >= DENSE_SHARE * width:
+                cells, sums = self._leading_cells(*terms, n)
             else:
-                np.add.at(sums, self._columns[row], weight * self._values[row])
-        sums[barred] = -np.inf
-
-        floor = _floor(sums[self._columns[rows[0]]], n)
-        if is_dense and floor > 0:
-            reached, contenders = slice(None), np.flatnonzero(sums > floor)
-        else:
-            reached = np.concatenate([barred, *(self._columns[row] for row in rows)])
-            contenders = np.unique(reached[sums[reached] > floor])
-        best = contenders[np.argsort(-np.rint(sums[contenders] * TIE_SCALE), kind="stable")[:n]]
-        best_sums = sums[best]
-        sums[reached] = 0.0
-        return best, best_sums
-
-
-def _floor(some_sums: np.ndarray, n: int) -> float:
-    """A value below the n-th best of all sums and whatever ties with it, from only some of them."""
-    if len(some_sums) < n:
-        return -np.inf
-    return np.nextafter(np.partition(some_sums, -n)[-n] - 2 / TIE_SCALE, -np.inf)
+                cells, sums = self._all_cells(*terms)
+
+            order = np.lexsort((-np.rint(sums * TIE_SCALE), cells // width))
+            users, columns = np.divmod(cells[order], width)
+            places = np.arange(len(users)) - np.searchsorted(users, users) + 1
+            best = places <= n
+            yield users[best] + first, places[best], columns[best], sums[order][best]
+
+    def _paths(self, owners, rows, weights) -> tuple[np.ndarray, np.ndarray]:
+        """The cell and the term of every entry of the rows that are not dense."""
+        lengths = self._sparse_lengths[rows]
+        entries = ragged.ranges(self._starts[rows], lengths)
+        cells = np.repeat(owners * self._width, lengths) + self._columns[entries]
+        return cells, np.repeat(weights, lengths) * self._values[entries]
+
+    def _all_cells(self, owners, rows, weights, barred) -> tuple[np.ndarray, np.ndarray]:
+        """By sorting, so the work follows the entries, however many columns there are."""
+        cells, terms = self._paths(owners, rows, weights)
+        cells, which = np.unique(cells, return_inverse=True)
+        allowed = ~np.isin(cells, barred)
+        return cells[allowed], np.bincount(which, terms)[allowed]
+
+    def _leading_cells(self, owners, rows, weights, barred, n) -> tuple[np.ndarray, np.ndarray]:
+        """In a dense matrix, leaving out what cannot be among an owner's best or tie with them."""
+        shape, dense = (owners[-1] + 1, self._width), self._is_dense[rows]
+        used, which = np.unique(self._dense_row[rows[dense]], return_inverse=True)
+        factors, held = np.zeros((2, shape[0], len(used)))
+        factors[owners[dense], which], held[owners[dense], which] = weights[dense], 1
+        sums = (factors @ self._dense[used]).ravel()
+        reached = (held.astype(np.float32) @ self._present[used]).ravel() > 0
+
+        cells, terms = self._paths(owners, rows, weights)
+        np.add.at(sums, cells, terms)
+        reached[cells], reached[barred] = True, False
+        table = np.where(reached, sums, -np.inf).reshape(shape)
+        nth = np.partition(table, -min(n, self._width))[:, -min(n, self._width), None]
+        cells = np.flatnonzero(table > np.nextafter(nth - 2 / TIE_SCALE, -np.inf))
+        return cells, sums[cells]

@@ -6,6 +6,7 @@ weight * strength over every path between them. Both tables have one row per pai
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,16 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.arrays import positions_in, split_by_owner, split_lists
+from basketloom.functions.arrays import positions_in
 from basketloom.functions.columns import best_first, bucket_of, each_below
 from basketloom.functions.sparse import SparseRows
 from basketloom.operators.ranking import top_n
-from basketloom.operators.tiles import apply_to_tiles, one_task_per_tile
+from basketloom.operators.tiles import one_task_per_tile
 from basketloom.parallel import concurrently, task_count
 from basketloom.scratch import materialize
 
-WEIGHTS_PER_TILE = 1_000_000
-LINKS_PER_TILE = 16_000_000
+LINKS_PER_TILE = 8_000_000
+WEIGHTS_PER_LINK = 4
+WEIGHTS_AT_ONCE = 250_000
 
 
 def all_scores(weights: DataFrame, links: DataFrame) -> DataFrame:
@@ -50,10 +52,14 @@ def best_scores(
     As a join, this is thousands of rows per user to keep ten. Instead, users are hashed into
     blocks and products into shards. A tile gets one block's weights and those links into one shard
     that the block needs, and emits its best ``n`` per user. Nothing is broadcast or capped.
+
+    A tile holds only its links, and streams the users past them. So once all cores have work, a
+    block has several times as many weights as its tiles have links, and the copies stay the lesser.
     """
     spark = weights.sparkSession
     n_weights, n_links = concurrently(spark, weights.count, links.count)
-    blocks = task_count(spark, n_weights, WEIGHTS_PER_TILE)
+    per_block = max(WEIGHTS_AT_ONCE, WEIGHTS_PER_LINK * min(n_links, links_per_tile))
+    blocks = task_count(spark, n_weights, per_block)
     block = bucket_of("uid", blocks)
     needs = weights.select(block.alias("block"), "via").distinct()
     if n_links > links_per_tile:
@@ -75,18 +81,17 @@ def best_scores(
         .repartition(tiles, "via", "shard")
         .groupBy("via", "shard")
         .agg(F.collect_list(F.struct("item_idx", "strength")).alias("links"))
-        .select("via", "shard", "links.item_idx", "links.strength")
+        .select("via", "shard", F.col("links.item_idx").alias("items"), "links.strength")
     )
     routes = needs.withColumn("shard", each_below(shards)).hint("shuffle_hash")
     routed = link_lists.join(routes, ["via", "shard"]).select(
-        "via", "item_idx", "strength", (F.col("block") * shards + F.col("shard")).alias("tile")
+        "via", "items", "strength", (F.col("block") * shards + F.col("shard")).alias("tile")
     )
 
-    best = apply_to_tiles(
-        one_task_per_tile(users, tiles),
-        one_task_per_tile(routed, tiles),
-        partial(_best_in_tile, n),
-        "uid string, place int, item_idx int, score double",
+    # Links have no uid, so they sort before the users.
+    both = one_task_per_tile(users.unionByName(routed, allowMissingColumns=True), tiles)
+    best = both.sortWithinPartitions("uid").mapInArrow(
+        partial(_best_in_tile, n), "uid string, place int, item_idx int, score double"
     )
     if shards > 1:
         best = top_n(best, ["uid"], best_first("score", "item_idx"), n)
@@ -98,36 +103,44 @@ def _most_links_per_block(needs: DataFrame, links: DataFrame) -> int:
     return loads.agg(F.sum("count").alias("links")).agg(F.max("links")).first()[0] or 0
 
 
-def _best_in_tile(n: int, users: pa.Table, links: pa.Table) -> pa.Table:
-    """Rows of ``users`` hold either a ``via`` and its ``weight``, or a barred ``item_idx``."""
-    uids = pc.unique(users["uid"])
-    owner = positions_in(users["uid"], uids)
+def _best_in_tile(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A user's rows hold either a ``via`` and its ``weight``, or a barred ``item_idx``."""
+    parts = _links_and_then_users(batches)
+    links = next(parts, None)
+    if links is None:
+        return
     # Products are numbered in pid order, so their positions here break ties as pids would.
-    linked = pc.list_flatten(links["item_idx"])
+    linked = pc.list_flatten(links["items"])
     items = pc.unique(linked).sort()
-    matrix = SparseRows(
-        split_lists(positions_in(linked, items), links["item_idx"]),
-        split_lists(np.asarray(pc.list_flatten(links["strength"])), links["strength"]),
-        len(items),
-    )
-
-    via, bar = positions_in(users["via"], links["via"]), positions_in(users["item_idx"], items)
-    vias = split_by_owner(via[via >= 0], owner[via >= 0], len(uids))
-    weights = split_by_owner(np.asarray(users["weight"])[via >= 0], owner[via >= 0], len(uids))
-    bars = split_by_owner(bar[bar >= 0], owner[bar >= 0], len(uids))
-
-    best_items = np.full((len(uids), n), -1)
-    best_sums = np.zeros((len(uids), n))
-    for user in np.unique(owner[via >= 0]).tolist():
-        best, sums = matrix.top_sums(vias[user].tolist(), weights[user].tolist(), bars[user], n)
-        best_items[user, : len(best)], best_sums[user, : len(best)] = best, sums
-
-    rows, places = np.nonzero(best_items >= 0)
-    return pa.table(
-        {
-            "uid": uids.take(rows),
-            "place": (places + 1).astype(np.int32),
-            "item_idx": items.take(best_items[rows, places]),
-            "score": best_sums[rows, places],
-        }
-    )
+    lengths = np.asarray(pc.list_value_length(links["items"]))
+    strengths = np.asarray(pc.list_flatten(links["strength"]))
+    matrix = SparseRows(lengths, positions_in(linked, items), strengths, len(items))
+
+    for users in parts:
+        via, bar = positions_in(users["via"], links["via"]), positions_in(users["item_idx"], items)
+        uids = pc.unique(users["uid"].filter(via >= 0))
+        owner = positions_in(users["uid"], uids)
+        barred = np.sort((owner * len(items) + bar)[(owner >= 0) & (bar >= 0)])
+        terms = (values[via >= 0] for values in (owner, via, np.asarray(users["weight"], float)))
+        if found := list(matrix.top_sums(*terms, barred, n)):
+            owners, places, columns, sums = map(np.concatenate, zip(*found))
+            best = [uids.take(owners), places.astype(np.int32), items.take(columns), sums]
+            yield pa.record_batch(best, ["uid", "place", "item_idx", "score"])
+
+
+def _links_and_then_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows without a uid as one table, and then tables of whole users."""
+    links, users, n_rows = [], [], 0
+    for batch in batches:
+        if links is not None:
+            links.append(batch[: batch["uid"].null_count])
+        users.append(batch[batch["uid"].null_count :])
+        n_rows += users[-1].num_rows
+        if n_rows >= WEIGHTS_AT_ONCE:
+            if links is not None:
+                yield pa.Table.from_batches(links)
+            table = pa.Table.from_batches(users)
+            last_user = pc.index(table["uid"], table["uid"][-1]).as_py()
+            yield table[:last_user]
+            links, users, n_rows = None, table[last_user:].to_batches(), 0
+    yield from (pa.Table.from_batches(rest) for rest in (links, users) if rest)

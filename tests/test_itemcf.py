@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.operators import cooccurrence, itemcf
+from basketloom.operators import cooccurrence, itemcf, scoring
 from basketloom.operators.components import connected_components
 from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.purchases import exclude_purchased, purchase_totals
@@ -18,7 +18,14 @@ from basketloom.scratch import local_table
 from basketloom.sources.results import fetch_one
 from basketloom.sources.store import open_store
 from tests.odd_shop import PRODUCTS, START, odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, orders_frame, rows_of, write_shop
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    orders_frame,
+    rows_of,
+    session_settings,
+    write_shop,
+)
 
 FIVE_BUYERS = [
     *[("u1", "A", 2), ("u1", "B", 1)],
@@ -92,7 +99,8 @@ def test_requests_meet_the_whole_of_a_giant_basket(spark, giant_shop):
 
 
 @pytest.mark.parametrize("links_per_tile", [10**6, 150])
-def test_tiled_scoring_equals_the_join(spark, links_per_tile):
+def test_tiled_scoring_equals_the_join(spark, monkeypatch, links_per_tile):
+    monkeypatch.setattr(scoring, "WEIGHTS_AT_ONCE", links_per_tile // 3)
     rng = random.Random(1)
 
     def sparse(left, right, values, schema):
@@ -105,7 +113,8 @@ def test_tiled_scoring_equals_the_join(spark, links_per_tile):
     excluded = sparse("u", "p", [0], "uid string, pid string, unused int")
     expected = top_n_per_user(exclude_purchased(all_scores(weights, links), excluded), 5)
     products = build_dictionary(links, "pid", "item_idx")
-    actual = best_scores(weights, links, products, 5, excluded, links_per_tile)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        actual = best_scores(weights, links, products, 5, excluded, links_per_tile)
     assert_same_rows(rows_of(actual), rows_of(expected.select(actual.columns)))
 
 
@@ -137,7 +146,7 @@ def test_the_number_of_order_rows_is_noted(store, odd_shop):
 
 
 def test_files_hold_the_highest_score_first(store):
-    [folder] = store.folders("recommendations")
+    folder = store.locate("recommendations")
     scores = [round(score, 9) for score in pq.read_table(folder)["score"].to_pylist()]
     assert scores == sorted(scores, reverse=True)
 

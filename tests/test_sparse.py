@@ -11,21 +11,23 @@ ROW = st.dictionaries(st.integers(0, 39), st.sampled_from([0.1, 0.2, 0.3, 1.0]),
 QUERY = st.tuples(
     st.dictionaries(st.integers(0, 5), st.integers(-2, 3), min_size=1),
     st.sets(st.integers(0, 39), max_size=8),
-    st.integers(1, 4),
 )
 
 
-@given(st.lists(ROW, min_size=6, max_size=6), st.lists(QUERY, max_size=4))
-def test_top_sums_equal_a_full_sort_query_after_query(rows, queries):
-    columns = [np.array(list(row)) for row in rows]
-    matrix = SparseRows(columns, [np.array(list(row.values())) for row in rows], 40)
-    for weights, barred, n in queries:
+@given(st.lists(ROW, min_size=6, max_size=6), st.lists(QUERY, max_size=4), st.integers(1, 4))
+@pytest.mark.parametrize("width", [40, 100, 100_000])
+def test_top_sums_equal_a_full_sort_for_every_owner(width, rows, queries, n):
+    expected = []
+    for owner, (weights, barred) in enumerate(queries):
         sums = Counter()
         for row, weight in weights.items():
             sums.update({column: weight * value for column, value in rows[row].items()})
-        expected = sorted(sums.keys() - barred, key=lambda c: (-round(sums[c], 9), c))[:n]
+        best = sorted(sums.keys() - barred, key=lambda c: (-round(sums[c], 9), c))[:n]
+        expected += [(owner, place, c, pytest.approx(sums[c])) for place, c in enumerate(best, 1)]
 
-        bars = np.array(list(barred), dtype=int)
-        best, best_sums = matrix.top_sums(list(weights), list(weights.values()), bars, n)
-        assert best.tolist() == expected
-        assert best_sums.tolist() == pytest.approx([sums[column] for column in expected])
+    columns, values = map(np.array, zip(*(entry for row in rows for entry in row.items())))
+    matrix = SparseRows(np.array([len(row) for row in rows]), columns, values, width)
+    terms = [(owner, *term) for owner, query in enumerate(queries) for term in query[0].items()]
+    bars = [owner * width + column for owner, query in enumerate(queries) for column in query[1]]
+    parts = matrix.top_sums(*np.array(terms, int).reshape(-1, 3).T, np.array(sorted(bars), int), n)
+    assert [found for part in parts for found in zip(*part)] == expected
