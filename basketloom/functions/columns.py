@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Scores and distances are compared at nine decimals, so that summation order cannot break a tie.
 TIE_SCALE = 1e9
+# A row has 2 GB at most, and an entry of an array some tens of bytes.
+MAX_ARRAY_LENGTH = 20_000_000
 
 
 def comparable(value: Column | str) -> Column:
@@ -44,6 +46,14 @@ def dot(left: str, right: str) -> Column:
     )
 
 
+def spelt_out(runs: Column, value: str) -> Column:
+    """An array of ``value, copies`` with the repeats written out; one too long for a row raises."""
+    length = F.aggregate(runs["copies"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+    values = F.transform(runs, lambda run: F.array_repeat(run[value], run.copies.cast("int")))
+    too_long = F.raise_error(f"one user has over {MAX_ARRAY_LENGTH} rows, too many for one array")
+    return F.when(length <= MAX_ARRAY_LENGTH, F.flatten(values)).otherwise(too_long)
+
+
 def utf16_length(text: Column | str) -> Column:
     """The length of a string in UTF-16 code units, which is how Java databases measure it."""
     return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)

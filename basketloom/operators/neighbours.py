@@ -26,7 +26,7 @@ from basketloom.scratch import materialize
 
 NEIGHBOURS = 20
 MAX_SUBSETS = 1_024
-MAX_SCANNED_GROUP = 100_000
+MAX_SCANNED_GROUP = 30_000
 TARGETS_PER_TILE = 20_000
 CANDIDATES_PER_TILE = 100_000
 PROFILES_PER_TASK = 100_000
@@ -106,14 +106,12 @@ def _by_subsets(candidates: DataFrame, keep: int, tasks: int) -> DataFrame:
     closer. So only the ``keep`` leading holders of each subset can matter, and the largest subset
     under which one of the closest turns up is their true overlap.
     """
-    key = ["group_id", "subset"]
+    key = ["low", "high", "group_id"]
     holdings = candidates.repartition(tasks, "neighbour").select(
         "group_id", "representative", "is_target", "neighbour", "n_orders", F.inline(_subsets())
     )
-    # The hash comes first only because Spark sorts much faster on a distinct leading column.
-    hashed_key = [F.xxhash64(*key), *key]
     leaders = materialize(
-        top_n(holdings, hashed_key, [F.desc("n_orders"), "neighbour"], keep)
+        top_n(holdings, key, [F.desc("n_orders"), "neighbour"], keep)
         .groupBy(key)
         .agg(F.collect_list(F.struct("neighbour", "n_orders")).alias("leaders"))
     )
@@ -132,20 +130,27 @@ def _by_subsets(candidates: DataFrame, keep: int, tasks: int) -> DataFrame:
 
 
 def _subsets() -> Column:
-    """Every sub-multiset of ``profile``, even the empty: its ``size`` and its ``subset`` key."""
+    """Every sub-multiset of ``profile``, even the empty: its ``size`` and a 128-bit key.
 
-    def subset(size: Column, text: Column) -> Column:
-        return F.struct(size.alias("size"), text.alias("subset"))
+    The key's halves, ``low`` and ``high``, combine two hashes of each tag with its copies.
+    """
+
+    def subset(size: Column, low: Column, high: Column) -> Column:
+        return F.struct(size.alias("size"), low.alias("low"), high.alias("high"))
+
+    def joined(a: Column, b: Column) -> Column:
+        return subset(a.size + b.size, a.low.bitwiseXOR(b.low), a.high.bitwiseXOR(b.high))
 
     def extend(subsets: Column, entry: Column) -> Column:
-        def with_copies(copies: Column) -> Column:
-            text = F.concat_ws(":", copies, F.octet_length(entry.tag), entry.tag)
-            return F.transform(subsets, lambda s: subset(s.size + copies, F.concat(s.subset, text)))
+        def alone(copies: Column) -> Column:
+            return subset(copies, *(F.xxhash64(F.lit(half), copies, entry.tag) for half in (0, 1)))
 
-        grown = F.transform(F.sequence(F.lit(1), entry.copies.cast("int")), with_copies)
+        choices = F.transform(F.sequence(F.lit(1), entry.copies.cast("int")), alone)
+        grown = F.transform(choices, lambda one: F.transform(subsets, lambda s: joined(s, one)))
         return F.concat(subsets, F.flatten(grown))
 
-    return F.aggregate("profile", F.array(subset(F.lit(0), F.lit(""))), extend)
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate("profile", F.array(subset(F.lit(0), zero, zero)), extend)
 
 
 def _by_scanning(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.columns import draw
+from basketloom.functions.columns import draw, spelt_out
 from basketloom.operators.ranking import LIST_LENGTH
 
 SEED = 42
@@ -33,8 +33,7 @@ def order_history(orders: DataFrame) -> DataFrame:
     """
     entries = orders.groupBy("uid", "pid", "order_count").agg(F.count("*").alias("copies"))
     run = F.struct(F.struct("pid", "order_count").alias("entry"), "copies")
-    runs = F.sort_array(F.collect_list(run))
-    history = F.flatten(F.transform(runs, lambda r: F.array_repeat(r.entry, r.copies.cast("int"))))
+    history = spelt_out(F.sort_array(F.collect_list(run)), "entry")
     return entries.groupBy("uid").agg(history.alias("orders"), F.sum("copies").alias("n_orders"))
 
 

@@ -7,6 +7,7 @@ stays as short as the user's distinct tags, however often one of them repeats.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.columns import spelt_out
 from basketloom.operators.ranking import number_rows
 from basketloom.scratch import materialize
 
@@ -47,9 +48,9 @@ def user_profiles(user_tags: DataFrame) -> DataFrame:
     return tag_copies(user_tags).groupBy("uid").agg(profile)
 
 
-def tag_list(profile: Column | str) -> Column:
+def tag_list(profile: str) -> Column:
     """A profile written out: its tags in ascending order, with their repeats."""
-    return F.flatten(F.transform(profile, lambda e: F.array_repeat(e.tag, e.copies.cast("int"))))
+    return spelt_out(F.col(profile), "tag")
 
 
 def group_members(user_tags: DataFrame, groups: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
 """Tag recommendations: every order row of a neighbour is one vote for its product."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.dictionaries import build_dictionary
 from basketloom.operators.neighbours import NEIGHBOURS, find_neighbours
-from basketloom.operators.ranking import LIST_LENGTH
-from basketloom.operators.scoring import best_scores
-from basketloom.parallel import concurrently
+from basketloom.operators.purchases import exclude_purchased
+from basketloom.operators.ranking import LIST_LENGTH, top_n_per_user
+from basketloom.operators.scoring import all_scores
 from basketloom.scratch import materialize
 
 
@@ -28,12 +25,10 @@ def most_voted(
     """
     voters = neighbours.select("uid", F.col("neighbour").alias("via"), F.lit(1).alias("weight"))
     votes = totals.select("uid", "pid", "n_rows").toDF("via", "pid", "strength")
-    voters, products = concurrently(
-        totals.sparkSession,
-        partial(materialize, voters),
-        partial(build_dictionary, totals, "pid", "item_idx"),
-    )
-    return best_scores(voters, votes, products, n, excluded=totals if unbought_only else None)
+    scores = all_scores(voters, votes)
+    if unbought_only:
+        scores = exclude_purchased(scores, totals)
+    return top_n_per_user(scores, n).select("uid", "place", "pid", "score")
 
 
 def recommend_by_profile(
@@ -44,7 +39,7 @@ def recommend_by_profile(
     A list may hold its user's own purchases, since they can be a neighbour of the representative.
     """
     lists = most_voted(find_neighbours(members, k, representatives_only=True), totals, n)
-    return share_across_profiles(lists, members)
+    return share_across_profiles(materialize(lists), members)
 
 
 def explain_by_profile(

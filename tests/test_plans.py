@@ -3,16 +3,22 @@
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from basketloom.functions import columns
 from basketloom.operators.dictionaries import IdDictionaries
+from basketloom.operators.purchases import order_history
+from basketloom.operators.voting import most_voted
 from basketloom.plans.groups import group_top_products
 from basketloom.plans.itemcf import lookup_by_product
 from basketloom.plans.refresh import refresh_all_recommendations
 from basketloom.plans.tags import approx_tag_neighbours
-from basketloom.scratch import materialize
-from tests.support import session_settings
+from basketloom.scratch import local_table, materialize
+from basketloom.session import SPLIT_SKEWED_JOINS
+from basketloom.sources.tables import read_orders
+from tests.support import orders_frame, session_settings
 
 # A window whose first key already has a sort direction has no partitioning.
 UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,]* (ASC|DESC) NULLS")
@@ -52,10 +58,28 @@ def test_filters_columns_and_limits_are_applied_early(spark, odd_shop):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_votes_are_counted_without_python(spark):
+    neighbours = local_table(spark, [("u", "v")], "uid string, neighbour string")
+    totals = local_table(spark, [("v", "A", 2)], "uid string, pid string, n_rows bigint")
+    assert not re.search("Python|Arrow|Pandas", plan_of(most_voted(neighbours, totals)))
+
+
+def test_hot_join_keys_are_split_in_a_session_started_elsewhere(spark, odd_shop):
+    session = spark.newSession()
+    read_orders(session, odd_shop)
+    assert session.conf.get(SPLIT_SKEWED_JOINS) == "true"
+
+
+def test_a_history_too_long_for_one_row_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(columns, "MAX_ARRAY_LENGTH", 2)
+    with pytest.raises(PySparkException, match="too many for one array"):
+        order_history(orders_frame(spark, [("guest", "A", 1)] * 3)).collect()
+
+
 def test_a_bestseller_is_split_when_a_dictionary_is_too_large_to_broadcast(spark):
     pid = F.when(F.col("id") % 3 == 0, "bestseller").otherwise((F.col("id") % 500).cast("string"))
-    columns = {"uid": F.col("id").cast("string"), "pid": pid, "order_count": F.lit(1)}
-    orders = materialize(spark.range(60_000).withColumns(columns))
+    values = {"uid": F.col("id").cast("string"), "pid": pid, "order_count": F.lit(1)}
+    orders = materialize(spark.range(60_000).withColumns(values))
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
