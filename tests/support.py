@@ -104,11 +104,22 @@ def assert_same_rows(actual, expected, label="") -> None:
 
 
 def assert_matches_sql(frame, shop, sql) -> None:
-    expected = run_sql(shop, sql)
-    assert frame.columns == expected.column_names, f"{frame.columns} != {expected.column_names}"
+    expected, names = run_sql(shop, sql), frame.schema.names
+    assert names == expected.column_names, f"{names} != {expected.column_names}"
     assert_same_rows(rows_of(frame), rows_of(expected), f"on {shop}")
 
 
+def assert_promised_shape(job, frame, rows=None) -> None:
+    """Check the column types and the key of a job's result, or of its ``rows`` as an Arrow table."""
+    lines = (Path(__file__).parent / "shapes.txt").read_text().splitlines()[1:]
+    shapes = dict(line.split(" = ") for line in lines)
+    columns = [column.split() for column in shapes[job.__name__].split(", ")]
+    assert frame.dtypes == [(name.lstrip("*"), kind) for name, kind in columns], job.__name__
+    if key := [name[1:] for name, _ in columns if name.startswith("*")]:
+        keys = rows_of((frame if rows is None else rows).select(key))
+        assert len(set(keys)) == len(keys), f"{job.__name__} repeats a key"
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Apply ``settings``, none of which the test session sets itself, for the length of a block."""

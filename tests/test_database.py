@@ -1,5 +1,6 @@
 """JDBC reading and publishing, on a Derby database embedded in the test process."""
 
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -14,7 +15,15 @@ from basketloom.sources.database import Database, embedded_database, replace_tab
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import ORDERS, read_table
 from tests.odd_shop import LONG_ID, WIDE_ID, odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, orders_frame, rows_of
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_promised_shape,
+    assert_same_rows,
+    orders_frame,
+    rows_of,
+    stop_at_call,
+)
 
 
 def filled_database(spark, shop, table="TB_ORDER"):
@@ -31,7 +40,9 @@ def query(spark, database, sql):
 @pytest.mark.parametrize("connections", [1, 7])
 def test_the_import_keeps_every_odd_row_once(spark, odd_shop, connections):
     database = replace(filled_database(spark, odd_shop, "SALES.PURCHASES"), connections=connections)
-    assert_same_rows(rows_of(import_orders_database(spark, database)), odd_tables()["orders"])
+    copy = import_orders_database(spark, database)
+    assert_same_rows(rows_of(copy), odd_tables()["orders"])
+    assert_promised_shape(import_orders_database, copy)
 
 
 def test_readers_get_similar_shares(spark, medium_shop):
@@ -71,6 +82,32 @@ def test_a_failed_load_leaves_the_previous_table_and_no_other(spark):
     assert query(spark, database, "SELECT * FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").count() == 1
 
 
+def test_a_failed_swap_is_undone_where_every_step_commits_at_once(spark, monkeypatch):
+    database, transaction = embedded_database(spark), jdbc._transaction
+    replace_table(orders_frame(spark, [("old", "p", 1)]), database, "T")
+
+    @contextmanager
+    def committing_at_once(*arguments):
+        with transaction(*arguments) as statement:
+            statement.getConnection().setAutoCommit(True)
+            yield statement
+
+    monkeypatch.setattr(jdbc, "_transaction", committing_at_once)
+    stop_at_call(monkeypatch, jdbc, "_rename_statement", call=2)
+    with pytest.raises(Stop):
+        replace_table(orders_frame(spark, [("new", "p", 1)]), database, "T")
+    assert rows_of(query(spark, database, "SELECT * FROM T")) == [("old", "p", 1)]
+    assert query(spark, database, "SELECT * FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").count() == 1
+
+
+def test_readers_can_be_divided_by_given_predicates(spark, odd_shop):
+    halves = ["ORDER_COUNT < 2 OR ORDER_COUNT IS NULL", "ORDER_COUNT >= 2"]
+    database = replace(filled_database(spark, odd_shop), predicates={"TB_ORDER": halves})
+    rows = scan_table(spark, database, "TB_ORDER", ["UID"])
+    assert rows.select(F.spark_partition_id()).distinct().count() == 2
+    assert_same_rows(rows_of(rows), odd_tables()["orders"])
+
+
 def test_a_load_with_doubled_rows_is_made_again(spark, monkeypatch):
     counts = [2, 1]
     monkeypatch.setattr(jdbc, "count_rows", lambda *_: counts.pop(0))
