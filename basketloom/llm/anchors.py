@@ -13,8 +13,7 @@ windows have the same anchor at the same offset, and neighbours mostly share the
 Hashes only decide what is compared with what; a collision costs time and changes no result.
 """
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.arrays import to_lists
 from basketloom.llm import documents, ragged
-from basketloom.llm.distribution import spread_join, stored, stores_only_result
-from basketloom.llm.words import PORTION_BYTES, Words, cut, flat_bytes, hashes_of, text_portions
+from basketloom.llm.distribution import stored, stores_only_result
+from basketloom.llm.tallies import TALLY_COLUMNS, corpus_counts, tally, with_totals
+from basketloom.llm.words import PORTION_BYTES, Words, cut, flat_bytes, text_portions
 
 CROWDED = 2_000
-LONGEST_SPELT_WORD = 80
+BLOCK_BYTES = 1 << 22
+EXCERPT_COLUMNS = "shift int, route long, lead int, text binary"
 
 
 class ByteUnits:
@@ -52,30 +54,22 @@ class ByteUnits:
 
 
 class WordUnits:
-    """Some texts as sequences of words. A very long word is represented by its SHA-256."""
+    """Some texts as sequences of words."""
 
     portion_bytes = PORTION_BYTES
 
     def __init__(self, texts: pa.Array) -> None:
-        words = Words(texts)
-        long = pc.greater(pc.binary_length(words.vocabulary), LONGEST_SPELT_WORD)
-        # No UTF-8 text has the byte FF, so no word can be mistaken for a digest.
-        digests = [
-            b"\xff" + hashlib.sha256(word).hexdigest().encode()
-            for word in words.vocabulary.filter(long).to_pylist()
-        ]
-        self._words = pc.replace_with_mask(words.vocabulary, long, pa.array(digests, pa.binary()))
-        self._names, self.bounds = words.names, words.bounds
+        self._words = Words(texts)
+        self.bounds = self._words.bounds
 
     def hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` units at every position, regardless of where texts end."""
-        return ragged.window_hashes(hashes_of(self._words)[self._names], width)
+        return ragged.window_hashes(self._words.hashes(), width)
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given spans of units, as binary texts with one space between words."""
-        words = self._words.take(self._names[ragged.ranges(starts, ends - starts)])
-        lists = pa.ListArray.from_arrays(ragged.bounds_of(ends - starts).astype(np.int32), words)
-        return pc.binary_join(lists, b" ")
+        spans = cut(self._words.content, self._words.starts[starts], self._words.ends[ends - 1])
+        return pa.array([b" ".join(span.split()) for span in spans.to_pylist()], pa.binary())
 
 
 @dataclass(frozen=True)
@@ -86,14 +80,18 @@ class Windows:
     width: int
 
     def __post_init__(self) -> None:
-        if self.width < 1:
-            raise ValueError("a window needs at least one unit")
+        if not 0 < self.width < 1 << 16:
+            raise ValueError("a window must have from 1 to 65,535 units")
 
     @property
     def anchor_width(self) -> int:
         """Long enough to be rare, and short enough for many windows to share it."""
         return max(1, self.width * 2 // 5)
 
+    def counts(self, units: ByteUnits | WordUnits) -> np.ndarray:
+        """How many windows each text has."""
+        return np.maximum(np.diff(units.bounds) - self.width + 1, 0)
+
     def runs(self, units: ByteUnits | WordUnits) -> tuple[np.ndarray, ...]:
         """Of each run of windows with one anchor: text, first window, end, anchor, its offset."""
         hashes = units.hashes(self.anchor_width)
@@ -104,104 +102,114 @@ class Windows:
         ends = np.minimum(ends, units.bounds[owners + 1] - self.width + 1)
         inside = ends > starts
         owners, starts, ends = owners[inside], starts[inside], ends[inside]
-        return owners, starts, ends, hashes[anchors[starts]].view(np.int64), anchors[starts] - starts
+        # The least hashes are all small, so they are mixed again.
+        names = ragged.mix(hashes[anchors[starts]]).view(np.int64)
+        return owners, starts, ends, names, anchors[starts] - starts
+
+    def singly(self, units: ByteUnits | WordUnits) -> tuple[np.ndarray, ...]:
+        """The same with every window as a run, and as its own anchor."""
+        counts = self.counts(units)
+        starts = ragged.ranges(units.bounds[:-1], counts)
+        names = units.hashes(self.width)[starts].view(np.int64)
+        return ragged.owners_of(counts), starts, starts + 1, names, np.zeros_like(starts)
 
 
-def candidate_regions(docs: DataFrame, windows: Windows) -> DataFrame:
-    """``origin, start, end, crowding, text``: every stretch of windows whose anchors recur.
+@stores_only_result
+def recurring_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
+    """``origin, regions``: for each document, the stretches of windows whose anchors recur.
 
-    ``start`` and ``end`` bound the positions of the windows, and ``text`` holds them whole.
-    ``crowding`` is the anchors' frequency in multiples of ``CROWDED``, so over 1 if very frequent.
+    ``start`` and ``end`` of a stretch bound the positions of its windows. Its ``crowding`` is the
+    anchors' frequency in multiples of ``CROWDED``, so over 1 if they are very frequent.
     """
 
+    def list_anchors(batches):
+        for block in text_portions(batches, BLOCK_BYTES):
+            parts = []
+            for batch in text_portions([block], windows.units.portion_bytes):
+                units = windows.units(batch["text"])
+                _, starts, ends, anchors, _ = windows.runs(units)
+                parts.append((windows.counts(units), (ends - starts).astype(np.uint16), anchors))
+            n_windows, run_lengths, anchors = map(np.concatenate, zip(*parts))
+            yield pa.record_batch(
+                {
+                    "origins": to_lists(block["origin"], [block.num_rows]),
+                    "n_windows": [n_windows.tobytes()],
+                    "run_lengths": [run_lengths.tobytes()],
+                    **tally(anchors),
+                }
+            )
+
+    def keep_recurring(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield _stretches({name: batch[name][row] for name in batch.schema.names})
+
+    origin = documents.ORIGIN_TYPE
+    schema = f"origins array<{origin}>, n_windows binary, run_lengths binary, {TALLY_COLUMNS}"
+    blocks = docs.select(documents.origin(), documents.text()).mapInArrow(list_anchors, schema)
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    schema = f"origin {origin}, regions array<struct<start: int, end: int, crowding: long>>"
+    return with_totals(blocks).mapInArrow(keep_recurring, schema).dropDuplicates(["origin"])
+
+
+def regions_of(docs: DataFrame, stretches: DataFrame, windows: Windows) -> DataFrame:
+    """``origin, start, end, crowding, text`` for each row and stretch, with the windows whole."""
+
     def cut_regions(batches):
         for batch in text_portions(batches):
             units = windows.units(batch["text"])
             owners = ragged.owners_of(np.asarray(pc.list_value_length(batch["regions"])))
-            regions = pa.RecordBatch.from_struct_array(batch["regions"].flatten())
-            starts, ends = (units.bounds[owners] + regions[edge] for edge in ("start", "end"))
+            found = pa.RecordBatch.from_struct_array(batch["regions"].flatten())
+            starts, ends = (units.bounds[owners] + found[edge] for edge in ("start", "end"))
             texts = units.cut(starts, ends + windows.width - 1)
             origins = batch["origin"].take(owners)
-            yield regions.add_column(0, "origin", origins).append_column("text", texts)
+            yield found.add_column(0, "origin", origins).append_column("text", texts)
 
     schema = f"origin {documents.ORIGIN_TYPE}, start int, end int, crowding long, text binary"
     texts = docs.select(documents.origin(), documents.text())
-    return texts.join(_recurring_stretches(texts, windows), "origin").mapInArrow(cut_regions, schema)
+    return texts.join(stretches, "origin").mapInArrow(cut_regions, schema)
 
 
-def excerpts(regions: DataFrame, windows: Windows) -> DataFrame:
+def excerpts_of(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     """Cut the ``text`` of regions into excerpts, handing on their other columns.
 
-    Adds ``shift``, the excerpt's position in its region, ``route``, and ``lead``, the position of
-    the anchor in the excerpt.
+    Adds ``shift``, the excerpt's position in its region, ``route``, ``lead``, the position of the
+    anchor in the excerpt, and the excerpt's own ``text``.
     """
-    carried = regions.drop("text").schema.toNullable().toDDL()
-
-    def cut_excerpts(batches):
-        for batch in text_portions(batches, windows.units.portion_bytes):
-            crowded = pc.greater(batch["crowding"], 1)
-            yield from _excerpts(batch.filter(pc.invert(crowded)), windows, single=False)
-            yield from _excerpts(batch.filter(crowded), windows, single=True)
-
-    schema = f"{carried}, shift int, route long, lead int, text binary"
-    return regions.mapInArrow(cut_excerpts, schema)
-
-
-@stores_only_result
-def _recurring_stretches(texts: DataFrame, windows: Windows) -> DataFrame:
-    def list_anchors(batches):
-        for batch in text_portions(batches, windows.units.portion_bytes):
-            units = windows.units(batch["text"])
-            owners, starts, ends, anchors, _ = windows.runs(units)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owners),
-                    "variant": batch["variant"].take(owners),
-                    "start": (starts - units.bounds[owners]).astype(np.int32),
-                    "end": (ends - units.bounds[owners]).astype(np.int32),
-                    "anchor": anchors,
-                }
-            )
-
-    runs = stored(
-        texts.select("origin.doc_id", "origin.variant", "text").mapInArrow(
-            list_anchors, "doc_id long, variant long, start int, end int, anchor long"
-        )
-    )
-    counts = stored(runs.groupBy("anchor").count().where(F.col("count") > 1))
-    recurring = spread_join(
-        runs, counts, "anchor", F.xxhash64("doc_id", "variant", "start"), counts=counts
-    ).select(
-        "doc_id", "variant", "start", "end", F.ceil(F.col("count") / CROWDED).alias("crowding")
-    )
-    stretches = documents.merge_intervals(
-        recurring.repartition("doc_id", "variant").withColumn("crowded", F.col("crowding") > 1),
-        ["doc_id", "variant", "crowded"],
-        F.max("crowding").alias("crowding"),
-    )
-    return (
-        stretches.groupBy("doc_id", "variant")
-        .agg(F.collect_list(F.struct("start", "end", "crowding")).alias("regions"))
-        .select(documents.origin(F.col("variant")), "regions")
-    )
-
-
-def _excerpts(regions: pa.RecordBatch, windows: Windows, single: bool) -> Iterator[pa.RecordBatch]:
-    if not regions.num_rows:
+    for batch in text_portions(batches, windows.units.portion_bytes):
+        crowded = pc.greater(batch["crowding"], 1)
+        yield from _excerpts(batch.filter(pc.invert(crowded)), windows, single=False)
+        yield from _excerpts(batch.filter(crowded), windows, single=True)
+
+
+def _stretches(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
+    """Runs follow each other without gaps, so their lengths say where they are."""
+    texts = ragged.bounds_of(np.frombuffer(block["n_windows"].as_buffer(), np.int64))
+    runs = ragged.bounds_of(np.frombuffer(block["run_lengths"].as_buffer(), np.uint16))
+    owners, counts = np.searchsorted(texts, runs[:-1], "right") - 1, corpus_counts(block)
+    crowding = np.where(counts > 1, -(-counts // CROWDED), 0)
+
+    firsts = ragged.run_starts(owners, np.minimum(crowding, 2))
+    ends = runs[firsts + np.diff(firsts, append=len(owners))]
+    crowding = np.maximum.reduceat(crowding, firsts)
+    firsts, ends, crowding = (values[crowding > 0] for values in (firsts, ends, crowding))
+    edges = [(edge - texts[owners[firsts]]).astype(np.int32) for edge in (runs[firsts], ends)]
+    found = pa.StructArray.from_arrays([*edges, crowding], ["start", "end", "crowding"])
+    rows, lengths = np.unique(owners[firsts], return_counts=True)
+    origins = block["origins"].values.take(rows)
+    return pa.record_batch({"origin": origins, "regions": to_lists(found, lengths)})
+
+
+def _excerpts(batch: pa.RecordBatch, windows: Windows, single: bool) -> Iterator[pa.RecordBatch]:
+    if not batch.num_rows:
         return
-    units = windows.units(regions["text"])
-    if single:
-        counts = np.diff(units.bounds) - windows.width + 1
-        owners, starts = ragged.owners_of(counts), ragged.ranges(units.bounds[:-1], counts)
-        ends, leads = starts + 1, np.zeros_like(starts)
-        routes = units.hashes(windows.width)[starts].view(np.int64)
-    else:
-        owners, starts, ends, routes, leads = windows.runs(units)
+    units = windows.units(batch["text"])
+    owners, starts, ends, routes, leads = (windows.singly if single else windows.runs)(units)
     ends = ends + windows.width - 1
     shifts = (starts - units.bounds[owners]).astype(np.int32)
     for some in ragged.portions(ends - starts, PORTION_BYTES):
         yield (
-            regions.drop_columns("text")
+            batch.drop_columns("text")
             .take(owners[some])
             .append_column("shift", pa.array(shifts[some]))
             .append_column("route", pa.array(routes[some]))

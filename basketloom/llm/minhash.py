@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.arrays import to_vectors
 from basketloom.llm import ragged
-from basketloom.llm.words import Words, hashes_of, set_digests, text_portions
+from basketloom.llm.words import Words, set_digests, text_portions
 
 SKETCH_COLUMNS = "n_shingles long, digest binary, buckets array<long>, signature array<long>"
-# The shingles of a portion are multiplied hundreds of times, so they should stay in the cache.
-_PORTION_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -102,7 +100,7 @@ class MinHash:
         """
         random = ragged.mix(np.arange(1, self.minima + 1, dtype=np.uint64) + (self.seed << 32))
         multipliers = (random >> 32).astype(np.uint32) | 1
-        for batch in text_portions(batches, _PORTION_BYTES):
+        for batch in text_portions(batches):
             hashes, bounds = self._hashed_sets(Words(pc.ascii_lower(batch["text"])))
             filled = np.flatnonzero(np.diff(bounds))
             values, starts = (hashes >> 32).astype(np.uint32), bounds[filled]
@@ -131,7 +129,7 @@ class MinHash:
         width = self.shingle_words
         bounds = ragged.bounds_of(np.maximum(words.counts, width))
         padded = np.zeros(bounds[-1], np.uint64)
-        padded[ragged.ranges(bounds[:-1], words.counts)] = hashes_of(words.vocabulary)[words.names]
+        padded[ragged.ranges(bounds[:-1], words.counts)] = words.hashes()
         hashes = ragged.window_hashes(padded, width)
         counts = np.where(words.counts > 0, np.diff(bounds) - width + 1, 0)
         ordered = [np.sort(hashes[start : start + n]) for start, n in zip(bounds, counts)]

@@ -5,6 +5,8 @@ every document through every shard would be quadratic. Instead passages are shar
 anchors, and each part of a document is streamed through the one shard that could match it.
 """
 
+from hashlib import sha256
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.columns import bucket_of
 from basketloom.llm import anchors, documents, ragged
+from basketloom.llm.anchors import excerpts_of
 from basketloom.llm.distribution import (
     by_shard,
     shard_count,
@@ -24,6 +27,7 @@ from basketloom.llm.words import Words, cut, text_portions
 
 # An automaton takes up to about a hundred bytes for each byte of its passages.
 SHARD_BYTES = 1 << 19
+LONGEST_SPELT_WORD = 80
 
 
 def remove_repeated_phrases(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -45,11 +49,13 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``origin, spans`` for the documents that have a recurring passage."""
     windows = anchors.Windows(anchors.WordUnits, window)
     digest = F.unhex(F.sha2("text", 256))
-    regions = stored(anchors.candidate_regions(docs, windows).withColumn("region", digest))
+    regions = anchors.regions_of(docs, anchors.recurring_stretches(docs, windows), windows)
+    regions = stored(regions.withColumn("region", digest))
     distinct = regions.groupBy("region", "text").agg(
         F.count("*").alias("copies"), F.max("crowding").alias("crowding")
     )
-    excerpts = stored(anchors.excerpts(distinct, windows))
+    schema = f"region binary, copies long, crowding long, {anchors.EXCERPT_COLUMNS}"
+    excerpts = stored(distinct.mapInArrow(lambda rows: excerpts_of(rows, windows), schema))
     shards = shard_count(docs, excerpts.agg(F.sum(F.length("text"))).first()[0], SHARD_BYTES)
     # The many occurrences of a very frequent window are dealt to several automata.
     salt = bucket_of(F.xxhash64("region", "shift"), F.col("crowding"))
@@ -76,7 +82,7 @@ def _confirmed_passages(excerpts: DataFrame, window: int, shards: int) -> DataFr
     def confirm(shard: pa.Table) -> pa.Table:
         words = Words(shard["text"].combine_chunks())
         starts, owners = words.window_starts(window)
-        names = ragged.window_names(words.names, window)[starts]
+        names = ragged.window_names(words.named()[0], window)[starts]
         occurrences = np.bincount(names, np.asarray(shard["copies"])[owners])
         recurring = occurrences[names] > 1
         starts, owners = starts[recurring], owners[recurring]
@@ -114,7 +120,16 @@ def _locate(passages: pa.Table, excerpts: pa.Table) -> pa.Table:
 
 
 def _between_spaces(words: bytes) -> str:
-    """One character for each byte, and spaces around so that only whole words match."""
+    """One character for each byte, and spaces around so that only whole words match.
+
+    A very long word would make the automaton as deep, so its SHA-256 stands in for it, behind a
+    tab, which no word has.
+    """
+    if max(map(len, words.split(b" "))) > LONGEST_SPELT_WORD:
+        words = b" ".join(
+            b"\t" + sha256(word).hexdigest().encode() if len(word) > LONGEST_SPELT_WORD else word
+            for word in words.split(b" ")
+        )
     return f" {words.decode('latin-1')} "
 
 

@@ -30,7 +30,6 @@ from basketloom.llm.words import (
     Lines,
     Words,
     flat_bytes,
-    hashes_of,
     set_digests,
     text_portions,
     to_binary,
@@ -136,7 +135,7 @@ def _token_levels(texts: DataFrame) -> np.ndarray:
         counters = np.zeros(COUNTER_BLOCKS * BLOCK_COUNTERS, np.int64)
         for batch in text_portions(batches):
             words = Words(pc.ascii_lower(batch["text"]))
-            np.add.at(counters, hashes_of(words.vocabulary) % len(counters), np.bincount(words.names))
+            np.add.at(counters, words.hashes() % len(counters), 1)
         used = np.flatnonzero(counters)
         lengths = np.bincount(used // BLOCK_COUNTERS, minlength=COUNTER_BLOCKS)
         yield pa.record_batch(
@@ -168,13 +167,13 @@ def _describe_lines(texts: DataFrame, levels: np.ndarray, ratio: Fraction) -> Da
     def describe(batches):
         for batch in text_portions(batches):
             words = Words(pc.ascii_lower(batch["text"]))
-            lines, hashes = Lines(words), hashes_of(words.vocabulary)
+            lines, (hashes, names) = Lines(words), np.unique(words.hashes(), return_inverse=True)
             rarity = levels[hashes % len(levels)].astype(np.uint64) << 56 | hashes >> 8
             rarest_first = np.argsort(rarity)
             ranks = np.empty_like(rarest_first)
             ranks[rarest_first] = np.arange(len(ranks))
 
-            pairs = np.sort(ragged.owners_of(lines.word_counts) << 32 | ranks[words.names])
+            pairs = np.sort(ragged.owners_of(lines.word_counts) << 32 | ranks[names])
             pairs = pairs[ragged.run_starts(pairs)]
             tokens = hashes[rarest_first][pairs & 0xFFFFFFFF]
             sizes = np.bincount(pairs >> 32, minlength=len(lines.owners))

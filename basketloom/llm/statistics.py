@@ -64,16 +64,16 @@ def log_word_length(padding: int = 1) -> Column:
 
 def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words(texts)
-    lines = Lines(words)
+    lines, (names, vocabulary) = Lines(words), words.named()
 
     def per_text(owners: np.ndarray) -> np.ndarray:
         return np.bincount(owners, minlength=len(texts))
 
-    spelling, bounds = flat_bytes(words.vocabulary)
+    spelling, bounds = flat_bytes(vocabulary)
     marks = {name: np.isin(spelling, list(members)) for name, members in CHARACTER_CLASSES.items()}
     marks["word_chars"] = spelling & 0xC0 != 0x80
     counts = {
-        name: ragged.sums(ragged.sums(marked, bounds)[words.names], words.bounds)
+        name: ragged.sums(ragged.sums(marked, bounds)[names], words.bounds)
         for name, marked in marks.items()
     }
 
@@ -82,10 +82,9 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     n_lines = per_text(filled >> 32)
 
     starts, owners = words.window_starts(REPEAT_WINDOW)
-    windows = owners << 32 | ragged.window_names(words.names, REPEAT_WINDOW)[starts]
-    _, which, occurrences = np.unique(windows, return_inverse=True, return_counts=True)
-    repeated = np.zeros(len(words.names), bool)
-    repeated[starts[occurrences[which] > 1, None] + np.arange(REPEAT_WINDOW)] = True
+    windows = owners << 32 | ragged.window_names(names, REPEAT_WINDOW)[starts]
+    repeated = np.zeros(len(names), bool)
+    repeated[starts[ragged.recurring(windows), None] + np.arange(REPEAT_WINDOW)] = True
 
     starts, owners = words.window_starts(2)
     return counts | {
@@ -93,5 +92,5 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": n_lines,
         "n_dup_lines": n_lines - per_text(np.unique(filled) >> 32),
         "n_repeat_words": ragged.sums(repeated, words.bounds),
-        "n_doubled_words": per_text(owners[words.names[starts] == words.names[starts + 1]]),
+        "n_doubled_words": per_text(owners[names[starts] == names[starts + 1]]),
     }

@@ -4,9 +4,10 @@ Spark sorts positions by the pair of their own rank and the rank a given offset
 ranks prefixes twice as long (Manber and Myers, 1993). A position leaves once its rank is unique
 (Dementiev et al., 2008), and the rounds end when the prefixes reach the threshold.
 
-Three exact reductions keep the sorts small. Suffixes whose anchor is unique never enter. Identical
-excerpts have identical ranks, so only the earliest is ranked, and the others are repeats of it. And
-since equal strings share a route, one partitioning by route serves all rounds without a shuffle.
+Sorting every byte of a corpus would move it hundreds of times, so three exact reductions come
+first. Suffixes that a hash shows to be unique never enter. Identical pieces of text have identical
+ranks, so only the earliest is ranked and the others repeat it. And since equal strings share a
+route, one partitioning by route serves all rounds without another shuffle.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketloom.llm import anchors, documents
 from basketloom.llm.distribution import shard_count, stored, stores_only_result
+from basketloom.llm.suffix_pieces import candidate_pieces
 from basketloom.llm.words import text_portions
 
 WINDOWS_PER_TASK = 600_000
@@ -45,32 +47,11 @@ def repeated_spans(docs: DataFrame, threshold: int, seed: int) -> DataFrame:
     if threshold < 2 or seed < 1:
         raise ValueError("threshold must be at least 2 and seed at least 1")
     windows = anchors.Windows(anchors.ByteUnits, threshold)
-    regions = stored(anchors.candidate_regions(docs, windows))
-    excerpts = anchors.excerpts(_earliest(regions, "text", "crowding"), windows)
-    excerpts = excerpts.withColumn("start", F.col("start") + F.col("shift"))
-    excerpts = stored(
-        _earliest(excerpts, "route", "lead", "text").withColumn(
-            "n_windows", F.length("text") - threshold + 1
-        )
-    )
-    firsts = excerpts.withColumn("end", F.col("start") + F.col("n_windows"))
-
-    # A candidate is a repeat unless it is in an earliest excerpt and first of its rank there.
-    edges = (
-        _edges(regions.select("origin", "start", "end").distinct(), 1)
-        .union(_edges(firsts, -1))
-        .union(_edges(_outranked_windows(excerpts, threshold, seed), 1))
-    )
-    in_order = Window.partitionBy("origin").orderBy("start")
-    return documents.span_lists(
-        edges.repartition("origin")
-        .groupBy("origin", "start")
-        .agg(F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
-        .withColumn("repeats", F.sum("change").over(in_order) > 0)
-        .withColumn("end", F.lead("start").over(in_order) + threshold - 1)
-        .where("repeats")
-    )
+    pieces = stored(candidate_pieces(docs, windows))
+    settled = pieces.where(F.col("text").isNull()).select("origin", "start", "end")
+    unsettled = pieces.where(F.col("text").isNotNull())
+    repeats = settled.union(_outranked_windows(unsettled, threshold, seed))
+    return documents.span_lists(repeats.withColumn("end", F.col("end") + threshold - 1))
 
 
 def doubling_rounds(threshold: int, seed: int) -> list[tuple[int, int]]:
@@ -83,15 +64,11 @@ def doubling_rounds(threshold: int, seed: int) -> list[tuple[int, int]]:
 
 def _outranked_windows(excerpts: DataFrame, threshold: int, seed: int) -> DataFrame:
     """``origin, start, end``: the windows of ``excerpts`` that share a rank with an earlier one."""
+    excerpts = excerpts.withColumn("n_windows", F.col("end") - F.col("start"))
     tasks = shard_count(excerpts, excerpts.agg(F.sum("n_windows")).first()[0], WINDOWS_PER_TASK)
     route = Window.partitionBy("route")
     number = F.row_number().over(route.orderBy("origin", "start"))
-    rivals = (
-        excerpts.repartition(tasks, "route")
-        .withColumn("excerpt", number)
-        .withColumn("rivals", F.count("*").over(route))
-        .where(F.col("rivals") > 1)
-    )
+    rivals = excerpts.repartition(tasks, "route").withColumn("excerpt", number)
 
     (length, offset), *later_rounds = doubling_rounds(threshold, seed)
     offsets = [later for _, later in later_rounds]
@@ -172,16 +149,6 @@ def _is_needed(position: Column, later_offsets: list[int]) -> Column:
     return needed
 
 
-def _earliest(rows: DataFrame, *content: str) -> DataFrame:
-    place = F.min(F.struct("origin", "start")).alias("place")
-    return rows.groupBy(*content).agg(place).select(*content, "place.*")
-
-
-def _edges(intervals: DataFrame, sign: int) -> DataFrame:
-    changes = F.expr(f"stack(2, start, {sign}, end, {-sign})").alias("start", "change")
-    return intervals.select("origin", changes)
-
-
 def _remove_spans(batches):
     for batch in text_portions(batches):
         texts = batch["text"].to_pylist()

@@ -13,7 +13,9 @@ import xxhash
 from basketloom.llm import ragged
 
 # The arrays made from a portion take some tens of times its size.
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 19
+_LONG_WORD = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def text_portions(
@@ -42,14 +44,8 @@ def to_binary(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def cut(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The given spans of ``content``, which may overlap, as a column of binaries."""
-    lengths = ends - starts
-    return to_binary(content[ragged.ranges(starts, lengths)], ragged.bounds_of(lengths))
-
-
-def hashes_of(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each binary value, the same in every task."""
-    values = words.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+    whole = content.tobytes()
+    return pa.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def set_digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -61,24 +57,44 @@ def set_digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class Words:
     """All words of some texts, in order.
 
-    ``starts`` and ``ends`` locate them in ``content``, ``bounds`` says which belong to each text,
-    and ``names`` are their positions in ``vocabulary``, the distinct words of these texts.
+    ``starts`` and ``ends`` locate them in ``content``, and ``bounds`` says which each text has.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         self.content, self.byte_bounds = flat_bytes(texts)
-        inside = (self.content != 32) & (self.content - np.uint8(9) > 4)
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.byte_bounds] = False
-        self.starts = np.flatnonzero(inside > joined[:-1])
-        self.ends = np.flatnonzero(inside > joined[1:]) + 1
+        inside = np.zeros(len(self.content) + 2, bool)
+        np.logical_and(self.content != 32, self.content - np.uint8(9) > 4, out=inside[1:-1])
+        edges = np.flatnonzero(inside[:-1] != inside[1:])
+        # Where one text runs into the next, a word ends and another starts.
+        seams = np.unique(self.byte_bounds)
+        seams = np.repeat(seams[inside[seams] & inside[seams + 1]], 2)
+        edges = np.insert(edges, np.searchsorted(edges, seams), seams)
+        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
-        words = to_binary(self.content[inside], ragged.bounds_of(self.ends - self.starts))
+        self._inside = inside[1:-1]
+
+    def named(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's position among the distinct words of these texts, and those words."""
+        words = to_binary(self.content[self._inside], ragged.bounds_of(self.ends - self.starts))
         encoded = words.dictionary_encode()
-        self.names = np.asarray(encoded.indices).astype(np.int64)
-        self.vocabulary = encoded.dictionary
+        return np.asarray(encoded.indices).astype(np.int64), encoded.dictionary
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every task. Words are read eight bytes at once."""
+        padded = np.concatenate([self.content, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.content), "<u8", padded, strides=(1,))
+        lengths = self.ends - self.starts
+        hashes = ragged.mix(eights[self.starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _LONG_WORD, 8):
+            rest = lengths[longer] - done
+            more = eights[self.starts[longer] + done] & _FIRST_BYTES.take(rest, mode="clip")
+            hashes[longer] = ragged.mix(hashes[longer] + more)
+            longer = longer[rest > 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
+        return ragged.mix(hashes + lengths.view(np.uint64))
 
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each position at which ``width`` words of one text start, and which text that is."""

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from basketloom.llm import anchors, queries, queries_sql
+from basketloom.llm import anchors, queries, queries_sql, suffix_pieces
 from basketloom.llm.repeated_phrases import remove_repeated_phrases
 from basketloom.llm.suffix_ranks import doubling_rounds, remove_repeated_bytes
 from tests.llm import brute_force
@@ -34,6 +34,8 @@ def test_phrases_equal_brute_force(spark, monkeypatch, window, crowded):
 )
 def test_bytes_equal_brute_force(spark, monkeypatch, threshold, seed, crowded):
     monkeypatch.setattr(anchors, "CROWDED", crowded)
+    monkeypatch.setattr(anchors, "BLOCK_BYTES", 5_000)
+    monkeypatch.setattr(suffix_pieces, "SHARD_BYTES", 200_000)
     rows = odd_corpus()
     expected = Counter(brute_force.without_repeated_bytes(rows, threshold))
     assert byte_rows(spark, rows, threshold, seed) == expected
