@@ -13,7 +13,7 @@ CELLS_AT_ONCE = 1 << 18
 
 
 class SparseRows:
-    """Rows over ``width`` columns: their ``lengths``, and all ``columns`` and ``values`` in turn."""
+    """Rows over ``width`` columns: their ``lengths``, then all ``columns`` and ``values``."""
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
         self._starts, self._columns, self._values = ragged.bounds_of(lengths), columns, values
@@ -31,7 +31,7 @@ class SparseRows:
     ) -> Iterator[tuple[np.ndarray, ...]]:
         """Arrays of owner, place, column and sum: each owner's best ``n`` columns, from place 1.
 
-        The ascending ``owners`` sum their ``rows`` by ``weights``. Only columns that those rows have
+        The ascending ``owners`` sum their ``rows`` by ``weights``. Only the columns of those rows
         compete, and not where the ascending ``barred`` holds ``owner * width + column``.
         """
         width, firsts = self._width, ragged.run_starts(owners)

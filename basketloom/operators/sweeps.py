@@ -57,7 +57,7 @@ class Sweeps:
                 placed = self._set_hot_ids_aside(placed, key, limit, tiles)
         self._tiled = {key: _tiled_by(placed, key, tiles).persist() for key in _OTHER}
         # Hot ids read the fixed side twice, and many tiles cannot all exchange their Gram parts.
-        # Either way each sweep is stored before the next, and those parts are added up by themselves.
+        # Either way each sweep is stored before the next, and a job of its own adds those up.
         self._stepwise = bool(self._hot) or tiles > MAX_TILES_SHARING_GRAMS
         self._solver = _TileSolver(tuple(ranks), loss, tiles, not self._stepwise)
 
@@ -149,8 +149,8 @@ class Sweeps:
 class _TileSolver:
     """What a task does with one tile.
 
-    Implicit feedback needs the Gram matrix of all fixed vectors, so each tile adds its part, as rows
-    without an id. With ``shares_grams`` they go to every tile, which spares a job per sweep.
+    Implicit feedback needs the Gram matrix of all fixed vectors, so each tile adds its part, as
+    rows without an id. With ``shares_grams`` they go to every tile, which spares a job per sweep.
     """
 
     ranks: tuple[int, ...]

@@ -110,7 +110,7 @@ def assert_matches_sql(frame, shop, sql) -> None:
 
 
 def assert_promised_shape(job, frame, rows=None) -> None:
-    """Check the column types and the key of a job's result, or of its ``rows`` as an Arrow table."""
+    """Check the column types and key of a job's result; ``rows`` saves collecting it again."""
     lines = (Path(__file__).parent / "shapes.txt").read_text().splitlines()[1:]
     shapes = dict(line.split(" = ") for line in lines)
     columns = [column.split() for column in shapes[job.__name__].split(", ")]
