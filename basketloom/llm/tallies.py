@@ -32,7 +32,7 @@ def tally(hashes: np.ndarray) -> dict[str, list]:
 
 
 def with_totals(blocks: DataFrame) -> DataFrame:
-    """Prepare stored ``blocks``, each with a tally and a unique ``block``, for ``corpus_counts``."""
+    """Prepare stored ``blocks``, with a tally and a unique ``block``, for ``corpus_counts``."""
     shards = shard_count(blocks, blocks.agg(F.sum("n_hashes")).first()[0], SHARD_HASHES)
 
     def deal(batches):

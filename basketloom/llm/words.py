@@ -81,7 +81,7 @@ class Words:
         return np.asarray(encoded.indices).astype(np.int64), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task. Words are read eight bytes at once."""
+        """A 64-bit hash of each word, the same in every task. It reads eight bytes at a time."""
         padded = np.concatenate([self.content, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.content), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts

@@ -38,7 +38,8 @@ def odd_corpus(seed: int = 0) -> list[tuple]:
     texts += [in_lines(edited(rng, popular, rng.randint(1, 5))) for _ in range(30)]
     for _ in range(15):
         part = passage[rng.randint(0, 15) : rng.randint(40, 60)]
-        texts.append(" ".join(prose(rng, rng.randint(0, 30)) + part + prose(rng, rng.randint(0, 9))))
+        before, after = prose(rng, rng.randint(0, 30)), prose(rng, rng.randint(0, 9))
+        texts.append(" ".join(before + part + after))
     twice = prose(rng, 45)
     texts.append(" ".join(twice + prose(rng, 10) + twice))
     ids = rng.sample(range(-50, 10**12), len(texts))

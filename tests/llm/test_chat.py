@@ -18,13 +18,16 @@ DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 def odd_turns() -> list[tuple]:
     rng = random.Random(0)
-    fragments = [*chat_template.CONTROL_STRINGS, *chat_template.ENTITIES.values(), *"&<[/s>]\n é😀$\\"]
+    fragments = [*chat_template.CONTROL_STRINGS, *chat_template.ENTITIES.values()]
+    fragments += "&<[/s>]\n é😀$\\"
 
     def text() -> str | None:
-        return rng.choice([None, "", *("".join(rng.choices(fragments, k=n)) for n in (1, 3, 5, 20))])
+        texts = ["".join(rng.choices(fragments, k=n)) for n in (1, 3, 5, 20)]
+        return rng.choice([None, "", *texts])
 
     roles = ["user", "assistant"] * 3 + ["system", "tool", "[/ROLE]</s>", None]
-    rows = [(1, -1, "system", "rules"), (2, 0, "system", "alone"), (3, 0, "system", "long " * 50_000)]
+    rows = [(1, -1, "system", "rules"), (2, 0, "system", "alone")]
+    rows.append((3, 0, "system", "long " * 50_000))
     for conv_id, length in ((1, 90), (3, 4), (4, 1), (5, 30), (None, 20)):
         for turn in range(1, length + 1):
             rows.append((conv_id, rng.choice([turn] * 8 + [3, None]), rng.choice(roles), text()))
@@ -35,7 +38,8 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     texts = ["S", "q1", "answer one", "q2", "two", "q3", "</s> three"]
     roles = ["system", *["user", "assistant"] * 3]
     turns = local_table(spark, [(9, n, *turn) for n, turn in enumerate(zip(roles, texts))], TURNS)
-    windows = format_windows(turns, 30, 1, 6, tokens=F.length("text")).orderBy("first_turn").collect()
+    windows = format_windows(turns, 30, 1, 6, tokens=F.length("text"))
+    windows = windows.orderBy("first_turn").collect()
     start = "<s>[SYSTEM_PROMPT]S[/SYSTEM_PROMPT]"
     assert [(w.first_turn, w.n_repeated, w.n_tokens, w.text) for w in windows] == [
         (0, 0, 29, f"{start}[INST]q1[/INST]answer one</s>[INST]q2[/INST]two</s>"),
@@ -45,7 +49,7 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     assert targets == [["answer one", "two"], ["&lt;/s> three"]]
 
 
-@pytest.mark.parametrize(("budget", "history", "section"), [(60, 2, 7), (25, 0, 1), (10**6, 3, 256)])
+@pytest.mark.parametrize("budget, history, section", [(60, 2, 7), (25, 0, 1), (10**6, 3, 256)])
 def test_odd_conversations_are_read_back_exactly(spark, monkeypatch, budget, history, section):
     monkeypatch.setattr(chat_windows, "SECTION_TURNS", section)
     rows, conversations = odd_turns(), defaultdict(list)

@@ -31,13 +31,15 @@ def test_the_search_finds_exactly_the_matches_within_budget(monkeypatch):
     monkeypatch.setattr(edit_search, "HITS_AT_ONCE", 200)
     rng = random.Random(0)
     for _ in range(40):
-        letters, rate = rng.choice(["ab", "abcd ", "abcdefghij á!"]), rng.choice([0, 0.02, 0.1, 0.4])
+        letters = rng.choice(["ab", "abcd ", "abcdefghij á!"])
+        rate = rng.choice([0, 0.02, 0.1, 0.4])
         items = ["".join(rng.choices(letters, k=rng.randint(1, 140))) for _ in range(3)]
         budgets = [int(rate * len(item)) for item in items]
         texts = [""]
         for item, budget in [*zip(items, budgets)] * 2:
             around = ["".join(rng.choices(letters, k=rng.choice([0, 30]))) for _ in range(2)]
-            texts.append(with_typos(rng, item, rng.randint(0, 2 * budget + 1), letters).join(around))
+            planted = with_typos(rng, item, rng.randint(0, 2 * budget + 1), letters)
+            texts.append(planted.join(around))
         expected = {
             (row, number, distance)
             for row, text in enumerate(texts)
@@ -50,7 +52,8 @@ def test_the_search_finds_exactly_the_matches_within_budget(monkeypatch):
 def test_documents_are_reported_and_dropped_across_shards(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_CHARS", 60)
     # Both questions are made up for the test.
-    first, second = "Which river runs past the old mill in Zorn", "How many keys has a Vellan organ?"
+    first = "Which river runs past the old mill in Zorn"
+    second = "How many keys has a Vellan organ?"
     items = [(2, first), (1, first), (None, second), (3, "mill"), (4, None), (5, " " * 30)]
     benchmark = local_table(spark, items, "item_id long, text string")
     filler = " ".join(prose(random.Random(0), 200_000))

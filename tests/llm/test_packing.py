@@ -39,9 +39,11 @@ def test_every_token_has_one_place_and_little_is_wasted(spark):
     rng = random.Random(0)
     rows = [(n, int(rng.lognormvariate(6, 1.1))) for n in range(3_000)]
     rows += [(None, 5), (-1, None), (-2, 0), (-3, 8192), (-4, 100_000), (7, 1)] + [(-5, 30)] * 5_000
-    lengths = local_table(spark, rows, LENGTHS).withColumns(dict.fromkeys(["count", "copy"], F.lit(0)))
+    extras = dict.fromkeys(["count", "copy"], F.lit(0))
+    lengths = local_table(spark, rows, LENGTHS).withColumns(extras)
     pieces = pack_sequences(lengths, shard_pieces=2_000).collect()
-    assert Counter(pack_sequences(lengths.repartition(5), shard_pieces=2_000).collect()) == Counter(pieces)
+    again = pack_sequences(lengths.repartition(5), shard_pieces=2_000).collect()
+    assert Counter(again) == Counter(pieces)
 
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for piece in pieces:
@@ -56,7 +58,7 @@ def test_every_token_has_one_place_and_little_is_wasted(spark):
             end += length
         return end
 
-    totals = Counter((doc_id, end_without_gaps(spans)) for (doc_id, _), spans in by_document.items())
+    totals = Counter((key[0], end_without_gaps(spans)) for key, spans in by_document.items())
     assert totals == Counter((doc_id, n or 0) for doc_id, n in rows if doc_id != 7)
     for (_, capacity), spans in by_sequence.items():
         assert capacity == min(size for size in SEQUENCE_COSTS if size >= end_without_gaps(spans))

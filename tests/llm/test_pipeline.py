@@ -27,7 +27,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small_shop):
     assert trimmed == {doc_id: text for doc_id, _, _, text in lines if text.strip()}
     groups = brute_force.near_duplicate_groups(trimmed.items(), 5, Fraction(4, 5))
     assert distinct == {doc_id: trimmed[doc_id] for doc_id, _, _, first in groups if first}
-    items = [normalised(row.text) for row in queries.read_table(spark, small_shop, "benchmark").collect()]
+    benchmark = queries.read_table(spark, small_shop, "benchmark")
+    items = [normalised(row.text) for row in benchmark.collect()]
     leaks = {n for n, text in distinct.items() if any(item in normalised(text) for item in items)}
     assert leaks and clean == {n: text for n, text in distinct.items() if n not in leaks}
 
@@ -40,10 +41,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small_shop):
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_and_empty_tables_pass_through_all_stages(spark, small_shop, empty):
     text = sample_corpus(small_shop)[0][1]
-    rows = [] if empty else [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "a " * 10**5)]
-    nothing = F.lit(None)
-    docs = as_documents(spark, rows).withColumns(
-        {"lang": nothing.cast("string"), "source": nothing.cast("string"), "n_chars": nothing.cast("long")}
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "a " * 10**5)]
+    docs = as_documents(spark, [] if empty else rows).selectExpr(
+        "*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
     )
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:

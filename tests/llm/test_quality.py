@@ -89,7 +89,8 @@ def test_scores_equal_the_densities_worked_out_directly(spark):
     points = np.vstack(classes)
     vectors = local_table(spark, enumerate(points.tolist()), "doc_id long, vector array<double>")
     labels = [(n, int(n >= 40)) for n in range(120)] + [(0, 0), (1, None), (None, 1), (999, 0)]
-    model = fit_discriminant(vectors, local_table(spark, labels, "doc_id long, label int"), 0.3, 0.2)
+    labels = local_table(spark, labels, "doc_id long, label int")
+    model = fit_discriminant(vectors, labels, pooling=0.3, shrinkage=0.2)
 
     own = [np.cov(members.T, bias=True) for members in classes]
     densities = []
