@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions import ragged
 from basketloom.functions.arrays import to_lists
-from basketloom.llm import documents, ragged
+from basketloom.llm import documents, hashing
 from basketloom.llm.distribution import stored, stores_only_result
 from basketloom.llm.tallies import TALLY_COLUMNS, corpus_counts, tally, with_totals
 from basketloom.llm.words import PORTION_BYTES, Words, cut, flat_bytes, text_portions
@@ -44,9 +45,9 @@ class ByteUnits:
     def hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` units at every position, regardless of where texts end."""
         if min(width, len(self._content)) < 8:
-            return ragged.window_hashes(self._content.astype(np.uint64), width)
+            return hashing.window_hashes(self._content.astype(np.uint64), width)
         eights = np.ndarray(len(self._content) - 7, "<u8", self._content, strides=(1,))
-        return ragged.window_hashes(eights.copy(), width, covered=8)
+        return hashing.window_hashes(eights.copy(), width, covered=8)
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given spans of units, as binary texts."""
@@ -64,7 +65,7 @@ class WordUnits:
 
     def hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` units at every position, regardless of where texts end."""
-        return ragged.window_hashes(self._words.hashes(), width)
+        return hashing.window_hashes(self._words.hashes(), width)
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given spans of units, as binary texts with one space between words."""
@@ -95,7 +96,7 @@ class Windows:
     def runs(self, units: ByteUnits | WordUnits) -> tuple[np.ndarray, ...]:
         """Of each run of windows with one anchor: text, first window, end, anchor, its offset."""
         hashes = units.hashes(self.anchor_width)
-        anchors = ragged.window_minima(hashes, self.width - self.anchor_width + 1)
+        anchors = hashing.window_minima(hashes, self.width - self.anchor_width + 1)
         starts = np.union1d(ragged.run_starts(anchors), units.bounds[units.bounds < len(anchors)])
         owners = np.searchsorted(units.bounds, starts, "right") - 1
         ends = starts + np.diff(starts, append=len(anchors))
@@ -103,7 +104,7 @@ class Windows:
         inside = ends > starts
         owners, starts, ends = owners[inside], starts[inside], ends[inside]
         # The least hashes are all small, so they are mixed again.
-        names = ragged.mix(hashes[anchors[starts]]).view(np.int64)
+        names = hashing.mix(hashes[anchors[starts]]).view(np.int64)
         return owners, starts, ends, names, anchors[starts] - starts
 
     def singly(self, units: ByteUnits | WordUnits) -> tuple[np.ndarray, ...]:

@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketloom.functions import ragged
 from basketloom.functions.arrays import to_vectors
-from basketloom.llm import ragged
+from basketloom.llm import hashing
 from basketloom.llm.words import Words, set_digests, text_portions
 
 SKETCH_COLUMNS = "n_shingles long, digest binary, buckets array<long>, signature array<long>"
@@ -98,7 +99,7 @@ class MinHash:
         ``buckets`` has a hash of the whole minima of each band. ``signature`` packs the lowest bit
         of all minima, then their second lowest, and so on.
         """
-        random = ragged.mix(np.arange(1, self.minima + 1, dtype=np.uint64) + (self.seed << 32))
+        random = hashing.mix(np.arange(1, self.minima + 1, dtype=np.uint64) + (self.seed << 32))
         multipliers = (random >> 32).astype(np.uint32) | 1
         for batch in text_portions(batches):
             hashes, bounds = self._hashed_sets(Words(pc.ascii_lower(batch["text"])))
@@ -110,7 +111,7 @@ class MinHash:
 
             buckets = np.arange(self.bands, dtype=np.uint64)[:, None]
             for row in range(self.band_rows):
-                buckets = ragged.mix(buckets) + minima[row :: self.band_rows][: self.bands]
+                buckets = hashing.mix(buckets) + minima[row :: self.band_rows][: self.bands]
             planes = np.concatenate([minima >> bit & 1 for bit in range(self.bits)]) > 0
             packed = np.ascontiguousarray(np.packbits(planes.T, axis=1)).view(np.int64)
             yield pa.record_batch(
@@ -130,7 +131,7 @@ class MinHash:
         bounds = ragged.bounds_of(np.maximum(words.counts, width))
         padded = np.zeros(bounds[-1], np.uint64)
         padded[ragged.ranges(bounds[:-1], words.counts)] = words.hashes()
-        hashes = ragged.window_hashes(padded, width)
+        hashes = hashing.window_hashes(padded, width)
         counts = np.where(words.counts > 0, np.diff(bounds) - width + 1, 0)
         ordered = [np.sort(hashes[start : start + n]) for start, n in zip(bounds, counts)]
         hashes, owners = np.concatenate(ordered), ragged.owners_of(counts)

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions import ragged
 from basketloom.functions.columns import bucket_of
-from basketloom.llm import anchors, documents, ragged
+from basketloom.llm import anchors, documents, hashing
 from basketloom.llm.anchors import excerpts_of
 from basketloom.llm.distribution import (
     by_shard,
@@ -82,7 +83,7 @@ def _confirmed_passages(excerpts: DataFrame, window: int, shards: int) -> DataFr
     def confirm(shard: pa.Table) -> pa.Table:
         words = Words(shard["text"].combine_chunks())
         starts, owners = words.window_starts(window)
-        names = ragged.window_names(words.named()[0], window)[starts]
+        names = hashing.window_names(words.named()[0], window)[starts]
         occurrences = np.bincount(names, np.asarray(shard["copies"])[owners])
         recurring = occurrences[names] > 1
         starts, owners = starts[recurring], owners[recurring]

@@ -6,7 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.llm import ragged
+from basketloom.functions import ragged
+from basketloom.llm import hashing
 from basketloom.llm.words import Lines, Words, flat_bytes, text_portions
 
 # Counted characters, all of them ASCII.
@@ -82,7 +83,7 @@ def _count(texts: pa.Array) -> dict[str, np.ndarray]:
     n_lines = per_text(filled >> 32)
 
     starts, owners = words.window_starts(REPEAT_WINDOW)
-    windows = owners << 32 | ragged.window_names(names, REPEAT_WINDOW)[starts]
+    windows = owners << 32 | hashing.window_names(names, REPEAT_WINDOW)[starts]
     repeated = np.zeros(len(names), bool)
     repeated[starts[ragged.recurring(windows), None] + np.arange(REPEAT_WINDOW)] = True
 

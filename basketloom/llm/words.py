@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from basketloom.llm import ragged
+from basketloom.functions import ragged
+from basketloom.llm import hashing
 
 # The arrays made from a portion take some tens of times its size.
 PORTION_BYTES = 1 << 19
@@ -50,7 +51,7 @@ def cut(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def set_digests(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A 128-bit digest of each set of distinct 64-bit ``hashes``, whatever their order."""
-    halves = [ragged.sums(values, bounds, np.uint64) for values in (hashes, ragged.mix(hashes))]
+    halves = [ragged.sums(values, bounds, np.uint64) for values in (hashes, hashing.mix(hashes))]
     return to_binary(np.stack(halves, axis=1).ravel().view(np.uint8), 16 * np.arange(len(bounds)))
 
 
@@ -85,16 +86,16 @@ class Words:
         padded = np.concatenate([self.content, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.content), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = ragged.mix(eights[self.starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+        hashes = hashing.mix(eights[self.starts] & _FIRST_BYTES.take(lengths, mode="clip"))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             rest = lengths[longer] - done
             more = eights[self.starts[longer] + done] & _FIRST_BYTES.take(rest, mode="clip")
-            hashes[longer] = ragged.mix(hashes[longer] + more)
+            hashes[longer] = hashing.mix(hashes[longer] + more)
             longer = longer[rest > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
-        return ragged.mix(hashes + lengths.view(np.uint64))
+        return hashing.mix(hashes + lengths.view(np.uint64))
 
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each position at which ``width`` words of one text start, and which text that is."""
