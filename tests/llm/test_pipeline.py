@@ -1,7 +1,6 @@
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
