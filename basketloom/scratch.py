@@ -47,12 +47,6 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return _write(spark, frame, new_folder(spark, "table"))
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the rare step that needs partitions and row order kept as well."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a report, as a frame that Spark reads without a Python worker."""
     struct = StructType.fromDDL(schema)
