@@ -42,7 +42,10 @@ class ByteBpe:
         self._special = re.compile(f"({'|'.join(map(re.escape, self.specials)) or '(?!)'})")
         self._piece = regex.compile(PIECE_PATTERN)
         self._stand_ins = dict.fromkeys(_unknown_to_tokenizers(), "#")
-        self._rare = re.compile(f"[{chr(min(self._stand_ins, default=0x10FFFF))}-\U0010ffff]")
+        # Most texts have only early code points, for which the standard engine is twice as fast.
+        early = "".join(map(chr, range(min([0x800, *self._stand_ins]))))
+        self._later = re.compile(f"[^{re.escape(early)}]")
+        self._early_piece = re.compile(_spelt_for(early))
 
     def split_specials(self, text: str) -> list[str]:
         """Ordinary text and special strings in turn, with ordinary text at both ends."""
@@ -50,10 +53,12 @@ class ByteBpe:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of ordinary text."""
-        if not self._rare.search(text):
+        if not self._later.search(text):
+            return self._early_piece.findall(text)
+        known = text.translate(self._stand_ins)
+        if known == text:
             return self._piece.findall(text)
-        matches = self._piece.finditer(text.translate(self._stand_ins))
-        return [text[match.start() : match.end()] for match in matches]
+        return [text[match.start() : match.end()] for match in self._piece.finditer(known)]
 
     def counter(self) -> Callable[[str], int]:
         """A function for the number of tokens in a whole text, when no prefix is of interest."""
@@ -166,6 +171,15 @@ def _spelt(piece: str) -> str:
     return piece.encode().decode("latin-1")
 
 
+def _spelt_for(characters: str) -> str:
+    """``PIECE_PATTERN`` with its classes written out, for texts of just these ``characters``."""
+    pattern = PIECE_PATTERN
+    for name in (r"[^\s\p{L}\p{N}]", r"\p{L}", r"\p{N}", r"\s", r"\S"):
+        members = "".join(f"\\u{ord(member):04x}" for member in regex.findall(name, characters))
+        pattern = pattern.replace(name, f"[{members}]")
+    return pattern
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each character of a tokenizer file stands for; visible ones for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
