@@ -19,25 +19,26 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(contract(links, merges[-1]))
     components = merges.pop()
     for merge in reversed(merges):
-        components = stored(relabel(merge, "component", components, spread_by="node"))
+        components = relabel(merge, "component", components, spread_by="node")
     return components
 
 
 def contract(links: DataFrame, components: DataFrame) -> DataFrame:
     """The distinct links between different components."""
-    half = stored(relabel(links, "node", components, spread_by="other"))
+    links = links.withColumn("link", F.xxhash64("node", "other"))
+    half = relabel(links, "node", components, spread_by="link")
     return (
-        relabel(half.distinct(), "other", components, spread_by="node")
+        relabel(half, "other", components, spread_by="link", counts=links.groupBy("other").count())
         .where(F.col("node") != F.col("other"))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
     )
 
 
-def relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
+def relabel(rows: DataFrame, column: str, components: DataFrame, **spreading) -> DataFrame:
     """Replace the nodes in ``column`` by their components; a node without one stays."""
     labels = components.select(F.col("node").alias(column), F.col("component").alias("label"))
-    labelled = spread_join(rows, labels, column, spread_by, "left")
+    labelled = spread_join(rows, labels, column, how="left", **spreading)
     return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
 
 

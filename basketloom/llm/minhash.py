@@ -102,7 +102,7 @@ class MinHash:
         random = hashing.mix(np.arange(1, self.minima + 1, dtype=np.uint64) + (self.seed << 32))
         multipliers = (random >> 32).astype(np.uint32) | 1
         for batch in text_portions(batches):
-            hashes, bounds = self._hashed_sets(Words(pc.ascii_lower(batch["text"])))
+            hashes, bounds = self.hashed_sets(batch["text"])
             filled = np.flatnonzero(np.diff(bounds))
             values, starts = (hashes >> 32).astype(np.uint32), bounds[filled]
             minima = np.zeros((self.minima, batch.num_rows), np.uint64)
@@ -124,10 +124,10 @@ class MinHash:
                 }
             )
 
-    def _hashed_sets(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct 64-bit shingle hashes of each text, and their bounds."""
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct 64-bit shingle hashes of each text in ascending order, and their bounds."""
+        words, width = Words(pc.ascii_lower(texts)), self.shingle_words
         # Short texts are padded with zeros, which makes their whole sequence one shingle.
-        width = self.shingle_words
         bounds = ragged.bounds_of(np.maximum(words.counts, width))
         padded = np.zeros(bounds[-1], np.uint64)
         padded[ragged.ranges(bounds[:-1], words.counts)] = words.hashes()

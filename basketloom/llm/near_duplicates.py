@@ -7,6 +7,7 @@ then all examined, in tiles of bounded size, and a tile returns only links that
 """
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from basketloom.functions.columns import bucket_of, each_below
 from basketloom.llm import documents
 from basketloom.llm.components import connected_components, relabel
 from basketloom.llm.distribution import (
+    ROWS_PER_SALT,
     by_shard,
     shard_count,
     spread_join,
@@ -54,11 +56,12 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     firsts = first_of_groups(docs, scheme).where(F.col("origin") == F.col("first"))
     other_columns = F.col("doc").withField("text", F.lit("")).cast("string")
     repeats = Window.partitionBy("origin").orderBy(other_columns)
+    # Spark applies this limit before the shuffle too, so a row that repeats often crowds no task.
     return (
         documents.boxed(docs, documents.origin())
-        .join(firsts, "origin", "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
+        .join(firsts, "origin", "left_semi")
         .select("doc.*")
     )
 
@@ -84,9 +87,11 @@ def first_of_groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
     )
     firsts = grouped.groupBy("component").agg(F.min("origin").alias("first"))
     firsts = spread_join(grouped, firsts, "component", "digest").select("digest", "first")
-    rows = sketches.select("origin", "n_shingles", "digest")
-    return spread_join(rows, firsts, "digest", "origin", "left", counts=nodes).select(
-        "origin", "n_shingles", F.coalesce("first", "origin").alias("first")
+    rows, empty = sketches.select("origin", "n_shingles", "digest"), F.col("n_shingles") == 0
+    return (
+        spread_join(rows.where(~empty), firsts, "digest", "origin", counts=nodes)
+        .unionByName(rows.where(empty).withColumn("first", F.col("origin")))
+        .drop("digest")
     )
 
 
@@ -101,14 +106,16 @@ def _components(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFram
     members = stored(spread_join(entries, shared.drop("count"), "bucket", "node", counts=shared))
     contents = stored(
         nodes.join(members, "node", "left_semi")
-        .select("origin", "node", "n_shingles", "signature")
+        .select("origin", "node", "n_shingles", "buckets", "signature")
         .join(texts, "origin")
         .dropDuplicates(["origin"])
-        .select("node", "n_shingles", "signature", F.col("text").cast("binary"))
+        .select("node", "n_shingles", "buckets", "signature", F.col("text").cast("binary"))
     )
 
     spokes = members.select("node", "other").where(F.col("node") != F.col("other")).distinct()
-    stars = connected_components(stored(_confirmed(stored(spokes), contents, scheme)))
+    hubs = shared.where(F.col("count") > ROWS_PER_SALT).groupBy("other").agg(F.max("count"))
+    links = _confirmed(spokes, hubs.toDF("other", "count"), contents, scheme)
+    stars = connected_components(stored(links))
     so_far = stored(
         contents.join(stars, "node", "left").select(
             "node",
@@ -123,12 +130,17 @@ def _components(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFram
     return relabel(so_far, "component", connected_components(bridges), spread_by="node")
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, scheme: MinHash) -> DataFrame:
-    """The ``pairs`` whose estimate is high enough and whose full sets are similar."""
+def _confirmed(
+    pairs: DataFrame, hubs: DataFrame, contents: DataFrame, scheme: MinHash
+) -> DataFrame:
+    """The ``pairs`` whose estimate is high enough and whose full sets are similar.
+
+    ``hubs`` says roughly how often each frequent ``other`` occurs.
+    """
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
         values = contents.select("node", column)
-        rows = spread_join(rows, values.toDF("other", "right"), "other", "node")
+        rows = spread_join(rows, values.toDF("other", "right"), "other", "node", counts=hubs)
         return rows.join(values.toDF("node", "left"), "node")
 
     def confirm(batches):
@@ -187,7 +199,7 @@ def _bridges(members: DataFrame, contents: DataFrame, scheme: MinHash) -> DataFr
         seekers.withColumn("seeks", F.lit(True))
         .unionByName(sought.withColumn("seeks", F.lit(False)))
         .withColumn("tile", F.xxhash64("bucket", "row", "column"))
-        .groupBy("tile", "node", "component", "weight")
+        .groupBy("tile", "bucket", "node", "component", "weight")
         .agg(F.max("seeks").alias("seeks"), F.max(~F.col("seeks")).alias("sought"))
     )
 
@@ -207,21 +219,37 @@ def _bridges(members: DataFrame, contents: DataFrame, scheme: MinHash) -> DataFr
     return by_shard(seated, shards).applyInArrow(search, "node long, other long").distinct()
 
 
-def _links_in_tile(tile: pa.Table, scheme: MinHash):
-    """Pairs of components with similar members, skipping those that are joined by then."""
-    signatures, texts = to_matrix(tile["signature"]), tile["text"]
+def _links_in_tile(tile: pa.Table, scheme: MinHash) -> Iterator[tuple[int, int]]:
+    """Pairs of components with similar members, skipping those that are joined by then.
+
+    A pair that shares several buckets is examined only in the smallest. Its estimate is tried
+    first, then the hashes of its shingles, and last the shingles themselves.
+    """
+    signatures, buckets = to_matrix(tile["signature"]), to_matrix(tile["buckets"])
+    texts, smaller = tile["text"].combine_chunks(), buckets < tile["bucket"][0].as_py()
     components, sought = np.asarray(tile["component"]).copy(), np.asarray(tile["sought"])
-    seeks = np.asarray(tile["seeks"])
-    shingles = functools.cache(lambda row: scheme.shingles(texts[row].as_py()))
+    hashed = functools.cache(lambda: scheme.hashed_sets(texts.view(pa.string())))
+
+    def similar_by_hashes(seeker: int, rows: np.ndarray) -> np.ndarray:
+        hashes, bounds = hashed()
+        own, sizes = hashes[bounds[seeker] : bounds[seeker + 1]], np.diff(bounds)[rows]
+        theirs = hashes[ragged.ranges(bounds[rows], sizes)]
+        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        shared = ragged.sums(found, ragged.bounds_of(sizes))
+        return rows[shared + 0.5 >= scheme.threshold * (len(own) + sizes - shared)]
+
     # A seeker that is also sought has met an earlier one of its kind already.
     done = np.zeros(tile.num_rows, bool)
-    for seeker in np.flatnonzero(seeks).tolist():
-        apart = sought & (components != components[seeker]) & ~(done & sought[seeker])
+    for seeker in np.flatnonzero(tile["seeks"]).tolist():
+        unmet = sought & ~(done & sought[seeker])
+        rows = np.flatnonzero(unmet & (components != components[seeker]))
         done[seeker] = True
-        rows = np.flatnonzero(apart)
         estimates = scheme.estimate_rows(signatures[rows], signatures[seeker])
-        for row in rows[estimates >= scheme.least_estimate].tolist():
+        rows = rows[estimates >= scheme.least_estimate]
+        rows = rows[~((buckets[rows] == buckets[seeker]) & smaller[seeker]).any(axis=1)]
+        for row in similar_by_hashes(seeker, rows).tolist() if len(rows) else ():
             mine, theirs = components[seeker], components[row]
-            if mine != theirs and scheme.are_similar(shingles(seeker), shingles(row)):
+            sets = (scheme.shingles(texts[each].as_py()) for each in (seeker, row))
+            if mine != theirs and scheme.are_similar(*sets):
                 components[components == theirs] = mine
                 yield mine, theirs
