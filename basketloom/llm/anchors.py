@@ -31,6 +31,7 @@ from basketloom.llm.words import PORTION_BYTES, Words, cut, flat_bytes, text_por
 
 CROWDED = 2_000
 BLOCK_BYTES = 1 << 22
+REGION_COLUMNS = f"origin {documents.ORIGIN_TYPE}, start int, end int, crowding long, text binary"
 EXCERPT_COLUMNS = "shift int, route long, lead int, text binary"
 
 
@@ -153,22 +154,21 @@ def recurring_stretches(docs: DataFrame, windows: Windows) -> DataFrame:
     return with_totals(blocks).mapInArrow(keep_recurring, schema).dropDuplicates(["origin"])
 
 
-def regions_of(docs: DataFrame, stretches: DataFrame, windows: Windows) -> DataFrame:
-    """``origin, start, end, crowding, text`` for each row and stretch, with the windows whole."""
+def with_stretches(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``origin, text, regions`` for the rows that have any."""
+    return docs.select(documents.origin(), documents.text()).join(stretches, "origin")
 
-    def cut_regions(batches):
-        for batch in text_portions(batches):
-            units = windows.units(batch["text"])
-            owners = ragged.owners_of(np.asarray(pc.list_value_length(batch["regions"])))
-            found = pa.RecordBatch.from_struct_array(batch["regions"].flatten())
-            starts, ends = (units.bounds[owners] + found[edge] for edge in ("start", "end"))
-            texts = units.cut(starts, ends + windows.width - 1)
-            origins = batch["origin"].take(owners)
-            yield found.add_column(0, "origin", origins).append_column("text", texts)
 
-    schema = f"origin {documents.ORIGIN_TYPE}, start int, end int, crowding long, text binary"
-    texts = docs.select(documents.origin(), documents.text())
-    return texts.join(stretches, "origin").mapInArrow(cut_regions, schema)
+def regions_of(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
+    """From such rows, the ``REGION_COLUMNS`` of each stretch; its text holds the windows whole."""
+    for batch in text_portions(batches):
+        units = windows.units(batch["text"])
+        owners = ragged.owners_of(np.asarray(pc.list_value_length(batch["regions"])))
+        found = pa.RecordBatch.from_struct_array(batch["regions"].flatten())
+        starts, ends = (units.bounds[owners] + found[edge] for edge in ("start", "end"))
+        texts = units.cut(starts, ends + windows.width - 1)
+        origins = batch["origin"].take(owners)
+        yield found.add_column(0, "origin", origins).append_column("text", texts)
 
 
 def excerpts_of(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:

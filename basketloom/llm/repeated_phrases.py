@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketloom.functions import ragged
 from basketloom.functions.columns import bucket_of
 from basketloom.llm import anchors, documents, hashing
-from basketloom.llm.anchors import excerpts_of
+from basketloom.llm.anchors import excerpts_of, regions_of
 from basketloom.llm.distribution import (
     by_shard,
     shard_count,
@@ -50,7 +50,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``origin, spans`` for the documents that have a recurring passage."""
     windows = anchors.Windows(anchors.WordUnits, window)
     digest = F.unhex(F.sha2("text", 256))
-    regions = anchors.regions_of(docs, anchors.recurring_stretches(docs, windows), windows)
+    marked = anchors.with_stretches(docs, anchors.recurring_stretches(docs, windows))
+    regions = marked.mapInArrow(lambda rows: regions_of(rows, windows), anchors.REGION_COLUMNS)
     regions = stored(regions.withColumn("region", digest))
     distinct = regions.groupBy("region", "text").agg(
         F.count("*").alias("copies"), F.max("crowding").alias("crowding")

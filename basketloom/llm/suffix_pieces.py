@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from basketloom.functions import ragged
 from basketloom.functions.columns import bucket_of
-from basketloom.llm import documents
-from basketloom.llm.anchors import ByteUnits, Windows, excerpts_of, recurring_stretches, regions_of
+from basketloom.llm import anchors, documents
+from basketloom.llm.anchors import ByteUnits, Windows, excerpts_of, regions_of
 from basketloom.llm.distribution import by_shard, shard_count
 from basketloom.llm.words import text_portions
 
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 _PIECES = f"origin {documents.ORIGIN_TYPE}, start int, end int, route long, lead int, text binary"
 
 
@@ -26,7 +26,7 @@ def candidate_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
     route in part, and have to be ranked. Copies are settled before each shuffle as well as after
     it, and then go to any shard, so a text with very many copies crowds none.
     """
-    stretches = recurring_stretches(docs, windows)
+    stretches = anchors.recurring_stretches(docs, windows)
     # An excerpt has about four bytes for each of its windows, unless it has only one.
     size = F.expr(f"bigint(end - start) * if(crowding > 1, {windows.width}, 4)")
     total = stretches.select(F.inline("regions")).agg(F.sum(size)).first()[0]
@@ -57,8 +57,9 @@ def candidate_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
                 for rest in _without_copies([_possibly_shared(_with_rivals(batch), windows)]):
                     yield rest if rest["text"].null_count else _with_rivals(rest)
 
-    regions = regions_of(docs, stretches, windows)
-    regions = regions.mapInArrow(_without_copies, regions.schema)
+    regions = anchors.with_stretches(docs, stretches).mapInArrow(
+        lambda rows: _without_copies(regions_of(rows, windows)), anchors.REGION_COLUMNS
+    )
     excerpts = dealt(regions, "text").applyInArrow(cut_excerpts, _PIECES)
     return dealt(excerpts, "route").applyInArrow(trim_excerpts, _PIECES)
 
