@@ -1,24 +1,21 @@
 """Removing lines that resemble an earlier line, by an exact set-similarity join.
 
-The tokens of every line are put in one order, rarest first. Two similar lines then share a token
-within short prefixes, so lines meet only in the lists of those tokens. There, length and positional
-filters (PPJoin: Xiao et al., 2008) and a bitmap of all tokens (Sandes et al., 2020) rule out nearly
-all pairs, and the rest are verified on the texts. No filter ever loses a match.
+The tokens of every line are ordered by their rarity in the corpus, and lines meet only in the lists
+of their few rarest tokens. ``line_sets`` has the filters that apply there. The pairs that pass are
+verified on the texts.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions import ragged
-from basketloom.functions.arrays import to_lists
 from basketloom.functions.columns import bucket_of, each_below
-from basketloom.llm import documents
+from basketloom.llm import documents, line_sets, rarity
 from basketloom.llm.distribution import (
     among,
     by_shard,
@@ -27,21 +24,13 @@ from basketloom.llm.distribution import (
     stored,
     stores_only_result,
 )
-from basketloom.llm.words import (
-    Lines,
-    Words,
-    flat_bytes,
-    set_digests,
-    text_portions,
-    to_binary,
-)
+from basketloom.llm.words import text_portions, to_binary
+from basketloom.operators.ranking import number_rows
 
-# Tokens are counted in a hashed table of fixed size; a collision only makes one look commoner.
-COUNTER_BLOCKS, BLOCK_COUNTERS = 64, 1 << 16
 LIST_PIECE = 2_000
 SHARD_ENTRIES = 100_000
-PAIRS_AT_ONCE = 1 << 18
-BITMAP_WORDS = (2, 8, 32)
+FIRST_TRIALS = 4
+SECOND_TRIALS = 256
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -73,244 +62,188 @@ def kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(documents.origin(), documents.text())
-    lines = stored(_describe_lines(texts, _token_levels(texts), ratio))
-
-    # Lines with equal sets match each other, so only the first of them enters the join.
-    first = F.min(F.struct("origin", "number", "size", "prefix", "bitmap")).alias("first")
-    sets = stored(
-        lines.where(F.col("size") > 0)
-        .groupBy("digest")
-        .agg(first)
-        .select("first.*")
-        .orderBy("origin", "number")
-        .withColumn("line", F.monotonically_increasing_id())
-    )
-    survivors = sets.join(_later_matches(sets, texts, ratio), "line", "left_anti")
-    return (
-        survivors.select("origin", "number")
-        .union(lines.where(F.col("size") == 0).select("origin", "number"))
-        .groupBy("origin")
-        .agg(F.sort_array(F.collect_list("number")).alias("kept"))
-    )
+    join = _LineJoin.of(texts, ratio)
+    removed = join.by_document(join.later_matches()).withColumnRenamed("numbers", "removed")
+    kept = F.array_except("numbers", F.coalesce("removed", F.array())).alias("kept")
+    return join.sets.join(removed, "base", "left").select("origin", kept)
 
 
-def _later_matches(sets: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
-    """``line`` of every set that matches one with a smaller ``line``.
+@dataclass(frozen=True)
+class _LineJoin:
+    """The lines of ``texts``. A line's id is its number plus the ``base`` of its document.
 
-    One match settles a line, so a large group of similar lines is never paired out. Long lists are
-    cut into pieces, and a line first tries its likeliest partner in its own piece. If that leaves
-    it in doubt, it tries the likeliest of every piece, and only then all of its candidates.
+    Bases are multiples of ``stride`` in corpus order. ``sets`` has a row for each document, with
+    its description and the ``numbers`` of the lines that are blank or the first with their set.
     """
-    entries = sets.select("line", "size", "bitmap", F.posexplode("prefix").alias("rank", "token"))
-    long_lists = stored(
-        entries.groupBy("token")
-        .agg(F.ceil(F.count("*") / LIST_PIECE).alias("pieces"))
-        .where(F.col("pieces") > 1)
-    )
-    entries = entries.join(long_lists, "token", "left").fillna({"pieces": 1})
-    listed = entries.withColumn("piece", bucket_of(F.xxhash64("token", "line"), F.col("pieces")))
-    shards = shard_count(sets, sets.agg(F.sum(F.size("prefix"))).first()[0], SHARD_ENTRIES)
-
-    trials = _candidates(_with_roles(listed, probes=True, indexed=True), ratio, shards, every=False)
-    matched = _verified(trials, sets, texts, ratio)
-    in_doubt = trials.where("more").select("line")
-    if not long_lists.isEmpty():
-        in_doubt = in_doubt.union(entries.where(F.col("pieces") > 1).select("line"))
-    for every in (False, True):
-        probes = stored(among(entries, in_doubt.join(matched, "line", "left_anti")))
-        if probes.isEmpty():
-            break
-        index = _with_roles(among(listed, probes.select("token")), probes=False, indexed=True)
-        probes = probes.withColumn("piece", each_below(F.col("pieces")))
-        meeting = index.unionByName(_with_roles(probes, probes=True, indexed=False))
-        trials = _candidates(meeting, ratio, shards, every)
-        matched = matched.union(_verified(trials, sets, texts, ratio))
-        in_doubt = trials.where("more").select("line")
-    return matched
-
-
-def _token_levels(texts: DataFrame) -> np.ndarray:
-    """For each counter, the logarithm of how often its tokens occur in the corpus, as a byte."""
-
-    def count(batches):
-        counters = np.zeros(COUNTER_BLOCKS * BLOCK_COUNTERS, np.int64)
-        for batch in text_portions(batches):
-            words = Words(pc.ascii_lower(batch["text"]))
-            np.add.at(counters, words.hashes() % len(counters), 1)
-        used = np.flatnonzero(counters)
-        lengths = np.bincount(used // BLOCK_COUNTERS, minlength=COUNTER_BLOCKS)
-        yield pa.record_batch(
-            {
-                "shard": np.arange(COUNTER_BLOCKS, dtype=np.int32),
-                "slots": to_lists((used % BLOCK_COUNTERS).astype(np.int32), lengths),
-                "counts": to_lists(counters[used], lengths),
-            }
+
+    texts: DataFrame
+    ratio: Fraction
+    levels: np.ndarray
+    stride: int
+    shards: int
+    sets: DataFrame
+
+    @classmethod
+    def of(cls, texts: DataFrame, ratio: Fraction) -> "_LineJoin":
+        levels = rarity.word_levels(texts)
+
+        def describe(batches):
+            for batch in text_portions(batches):
+                description = line_sets.describe(batch["text"], levels, ratio)
+                yield pa.record_batch({"origin": batch["origin"], **description})
+
+        schema = f"origin {documents.ORIGIN_TYPE}, {line_sets.DESCRIPTION}"
+        described = stored(texts.mapInArrow(describe, schema))
+        stride, entries = described.agg(F.max(F.size("sizes")), F.sum(F.size("tokens"))).first()
+        stride = stride or 1
+        bases = number_rows(described.select("origin").distinct(), ["origin"], "base")
+        bases = bases.withColumn("base", F.col("base") * stride)
+
+        # Lines with equal sets match each other, so only the first of them enters the join.
+        line = F.col("base") + F.col("pos")
+        firsts = (
+            described.join(bases, "origin")
+            .select("base", F.posexplode("digests"))
+            .groupBy("col", F.when(F.col("col") == F.lit(bytes(16)), line))
+            .agg(F.min(line).alias("line"))
+        )
+        wanted = bases.join(_by_document(firsts, stride), "base")
+        if described.count() > bases.count():
+            described = described.dropDuplicates(["origin"])
+        sets = stored(described.drop("digests").join(wanted, "origin"))
+        return cls(texts, ratio, levels, stride, shard_count(texts, entries, SHARD_ENTRIES), sets)
+
+    def by_document(self, lines: DataFrame) -> DataFrame:
+        """``base, numbers`` from ``line``."""
+        return _by_document(lines, self.stride)
+
+    def later_matches(self) -> DataFrame:
+        """Every ``line`` of ``sets`` that matches one with a smaller id.
+
+        One match settles a line, so a large group of similar lines is never paired out. Long lists
+        are cut into pieces, and a line first tries its few likeliest partners in its own piece. If
+        that leaves it in doubt, it tries many in every piece, and if that does too, all there are.
+        """
+        common = stored(self._parcels(self.sets, rare=False, bulk=False))
+        long_lists = stored(
+            common.groupBy("token")
+            .agg(F.ceil(F.count("*") / LIST_PIECE).alias("pieces"))
+            .where(F.col("pieces") > 1)
         )
 
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(BLOCK_COUNTERS, np.int64)
-        for batch in batches:
-            np.add.at(counters, *(np.asarray(batch[name].flatten()) for name in ("slots", "counts")))
-        levels = (4 * np.log2(counters + 1)).astype(np.uint8)
-        yield pa.record_batch({"block": [key[0].as_py()], "levels": [levels.tobytes()]})
-
-    counts = texts.select("text").mapInArrow(count, "shard int, slots array<int>, counts array<long>")
-    blocks = by_shard(counts, COUNTER_BLOCKS).applyInArrow(add_up, "block long, levels binary")
-    levels = np.zeros((COUNTER_BLOCKS, BLOCK_COUNTERS), np.uint8)
-    for block, content in blocks.collect():
-        levels[block] = np.frombuffer(content, np.uint8)
-    return levels.ravel()
-
-
-def _describe_lines(texts: DataFrame, levels: np.ndarray, ratio: Fraction) -> DataFrame:
-    """Of each line's set: its ``size``, 128-bit ``digest``, rare ``prefix`` and ``bitmap``."""
-
-    def describe(batches):
-        for batch in text_portions(batches):
-            words = Words(pc.ascii_lower(batch["text"]))
-            lines, (hashes, names) = Lines(words), np.unique(words.hashes(), return_inverse=True)
-            rarity = levels[hashes % len(levels)].astype(np.uint64) << 56 | hashes >> 8
-            rarest_first = np.argsort(rarity)
-            ranks = np.empty_like(rarest_first)
-            ranks[rarest_first] = np.arange(len(ranks))
-
-            pairs = np.sort(ragged.owners_of(lines.word_counts) << 32 | ranks[names])
-            pairs = pairs[ragged.run_starts(pairs)]
-            tokens = hashes[rarest_first][pairs & 0xFFFFFFFF]
-            sizes = np.bincount(pairs >> 32, minlength=len(lines.owners))
-            bounds = ragged.bounds_of(sizes)
-            least_overlap = -(-sizes * ratio.numerator // ratio.denominator)
-            prefix_sizes = np.minimum(sizes - least_overlap + 1, sizes)
-            prefixes = tokens[ragged.ranges(bounds[:-1], prefix_sizes)].astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "origin": batch["origin"].take(lines.owners),
-                    "number": lines.numbers.astype(np.int32),
-                    "size": sizes.astype(np.int32),
-                    "digest": set_digests(tokens, bounds),
-                    "prefix": to_lists(prefixes, prefix_sizes),
-                    "bitmap": _bitmaps(tokens, sizes),
-                }
+        def placed(entries: DataFrame, probes: bool, indexed: bool) -> DataFrame:
+            pieces = F.coalesce("pieces", F.lit(1))
+            own = bucket_of(F.xxhash64("token", "line"), pieces)
+            piece = own if indexed else each_below(pieces)
+            return (
+                spread_join(entries, long_lists, "token", "line", "left", counts=list_sizes)
+                .withColumns({"piece": piece, "probes": F.lit(probes), "indexed": F.lit(indexed)})
+                .withColumn("shard", bucket_of(F.xxhash64("token", "piece"), self.shards))
             )
 
-    schema = "number int, size int, digest binary, prefix array<int>, bitmap binary"
-    return texts.mapInArrow(describe, f"origin {documents.ORIGIN_TYPE}, {schema}")
-
-
-def _bitmaps(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Each token flips one bit, so two bitmaps differ in no more bits than their sets in tokens."""
-    choices = np.array(BITMAP_WORDS)
-    widths = choices[np.searchsorted(64 * choices[:-1], sizes)]
-    bounds = ragged.bounds_of(widths)
-    bits = (tokens >> 32).view(np.int64) & np.repeat(64 * widths - 1, sizes)
-    content = np.zeros(bounds[-1], np.int64)
-    np.bitwise_xor.at(content, np.repeat(bounds[:-1], sizes) + (bits >> 6), 1 << (bits & 63))
-    return to_binary(content.view(np.uint8), 8 * bounds)
-
-
-def _with_roles(entries: DataFrame, probes: bool, indexed: bool) -> DataFrame:
-    return entries.withColumns({"probes": F.lit(probes), "indexed": F.lit(indexed)})
+        list_sizes = long_lists.withColumn("count", F.col("pieces") * LIST_PIECE)
+        at_home = placed(common, probes=True, indexed=True)
+        rare = self._parcels(self.sets, rare=True, bulk=True).withColumns(
+            {"piece": F.lit(0), "probes": F.lit(True), "indexed": F.lit(True)}
+        )
+        matched, in_doubt = self._try(rare.unionByName(at_home.drop("pieces")), FIRST_TRIALS)
+        in_doubt = in_doubt.union(at_home.where(F.col("pieces") > 1).select("line"))
+
+        for limit in (SECOND_TRIALS, None):
+            doubts = stored(self.by_document(in_doubt.join(matched, "line", "left_anti")))
+            if doubts.isEmpty():
+                break
+            theirs = among(self.sets.drop("numbers"), doubts.select("base"))
+            theirs = stored(theirs.join(doubts, "base"))
+            rare_probes = self._parcels(theirs, rare=True, bulk=False)
+            probes = rare_probes.union(self._parcels(theirs, rare=False, bulk=False))
+            listed = self.sets.select("base", F.explode("tokens").alias("token"))
+            holders = among(self.sets, among(listed, rare_probes.select("token")).select("base"))
+            index = common.union(self._parcels(holders, rare=True, bulk=False))
+            index = among(index, probes.select("token"))
+            meeting = placed(index, False, True).unionByName(placed(probes, True, False))
+            found, in_doubt = self._try(meeting, limit)
+            matched = matched.union(found)
+        return matched
+
+    def _parcels(self, sets: DataFrame, rare: bool, bulk: bool) -> DataFrame:
+        """The entries of the ``rare`` tokens, or of the others.
+
+        A rare token's list is known to be short, so its entries can go to their shard in ``bulk``.
+        Otherwise each entry is a parcel, with its ``token`` and ``line``.
+        """
+        ratio, levels, shards = self.ratio, self.levels, self.shards
+        least_common = rarity.level(LIST_PIECE)
+
+        def is_wanted(tokens: np.ndarray) -> np.ndarray:
+            return (rarity.levels_of(tokens, levels) < least_common) == rare
+
+        def wrap(batches):
+            for width, entries in line_sets.entries_of(batches, ratio, is_wanted):
+                keys = np.sort(entries["token"] % np.int64(shards) << 32 | np.arange(len(entries)))
+                entries, shard = entries.take(keys & 0xFFFFFFFF), (keys >> 32).astype(np.int32)
+                starts = ragged.run_starts(shard) if bulk else np.arange(len(shard))
+                bounds = np.append(starts, len(shard)) * entries.itemsize
+                yield pa.record_batch(
+                    {
+                        "shard": shard[starts],
+                        "token": entries["token"][starts],
+                        "line": entries["line"][starts],
+                        "width": np.full(len(starts), width),
+                        "entries": to_binary(entries.view(np.uint8), bounds),
+                    }
+                )
+
+        return sets.select("base", "numbers", "sizes", "tokens", "bitmaps").mapInArrow(
+            wrap, "shard int, token int, line long, width long, entries binary"
+        )
 
+    def _try(self, parcels: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame]:
+        """The lines that match one of their candidates, and those that may have more candidates."""
+        ratio = self.ratio
+        found = by_shard(parcels.drop("token", "line"), self.shards).applyInArrow(
+            lambda shard: line_sets.candidates(shard, ratio, limit),
+            "line long, earlier long, place long",
+        )
+        trials = stored(
+            found.groupBy("line", "earlier").agg(
+                (F.min("place") == 1).alias("likeliest"), (F.max("place") == limit).alias("last")
+            )
+        )
+        lines = self._texts_of(trials.select(F.explode(F.array("line", "earlier")).alias("line")))
+        matched = _verified(trials.where("likeliest"), lines, ratio)
+        others = stored(trials.where("NOT likeliest").join(matched, "line", "left_anti"))
+        return matched.union(_verified(others, lines, ratio)), trials.where("last").select("line")
+
+    def _texts_of(self, lines: DataFrame) -> DataFrame:
+        """``line, text``, read again from the documents."""
+        wanted = stored(self.by_document(lines).join(self.sets.select("base", "origin"), "base"))
+        found = _lines_at(F.col("text"), F.col("numbers")).alias("text")
+        return stored(
+            among(self.texts, wanted.select("origin"))
+            .join(wanted, "origin")
+            .select("base", F.inline(F.arrays_zip("numbers", found)))
+            .select((F.col("base") + F.col("numbers")).alias("line"), F.col("text").cast("binary"))
+            .distinct()
+        )
 
-def _candidates(entries: DataFrame, ratio: Fraction, shards: int, every: bool) -> DataFrame:
-    """``line, earlier, more``: pairs that pass the filters, and whether the line has others."""
 
-    def search(shard: pa.Table) -> pa.Table:
-        found = [np.empty((4, 0), np.int64)]
-        for later, earlier, differences in _filtered_pairs(shard, ratio):
-            pairs = np.stack([later, differences, earlier, np.zeros_like(later)])
-            found.append(pairs if every else _likeliest(pairs))
-        pairs = np.concatenate(found, axis=1)
-        later, _, earlier, more = pairs if every else _likeliest(pairs)
-        return pa.table({"line": later, "earlier": earlier, "more": more > 0})
+def _by_document(lines: DataFrame, stride: int) -> DataFrame:
+    number = F.col("line") % stride
+    numbers = F.sort_array(F.collect_set(number.cast("int"))).alias("numbers")
+    return lines.groupBy((F.col("line") - number).alias("base")).agg(numbers)
 
-    # Lists that share a number are searched as one, which can only add candidates.
-    lists = entries.withColumn("list", F.hash("token", "piece")).drop("token", "piece", "pieces")
-    found = by_shard(lists.withColumn("shard", bucket_of("list", shards)), shards).applyInArrow(
-        search, "line long, earlier long, more boolean"
-    )
-    return stored(found.groupBy("line", "earlier").agg(F.max("more").alias("more")))
-
-
-def _filtered_pairs(entries: pa.Table, ratio: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
-    """The later line, the earlier line and the bitmaps' difference of each possible match."""
-    part, whole = ratio.numerator, ratio.denominator
-    keys = np.asarray(entries["list"]).astype(np.int64) << 32 | np.asarray(entries["size"])
-    order = np.argsort(keys)
-    keys, entries = keys[order], entries.take(order)
-    line, size, rank = (np.asarray(entries[name], np.int64) for name in ("line", "size", "rank"))
-    probes, indexed = np.asarray(entries["probes"]), np.asarray(entries["indexed"])
-
-    # Length and positional filters: the largest partner that the tokens from here on can satisfy.
-    reach = np.minimum((size - rank) * (part + whole) // part - size, 2**31 - 1)
-    partners = np.searchsorted(keys, keys - size + reach, "right") - np.arange(len(keys)) - 1
-    content, bounds = flat_bytes(entries["bitmap"].combine_chunks())
-    content, widths = content.view(np.uint64), np.diff(bounds) // 8
-    for width in BITMAP_WORDS:
-        rows, bitmaps = _folded(content, widths, width)
-        askers = np.flatnonzero((widths == width) & (partners > 0))
-        for some in ragged.portions(partners[askers], PAIRS_AT_ONCE // width):
-            counts = partners[askers[some]]
-            small, large = np.repeat(askers[some], counts), ragged.ranges(askers[some] + 1, counts)
-            fitting = size[small] <= reach[large]
-            small, large = small[fitting], large[fitting]
-            flipped = bitmaps.take(rows[small], 0) ^ bitmaps.take(rows[large], 0)
-            differences = np.bitwise_count(flipped).sum(axis=1, dtype=np.int64)
-            close = differences * (whole + part) <= (size[small] + size[large]) * (whole - part)
-            small, large, differences = small[close], large[close], differences[close]
-            later = np.where(line[small] > line[large], small, large)
-            earlier = small + large - later
-            asked = probes[later] & indexed[earlier] & (line[later] != line[earlier])
-            yield line[later[asked]], line[earlier[asked]], differences[asked]
-
-
-def _folded(content: np.ndarray, widths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix of the bitmaps with ``width`` words or more, folded to it, and each entry's row."""
-    wide = widths >= width
-    blocks = content[np.repeat(wide, widths)].reshape(-1, width)
-    starts = ragged.bounds_of(widths[wide] // width)[:-1]
-    return np.cumsum(wide) - 1, np.bitwise_xor.reduceat(blocks, starts, axis=0)
-
-
-def _likeliest(pairs: np.ndarray) -> np.ndarray:
-    """Of the columns (line, difference, earlier, more), the closest one for each line."""
-    pairs = pairs[:, np.lexsort(pairs[2::-1])]
-    firsts = ragged.run_starts(pairs[0])
-    best = pairs[:, firsts]
-    bounds = np.append(firsts, pairs.shape[1])
-    others = (pairs[2] != np.repeat(best[2], np.diff(bounds))) | (pairs[3] > 0)
-    best[3] = ragged.sums(others, bounds)
-    return best
-
-
-def _verified(trials: DataFrame, sets: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFrame:
-    """``line`` of the ``trials`` whose two lines, read again from their documents, do match."""
 
+def _verified(trials: DataFrame, lines: DataFrame, ratio: Fraction) -> DataFrame:
     def verify(batches):
         for batch in batches:
-            sides = (batch[name].cast(pa.binary()).to_pylist() for name in ("text", "other"))
-            matches = []
-            for one, other in zip(*sides):
-                one, other = set(one.lower().split()), set(other.lower().split())
-                shared = len(one & other)
-                union = len(one) + len(other) - shared
-                matches.append(shared * ratio.denominator >= union * ratio.numerator)
-            yield batch.select(["line"]).filter(pa.array(matches, pa.bool_()))
-
-    involved = trials.select(F.explode(F.array("line", "earlier")).alias("line"))
-    wanted = stored(
-        among(sets.select("line", "origin", "number"), involved)
-        .groupBy("origin")
-        .agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
-    )
-    found = _lines_at(F.col("text"), F.col("wanted.number")).alias("text")
-    lines = stored(
-        among(texts, wanted.select("origin"))
-        .join(wanted, "origin")
-        .select(F.inline(F.arrays_zip(F.col("wanted.line").alias("line"), found)))
-    )
-    pairs = spread_join(trials, lines.toDF("earlier", "other"), "earlier", "line").join(lines, "line")
-    return stored(pairs.select("line", "text", "other").mapInArrow(verify, "line long"))
+            pairs = zip(batch["text"].to_pylist(), batch["other"].to_pylist())
+            similar = [line_sets.are_similar(one, other, ratio) for one, other in pairs]
+            yield batch.select(["line"]).filter(pa.array(similar, pa.bool_()))
+
+    pairs = spread_join(trials, lines.toDF("earlier", "other"), "earlier", "line")
+    pairs = pairs.join(lines, "line").select("line", "text", "other")
+    return stored(pairs.mapInArrow(verify, "line long"))
 
 
 def _lines_at(text: Column, numbers: Column) -> Column:

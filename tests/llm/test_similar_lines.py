@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from basketloom.llm import distribution, similar_lines
+from basketloom.llm import distribution, line_sets, similar_lines
 from basketloom.llm.similar_lines import remove_similar_lines
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, bag, edited, odd_corpus, prose
@@ -32,7 +32,9 @@ def borderline_lines() -> list[tuple]:
 def test_equals_brute_force(spark, monkeypatch, threshold, small_bounds):
     if small_bounds:
         monkeypatch.setattr(similar_lines, "LIST_PIECE", 4)
-        monkeypatch.setattr(similar_lines, "PAIRS_AT_ONCE", 64)
+        monkeypatch.setattr(line_sets, "PAIRS_AT_ONCE", 64)
+        monkeypatch.setattr(similar_lines, "FIRST_TRIALS", 1)
+        monkeypatch.setattr(similar_lines, "SECOND_TRIALS", 2)
         monkeypatch.setattr(distribution, "BROADCAST_KEYS", 0)
         monkeypatch.setattr(distribution, "ROWS_PER_SALT", 2)
     rows = odd_corpus() + borderline_lines()
