@@ -9,6 +9,7 @@ from basketloom.plans import (
     groups,
     ingest,
     itemcf,
+    publishing,
     ratings,
     refresh,
     reports,
@@ -39,10 +40,12 @@ JOBS = {
         factor_tuning.als_tuning_report,
         tag_lists.tag_recommend,
         tag_lists.tag_recommend_given_groups,
+        tag_lists.tag_recommend_stored_groups,
         tag_lists.tag_recommend_personal,
         tag_lists.tag_explanations,
         tag_lists.lookup_by_user,
         refresh.refresh_all_recommendations,
+        publishing.publish_stage_tables,
         ingest.load_orders,
         ingest.load_user_tags,
         ingest.import_order_files,
@@ -103,6 +106,7 @@ JOBS = {
         updates.merge_tag_changes,
         updates.update_item_similarity,
         updates.update_itemcf_results,
+        updates.update_tag_results,
         order_streams.stream_order_ingest,
         order_streams.stream_daily_bestsellers,
         order_streams.stream_cooccurrence,

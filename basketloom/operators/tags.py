@@ -44,8 +44,7 @@ def tag_positions(user_tags: DataFrame, known_tags: DataFrame) -> DataFrame:
 
 def user_profiles(user_tags: DataFrame) -> DataFrame:
     """``uid, profile``."""
-    profile = F.sort_array(F.collect_list(F.struct("tag", "copies"))).alias("profile")
-    return tag_copies(user_tags).groupBy("uid").agg(profile)
+    return _profiles(tag_copies(user_tags))
 
 
 def tag_list(profile: str) -> Column:
@@ -58,9 +57,19 @@ def group_members(user_tags: DataFrame, groups: DataFrame) -> DataFrame:
 
     The users of a group who have the same profile are represented by the smallest uid among them.
     """
-    members = materialize(user_profiles(user_tags).join(groups.select("uid", "group_id"), "uid"))
+    return counted_group_members(tag_copies(user_tags), groups)
+
+
+def counted_group_members(copies: DataFrame, groups: DataFrame) -> DataFrame:
+    """The same from tags that are already counted, as ``uid, tag, copies``."""
+    members = materialize(_profiles(copies).join(groups.select("uid", "group_id"), "uid"))
     shared = members.groupBy(PROFILE_KEY).agg(
         F.min("uid").alias("representative"), F.count("*").alias("profile_size")
     )
     joined = members.join(materialize(shared), PROFILE_KEY)
     return joined.select("uid", *PROFILE_KEY, "representative", "profile_size")
+
+
+def _profiles(copies: DataFrame) -> DataFrame:
+    profile = F.sort_array(F.collect_list(F.struct("tag", "copies"))).alias("profile")
+    return copies.groupBy("uid").agg(profile)

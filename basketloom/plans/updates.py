@@ -7,17 +7,23 @@ applies only what is new, so a feed may come in pieces, overlap itself or be app
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators import increments, itemcf
+from basketloom.operators import increments, itemcf, voting
 from basketloom.operators.cooccurrence import both_directions, with_similarity
 from basketloom.operators.increments import PAIR_COUNTS, TAG_PAIRS, TOTALS, claim_new_events
+from basketloom.operators.neighbours import NEIGHBOURS
 from basketloom.operators.ranking import LIST_LENGTH
+from basketloom.operators.tags import counted_group_members
 from basketloom.plans.itemcf import STORE, write_lists
+from basketloom.plans.tag_lists import SEGMENT_STORE
 from basketloom.scratch import materialize
+from basketloom.sources.results import write_recommendations
 from basketloom.sources.store import Tables, open_store
 from basketloom.sources.tables import (
+    SEGMENTS,
     TAG_CHANGES,
     Source,
     read_events,
+    read_groups,
     read_orders,
     read_table,
     read_user_tags,
@@ -91,6 +97,41 @@ def update_itemcf_results(
     return store.read("changes")
 
 
+def update_tag_results(
+    spark: SparkSession, source: Source, target: str | None = None, *, groups: Source | None = None
+) -> DataFrame:
+    """Update the stored tag lists from the tag log and the feed, and say what changed.
+
+    These are the lists of ``tag_recommend_given_groups``, and ``groups`` must be the same as there.
+    Nobody is regrouped, but all neighbours are found again, since one user's change can alter the
+    list of anyone in the group. The report compares with the lists from before any change or event.
+    """
+    store = open_store(spark, target, SEGMENT_STORE)
+    if store.notes.get("on_segments", not groups) != (not groups):
+        raise ValueError("the stored lists were made from other groups")
+    neighbours = store.notes.get("neighbours", NEIGHBOURS)
+    n = store.notes.get("list_length", LIST_LENGTH)
+    membership = read_groups(spark, groups) if groups else read_table(spark, source, SEGMENTS)
+
+    def current_lists(tables: Tables) -> DataFrame:
+        totals = TOTALS.read(tables)
+        members = counted_group_members(increments.held_tags(tables), membership)
+        members = voting.with_order_counts(members, totals)
+        return voting.recommend_by_profile(members, totals, neighbours, n).drop("place")
+
+    with store.draft() as pending:
+        if not pending.notes.get("has_counts"):
+            increments.start_totals(pending, read_orders(spark, source))
+            increments.start_tag_pairs(pending, read_user_tags(spark, source))
+            pending.replace("before_feed", current_lists(pending))
+            pending.notes.update(has_counts=True, on_segments=not groups)
+        increments.add_to_totals(pending, claim_new_events(pending, read_events(spark, source)))
+        increments.apply_tag_changes(pending, usable_tags(read_table(spark, source, TAG_CHANGES)))
+        new = write_recommendations(pending, current_lists(pending))
+        pending.replace("changes", _compare(pending.read("before_feed"), new))
+    return store.read("changes")
+
+
 def _similarities(tables: Tables) -> DataFrame:
     counts = PAIR_COUNTS.read(tables)
     diagonal = counts.where(F.col("pid1") == F.col("pid2")).select("pid1", "n")

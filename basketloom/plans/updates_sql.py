@@ -3,6 +3,7 @@
 from basketloom.plans.inputs_sql import EVENTS, ORDERS, TAGS
 from basketloom.plans.itemcf_sql import ITEMCF_LISTS, RECOMMENDATIONS
 from basketloom.plans.similarity_sql import COOCCURRENCE_COUNTS, SIMILARITY
+from basketloom.plans.tag_lists_sql import SEGMENT_RECOMMENDATIONS, TAG_LISTS
 
 _ORDERS_AND_EVENTS = f"""
 purchase AS (
@@ -39,10 +40,21 @@ FROM (WITH {_ORDERS_AND_EVENTS}, {SIMILARITY} FROM sim) later
 LEFT JOIN ({COOCCURRENCE_COUNTS}) earlier USING (pid1, pid2)
 """
 
-RECOMMENDATION_CHANGES = f"""
+_COMPARISON = """
 SELECT uid, pid, earlier.score AS old_score, later.score AS new_score,
        CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'dropped'
-            ELSE 'kept' END AS outcome
+            ELSE 'kept' END AS outcome"""
+
+RECOMMENDATION_CHANGES = f"""{_COMPARISON}
 FROM ({RECOMMENDATIONS}) earlier
 FULL JOIN (WITH {_ORDERS_AND_EVENTS}, {ITEMCF_LISTS} FROM itemcf_list) later USING (uid, pid)
 """
+
+_CHANGED_TAGS = f"""
+user_tag AS (SELECT uid, tag FROM (SELECT uid, tag, unnest(range(copies)) FROM ({UPDATED_TAGS})))"""
+
+TAG_RECOMMENDATION_CHANGES = f"""{_COMPARISON}
+FROM ({SEGMENT_RECOMMENDATIONS}) earlier
+FULL JOIN (WITH {_ORDERS_AND_EVENTS}, {_CHANGED_TAGS}, {TAG_LISTS} FROM tag_list) later
+USING (uid, pid)
+"""

@@ -61,9 +61,10 @@ def scan_table(
 ) -> DataFrame:
     """Read a table in parallel, by its ``predicates`` or else by a hash of its string columns.
 
-    The hash needs no key, but no index can serve it, so each reader scans the whole table.
+    The hash needs no key, but no index can serve it, so each reader scans the whole table. Without
+    any columns in ``spread_by`` there is one reader.
     """
-    hashed = reader_predicates(spread_by, database.connections)
+    hashed = reader_predicates(spread_by, database.connections) if spread_by else ["1 = 1"]
     return spark.read.jdbc(
         database.url,
         database.table_name(table),

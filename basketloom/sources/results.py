@@ -16,6 +16,8 @@ from basketloom.sources.store import Draft, Tables, TableStore
 RECOMMENDATIONS = "recommendations"
 ID_COLUMNS = ("uid", "pid")
 MAX_ID_LENGTH = 200
+# The widest VARCHAR that all common databases accept.
+MAX_VARCHAR = 4_000
 MIN_BUCKETS = 16
 ROWS_PER_BUCKET = 10_000_000
 
@@ -61,21 +63,29 @@ def fetch_many(tables: Tables, key: str, values: DataFrame) -> DataFrame:
 def publish_tables(store: TableStore, database: Database, names: Mapping[str, str]) -> None:
     """Copy stored tables to the database tables that ``names`` maps them to.
 
-    Columns become upper case, ``group_id`` becomes ``GROUP``, and ids become indexed
-    ``VARCHAR(200)``. Rows with a longer id are not shortened but stored in ``<table>_unpublished``.
+    Columns become upper case, and ``group_id`` becomes ``GROUP``. The ids of recommendations become
+    indexed ``VARCHAR(200)``; rows with a longer one are not shortened but stored in
+    ``recommendations_unpublished``. Other tables keep every row, since jobs may read them back, and
+    get a wider id column, without an index, if they need one.
     """
     for name, database_table in names.items():
         rows = store.read(name)
-        ids = [column for column in ID_COLUMNS if column in rows.columns]
-        if ids:
-            fits = F.array_max(F.array(*map(utf16_length, ids))) <= MAX_ID_LENGTH
+        widths = {column: MAX_ID_LENGTH for column in ID_COLUMNS if column in rows.columns}
+        if name == RECOMMENDATIONS:
+            fits = F.greatest(*map(utf16_length, ID_COLUMNS)) <= MAX_ID_LENGTH
             store.replace(f"{name}_unpublished", rows.where(~fits))
             rows = rows.where(fits)
+        else:
+            widths = {column: max(MAX_ID_LENGTH, _most_bytes(rows, column)) for column in widths}
         rows = rows.withColumnRenamed("group_id", "group")
         replace_table(
             rows.toDF(*(column.upper() for column in rows.columns)),
             database,
             database_table,
-            column_types={column.upper(): f"VARCHAR({MAX_ID_LENGTH})" for column in ids},
-            indexes=[column.upper() for column in ids],
+            {column.upper(): f"VARCHAR({n})" for column, n in widths.items() if n <= MAX_VARCHAR},
+            indexes=[column.upper() for column, n in widths.items() if n == MAX_ID_LENGTH],
         )
+
+
+def _most_bytes(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.max(F.octet_length(column))).first()[0] or 0

@@ -99,6 +99,20 @@ def test_updated_lists_equal_a_rerun_and_a_repeated_feed_changes_nothing(spark,
     assert_same_rows(rows_of(fetch_one(stored, "uid", uid)), [r for r in expected if r[0] == uid])
 
 
+def test_updated_tag_lists_equal_a_rerun_after_pieces_and_a_stop(spark, shop, target, monkeypatch):
+    updates.update_tag_results(spark, shop.path, target)
+    shop.deliver_the_rest()
+    stop_at_call(monkeypatch, updates, "write_recommendations")
+    with pytest.raises(Stop):
+        updates.update_tag_results(spark, shop.path, target)
+    changes = updates.update_tag_results(spark, shop.path, target)
+    assert_matches_sql(changes, shop.path, updates_sql.TAG_RECOMMENDATION_CHANGES)
+    expected = rows_of(changes.where("outcome != 'dropped'").select("uid", "pid", "new_score"))
+    stored = view_store(spark, target, "tag_by_segment")
+    for table in ("recommendations", "by_uid", "by_pid"):
+        assert_same_rows(rows_of(stored.read(table).drop("bucket")), expected)
+
+
 def test_a_restarted_stream_serves_the_updated_lists(spark, tmp_path, target):
     shop = write_shop(
         tmp_path / "shop",
