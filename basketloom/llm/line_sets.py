@@ -6,7 +6,7 @@ filters (PPJoin: Xiao et al., 2008) and a bitmap of all tokens (Sandes et al., 2
 all pairs. None of them ever loses a match.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -15,10 +15,12 @@ import pyarrow.compute as pc
 
 from basketloom.functions import ragged
 from basketloom.functions.arrays import to_lists
-from basketloom.llm.rarity import levels_of
+from basketloom.llm.rarity import counter_of
 from basketloom.llm.words import Lines, Words, flat_bytes, set_digests, to_binary
 
-DESCRIPTION = "sizes array<int>, digests array<binary>, tokens array<int>, bitmaps binary"
+# Sizes and tokens are packed 32-bit integers, which Spark copies whole instead of one by one.
+DESCRIPTION = "n_lines long, sizes binary, digests array<binary>, tokens binary, bitmaps binary"
+TOKEN_BYTES = 4
 ENTRIES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 17
 BITMAP_WORDS = (2, 8, 32)
@@ -41,7 +43,7 @@ def describe(texts: pa.Array, levels: np.ndarray, ratio: Fraction) -> dict[str,
     tokens, sizes = _rarest_first(words.hashes(), lines.word_counts, levels)
     by_line, by_text = ragged.bounds_of(sizes), ragged.bounds_of(lines.counts)
     prefix_sizes = _prefix_sizes(sizes, ratio)
-    prefixes = tokens[ragged.ranges(by_line[:-1], prefix_sizes)].astype(np.int32)
+    prefixes = tokens[ragged.ranges(by_line[:-1], prefix_sizes)]
 
     # Each token flips one bit, so two bitmaps differ in no more bits than their sets in tokens.
     bit_counts = 64 * _bitmap_widths(sizes)
@@ -49,24 +51,25 @@ def describe(texts: pa.Array, levels: np.ndarray, ratio: Fraction) -> dict[str,
     chosen = (tokens >> 29).view(np.int64) & np.repeat(bit_counts - 1, sizes)
     flips = np.bincount(np.repeat(bit_bounds[:-1], sizes) + chosen, minlength=bit_bounds[-1])
     return {
-        "sizes": to_lists(sizes.astype(np.int32), lines.counts),
+        "n_lines": pa.array(lines.counts),
+        "sizes": _packed(sizes, by_text),
         "digests": to_lists(set_digests(tokens, by_line), lines.counts),
-        "tokens": to_lists(prefixes, ragged.sums(prefix_sizes, by_text)),
+        "tokens": _packed(prefixes, ragged.bounds_of(prefix_sizes)[by_text]),
         "bitmaps": to_binary(np.packbits(flips.astype(np.uint8) & 1), bit_bounds[by_text] // 8),
     }
 
 
 def entries_of(
-    batches: Iterable[pa.RecordBatch], ratio: Fraction, is_wanted: Callable
+    batches: Iterable[pa.RecordBatch], ratio: Fraction, wanted_tokens: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
     """With their width, the entries of the lines ``numbers`` of texts whose ids start at ``base``.
 
-    ``is_wanted`` chooses among an array of tokens.
+    ``wanted_tokens`` says for each counter of ``rarity`` whether its tokens get entries.
     """
     for batch in batches:
-        counts = np.asarray(pc.list_value_length(batch["tokens"]))
+        counts = np.asarray(pc.binary_length(batch["tokens"])) // TOKEN_BYTES
         for some in ragged.portions(counts, ENTRIES_AT_ONCE):
-            yield from _entries(batch[some], ratio, is_wanted)
+            yield from _entries(batch[some], ratio, wanted_tokens)
 
 
 def candidates(parcels: pa.Table, ratio: Fraction, limit: int | None) -> pa.Table:
@@ -89,21 +92,29 @@ def are_similar(one: bytes, other: bytes, ratio: Fraction) -> bool:
     return shared * ratio.denominator >= (len(one) + len(other) - shared) * ratio.numerator
 
 
-def _entries(described: pa.RecordBatch, ratio: Fraction, is_wanted: Callable) -> Iterator[tuple]:
-    sizes = np.asarray(described["sizes"].flatten(), np.int64)
-    by_text = ragged.bounds_of(np.asarray(pc.list_value_length(described["sizes"])))
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return to_binary(values.astype(np.int32).view(np.uint8), TOKEN_BYTES * bounds)
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = flat_bytes(column)
+    return content.view(np.int32).astype(np.int64), bounds // TOKEN_BYTES
+
+
+def _entries(described: pa.RecordBatch, ratio: Fraction, wanted_tokens: np.ndarray) -> Iterator:
+    sizes, by_text = _unpacked(described["sizes"])
     owners = ragged.owners_of(np.asarray(pc.list_value_length(described["numbers"])))
     numbers = np.asarray(described["numbers"].flatten())
     ids, wanted = np.asarray(described["base"])[owners] + numbers, by_text[owners] + numbers
 
-    tokens, prefix_sizes = np.asarray(described["tokens"].flatten()), _prefix_sizes(sizes, ratio)
+    tokens, prefix_sizes = _unpacked(described["tokens"])[0], _prefix_sizes(sizes, ratio)
     bitmaps, widths = flat_bytes(described["bitmaps"])[0].view(np.uint64), _bitmap_widths(sizes)
     for width in BITMAP_WORDS:
         lines = wanted[widths[wanted] == width]
         owners = ragged.owners_of(prefix_sizes[lines])
         ranks = ragged.ranges(np.zeros_like(lines), prefix_sizes[lines])
         listed = tokens[ragged.bounds_of(prefix_sizes)[lines][owners] + ranks]
-        chosen = np.flatnonzero(is_wanted(listed))
+        chosen = np.flatnonzero(wanted_tokens[counter_of(listed)])
 
         once = np.zeros(len(lines), entry_type(width))
         once["line"], once["size"] = ids[widths[wanted] == width], sizes[lines]
@@ -118,7 +129,7 @@ def _entries(described: pa.RecordBatch, ratio: Fraction, is_wanted: Callable) ->
 def _rarest_first(hashes: np.ndarray, counts: np.ndarray, levels: np.ndarray):
     """The distinct hashes of each line in the global order, and how many each line has."""
     owners = ragged.owners_of(counts)
-    keys = (owners << 8 | levels_of(hashes, levels)) << 30 | (hashes >> 34).view(np.int64)
+    keys = (owners << 8 | levels[counter_of(hashes)]) << 30 | (hashes >> 34).view(np.int64)
     order = np.argsort(keys)
     firsts = ragged.run_starts(owners, hashes[order])
     if len(firsts) != len(ragged.run_starts(keys[order])):

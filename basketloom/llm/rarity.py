@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketloom.llm.distribution import by_shard
 from basketloom.llm.words import Words, flat_bytes, text_portions, to_binary
 
 BLOCKS, BLOCK_COUNTERS = 64, 1 << 16
+COUNTERS = BLOCKS * BLOCK_COUNTERS
 
 
 def level(count):
@@ -21,18 +23,28 @@ def level(count):
     return (4 * np.log2(count + 1)).astype(np.uint8)
 
 
-def levels_of(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The levels of words, from their hashes or the low 32 bits of those."""
-    return levels[_counter_of(hashes)]
+def counter_of(hashes: np.ndarray) -> np.ndarray:
+    """The counters of words, from their hashes or the low 32 bits of those."""
+    return hashes.astype(np.int64) & COUNTERS - 1
+
+
+def used_counters(tokens: DataFrame) -> np.ndarray:
+    """Whether any ``token`` falls on each counter. At most one bit a counter is collected."""
+    bit = F.expr("shiftleft(1L, token & 63)")
+    word = F.shiftright(F.col("token").bitwiseAND(COUNTERS - 1), 6)
+    words = np.zeros(COUNTERS // 64, "<i8")
+    for at, bits in tokens.groupBy(word).agg(F.bit_or(bit)).collect():
+        words[at] = bits
+    return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
 
 def word_levels(texts: DataFrame) -> np.ndarray:
     """The level of every counter, for the words of ``text`` with A-Z in lower case: 4 MB in all."""
 
     def count(batches):
-        counters = np.zeros(BLOCKS * BLOCK_COUNTERS, np.int64)
+        counters = np.zeros(COUNTERS, np.int64)
         for batch in text_portions(batches):
-            np.add.at(counters, _counter_of(Words(pc.ascii_lower(batch["text"])).hashes()), 1)
+            np.add.at(counters, counter_of(Words(pc.ascii_lower(batch["text"])).hashes()), 1)
         used = np.flatnonzero(counters)
         bounds = np.searchsorted(used, BLOCK_COUNTERS * np.arange(BLOCKS + 1))
         packed = counters[used] * BLOCK_COUNTERS + used % BLOCK_COUNTERS
@@ -52,7 +64,3 @@ def word_levels(texts: DataFrame) -> np.ndarray:
     for block, content in blocks.collect():
         levels[block] = np.frombuffer(content, np.uint8)
     return levels.ravel()
-
-
-def _counter_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes.astype(np.int64) & BLOCKS * BLOCK_COUNTERS - 1

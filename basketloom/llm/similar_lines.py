@@ -45,19 +45,24 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     text = F.col("doc.text")
     kept = F.coalesce("kept", F.array())
-    n_lines = F.size(F.split(F.coalesce(text, F.lit("")), "\n")).cast("long")
-    rest = F.when(text.isNotNull(), F.array_join(_lines_at(text, kept), "\n"))
+    n_lines = F.coalesce("n_lines", F.size(F.split(text, "\n")))
+    shortened = F.array_join(_lines_at(text, kept), "\n")
+    rest = F.when(F.col("n_removed") > 0, shortened).otherwise(text)
     return (
         documents.boxed(docs, documents.origin())
         .join(kept_lines(docs, threshold), "origin", "left")
-        .select(F.col("doc").withField("text", rest).alias("doc"), n_lines.alias("n_lines"), "kept")
-        .select("doc", "n_lines", (F.col("n_lines") - F.size(kept)).alias("n_removed"))
+        .withColumn("n_lines", n_lines)
+        .withColumn("n_removed", F.col("n_lines") - F.size(kept))
+        .select(F.col("doc").withField("text", rest).alias("doc"), "n_lines", "n_removed")
     )
 
 
 @stores_only_result
 def kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
-    """``origin, kept``: the numbers, from 0, of the lines that resemble no earlier line."""
+    """``origin, n_lines, kept``: the numbers, from 0, of the lines that resemble no earlier one.
+
+    A document that keeps no line may have no row.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
@@ -65,7 +70,7 @@ def kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     join = _LineJoin.of(texts, ratio)
     removed = join.by_document(join.later_matches()).withColumnRenamed("numbers", "removed")
     kept = F.array_except("numbers", F.coalesce("removed", F.array())).alias("kept")
-    return join.sets.join(removed, "base", "left").select("origin", kept)
+    return join.sets.join(removed, "base", "left").select("origin", "n_lines", kept)
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,8 @@ class _LineJoin:
 
         schema = f"origin {documents.ORIGIN_TYPE}, {line_sets.DESCRIPTION}"
         described = stored(texts.mapInArrow(describe, schema))
-        stride, entries = described.agg(F.max(F.size("sizes")), F.sum(F.size("tokens"))).first()
+        n_entries = F.sum(F.length("tokens")) / line_sets.TOKEN_BYTES
+        rows, stride, entries = described.agg(F.count("*"), F.max("n_lines"), n_entries).first()
         stride = stride or 1
         bases = number_rows(described.select("origin").distinct(), ["origin"], "base")
         bases = bases.withColumn("base", F.col("base") * stride)
@@ -108,7 +114,7 @@ class _LineJoin:
             .agg(F.min(line).alias("line"))
         )
         wanted = bases.join(_by_document(firsts, stride), "base")
-        if described.count() > bases.count():
+        if rows > bases.count():
             described = described.dropDuplicates(["origin"])
         sets = stored(described.drop("digests").join(wanted, "origin"))
         return cls(texts, ratio, levels, stride, shard_count(texts, entries, SHARD_ENTRIES), sets)
@@ -124,62 +130,62 @@ class _LineJoin:
         are cut into pieces, and a line first tries its few likeliest partners in its own piece. If
         that leaves it in doubt, it tries many in every piece, and if that does too, all there are.
         """
-        common = stored(self._parcels(self.sets, rare=False, bulk=False))
+        is_rare = self.levels < rarity.level(LIST_PIECE)
+        # A token that occurs once in the corpus can bring no two lines together.
+        recurs = self.levels > rarity.level(1)
+        common = stored(self._parcels(self.sets, ~is_rare, bulk=False))
         long_lists = stored(
             common.groupBy("token")
             .agg(F.ceil(F.count("*") / LIST_PIECE).alias("pieces"))
             .where(F.col("pieces") > 1)
         )
+        list_sizes = long_lists.withColumn("count", F.col("pieces") * LIST_PIECE)
 
         def placed(entries: DataFrame, probes: bool, indexed: bool) -> DataFrame:
             pieces = F.coalesce("pieces", F.lit(1))
             own = bucket_of(F.xxhash64("token", "line"), pieces)
             piece = own if indexed else each_below(pieces)
+            shard = (F.col("shard") + F.col("piece")) % self.shards
             return (
                 spread_join(entries, long_lists, "token", "line", "left", counts=list_sizes)
                 .withColumns({"piece": piece, "probes": F.lit(probes), "indexed": F.lit(indexed)})
-                .withColumn("shard", bucket_of(F.xxhash64("token", "piece"), self.shards))
+                .withColumn("shard", shard.cast("int"))
             )
 
-        list_sizes = long_lists.withColumn("count", F.col("pieces") * LIST_PIECE)
+        def rare_lists(wanted_tokens: np.ndarray, probes: bool) -> DataFrame:
+            roles = {"pieces": 1, "piece": 0, "probes": probes, "indexed": True}
+            parcels = self._parcels(self.sets, is_rare & wanted_tokens, bulk=True)
+            return parcels.withColumns({name: F.lit(value) for name, value in roles.items()})
+
         at_home = placed(common, probes=True, indexed=True)
-        rare = self._parcels(self.sets, rare=True, bulk=True).withColumns(
-            {"piece": F.lit(0), "probes": F.lit(True), "indexed": F.lit(True)}
-        )
-        matched, in_doubt = self._try(rare.unionByName(at_home.drop("pieces")), FIRST_TRIALS)
+        matched, in_doubt = self._try(rare_lists(recurs, True).unionByName(at_home), FIRST_TRIALS)
         in_doubt = in_doubt.union(at_home.where(F.col("pieces") > 1).select("line"))
 
         for limit in (SECOND_TRIALS, None):
             doubts = stored(self.by_document(in_doubt.join(matched, "line", "left_anti")))
             if doubts.isEmpty():
                 break
-            theirs = among(self.sets.drop("numbers"), doubts.select("base"))
-            theirs = stored(theirs.join(doubts, "base"))
-            rare_probes = self._parcels(theirs, rare=True, bulk=False)
-            probes = rare_probes.union(self._parcels(theirs, rare=False, bulk=False))
-            listed = self.sets.select("base", F.explode("tokens").alias("token"))
-            holders = among(self.sets, among(listed, rare_probes.select("token")).select("base"))
-            index = common.union(self._parcels(holders, rare=True, bulk=False))
-            index = among(index, probes.select("token"))
-            meeting = placed(index, False, True).unionByName(placed(probes, True, False))
+            theirs = self.sets.drop("numbers").join(doubts, "base")
+            probes = stored(self._parcels(theirs, recurs, bulk=False))
+            meeting = (
+                rare_lists(rarity.used_counters(probes), False)
+                .unionByName(placed(among(common, probes.select("token")), False, True))
+                .unionByName(placed(probes, True, False))
+            )
             found, in_doubt = self._try(meeting, limit)
             matched = matched.union(found)
         return matched
 
-    def _parcels(self, sets: DataFrame, rare: bool, bulk: bool) -> DataFrame:
-        """The entries of the ``rare`` tokens, or of the others.
+    def _parcels(self, sets: DataFrame, wanted_tokens: np.ndarray, bulk: bool) -> DataFrame:
+        """The entries of the ``wanted_tokens``, with the ``shard`` of their list's first piece.
 
         A rare token's list is known to be short, so its entries can go to their shard in ``bulk``.
         Otherwise each entry is a parcel, with its ``token`` and ``line``.
         """
-        ratio, levels, shards = self.ratio, self.levels, self.shards
-        least_common = rarity.level(LIST_PIECE)
-
-        def is_wanted(tokens: np.ndarray) -> np.ndarray:
-            return (rarity.levels_of(tokens, levels) < least_common) == rare
+        ratio, shards = self.ratio, self.shards
 
         def wrap(batches):
-            for width, entries in line_sets.entries_of(batches, ratio, is_wanted):
+            for width, entries in line_sets.entries_of(batches, ratio, wanted_tokens):
                 keys = np.sort(entries["token"] % np.int64(shards) << 32 | np.arange(len(entries)))
                 entries, shard = entries.take(keys & 0xFFFFFFFF), (keys >> 32).astype(np.int32)
                 starts = ragged.run_starts(shard) if bulk else np.arange(len(shard))
