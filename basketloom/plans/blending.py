@@ -1,5 +1,7 @@
 """Jobs that combine the recommenders."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def learn_blend_weights(
     """Learn from the feed how to weigh the three recommenders, and rank their pooled candidates.
 
     ``score`` is the estimated chance of a first-time purchase. The weights are stored, and so is
-    the accuracy of the lists on a fifth of the users, whose purchases the fit never sees.
+    the accuracy of the blend and of each ``recommender`` alone on the same fifth of the users,
+    whose purchases the fit never sees.
     """
     totals = load_totals(spark, source)
     lists = _lists_of_all_recommenders(spark, source, totals)
@@ -93,10 +96,19 @@ def learn_blend_weights(
     with store.draft() as pending:
         ranked = pending.replace("recommendations", ranked)
         pending.replace("weights", local_table(spark, weights.items(), _WEIGHTS))
-        pending.replace("held_out_accuracy", list_accuracy(ranked, targets.where(is_held_out), n))
+        accuracies = _accuracies(lists | {"blend": ranked}, targets.where(is_held_out), n)
+        pending.replace("held_out_accuracy", accuracies)
     return store.read("recommendations")
 
 
+def _accuracies(lists: dict[str, DataFrame], targets: DataFrame, n: int) -> DataFrame:
+    rows = (
+        list_accuracy(listed, targets, n).select(F.lit(name).alias("recommender"), "*")
+        for name, listed in lists.items()
+    )
+    return reduce(DataFrame.union, rows)
+
+
 def _itemcf_and_tag_lists(
     spark: SparkSession, source: Source
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -121,7 +133,7 @@ def _lists_of_all_recommenders(
         users = TaggedUsers.of(user_tags)
         groups = users.assign(TagClusterer(users.points).fit().centres)
         members = voting.with_order_counts(group_members(user_tags, groups), totals)
-        return voting.recommend_by_profile(members, totals)
+        return materialize(voting.recommend_by_profile(members, totals))
 
     lists = concurrently(spark, lambda: itemcf.recommend(totals), by_factors, by_tags)
     return dict(zip(("itemcf", "als", "tag"), lists))

@@ -1,7 +1,7 @@
 from collections import defaultdict
 
 from basketloom.operators import blending, factors
-from basketloom.plans import evaluation_sql, ingest_sql, itemcf_sql, tag_lists_sql
+from basketloom.plans import ingest_sql, itemcf_sql, tag_lists_sql
 from basketloom.plans.blending import learn_blend_weights, rerank_with_als
 from basketloom.scratch import local_table
 from basketloom.sources.store import open_store
@@ -58,7 +58,7 @@ def test_the_learned_blend_holds_up_on_users_it_never_saw(spark, medium_shop, ta
         chances = [round(chance, 9) for _, chance, *_ in entries]
         assert len(chances) <= 10 and chances == sorted(chances, reverse=True)
         assert not any((uid, pid) in bought for pid, *_ in entries)
-    held_out = open_store(spark, target, "learned_blend").read("held_out_accuracy").first()
-    [by_tags] = run_sql(medium_shop, evaluation_sql.TAG_ACCURACY).to_pylist()
-    [by_items] = run_sql(medium_shop, evaluation_sql.ITEMCF_ACCURACY).to_pylist()
-    assert held_out.ndcg_at_10 > (by_tags["ndcg_at_10"] + by_items["ndcg_at_10"]) / 2
+    held_out = open_store(spark, target, "learned_blend").read("held_out_accuracy")
+    assert held_out.select("users").distinct().count() == 1
+    ndcg = dict(rows_of(held_out.select("recommender", "ndcg_at_10")))
+    assert ndcg["blend"] > max(ndcg["itemcf"], ndcg["als"], ndcg["tag"]), ndcg
