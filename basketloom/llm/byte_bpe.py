@@ -18,12 +18,15 @@ from pathlib import Path
 
 import ahocorasick
 import regex
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import pre_tokenizers
 
 # How a byte-level tokenizer cuts text into pieces, which it then encodes one by one.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 500_000
 LONGEST_REMEMBERED = 40
+# tiktoken's pattern matcher has a bounded stack, which a longer run of one kind could exhaust.
+LONGEST_SPLIT_NATIVELY = 200_000
 
 
 class ByteBpe:
@@ -33,12 +36,12 @@ class ByteBpe:
     """
 
     def __init__(self, path: str | None = None) -> None:
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        self.definition = Path(path).read_text("utf-8")
-        content = json.loads(self.definition)
+        self.path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        content = json.loads(Path(self.path).read_text("utf-8"))
         self.specials = [token["content"] for token in content["added_tokens"]]
         if not _is_plain_byte_bpe(content):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+            raise ValueError(f"{self.path} is not a plain byte-level BPE tokenizer")
+        self.vocabulary = Vocabulary(content["model"]["merges"])
         self._special = re.compile(f"({'|'.join(map(re.escape, self.specials)) or '(?!)'})")
         self._piece = regex.compile(PIECE_PATTERN)
         self._stand_ins = dict.fromkeys(_unknown_to_tokenizers(), "#")
@@ -62,40 +65,77 @@ class ByteBpe:
 
     def counter(self) -> Callable[[str], int]:
         """A function for the number of tokens in a whole text, when no prefix is of interest."""
-        model = Tokenizer.from_str(self.definition).model
-        alphabet = "".join(sorted(_byte_alphabet(), key=_byte_alphabet().get))
-        counts = _Memo(lambda piece: len(model.tokenize(_spelt(piece).translate(alphabet))))
+        spellings = self.vocabulary.spellings
+        ranks = {spelling.encode("latin-1"): token for token, spelling in enumerate(spellings)}
+
+        def encoder(pattern: str) -> Callable[[str], list[int]]:
+            return tiktoken.Encoding(
+                "byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            ).encode_ordinary
+
+        encode_text, encode_piece = encoder(self._early_piece.pattern), encoder("(?s).+")
+        counts = _Memo(lambda piece: len(encode_piece(piece)))
+
+        def count_ordinary(text: str) -> int:
+            if len(text) <= LONGEST_SPLIT_NATIVELY and not self._later.search(text):
+                return len(encode_text(text))
+            return sum(map(counts.__getitem__, self.pieces(text)))
 
         def count(text: str) -> int:
             parts = self.split_specials(text)
-            pieces = itertools.chain.from_iterable(map(self.pieces, parts[::2]))
-            return sum(map(counts.__getitem__, pieces)) + len(parts) // 2
+            return sum(map(count_ordinary, parts[::2])) + len(parts) // 2
 
         return count
 
 
-class PrefixCounter:
-    """The dynamic programme, built once in each task."""
+class Vocabulary:
+    """The tokens that encoding can give: the 256 bytes, then the rest in the order of their merges.
 
-    def __init__(self, tokenizer: ByteBpe) -> None:
-        self._tokenizer = tokenizer
-        self._gap = regex.compile(r"\s\s+")
-        # Tokens are numbered in the order in which merges make them, after the 256 bytes.
+    Each is the encoding of its own bytes. Joining the neighbours that spell the earliest token, as
+    tiktoken does, is therefore the same as applying the earliest merge.
+    """
+
+    def __init__(self, merges: list) -> None:
+        self.spellings = [chr(byte) for byte in range(256)]
         self._halves, self._merged = [None] * 256, {}
-        numbers, spellings = _byte_alphabet(), [chr(byte) for byte in range(256)]
-        for merge in json.loads(tokenizer.definition)["model"]["merges"]:
+        numbers = _byte_alphabet()
+        for merge in merges:
             names = merge.split(" ") if isinstance(merge, str) else merge
             left, right = halves = tuple(map(numbers.get, names))
             # A merge whose halves can never stand side by side makes no token.
-            if None not in halves and self._stay_apart(left, right):
-                numbers["".join(names)] = self._merged[halves] = len(spellings)
+            if None not in halves and self.stay_apart(left, right):
+                numbers["".join(names)] = self._merged[halves] = len(self.spellings)
                 self._halves.append(halves)
-                spellings.append(spellings[left] + spellings[right])
+                self.spellings.append(self.spellings[left] + self.spellings[right])
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge reaches across two tokens while they are being made.
+
+        Merges are undone from the latest, looking at the two parts that meet in the middle.
+        """
+        undone = math.inf
+        while self._merged.get((left, right), math.inf) >= undone:
+            if max(left, right) < 256:
+                return True
+            if left > right:
+                undone, left = left, self._halves[left][1]
+            else:
+                # Of equal merges the one further left comes first.
+                undone, right = right + 1, self._halves[right][0]
+        return False
+
+
+class PrefixCounter:
+    """The dynamic programme, built once in each task."""
+
+    def __init__(self, tokenizer: ByteBpe) -> None:
+        self._tokenizer = tokenizer
+        self._gap = regex.compile(r"\s\s+")
         self._tokens = ahocorasick.Automaton()
-        for token, spelling in enumerate(spellings):
+        for token, spelling in enumerate(tokenizer.vocabulary.spellings):
             self._tokens.add_word(spelling, (token, len(spelling)))
         self._tokens.make_automaton()
-        self._may_follow = functools.lru_cache(1 << 17)(self._stay_apart)
+        self._may_follow = functools.lru_cache(1 << 17)(tokenizer.vocabulary.stay_apart)
         self._known = _Memo(self._piece_steps)
 
     def steps(self, text: str) -> bytes:
@@ -134,22 +174,6 @@ class PrefixCounter:
             counts[2] = 2
         return array("b", map(operator.sub, counts[1:], counts)).tobytes()
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether no merge reaches across two tokens while they are being made.
-
-        Merges are undone from the latest, looking at the two parts that meet in the middle.
-        """
-        undone = math.inf
-        while self._merged.get((left, right), math.inf) >= undone:
-            if max(left, right) < 256:
-                return True
-            if left > right:
-                undone, left = left, self._halves[left][1]
-            else:
-                # Of equal merges the one further left comes first.
-                undone, right = right + 1, self._halves[right][0]
-        return False
-
 
 class _Memo(dict):
     """Results by piece, of bounded size, that can be looked up without a Python call."""

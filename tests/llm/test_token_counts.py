@@ -1,5 +1,7 @@
+import json
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketloom.llm import queries
-from basketloom.llm.byte_bpe import ByteBpe, PrefixCounter
+from basketloom.llm.byte_bpe import LONGEST_SPLIT_NATIVELY, ByteBpe, PrefixCounter
 from basketloom.llm.token_counts import fit_to_budget, prefix_table, token_count, tokens_in_prefix
 from tests.llm.corpora import as_documents, bag, sample_corpus
 
@@ -31,7 +33,7 @@ def counters(tokenizer):
 
 @pytest.fixture(scope="module")
 def encoded_length(tokenizer):
-    library = Tokenizer.from_str(tokenizer.definition)
+    library = Tokenizer.from_file(tokenizer.path)
     return lambda text: len(library.encode(text or "", add_special_tokens=False))
 
 
@@ -52,6 +54,24 @@ def test_rare_characters_and_very_long_pieces_are_counted_alike(counters, encode
         assert whole(text) == encoded_length(text)
 
 
+@pytest.mark.parametrize("length", [LONGEST_SPLIT_NATIVELY, 1_100_000])
+@pytest.mark.parametrize("filler", [" ", "\n", "é"])
+def test_one_huge_run_is_counted_whole(counters, encoded_length, filler, length):
+    _, whole = counters
+    text = filler * (length - 1) + "x"
+    assert whole(text) == encoded_length(text)
+
+
+def test_a_token_that_no_text_reaches_is_not_counted(tokenizer, tmp_path):
+    content = json.loads(Path(tokenizer.path).read_text("utf-8"))
+    # Made up for the test: "he" always forms first, so "th" never meets "e".
+    content["model"]["merges"] = ["h e", "t h", "th e"]
+    (path := tmp_path / "short.json").write_text(json.dumps(content))
+    short = ByteBpe(str(path))
+    assert len(Tokenizer.from_file(short.path).encode("the", add_special_tokens=False)) == 2
+    assert short.counter()("the") == sum(PrefixCounter(short).steps("the")) == 2
+
+
 def test_a_stored_table_answers_budget_questions(spark, tokenizer, encoded_length):
     texts = [None, "", "😀", "internationalisation  isn't<|endoftext|> cheap", "one two", "one two"]
     docs = as_documents(spark, [(None, text) for text in texts])
