@@ -7,6 +7,7 @@ import pytest
 from basketloom.session import build_session
 from tests.odd_shop import odd_tables
 from tests.support import write_shop
+from tests.worked_shop import TABLES as WORKED_TABLES
 
 # Spark may keep the machine busy, so how long an example takes says nothing.
 hypothesis.settings.register_profile("unhurried", deadline=None, derandomize=True, database=None)
@@ -47,6 +48,11 @@ def odd_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("odd_shop"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def worked_shop(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("worked_shop"), **WORKED_TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty_shop"))
