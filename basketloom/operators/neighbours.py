@@ -7,6 +7,7 @@ then smaller uid. Three reductions keep the search from growing with the square
 * Only the first few users of a profile, by order rows, can be anyone's neighbour.
 * In a large group, profiles meet through the subsets of tags they have, which is linear. Only
   small groups, and the rare profiles with too many subsets, are scanned, in bounded tiles.
+  Such wide profiles meet each other first, and then only the others that could be as close.
 """
 
 from functools import partial
@@ -85,9 +86,12 @@ def _closest_to_profiles(members: DataFrame, keep: int, max_scanned_group: int)
     if (largest or 0) > max_scanned_group:
         mixed, is_wide = large.where(F.col("n_wide") > 0), F.col("is_wide")
         wide, narrow = mixed.where(is_wide), mixed.where(~is_wide)
+        among_wide = materialize(scan(wide, "n_wide", wide, "n_wide"))
+        seekers, rivals = _within_reach(wide, narrow, among_wide, keep)
         found = (
             found.unionByName(_by_subsets(large.where(~is_wide), keep, tasks))
-            .unionByName(scan(wide, "n_wide", mixed, "n_candidates"))
+            .unionByName(among_wide)
+            .unionByName(scan(seekers, "n_seekers", rivals, "n_rivals"))
             .unionByName(scan(narrow, "n_targets", wide, "n_wide"))
         )
     user = F.struct(
@@ -99,6 +103,29 @@ def _closest_to_profiles(members: DataFrame, keep: int, max_scanned_group: int)
     return found.groupBy("representative").agg(closest.alias("closest"))
 
 
+def _within_reach(
+    wide: DataFrame, narrow: DataFrame, among_wide: DataFrame, keep: int
+) -> tuple[DataFrame, DataFrame]:
+    """The wide targets that ``narrow`` candidates could still reach, and those candidates.
+
+    Once ``among_wide`` fills a list, its last overlap is a floor that no profile with fewer tags
+    can reach. Both results have a ``group_id`` for each group and floor, and its two counts.
+    """
+    key = ["group_id", "floor"]
+    ranked = top_n(among_wide, ["representative"], [F.desc("overlap")], keep)
+    last = ranked.where(F.col("place") == keep).select("representative", "overlap")
+    seekers = wide.where("is_target").join(last, "representative", "left")
+    seekers = seekers.withColumn("floor", F.zeroifnull("overlap"))
+    floors = materialize(seekers.groupBy(key).agg(F.count("*").alias("n_seekers")))
+    n_tags = F.aggregate("profile.copies", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    rivals = narrow.join(floors, "group_id").where(n_tags >= F.col("floor"))
+    counts = materialize(rivals.groupBy(*key, "n_seekers").agg(F.count("*").alias("n_rivals")))
+    return tuple(
+        side.join(counts, key).withColumn("group_id", F.struct(*key))
+        for side in (seekers, rivals.drop("n_seekers"))
+    )
+
+
 def _by_subsets(candidates: DataFrame, keep: int, tasks: int) -> DataFrame:
     """Rows that include each target's ``keep`` closest, from the leading holders of its subsets.
 

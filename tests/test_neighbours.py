@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -41,6 +42,30 @@ def test_large_groups_get_the_same_neighbours_through_subsets(
     assert_matches_sql(found, shop, tags_sql.SEGMENT_NEIGHBOURS)
 
 
+def test_wide_profiles_skip_those_too_short_to_enter_their_lists(spark, tmp_path, monkeypatch):
+    rng, alphabet = random.Random(3), "abcdefghijklmnopqrst"
+    tags = {f"wide{n}": [*"aaaaaaaaaaaaaaaaaaaa", *rng.sample(alphabet, 16)] for n in range(30)}
+    tags |= {f"short{n}": rng.sample(alphabet, 4) for n in range(100)}
+    # Few subsets, but enough copies to be closest to the wide profile with as many.
+    tags |= {"repeater": "z" * 60, "wide0": [*tags["wide0"], *"z" * 60]}
+    shop = write_shop(
+        tmp_path,
+        user_tags=[(uid, tag) for uid, held in tags.items() for tag in held],
+        segments=[(uid, 0) for uid in tags],
+    )
+    scan, scanned = neighbours._by_scanning, {}
+
+    def recording(targets, n_targets, candidates, *rest, **settings):
+        scanned[n_targets] = candidates
+        return scan(targets, n_targets, candidates, *rest, **settings)
+
+    monkeypatch.setattr(neighbours, "_by_scanning", recording)
+    members, _ = load_members_and_totals(spark, shop)
+    found = neighbours.find_neighbours(members, max_scanned_group=0)
+    assert_matches_sql(found, shop, tags_sql.SEGMENT_NEIGHBOURS)
+    assert set(rows_of(scanned["n_seekers"].select("neighbour"))) == {("repeater",)}
+
+
 @pytest.mark.parametrize("shop", ["odd_shop", "small_shop"])
 def test_neighbours_among_all_users_have_the_best_overlaps(spark, request, shop):
     shop = request.getfixturevalue(shop)
