@@ -31,7 +31,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, small_shop):
     leaks = {n for n, text in distinct.items() if any(item in normalised(text) for item in items)}
     assert leaks and clean == {n: text for n, text in distinct.items() if n not in leaks}
 
-    library = Tokenizer.from_str(ByteBpe().definition)
+    library = Tokenizer.from_file(ByteBpe().path)
     counts = {n: len(library.encode(text, add_special_tokens=False)) for n, text in clean.items()}
     assert dict(packed.groupBy("doc_id").sum("n_tokens").collect()) == counts
     assert bag(corpus_pipeline.run(spark, small_shop), "*") == bag(packed, "*")
