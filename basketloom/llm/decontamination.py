@@ -2,7 +2,7 @@
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -13,21 +13,32 @@ from pyspark.sql import functions as F
 from basketloom.llm import documents
 from basketloom.llm.distribution import stored, stores_only_result
 from basketloom.llm.edit_search import ItemIndex
+from basketloom.llm.exact_search import PassageIndex
 from basketloom.llm.words import text_portions
 
-# The index of a shard takes about a hundred bytes for each of its characters, in every task.
+# The index of a shard takes a hundred bytes or two for each of its characters, in every task.
 SHARD_CHARS = 2_000_000
+PASSAGE_WORDS = 8
+WHOLE, PASSAGE = range(2)
 
 
 @stores_only_result
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = 0.1,
+    min_chars: int = 20,
+    passage_words: int | None = None,
 ) -> DataFrame:
-    """``origin, item_id, distance`` for every document and item (``item_id, text``) that match.
+    """``origin, item_id, distance, kind`` for each match with an item (``item_id, text``).
 
     Both texts are case-folded, and each run of white space becomes one space. They match if some
     substring of the document is at most ``error_rate`` times the item's length, rounded down, in
     insertions, deletions and substitutions from the whole item; ``distance`` is the least number.
+    That ``kind`` is ``WHOLE``.
+
+    With ``passage_words``, a part of an item is a match of the kind ``PASSAGE``: any run of that
+    many of its words unchanged, or a line with at least as many, within the line's own budget.
 
     Items that are null or have under ``min_chars`` characters would match by chance, and match
     nothing. Items with the same text are one, under their smallest id. Documents are never
@@ -35,16 +46,19 @@ def benchmark_matches(
     """
     if not 0 <= error_rate < 1 or min_chars < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_chars at least 1")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     texts = docs.select(documents.origin(), documents.unicode_text())
     rate = Fraction(str(error_rate))
-    found = [stored(_search(texts, shard, rate, min_chars)) for shard in _shards(benchmark)]
+    index_of = functools.partial(_ShardIndex, rate, min_chars, passage_words)
+    found = [stored(_search(texts, shard, index_of)) for shard in _shards(benchmark)]
     return functools.reduce(DataFrame.union, found).distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """``doc_id, contaminated, n_items`` for every row, and the closest ``item_id, distance``."""
     closest = F.min(F.struct("distance", "item_id")).alias("closest")
-    matches = benchmark_matches(docs, benchmark, **settings)
+    matches = benchmark_matches(docs, benchmark, **settings).where(F.col("kind") == WHOLE)
     return (
         docs.select(documents.origin())
         .join(matches.groupBy("origin").agg(closest, F.count("*").alias("n")), "origin", "left")
@@ -58,11 +72,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> D
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows that match no item."""
-    matches = benchmark_matches(docs, benchmark, **settings).select("origin")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, passage_words: int | None = PASSAGE_WORDS, **settings
+) -> DataFrame:
+    """The rows that match no item, nor a passage of one such as earlier cleaning may leave."""
+    matches = benchmark_matches(docs, benchmark, passage_words=passage_words, **settings)
     rows = documents.boxed(docs, documents.origin())
-    return rows.join(matches, "origin", "left_anti").select("doc.*")
+    return rows.join(matches.select("origin"), "origin", "left_anti").select("doc.*")
 
 
 def normalised(text: str) -> str:
@@ -70,6 +86,41 @@ def normalised(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+class _ShardIndex:
+    """All that is searched for on behalf of some ``item_id, text`` pairs."""
+
+    def __init__(
+        self, rate: Fraction, min_chars: int, passage_words: int | None, shard: list[tuple]
+    ) -> None:
+        self._ids = pa.array([item_id for item_id, _ in shard], pa.int64())
+        items = [normalised(text) for _, text in shard]
+        patterns = [(item, number, WHOLE) for number, item in enumerate(items)]
+        self._exact = {}
+        if passage_words:
+            self._exact[PASSAGE] = PassageIndex(items, passage_words)
+            patterns += [
+                (line, number, PASSAGE)
+                for number, (_, text) in enumerate(shard)
+                for line in map(normalised, text.split("\n"))
+                if len(line.split()) >= passage_words and line != items[number]
+            ]
+        self._patterns = [pattern for pattern in patterns if len(pattern[0]) >= min_chars]
+        texts = [text for text, _, _ in self._patterns]
+        self._near = ItemIndex(texts, [int(rate * len(text)) for text in texts]) if texts else None
+
+    def matches(self, origins: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        """``origin, item_id, distance, kind`` for some normalised ``texts``."""
+        found = []
+        for row, pattern, distance in self._near.search(texts) if self._near else ():
+            _, number, kind = self._patterns[pattern]
+            found.append((row, number, distance, kind))
+        for kind, index in self._exact.items():
+            found += [(row, number, 0, kind) for row, number in index.search(texts)]
+        rows, numbers, distances, kinds = np.array(found, np.int64).reshape(-1, 4).T
+        columns = [origins.take(rows), self._ids.take(numbers), distances, kinds]
+        return pa.record_batch(columns, ["origin", "item_id", "distance", "kind"])
+
+
 def _shards(benchmark: DataFrame) -> Iterator[list[tuple]]:
     """Lists of items, one at a time, that exceed ``SHARD_CHARS`` only if a single item does."""
     items = stored(benchmark.groupBy(documents.unicode_text()).agg(F.min("item_id").cast("long")))
@@ -84,16 +135,11 @@ def _shards(benchmark: DataFrame) -> Iterator[list[tuple]]:
     yield shard
 
 
-def _search(texts: DataFrame, shard: list[tuple], rate: Fraction, min_chars: int) -> DataFrame:
+def _search(texts: DataFrame, shard: list[tuple], index_of: Callable) -> DataFrame:
     def search(batches):
-        plain = ((item_id, normalised(text)) for item_id, text in shard)
-        usable = [(item_id, text) for item_id, text in plain if len(text) >= min_chars]
-        ids, items = pa.array([pair[0] for pair in usable], pa.int64()), [p[1] for p in usable]
-        index = ItemIndex(items, [int(rate * len(item)) for item in items]) if items else None
+        index = index_of(shard)
         for batch in text_portions(batches):
-            found = index.search(list(map(normalised, batch["text"].to_pylist()))) if index else ()
-            rows, numbers, distances = np.array(list(found), np.int64).reshape(-1, 3).T
-            columns = [batch["origin"].take(rows), ids.take(numbers), distances]
-            yield pa.record_batch(columns, ["origin", "item_id", "distance"])
+            yield index.matches(batch["origin"], list(map(normalised, batch["text"].to_pylist())))
 
-    return texts.mapInArrow(search, f"origin {documents.ORIGIN_TYPE}, item_id long, distance long")
+    columns = f"origin {documents.ORIGIN_TYPE}, item_id long, distance long, kind long"
+    return texts.mapInArrow(search, columns)

@@ -43,7 +43,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item; a null or empty text holds none."""
+    """Drop every row that holds a benchmark item; a null or empty text holds none.
+
+    Eight consecutive words of an item are enough, since line dedup may have removed the rest.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from basketloom.llm import decontamination, edit_search
 from basketloom.llm.decontamination import contamination_report, drop_contaminated
 from basketloom.llm.edit_search import ItemIndex, substring_distance
+from basketloom.llm.exact_search import PassageIndex
 from basketloom.scratch import local_table
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, bag, prose
@@ -75,3 +76,30 @@ def test_documents_are_reported_and_dropped_across_shards(spark, monkeypatch):
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(rows[4:])
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert contamination_report(as_documents(spark, []), benchmark).isEmpty()
+
+
+@given(*[st.lists(st.lists(st.sampled_from(["a", "é", "ab"]), max_size=9), max_size=4)] * 2)
+def test_shared_runs_equal_brute_force(items, texts):
+    def runs(words):
+        return set(zip(words, words[1:], words[2:]))
+
+    found = PassageIndex(list(map(" ".join, items)), 3).search(list(map(" ".join, texts)))
+    assert found == {
+        (row, number)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if runs(text) & runs(item)
+    }
+
+
+def test_a_run_across_short_lines_or_an_edited_line_is_dropped(spark):
+    # The question is made up for the test.
+    item = "Ann has two hens.\nBo has five.\nHow many eggs do they gather together in one week?"
+    benchmark = local_table(spark, [(1, item)], "item_id long, text string")
+    rows = [
+        (1, "Cy HAS two hens. Bo has five.\nHow many more is that?"),
+        (2, "So how many egs do they gather togther in one week? Guess."),
+        (3, "Cy has two hens. Bo has five. How odd."),
+    ]
+    kept = drop_contaminated(as_documents(spark, rows), benchmark)
+    assert bag(kept, "doc_id", "text") == Counter(rows[2:])

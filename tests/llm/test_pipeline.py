@@ -7,7 +7,7 @@ import corpus_pipeline
 from basketloom.llm import queries
 from basketloom.llm.byte_bpe import ByteBpe
 from basketloom.llm.decontamination import normalised
-from basketloom.scratch import materialize
+from basketloom.scratch import local_table, materialize
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, bag, sample_corpus
 
@@ -49,3 +49,23 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, small_shop, empty):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, small_shop))
     assert set(bag(docs, "doc_id", "copy")) == (set() if empty else {(1, 0)})
+
+
+def test_an_item_that_line_dedup_has_trimmed_is_still_dropped(spark, tmp_path):
+    # The question is made up for the test.
+    item = (
+        "A ferry leaves Zorn at noon with nine crates of pears\n"
+        "and takes on four more at each of the three locks upstream of the mill.\n"
+        "How many arrive?"
+    )
+    benchmark = local_table(spark, [(1, item)], "item_id long, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [
+        (1, f"Our quiz for this week goes like so: {item} Send us a card."),
+        (2, f"Nobody in class could solve that one today. {item} We all gave up."),
+        (3, "A ferry leaves Zorn at noon with nobody on board."),
+    ]
+    trimmed = materialize(corpus_pipeline.line_dedup(spark, as_documents(spark, rows), ""))
+    assert "locks" not in trimmed.where("doc_id = 2").first().text
+    clean = corpus_pipeline.decontamination(spark, trimmed, str(tmp_path))
+    assert list(bag(clean, "doc_id", "text")) == rows[2:]
