@@ -97,7 +97,7 @@ class MinHash:
         """Turn batches of ``origin, text`` into ``origin`` and the ``SKETCH_COLUMNS``.
 
         ``buckets`` has a hash of the whole minima of each band. ``signature`` packs the lowest bit
-        of all minima, then their second lowest, and so on.
+        of all scrambled minima, then their second lowest, and so on.
         """
         random = hashing.mix(np.arange(1, self.minima + 1, dtype=np.uint64) + (self.seed << 32))
         multipliers = (random >> 32).astype(np.uint32) | 1
@@ -112,7 +112,9 @@ class MinHash:
             buckets = np.arange(self.bands, dtype=np.uint64)[:, None]
             for row in range(self.band_rows):
                 buckets = hashing.mix(buckets) + minima[row :: self.band_rows][: self.bands]
-            planes = np.concatenate([minima >> bit & 1 for bit in range(self.bits)]) > 0
+            # Under any odd multiplier, two shingles agree in their low bits always or never.
+            scrambled = hashing.mix(minima) >> 32
+            planes = np.concatenate([scrambled >> bit & 1 for bit in range(self.bits)]) > 0
             packed = np.ascontiguousarray(np.packbits(planes.T, axis=1)).view(np.int64)
             yield pa.record_batch(
                 {

@@ -72,6 +72,19 @@ def test_estimates_are_corrected_for_chance_and_the_same_in_sql(spark, bits):
     assert [row[0] for row in in_sql] == pytest.approx(estimates)
 
 
+@pytest.mark.parametrize(("shared", "union"), [(4, 5), (8, 10)])
+def test_tiny_sets_at_the_threshold_reach_the_least_estimate(shared, union):
+    scheme, pairs = MinHash(shingle_words=4), 20_000
+    texts = [
+        " ".join(f"{pair}-{n}" for n in range(shingles + 3))
+        for shingles in (shared, union)
+        for pair in range(pairs)
+    ]
+    sketches = scheme.sketch([pa.record_batch({"origin": range(len(texts)), "text": texts})])
+    left, right = np.split(to_matrix(pa.Table.from_batches(sketches)["signature"]), 2)
+    assert scheme.estimate_rows(left, right).min() >= scheme.least_estimate
+
+
 def test_a_long_chain_and_a_large_star_are_two_components(spark):
     links = [(n, n + 1) for n in range(60)] + [(n, 1000) for n in range(1001, 1500)]
     found = connected_components(local_table(spark, links, "node long, other long"))
