@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from basketloom.llm import documents
 from basketloom.llm.distribution import stored, stores_only_result
 from basketloom.llm.edit_search import ItemIndex
-from basketloom.llm.exact_search import PassageIndex
+from basketloom.llm.exact_search import PassageIndex, PhraseIndex
 from basketloom.llm.words import text_portions
 
 # The index of a shard takes a hundred bytes or two for each of its characters, in every task.
 SHARD_CHARS = 2_000_000
 PASSAGE_WORDS = 8
-WHOLE, PASSAGE = range(2)
+WHOLE, PASSAGE, SHORT = range(3)
 
 
 @stores_only_result
@@ -40,7 +40,8 @@ def benchmark_matches(
     With ``passage_words``, a part of an item is a match of the kind ``PASSAGE``: any run of that
     many of its words unchanged, or a line with at least as many, within the line's own budget.
 
-    Items that are null or have under ``min_chars`` characters would match by chance, and match
+    Items of under ``min_chars`` characters would match by chance if edits were allowed. They match
+    only unchanged and on word boundaries, as the kind ``SHORT``; null and blank items match
     nothing. Items with the same text are one, under their smallest id. Documents are never
     shuffled: they are streamed past one shard of the benchmark after another.
     """
@@ -56,27 +57,46 @@ def benchmark_matches(
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """``doc_id, contaminated, n_items`` for every row, and the closest ``item_id, distance``."""
-    closest = F.min(F.struct("distance", "item_id")).alias("closest")
-    matches = benchmark_matches(docs, benchmark, **settings).where(F.col("kind") == WHOLE)
+    """``doc_id, contaminated, n_items`` for every row, and the closest ``item_id, distance``.
+
+    These are about whole items. Short ones are weaker evidence, and count in ``n_short_items``.
+    """
+    whole = F.col("kind") == WHOLE
+    matches = benchmark_matches(docs, benchmark, **settings)
+    counts = matches.groupBy("origin").agg(
+        F.min(F.when(whole, F.struct("distance", "item_id"))).alias("closest"),
+        F.count_if(whole).alias("n"),
+        F.count_if(F.col("kind") == SHORT).alias("n_short"),
+    )
+    n_items = F.coalesce("n", F.lit(0))
     return (
         docs.select(documents.origin())
-        .join(matches.groupBy("origin").agg(closest, F.count("*").alias("n")), "origin", "left")
+        .join(counts, "origin", "left")
         .select(
             "origin.doc_id",
-            F.col("n").isNotNull().alias("contaminated"),
-            F.coalesce("n", F.lit(0)).alias("n_items"),
+            (n_items > 0).alias("contaminated"),
+            n_items.alias("n_items"),
             "closest.item_id",
             "closest.distance",
+            F.coalesce("n_short", F.lit(0)).alias("n_short_items"),
         )
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, passage_words: int | None = PASSAGE_WORDS, **settings
+    docs: DataFrame,
+    benchmark: DataFrame,
+    passage_words: int | None = PASSAGE_WORDS,
+    short_items: bool = False,
+    **settings,
 ) -> DataFrame:
-    """The rows that match no item, nor a passage of one such as earlier cleaning may leave."""
+    """The rows that match no item, nor a passage of one such as earlier cleaning may leave.
+
+    A copy of a short item, which may be an everyday word, drops a row only with ``short_items``.
+    """
     matches = benchmark_matches(docs, benchmark, passage_words=passage_words, **settings)
+    if not short_items:
+        matches = matches.where(F.col("kind") != SHORT)
     rows = documents.boxed(docs, documents.origin())
     return rows.join(matches.select("origin"), "origin", "left_anti").select("doc.*")
 
@@ -95,7 +115,8 @@ class _ShardIndex:
         self._ids = pa.array([item_id for item_id, _ in shard], pa.int64())
         items = [normalised(text) for _, text in shard]
         patterns = [(item, number, WHOLE) for number, item in enumerate(items)]
-        self._exact = {}
+        short = [item if len(item) < min_chars else "" for item in items]
+        self._exact = {SHORT: PhraseIndex(short)}
         if passage_words:
             self._exact[PASSAGE] = PassageIndex(items, passage_words)
             patterns += [

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 
@@ -37,3 +38,31 @@ class PassageIndex:
     def _spelled(self, words: Words, firsts: np.ndarray, owners: np.ndarray) -> Iterator[tuple]:
         passages = cut(words.content, words.starts[firsts], words.ends[firsts + self._width - 1])
         return zip(owners.tolist(), passages.to_pylist())
+
+
+class PhraseIndex:
+    """Some ``phrases``, which count only where they cut no word. An empty one is never found."""
+
+    def __init__(self, phrases: list[str]) -> None:
+        self._owners, self._automaton = defaultdict(list), ahocorasick.Automaton()
+        for number, phrase in enumerate(phrases):
+            if phrase:
+                self._owners[phrase].append(number)
+                self._automaton.add_word(phrase, phrase)
+        self._automaton.make_automaton()
+
+    def search(self, texts: list[str]) -> set[tuple[int, int]]:
+        """The number of the text and that of the phrase, for every phrase that a text holds."""
+        if not self._owners:
+            return set()
+        found = {
+            (row, phrase)
+            for row, text in enumerate(texts)
+            for last, phrase in self._automaton.iter(text)
+            if not _cuts_word(text, last + 1 - len(phrase)) and not _cuts_word(text, last + 1)
+        }
+        return {(row, number) for row, phrase in found for number in self._owners[phrase]}
+
+
+def _cuts_word(text: str, at: int) -> bool:
+    return 0 < at < len(text) and text[at - 1 : at + 1].isalnum()

@@ -46,8 +46,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop every row that holds a benchmark item; a null or empty text holds none.
 
     Eight consecutive words of an item are enough, since line dedup may have removed the rest.
+    An item too short to allow edits counts where it stands unchanged, on word boundaries.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), short_items=True)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

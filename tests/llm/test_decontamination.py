@@ -4,6 +4,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from basketloom.llm import decontamination, edit_search
 from basketloom.llm.decontamination import contamination_report, drop_contaminated
 from basketloom.llm.edit_search import ItemIndex, substring_distance
@@ -103,3 +104,17 @@ def test_a_run_across_short_lines_or_an_edited_line_is_dropped(spark):
     ]
     kept = drop_contaminated(as_documents(spark, rows), benchmark)
     assert bag(kept, "doc_id", "text") == Counter(rows[2:])
+
+
+def test_short_items_are_found_unchanged_on_word_boundaries(spark, tmp_path):
+    # The items are made up for the test.
+    items = [(1, "Who built Zorn?"), (2, "mill"), (3, " "), (4, None)]
+    benchmark = local_table(spark, items, "item_id long, text string")
+    rows = [(1, "WHO  built\nzorn? The mill, the mill."), (2, "mill"), (3, "sawmill miller")]
+    rows += [(4, "Who built Born?"), (5, None)]
+    docs = as_documents(spark, rows)
+    report = bag(contamination_report(docs, benchmark), "doc_id", "n_items", "n_short_items")
+    assert report == Counter([(1, 0, 2), (2, 0, 1), (3, 0, 0), (4, 0, 0), (5, 0, 0)])
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert bag(kept, "doc_id", "text") == Counter(rows[2:])
