@@ -1,12 +1,16 @@
 """Finding documents that contain a benchmark item, word for word or with a few edits."""
 
 import functools
+import itertools
 import math
+import re
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ from basketloom.llm.words import text_portions
 
 # The index of a shard takes a hundred bytes or two for each of its characters, in every task.
 SHARD_CHARS = 2_000_000
+# So many portions of text wait in a task while it builds the index of one shard after another.
+HELD_PORTIONS = 64
 PASSAGE_WORDS = 8
 WHOLE, PASSAGE, SHORT = range(3)
 
@@ -42,8 +48,8 @@ def benchmark_matches(
 
     Items of under ``min_chars`` characters would match by chance if edits were allowed. They match
     only unchanged and on word boundaries, as the kind ``SHORT``; null and blank items match
-    nothing. Items with the same text are one, under their smallest id. Documents are never
-    shuffled: they are streamed past one shard of the benchmark after another.
+    nothing. Items with the same text are one, under their smallest id. Documents are read once and
+    never shuffled. Tasks load the benchmark from the shared folder, one shard at a time.
     """
     if not 0 <= error_rate < 1 or min_chars < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_chars at least 1")
@@ -52,8 +58,10 @@ def benchmark_matches(
     texts = docs.select(documents.origin(), documents.unicode_text())
     rate = Fraction(str(error_rate))
     index_of = functools.partial(_ShardIndex, rate, min_chars, passage_words)
-    found = [stored(_search(texts, shard, index_of)) for shard in _shards(benchmark)]
-    return functools.reduce(DataFrame.union, found).distinct()
+    items = stored(benchmark.groupBy(documents.unicode_text()).agg(F.min("item_id").alias("id")))
+    shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / SHARD_CHARS)
+    files = stored(items.select(F.col("id").cast("long"), "text").repartition(shards)).inputFiles()
+    return _search(texts, files, shards == 1, index_of).distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -142,12 +150,19 @@ class _ShardIndex:
         return pa.record_batch(columns, ["origin", "item_id", "distance", "kind"])
 
 
-def _shards(benchmark: DataFrame) -> Iterator[list[tuple]]:
+def _items(files: list[str]) -> Iterator[tuple]:
+    """The ``id, text`` pairs in some Parquet files, which are named as Hadoop names them."""
+    for uri in files:
+        file_system, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        with file_system.open_input_file(path) as file:
+            table = pq.ParquetFile(file).read(use_threads=False)
+        yield from zip(table["id"].to_pylist(), table["text"].to_pylist())
+
+
+def _shards(files: list[str]) -> Iterator[list[tuple]]:
     """Lists of items, one at a time, that exceed ``SHARD_CHARS`` only if a single item does."""
-    items = stored(benchmark.groupBy(documents.unicode_text()).agg(F.min("item_id").cast("long")))
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 1
     shard, room = [], SHARD_CHARS
-    for text, item_id in items.repartition(math.ceil(total / SHARD_CHARS)).toLocalIterator():
+    for item_id, text in _items(files):
         if shard and len(text) > room:
             yield shard
             shard, room = [], SHARD_CHARS
@@ -156,11 +171,21 @@ def _shards(benchmark: DataFrame) -> Iterator[list[tuple]]:
     yield shard
 
 
-def _search(texts: DataFrame, shard: list[tuple], index_of: Callable) -> DataFrame:
+def _search(texts: DataFrame, files: list[str], one_shard: bool, index_of: Callable) -> DataFrame:
+    def past_all_shards(portions):
+        for shard in _shards(files):
+            yield from itertools.starmap(index_of(shard).matches, portions)
+
     def search(batches):
-        index = index_of(shard)
-        for batch in text_portions(batches):
-            yield index.matches(batch["origin"], list(map(normalised, batch["text"].to_pylist())))
+        portions = (
+            (batch["origin"], list(map(normalised, batch["text"].to_pylist())))
+            for batch in text_portions(batches)
+        )
+        if one_shard:
+            yield from past_all_shards(portions)
+        else:
+            while held := list(itertools.islice(portions, HELD_PORTIONS)):
+                yield from past_all_shards(held)
 
     columns = f"origin {documents.ORIGIN_TYPE}, item_id long, distance long, kind long"
     return texts.mapInArrow(search, columns)

@@ -9,6 +9,7 @@ from basketloom.llm import decontamination, edit_search
 from basketloom.llm.decontamination import contamination_report, drop_contaminated
 from basketloom.llm.edit_search import ItemIndex, substring_distance
 from basketloom.llm.exact_search import PassageIndex
+from basketloom.llm.words import PORTION_BYTES
 from basketloom.scratch import local_table
 from tests.llm import brute_force
 from tests.llm.corpora import as_documents, bag, prose
@@ -118,3 +119,23 @@ def test_short_items_are_found_unchanged_on_word_boundaries(spark, tmp_path):
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
     assert bag(kept, "doc_id", "text") == Counter(rows[2:])
+
+
+def test_tasks_load_all_shards_themselves_and_read_each_document_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_CHARS", 100)
+    monkeypatch.setattr(decontamination, "HELD_PORTIONS", 2)
+    rng, reads = random.Random(1), spark.sparkContext.accumulator(0)
+    items = [(number, " ".join(prose(rng, 15))) for number in range(5)]
+    benchmark = local_table(spark, items, "item_id long, text string")
+    docs = as_documents(spark, [(n, text + " " * PORTION_BYTES) for n, text in items])
+    docs = docs.select("doc_id", "text").coalesce(1)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(type(docs), "toLocalIterator", None)
+    found = decontamination.benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark)
+    assert bag(found, "origin.doc_id", "item_id") == Counter((n, n) for n, _ in items)
+    assert reads.value == len(items)
