@@ -3,7 +3,7 @@
 import math
 import time
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -144,3 +144,14 @@ def stop_at_call(monkeypatch, owner, name, call=1) -> list:
 
     monkeypatch.setattr(owner, name, stopping)
     return calls
+
+
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of every shuffle file that a local session has on disk."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in folders.localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes

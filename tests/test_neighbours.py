@@ -3,12 +3,21 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from basketloom.operators import neighbours
+from basketloom.operators import neighbours, voting
 from basketloom.plans import ingest_sql, tags_sql
 from basketloom.plans.inputs import load_members_and_totals
 from basketloom.plans.tag_lists import tag_recommend_given_groups
 from basketloom.plans.tags import approx_tag_neighbours
-from tests.support import assert_matches_sql, lists_of, rows_of, run_sql, write_shop
+from basketloom.scratch import local_table
+from tests.support import (
+    assert_matches_sql,
+    lists_of,
+    rows_of,
+    run_sql,
+    session_settings,
+    shuffle_files,
+    write_shop,
+)
 from tests.test_itemcf import FIVE_BUYERS
 
 
@@ -78,3 +87,22 @@ def test_neighbours_among_all_users_have_the_best_overlaps(spark, request, shop)
         assert dict(found[uid]).items() <= overlaps.items()
         assert list(dict(found[uid]).values()) == sorted(overlaps.values(), reverse=True)[:20]
         assert found[uid] == sorted(found[uid], key=lambda entry: (-entry[1], entry[0]))
+
+
+def test_votes_do_not_cross_the_shuffle_one_by_one(spark):
+    rng = random.Random(5)
+    baskets = {f"v{n}": rng.sample(range(3000), 100) for n in range(20)}
+    bought = [(uid, f"p{item}", 1 + item % 3) for uid, items in baskets.items() for item in items]
+    totals = local_table(spark, bought, "uid string, pid string, n_rows bigint")
+    pairs = [(f"u{n}", voter) for n in range(1000) for voter in baskets]
+    voters = local_table(spark, pairs, "uid string, neighbour string")
+    earlier = shuffle_files(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        voted = voting.most_voted(voters, totals)
+        rows = voted.collect()
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+    votes = Counter(pid for _, pid, n_rows in bought for _ in range(n_rows))
+    best = list(enumerate(sorted(votes.items(), key=lambda vote: (-vote[1], vote[0]))[:10], 1))
+    assert sorted(rows) == sorted((f"u{n}", at, *vote) for n in range(1000) for at, vote in best)
+    assert 0 < shuffled < 100 * len(pairs)
