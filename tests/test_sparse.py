@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -31,3 +32,47 @@ def test_top_sums_equal_a_full_sort_for_every_owner(width, rows, queries, n):
     bars = [owner * width + column for owner, query in enumerate(queries) for column in query[1]]
     parts = matrix.top_sums(*np.array(terms, int).reshape(-1, 3).T, np.array(sorted(bars), int), n)
     assert [found for part in parts for found in zip(*part)] == expected
+
+
+def matrix_of(table):
+    rows, columns = np.nonzero(table)
+    lengths = np.bincount(rows, minlength=len(table))
+    return SparseRows(lengths, columns, table[rows, columns], table.shape[1])
+
+
+def assert_best_of_full_product(table, weights, held, barred, n):
+    sums, allowed = (weights * held) @ table, (held @ (table != 0)) & ~barred
+    expected = []
+    for owner, own in enumerate(sums):
+        best = sorted(np.flatnonzero(allowed[owner]), key=lambda c: (-round(own[c], 9), c))[:n]
+        expected += [(owner, place, c, pytest.approx(own[c])) for place, c in enumerate(best, 1)]
+    parts = matrix_of(table).top_sums(*np.nonzero(held), weights[held], np.flatnonzero(barred), n)
+    assert [found for part in parts for found in zip(*part)] == expected
+
+
+@given(st.integers(0, 10**6), st.integers(1, 4), st.sampled_from([0, 1, 6]), st.booleans())
+def test_long_rows_stay_exact_with_ties_and_negative_terms(seed, n, decimals, signed):
+    rng = np.random.default_rng(seed)
+    table = np.round(rng.pareto(1.5, (12, 300)) - signed, decimals)
+    table *= rng.random(table.shape) < rng.random((12, 1))
+    weights, held = rng.integers(-1, 5, (30, 12)), rng.random((30, 12)) < 0.25
+    assert_best_of_full_product(table, weights, held, rng.random((30, 300)) < 0.1, n)
+
+
+def test_the_weak_entries_of_popular_rows_are_not_summed(monkeypatch):
+    for exhaustive in ("_leading_cells", "_all_cells"):
+        monkeypatch.setattr(SparseRows, exhaustive, lambda *_: pytest.fail("read whole rows"))
+    rng = np.random.default_rng(0)
+    table = np.array([1 / (1 + rng.permutation(5000)) for _ in range(10)])
+    weights, held = rng.integers(1, 4, (20, 10)), rng.random((20, 10)) < 0.5
+    assert_best_of_full_product(table, weights, held, rng.random((20, 5000)) < 0.01, 10)
+
+
+def test_owners_in_doubt_take_no_room_for_those_between_them():
+    matrix, owners = matrix_of(np.ones((1, 5000))), np.array([0, 5000])
+    tracemalloc.start()
+    [(listed, _, columns, _)] = matrix.top_sums(owners, 0 * owners, np.ones(2), owners[:0], 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (listed.tolist(), columns.tolist()) == ([0, 5000], [0, 0])
+    assert peak < 10_000_000
