@@ -118,6 +118,42 @@ def test_tiled_scoring_equals_the_join(spark, monkeypatch, links_per_tile):
     assert_same_rows(rows_of(actual), rows_of(expected.select(actual.columns)))
 
 
+def long_tailed_paths(spark):
+    """Weights of either sign, and links that mostly fall off steeply but sometimes all tie."""
+    rng = random.Random(4)
+    links = [
+        (f"v{via}", f"p{item}", (1 / (1 + at) - 0.002) if via else 0.5)
+        for via in range(12)
+        for at, item in enumerate(rng.sample(range(1000), 800))
+    ]
+    weights = [
+        (f"u{user}", f"v{via}", rng.choice([-1, 0, 1, 1, 2, 3, 4, 5]))
+        for user in range(200)
+        for via in rng.sample(range(13), 2)
+    ]
+    return (
+        local_table(spark, weights, "uid string, via string, weight int"),
+        local_table(spark, links, "via string, pid string, strength double"),
+    )
+
+
+def test_most_users_are_scored_only_in_the_shards_of_their_best_products(spark, monkeypatch):
+    weights, links = long_tailed_paths(spark)
+    scores, merge, visits = all_scores(weights, links), scoring._merge_shards, []
+
+    def counting(lists, n):
+        visits.append(lists.count())
+        return merge(lists, n)
+
+    monkeypatch.setattr(scoring, "_merge_shards", counting)
+    excluded, products = top_n_per_user(scores, 1), build_dictionary(links, "pid", "item_idx")
+    actual = best_scores(weights, links, products, 2, excluded, links_per_tile=960)
+    expected = top_n_per_user(exclude_purchased(scores, excluded), 2)
+    assert_same_rows(rows_of(actual), rows_of(expected.select(actual.columns)))
+    n_users, n_shards = 200, 10
+    assert visits[0] < n_users * n_shards / 2
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{n}" for n in random.Random(2).sample(range(300), 300)]
     links = [*zip(chain, chain[1:]), *(("hub", f"s{n}") for n in range(50)), ("x", "y")]
