@@ -24,6 +24,7 @@ from tests.support import (
     orders_frame,
     rows_of,
     session_settings,
+    shuffle_files,
     write_shop,
 )
 
@@ -154,6 +155,40 @@ def test_most_users_are_scored_only_in_the_shards_of_their_best_products(spark,
     assert visits[0] < n_users * n_shards / 2
 
 
+def test_pairs_in_several_shards_get_the_terms_of_the_join(spark):
+    weights, links = long_tailed_paths(spark)
+    wanted = [(f"u{user}", f"p{user * k % 1001}") for user in range(1, 210) for k in (1, 2)]
+    pairs, paths = local_table(spark, wanted, "uid string, pid string"), {}
+    joined = pairs.join(weights, "uid").join(links, ["via", "pid"])
+    for uid, pid, *path in rows_of(joined.selectExpr("uid", "pid", "via", "weight * strength")):
+        paths.setdefault((uid, pid), []).append(path)
+    expected = []
+    for pair, own in paths.items():
+        largest = min(own, key=lambda path: (-round(path[1], 9), path[0]))
+        expected.append((*pair, sum(term for _, term in own), len(own), *largest))
+    actual = scoring.pair_scores(weights, links, pairs, links_per_tile=4000)
+    assert_same_rows(rows_of(actual), expected)
+
+
+def test_explaining_does_not_shuffle_a_row_per_contribution(spark):
+    n_users, n_bought, n_offered = 200, 50, 50
+
+    def grid(rows, columns, *names):
+        return spark.range(0, rows * columns, 1, 1).selectExpr(
+            f"string(id div {columns}) AS {names[0]}", f"string(id % {columns}) AS {names[1]}"
+        )
+
+    totals = grid(n_users, n_bought, "uid", "pid").selectExpr("*", "2L AS quantity")
+    similarity = grid(n_bought, n_offered, "pid1", "pid2").selectExpr("*", "0.25D AS similarity")
+    earlier = shuffle_files(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        explained = itemcf.explain(grid(n_users, n_offered, "uid", "pid"), totals, similarity)
+        rows = explained.collect()
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+    assert [row[2:] for row in rows] == [(n_bought / 2, "0", 0.5, n_bought)] * n_users * n_offered
+    assert 0 < shuffled < 3 * n_users * n_bought * n_offered
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"c{n}" for n in random.Random(2).sample(range(300), 300)]
     links = [*zip(chain, chain[1:]), *(("hub", f"s{n}") for n in range(50)), ("x", "y")]
