@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from basketloom.functions import sparse
 from basketloom.functions.sparse import SparseRows
 
 ROW = st.dictionaries(st.integers(0, 39), st.sampled_from([0.1, 0.2, 0.3, 1.0]), min_size=1)
@@ -76,3 +77,13 @@ def test_owners_in_doubt_take_no_room_for_those_between_them():
     tracemalloc.stop()
     assert (listed.tolist(), columns.tolist()) == ([0, 5000], [0, 0])
     assert peak < 10_000_000
+
+
+@given(st.lists(st.integers(0, 5)), st.sampled_from([1, 2**55, 2**60]))
+def test_keys_of_any_size_are_sorted_stably(keys, scale):
+    keys = np.array(keys, np.int64) * scale
+    ascending, order = sparse._ascending(keys)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist()
+    assert ascending.tolist() == sorted(keys)
+    distinct, which = sparse._distinct(keys)
+    assert (distinct.tolist(), distinct[which].tolist()) == (sorted(set(keys)), keys.tolist())
