@@ -155,6 +155,31 @@ def test_most_users_are_scored_only_in_the_shards_of_their_best_products(spark,
     assert visits[0] < n_users * n_shards / 2
 
 
+def test_many_equally_strong_links_do_not_send_users_to_every_shard(spark, monkeypatch):
+    rng = random.Random(6)
+    links = [
+        (f"v{via}", f"p{item}", 0.5 if at < 12 else 0.001)
+        for via in range(6)
+        for at, item in enumerate(rng.sample(range(200), 150))
+    ]
+    weights = [(f"u{user}", f"v{via}", 1) for user in range(40) for via in rng.sample(range(6), 2)]
+    weights = local_table(spark, weights, "uid string, via string, weight int")
+    links = local_table(spark, links, "via string, pid string, strength double")
+    narrow, in_doubt = scoring._narrowed, []
+
+    def counting(*arguments):
+        users = narrow(*arguments)
+        in_doubt.append(users.where("NOT chosen").count())
+        return users
+
+    monkeypatch.setattr(scoring, "_narrowed", counting)
+    products = build_dictionary(links, "pid", "item_idx")
+    actual = best_scores(weights, links, products, 1, links_per_tile=200)
+    expected = top_n_per_user(all_scores(weights, links), 1)
+    assert_same_rows(rows_of(actual), rows_of(expected.select(actual.columns)))
+    assert in_doubt == [0]
+
+
 def test_pairs_in_several_shards_get_the_terms_of_the_join(spark):
     weights, links = long_tailed_paths(spark)
     wanted = [(f"u{user}", f"p{user * k % 1001}") for user in range(1, 210) for k in (1, 2)]
