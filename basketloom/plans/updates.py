@@ -4,7 +4,7 @@ Each starts its tables from the order or tag table the first time it sees a targ
 applies only what is new, so a feed may come in pieces, overlap itself or be applied again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators import increments, itemcf, voting
@@ -143,13 +143,25 @@ def _similarity_table(tables: Tables) -> DataFrame:
 
 
 def _compare(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs of either result. A user's short list crosses the shuffle as one row."""
+
+    def by_user(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("uid").agg(F.collect_list(F.struct("pid", "score")).alias(name))
+
+    def score_in(name: str) -> Column:
+        return F.explode_outer(F.filter(name, lambda entry: entry.pid == F.col("pid"))["score"])
+
+    pids = F.array_union(*(F.coalesce(f"{name}.pid", F.array()) for name in ("old", "new")))
     outcome = (
         F.when(F.col("old_score").isNull(), "added")
         .when(F.col("new_score").isNull(), "dropped")
         .otherwise("kept")
     )
     return (
-        old.withColumnRenamed("score", "old_score")
-        .join(new.withColumnRenamed("score", "new_score"), ["uid", "pid"], "full")
-        .withColumn("outcome", outcome)
+        by_user(old, "old")
+        .join(by_user(new, "new"), "uid", "full")
+        .withColumn("pid", F.explode(pids))
+        .withColumn("old_score", score_in("old"))
+        .withColumn("new_score", score_in("new"))
+        .select("uid", "pid", "old_score", "new_score", outcome.alias("outcome"))
     )

@@ -11,6 +11,7 @@ from basketloom.functions import columns
 from basketloom.operators.dictionaries import IdDictionaries
 from basketloom.operators.purchases import order_history
 from basketloom.operators.voting import most_voted
+from basketloom.plans import updates
 from basketloom.plans.groups import group_top_products
 from basketloom.plans.itemcf import lookup_by_product
 from basketloom.plans.refresh import refresh_all_recommendations
@@ -18,10 +19,11 @@ from basketloom.plans.tags import approx_tag_neighbours
 from basketloom.scratch import local_table, materialize
 from basketloom.session import SPLIT_SKEWED_JOINS
 from basketloom.sources.tables import read_orders
-from tests.support import orders_frame, session_settings
+from tests.support import assert_same_rows, orders_frame, rows_of, session_settings
 
 # A window whose first key already has a sort direction has no partitioning.
 UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,]* (ASC|DESC) NULLS")
+SHUFFLE_BY_PAIR = re.compile(r"Exchange hashpartitioning\(uid#\d+, pid#\d+")
 
 
 def plan_of(frame) -> str:
@@ -64,6 +66,22 @@ def test_votes_are_counted_without_python(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(most_voted(neighbours, totals)))
 
 
+def test_old_and_new_lists_are_compared_without_scattering_their_rows(spark):
+    schema = "uid string, pid string, score double"
+    old = local_table(spark, [("u", "A", 1.0), ("u", "B", 2.0), ("gone", "A", 3.0)], schema)
+    new = local_table(spark, [("u", "B", 4.0), ("u", "", 0.0), ("", "A", 5.0)], schema)
+    changes = updates._compare(old, new)
+    assert not SHUFFLE_BY_PAIR.search(plan_of(changes))
+    expected = [
+        ("u", "A", 1.0, None, "dropped"),
+        ("u", "B", 2.0, 4.0, "kept"),
+        ("u", "", None, 0.0, "added"),
+        ("gone", "A", 3.0, None, "dropped"),
+        ("", "A", None, 5.0, "added"),
+    ]
+    assert_same_rows(rows_of(changes), expected)
+
+
 def test_hot_join_keys_are_split_in_a_session_started_elsewhere(spark, odd_shop):
     session = spark.newSession()
     read_orders(session, odd_shop)
