@@ -15,13 +15,17 @@ BLEND_REGULARISATION = 1e-4
 
 
 def pool(lists: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per ``uid, pid`` on any list, with ``<name>_place`` and ``<name>_score`` or nulls."""
+    """One row per ``uid, pid`` on any list, with ``<name>_place`` and ``<name>_score`` or nulls.
+
+    The rows are partitioned by user, so joining or ranking them by user needs no further shuffle.
+    """
     named = [
         rows.select("uid", "pid", *(F.col(c).alias(f"{name}_{c}") for c in ("place", "score")))
         for name, rows in lists.items()
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
-    return stacked.groupBy("uid", "pid").agg(*(F.max(c).alias(c) for c in stacked.columns[2:]))
+    pairs = stacked.repartition("uid").groupBy("uid", "pid")
+    return pairs.agg(*(F.max(c).alias(c) for c in stacked.columns[2:]))
 
 
 def rank_by_points(pooled: DataFrame, names: Sequence[str], n: int = LIST_LENGTH) -> DataFrame:

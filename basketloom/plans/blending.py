@@ -48,7 +48,7 @@ def rerank_with_als(spark: SparkSession, source: Source) -> DataFrame:
         lambda: _itemcf_and_tag_lists(spark, source),
         lambda: factors.fit(read_orders(spark, source)),
     )
-    candidates = exclude_purchased(blending.pool(lists), totals)
+    candidates = exclude_purchased(blending.pool(lists), totals, by_user=True)
     by_score = Window.partitionBy("uid").orderBy(F.desc_nulls_last("prediction"), "pid")
     return model.predict(candidates, keep_untrained=True).select(
         "uid",

@@ -1,12 +1,16 @@
+import re
 from collections import defaultdict
 
+import pytest
+
 from basketloom.operators import blending, factors
 from basketloom.plans import ingest_sql, itemcf_sql, tag_lists_sql
 from basketloom.plans.blending import learn_blend_weights, rerank_with_als
-from basketloom.scratch import local_table
+from basketloom.scratch import local_table, materialize
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import read_orders
-from tests.support import assert_same_rows, lists_of, rows_of, run_sql, vectors_of
+from tests.support import assert_same_rows, lists_of, rows_of, run_sql, session_settings, vectors_of
+from tests.test_plans import plan_of
 
 POOLED = "good_place int, good_score double, bad_place int, bad_score double, bought boolean"
 
@@ -35,6 +39,44 @@ def test_reranking_orders_every_unbought_candidate(spark, odd_shop):
         assert [place for *_, place in sorted(entries)] == list(range(1, len(entries) + 1))
 
 
+@pytest.fixture
+def stored_lists(spark, monkeypatch):
+    """Short lists in place of the recommenders', in a session that broadcasts nothing."""
+    rows = {
+        "itemcf": [("u", 1, "A", 2.0), ("u", 2, "B", 1.0)],
+        "tag": [("u", 1, "owned", 3.0), ("u", 2, "B", 2.0), ("visitor", 1, "A", 1.0)],
+    }
+    schema = "uid string, place int, pid string, score double"
+    lists = {name: materialize(local_table(spark, own, schema)) for name, own in rows.items()}
+    totals = materialize(local_table(spark, [("u", "owned")], "uid string, pid string"))
+    jobs = "basketloom.plans.blending"
+    monkeypatch.setattr(f"{jobs}._itemcf_and_tag_lists", lambda *_: (lists, totals))
+    monkeypatch.setattr(f"{jobs}._lists_of_all_recommenders", lambda *_: lists)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def shuffle_keys(frame):
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(frame))
+    return sorted(re.sub(r"#\d+", "", key) for key in keys)
+
+
+def test_candidates_meet_purchases_and_user_vectors_in_place(
+    spark, empty_shop, stored_lists, monkeypatch
+):
+    users = local_table(spark, [("u", [2.0])], "uid string, features array<float>")
+    products = local_table(spark, [("A", [1.0]), ("B", [3.0])], "pid string, features array<float>")
+    model = factors.FactorModel(users, products, 1, 1, factors.IMPLICIT)
+    monkeypatch.setattr(factors, "fit", lambda _: model)
+    reranked = rerank_with_als(spark, empty_shop)
+    assert "uid, pid" not in shuffle_keys(reranked)
+    assert sorted(rows_of(reranked)) == [
+        ("u", "A", True, False, 2.0, 2),
+        ("u", "B", True, True, 6.0, 1),
+        ("visitor", "A", False, True, None, 1),
+    ]
+
+
 def test_the_list_that_foresees_purchases_gains_weight(spark):
     rows = [(1 + n % 3, 1.0, None, None, n % 2 == 0) for n in range(60)]
     rows += [(None, None, 1 + n % 3, 1.0, n == 0) for n in range(60)]
