@@ -10,7 +10,7 @@ from basketloom.operators import blending, factors, itemcf, voting
 from basketloom.operators.centres import TaggedUsers
 from basketloom.operators.evaluation import first_time_purchases, list_accuracy
 from basketloom.operators.kmeans import TagClusterer
-from basketloom.operators.purchases import SEED, bestsellers, exclude_purchased
+from basketloom.operators.purchases import SEED, bestsellers, exclude_purchased, mark_purchased
 from basketloom.operators.ranking import LIST_LENGTH, top_n_per_user
 from basketloom.operators.retrieval import products_for_users
 from basketloom.operators.tags import group_members
@@ -75,19 +75,15 @@ def learn_blend_weights(
     whose purchases the fit never sees.
     """
     totals = load_totals(spark, source)
-    lists = _lists_of_all_recommenders(spark, source, totals)
-    pooled, targets = concurrently(
+    lists, targets = concurrently(
         spark,
-        lambda: materialize(exclude_purchased(blending.pool(lists), totals)),
+        lambda: _lists_of_all_recommenders(spark, source, totals),
         lambda: materialize(first_time_purchases(read_events(spark, source), totals)),
     )
+    candidates = exclude_purchased(blending.pool(lists), totals, by_user=True)
+    pooled = materialize(mark_purchased(candidates, targets))
     is_held_out = draw(seed, "uid") < HELD_OUT_SHARE
-    labelled = (
-        pooled.where(~is_held_out)
-        .join(targets.withColumn("bought", F.lit(True)), ["uid", "pid"], "left")
-        .fillna({"bought": False})
-    )
-    weights = blending.learn_weights(labelled, list(lists))
+    weights = blending.learn_weights(pooled.where(~is_held_out), list(lists))
     scored = pooled.withColumn("score", blending.purchase_chance(weights, list(lists)))
     ranked = top_n_per_user(scored, n).select(
         "uid", "place", "pid", "score", *(f"{name}_score" for name in lists)

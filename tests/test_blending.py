@@ -9,7 +9,16 @@ from basketloom.plans.blending import learn_blend_weights, rerank_with_als
 from basketloom.scratch import local_table, materialize
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import read_orders
-from tests.support import assert_same_rows, lists_of, rows_of, run_sql, session_settings, vectors_of
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    lists_of,
+    rows_of,
+    run_sql,
+    session_settings,
+    stop_at_call,
+    vectors_of,
+)
 from tests.test_plans import plan_of
 
 POOLED = "good_place int, good_score double, bad_place int, bad_score double, bought boolean"
@@ -77,6 +86,25 @@ def test_candidates_meet_purchases_and_user_vectors_in_place(
     ]
 
 
+def test_labelling_the_candidates_takes_no_shuffle_of_its_own(
+    spark, empty_shop, stored_lists, monkeypatch
+):
+    later = local_table(spark, [("u", "B"), ("stranger", "A")], "uid string, pid string")
+    monkeypatch.setattr("basketloom.plans.blending.first_time_purchases", lambda *_: later)
+    calls = stop_at_call(monkeypatch, blending, "learn_weights")
+    monkeypatch.setattr("basketloom.plans.blending.HELD_OUT_SHARE", 0.0)
+    with pytest.raises(Stop):
+        learn_blend_weights(spark, empty_shop)
+    [(labelled, _)] = calls
+    assert shuffle_keys(labelled) == []
+    assert sorted(rows_of(labelled.select("uid", "pid", "bought"))) == [
+        ("u", "A", False),
+        ("u", "B", True),
+        ("u", "owned", False),
+        ("visitor", "A", False),
+    ]
+
+
 def test_the_list_that_foresees_purchases_gains_weight(spark):
     rows = [(1 + n % 3, 1.0, None, None, n % 2 == 0) for n in range(60)]
     rows += [(None, None, 1 + n % 3, 1.0, n == 0) for n in range(60)]
