@@ -87,3 +87,24 @@ def test_keys_of_any_size_are_sorted_stably(keys, scale):
     assert ascending.tolist() == sorted(keys)
     distinct, which = sparse._distinct(keys)
     assert (distinct.tolist(), distinct[which].tolist()) == (sorted(set(keys)), keys.tolist())
+
+
+def test_rows_that_just_count_as_dense_do_not_multiply_the_memory():
+    n_rows, length, width = 4000, 1000, 8000
+    columns = np.tile(np.arange(0, width, width // length), n_rows)
+    values = np.random.default_rng(0).random(len(columns))
+    tracemalloc.start()
+    SparseRows(np.full(n_rows, length), columns, values, width)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * len(columns)
+
+
+@pytest.mark.parametrize("dense_rows", [0, 3, 12])
+def test_rows_beyond_the_dense_table_count_in_full(monkeypatch, dense_rows):
+    monkeypatch.setattr(sparse, "MAX_DENSE_CELLS", 300 * dense_rows)
+    monkeypatch.setattr(sparse, "CELLS_AT_ONCE", 700)
+    rng = np.random.default_rng(1)
+    table = np.round(rng.pareto(1.5, (12, 300)), 1) * (rng.random((12, 300)) < 0.8)
+    weights, held = rng.integers(-2, 4, (30, 12)), rng.random((30, 12)) < 0.4
+    assert_best_of_full_product(table, weights, held, rng.random((30, 300)) < 0.1, 2)
