@@ -28,7 +28,8 @@ _WEIGHTS = "signal string, weight double"
 def blend_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the item-to-item and tag lists by places, since their scores are not comparable."""
     lists, totals = _itemcf_and_tag_lists(spark, source)
-    blended = blending.rank_by_points(exclude_purchased(blending.pool(lists), totals), list(lists))
+    candidates = exclude_purchased(blending.pool(lists), totals, by_user=True)
+    blended = blending.rank_by_points(candidates, list(lists))
     return blended.select("uid", "place", "pid", "points", "itemcf_place", "tag_place")
 
 

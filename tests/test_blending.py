@@ -5,7 +5,7 @@ import pytest
 
 from basketloom.operators import blending, factors
 from basketloom.plans import ingest_sql, itemcf_sql, tag_lists_sql
-from basketloom.plans.blending import learn_blend_weights, rerank_with_als
+from basketloom.plans.blending import blend_recommendations, learn_blend_weights, rerank_with_als
 from basketloom.scratch import local_table, materialize
 from basketloom.sources.store import open_store
 from basketloom.sources.tables import read_orders
@@ -105,6 +105,15 @@ def test_labelling_the_candidates_takes_no_shuffle_of_its_own(
     ]
 
 
+def test_blending_shuffles_the_lists_once_and_the_purchases_once(spark, empty_shop, stored_lists):
+    blended = blend_recommendations(spark, empty_shop)
+    assert shuffle_keys(blended) == ["uid", "uid"]
+    assert lists_of(blended) == {
+        "u": [("B", 18, 2, 2), ("A", 10, 1, None)],
+        "visitor": [("A", 10, None, 1)],
+    }
+
+
 def test_the_list_that_foresees_purchases_gains_weight(spark):
     rows = [(1 + n % 3, 1.0, None, None, n % 2 == 0) for n in range(60)]
     rows += [(None, None, 1 + n % 3, 1.0, n == 0) for n in range(60)]
