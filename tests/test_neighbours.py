@@ -10,12 +10,14 @@ from basketloom.plans.tag_lists import tag_recommend_given_groups
 from basketloom.plans.tags import approx_tag_neighbours
 from basketloom.scratch import local_table
 from tests.support import (
+    Stop,
     assert_matches_sql,
     lists_of,
     rows_of,
     run_sql,
     session_settings,
     shuffle_files,
+    stop_at_call,
     write_shop,
 )
 from tests.test_itemcf import FIVE_BUYERS
@@ -106,3 +108,13 @@ def test_votes_do_not_cross_the_shuffle_one_by_one(spark):
     best = list(enumerate(sorted(votes.items(), key=lambda vote: (-vote[1], vote[0]))[:10], 1))
     assert sorted(rows) == sorted((f"u{n}", at, *vote) for n in range(1000) for at, vote in best)
     assert 0 < shuffled < 100 * len(pairs)
+
+
+def test_purchases_are_joined_with_their_buyers_once_before_the_vote(spark, odd_shop, monkeypatch):
+    members, totals = load_members_and_totals(spark, odd_shop)
+    calls = stop_at_call(monkeypatch, voting, "most_voted")
+    with pytest.raises(Stop):
+        voting.recommend_by_profile(members, totals)
+    [(_, seated, _)] = calls
+    assert set(seated.inputFiles()).isdisjoint(totals.inputFiles())
+    assert seated.count() == totals.join(members, "uid").count()
