@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketloom.operators import increments
 from basketloom.operators.factors import IMPLICIT
 from basketloom.plans import ingest_sql, updates, updates_sql
 from basketloom.plans.itemcf import itemcf_recommend
@@ -27,8 +28,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     lists_of,
+    orders_frame,
     rows_of,
     run_sql,
+    shuffle_files,
     stop_at_call,
     vectors_of,
     write_shop,
@@ -99,6 +102,20 @@ def test_updated_lists_equal_a_rerun_and_a_repeated_feed_changes_nothing(spark,
     assert_same_rows(rows_of(fetch_one(stored, "uid", uid)), [r for r in expected if r[0] == uid])
 
 
+def test_stored_counts_are_summed_without_shuffling_the_ids_of_every_pair(spark, target):
+    rng = random.Random(8)
+    pids = sorted(rng.randbytes(500).hex() for _ in range(100))
+    bought = orders_frame(spark, [(uid, pid, 1) for uid in "aab" for pid in pids])
+    store, earlier = open_store(spark, target, "counts"), shuffle_files(spark)
+    with store.draft() as pending:
+        increments.start_pair_counts(pending, bought)
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+    expected = [(a, b, 5, 5) for at, a in enumerate(pids) for b in pids[at:]]
+    assert sorted(rows_of(increments.PAIR_COUNTS.read(store))) == expected
+    assert shuffled < 400 * len(expected)
+
+
 def test_updated_tag_lists_equal_a_rerun_after_pieces_and_a_stop(spark, shop, target, monkeypatch):
     updates.update_tag_results(spark, shop.path, target)
     shop.deliver_the_rest()
