@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
+from pyspark import SparkContext
 
 from basketloom.operators import neighbours, voting
 from basketloom.plans import ingest_sql, tags_sql
@@ -53,6 +55,23 @@ def test_large_groups_get_the_same_neighbours_through_subsets(
     assert_matches_sql(found, shop, tags_sql.SEGMENT_NEIGHBOURS)
 
 
+def test_subsets_do_not_cross_the_shuffle_for_every_profile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    profiles = list(map("".join, combinations("abcdefghijkl", 8)))
+    shop = write_shop(
+        tmp_path,
+        user_tags=[(uid, tag) for uid in profiles for tag in uid],
+        segments=[(uid, 0) for uid in profiles],
+    )
+    members, _ = load_members_and_totals(spark, shop)
+    earlier = shuffle_files(spark)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = neighbours.find_neighbours(members, max_scanned_group=0)
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+    assert_matches_sql(found, shop, tags_sql.SEGMENT_NEIGHBOURS)
+    assert shuffled < 20 * len(profiles) * 2**8
+
+
 def test_wide_profiles_skip_those_too_short_to_enter_their_lists(spark, tmp_path, monkeypatch):
     rng, alphabet = random.Random(3), "abcdefghijklmnopqrst"
     tags = {f"wide{n}": [*"aaaaaaaaaaaaaaaaaaaa", *rng.sample(alphabet, 16)] for n in range(30)}
@@ -110,6 +129,26 @@ def test_votes_do_not_cross_the_shuffle_one_by_one(spark):
     assert 0 < shuffled < 100 * len(pairs)
 
 
+def test_users_with_near_spots_share_the_baskets_of_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(voting, "BALLOTS_PER_TILE", 100)
+    bought = [(n, f"p{n // 5}", 2) for n in range(20)]
+    totals = local_table(spark, bought, "uid int, pid string, n_rows bigint")
+    pairs = [(f"u{n}", n, n // 20 * 5 + at) for n in range(80) for at in range(5)]
+    voters = local_table(spark, pairs, "uid string, spot bigint, neighbour int")
+    deliver, delivered = voting._ballots, []
+
+    def counting(*arguments):
+        ballots = deliver(*arguments)
+        delivered.append(ballots.select("tile", "neighbour").distinct().count())
+        return ballots
+
+    monkeypatch.setattr(voting, "_ballots", counting)
+    rows = rows_of(voting.most_voted(voters, totals))
+    assert sorted(rows) == sorted((f"u{n}", 1, f"p{n // 20}", 10) for n in range(80))
+    assert delivered == [len(bought)]
+
+
 def test_purchases_are_joined_with_their_buyers_once_before_the_vote(spark, odd_shop, monkeypatch):
     members, totals = load_members_and_totals(spark, odd_shop)
     calls = stop_at_call(monkeypatch, voting, "most_voted")
