@@ -180,6 +180,36 @@ def test_many_equally_strong_links_do_not_send_users_to_every_shard(spark, monke
     assert in_doubt == [0]
 
 
+def test_related_products_are_scored_in_the_same_shard(spark, monkeypatch):
+    rng, n_users = random.Random(7), 80
+
+    def strength(a, b):
+        return ((1 + a % 20) * (1 + b % 20)) ** -0.5 if a // 20 == b // 20 else 0.001
+
+    links = [
+        (f"p{a:03}", f"p{b:03}", strength(a, b)) for a in range(160) for b in range(160) if a != b
+    ]
+    weights = [
+        (f"u{user}", f"p{user % 8 * 20 + at:03}", 1)
+        for user in range(n_users)
+        for at in rng.sample(range(20), 2)
+    ]
+    weights = local_table(spark, weights, "uid string, via string, weight int")
+    links = local_table(spark, links, "via string, pid string, strength double")
+    merge, visits = scoring._merge_shards, []
+
+    def counting(lists, n):
+        visits.append(lists.count())
+        return merge(lists, n)
+
+    monkeypatch.setattr(scoring, "_merge_shards", counting)
+    products = build_dictionary(links, "pid", "item_idx")
+    actual = best_scores(weights, links, products, 5, links_per_tile=6400)
+    expected = top_n_per_user(all_scores(weights, links), 5)
+    assert_same_rows(rows_of(actual), rows_of(expected.select(actual.columns)))
+    assert visits[0] < 2 * n_users
+
+
 def test_pairs_in_several_shards_get_the_terms_of_the_join(spark):
     weights, links = long_tailed_paths(spark)
     wanted = [(f"u{user}", f"p{user * k % 1001}") for user in range(1, 210) for k in (1, 2)]
